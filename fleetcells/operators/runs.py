@@ -1,0 +1,86 @@
+"""Runs: the periods in which a bus keeps moving or waiting along its line without falling silent."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetcells.functions.geo import distance_m
+from fleetcells.functions.times import MINUTE, floor_micros
+from fleetcells.operators.directory import with_line
+from fleetcells.operators.joins import keyed
+from fleetcells.operators.stops import MAX_HALT_M
+from fleetcells.operators.tracks import running_steps
+from fleetcells.runtime import materialize
+
+RUN_GAP = 5 * MINUTE
+# A full run starts and ends this close to where its line's runs usually do, and is about as long.
+END_TOLERANCE_M = 200
+LENGTH_TOLERANCE = 0.2
+
+RUN = ("zdbh", "run_no")
+WAY = ("xlmc", "forward")
+
+
+def _spans_by_run(steps: DataFrame) -> DataFrame:
+    """Summaries of a terminal's steps per `RUN_GAP`, numbered by run. No span can hold the end of a run."""
+    spans = steps.groupBy("zdbh", "span").agg(
+        F.min("previous").alias("start"),
+        F.max(F.struct("at_us", "jd", "wd")).alias("end"),
+        F.sum("advance_m").alias("length_m"),
+    )
+    in_order = Window.partitionBy("zdbh").orderBy("span")
+    in_run = Window.partitionBy(*RUN).orderBy("span")
+    return (
+        spans.withColumn("silence", F.col("start.at_us") - F.lag("end.at_us").over(in_order))
+        .withColumn("run_no", F.count_if(F.col("silence") > RUN_GAP).over(in_order))
+        .withColumn("before_m", F.sum("length_m").over(in_run) - F.col("length_m"))
+    )
+
+
+def _full_runs(runs: DataFrame) -> DataFrame:
+    """The runs that go from one end of their line to the other, with the way they go and its `way_m`.
+
+    `forward` means east or north, whichever the line mostly extends in. Partial runs, detours and
+    the runs of wrongly listed terminals differ from the medians and drop out.
+    """
+    moved = runs.selectExpr("*", "end.jd - start.jd AS east", "end.wd - start.wd AS north")
+    axes = keyed(moved, ["xlmc"], F.expr("2 * count_if(abs(east) > abs(north)) > count(*) AS is_wide"))
+    directed = moved.join(axes, "xlmc").withColumn("forward", F.expr("if(is_wide, east, north) > 0"))
+    medians = {f"{end}_{axis}": f"{end}.{axis}" for end in ("start", "end") for axis in ("jd", "wd")}
+    medians["way_m"] = "length_m"
+    usual = keyed(directed, WAY, *(F.percentile_approx(value, 0.5).alias(name) for name, value in medians.items()))
+    full = directed.join(usual, list(WAY)).where(f"abs(length_m - way_m) <= {LENGTH_TOLERANCE} * way_m")
+    for end in ("start", "end"):
+        off = distance_m(F.col(f"{end}.jd"), F.col(f"{end}.wd"), F.col(f"{end}_jd"), F.col(f"{end}_wd"))
+        full = full.where(off <= END_TOLERANCE_M)
+    return full.select(*RUN, *WAY, "start", "end", "length_m", "way_m")
+
+
+def full_runs(readings: DataFrame, bus_info: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed terminals' end-to-end runs, and those runs' steps.
+
+    A run has `start` and `end` fixes and `length_m`. A step has its later fix, whether it `is_halt`,
+    and `along_m`, its place on a scale that all runs of the same way share.
+    """
+    steps = materialize(
+        running_steps(readings).select(
+            "zdbh",
+            "at_us",
+            "jd",
+            "wd",
+            "previous",
+            floor_micros(F.col("at_us"), RUN_GAP).alias("span"),
+            # The GPS wanders while a bus waits, which must not count as way made.
+            F.expr(f"if(step_m <= {MAX_HALT_M}, 0, bigint(rint(step_m))) AS advance_m"),
+        )
+    )
+    spans = materialize(_spans_by_run(steps))
+    runs = keyed(spans, RUN, F.min("start").alias("start"), F.max("end").alias("end"), F.sum("length_m").alias("length_m"))
+    listed = with_line(runs.where(F.col("length_m") > 2 * END_TOLERANCE_M), bus_info).where("xlmc != ''")
+    full = materialize(_full_runs(listed))
+
+    placed = spans.select(*RUN, "span", "before_m").join(full.drop("start", "end"), list(RUN))
+    in_span = Window.partitionBy("zdbh", "span").orderBy("at_us")
+    along = (F.col("before_m") + F.sum("advance_m").over(in_span)) / F.col("length_m") * F.col("way_m")
+    return full, steps.join(placed, ["zdbh", "span"]).select(
+        *RUN, *WAY, "at_us", "jd", "wd", F.expr("advance_m = 0 AS is_halt"), along.alias("along_m")
+    )

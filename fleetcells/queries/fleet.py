@@ -1,12 +1,15 @@
 """What the readings tell about the feed, the buses and the network."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcells.operators import feed, graph, proximity, stops, tracks
+from fleetcells.operators import feed, graph, line_inference, proximity, route_shapes, speed_model, stops, tracks
 from fleetcells.sources.tables import read_table, read_tables
 
 HOT_SHARE = 0.015
 BUNCHING_DISTANCE_M = 200
+FIRST_PREDICTED_DAY = date(2023, 5, 27)
 
 
 def terminal_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +50,18 @@ def discover_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_transfer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rides each stop is from the main hub."""
     return graph.rides_from_hub(read_table(spark, data_dir, "bus_line"))
+
+
+def infer_terminal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each terminal's listed line beside the one that its positions suggest."""
+    return line_inference.infer_lines(*read_tables(spark, data_dir, "gps_readings", "bus_info"))
+
+
+def predict_running_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus's hourly speed from 27 May on, beside what the days before predict."""
+    return speed_model.predict_speeds(*read_tables(spark, data_dir, "gps_readings", "bus_info"), FIRST_PREDICTED_DAY)
+
+
+def recover_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The up and down path of each line as its buses run it, with the named stops placed on it."""
+    return route_shapes.route_shapes(*read_tables(spark, data_dir, "gps_readings", "bus_info", "bus_line"))

@@ -69,7 +69,9 @@ actions AS (
            if(op = 'delete', table_name, day_id) AS day_id, row_key, zdbh, gpssj, xlmc
     FROM sent LEFT JOIN upserts USING (seq) LEFT JOIN terminal_lines USING (zdbh))"""
 
-HAS_POSITION = "(jd BETWEEN -180 AND 180 AND wd BETWEEN -90 AND 90 AND NOT (jd = 0 AND wd = 0))"
+# DuckDB drops a range test that a Parquet file's statistics satisfy, and those leave NaN out.
+HAS_POSITION = """
+    (jd BETWEEN -180 AND 180 AND wd BETWEEN -90 AND 90 AND NOT (jd = 0 AND wd = 0) AND NOT isnan(jd + wd))"""
 
 
 def visible_cells(up_to: int = 2**63 - 1) -> str:
