@@ -24,7 +24,8 @@ GPS_FAMILY = "GPSDATA"
 TIME_COLUMN = {"gpssj": (GPS_FAMILY, "GPSSJ")}
 POSITION_COLUMNS = {"jd": (GPS_FAMILY, "JD"), "wd": (GPS_FAMILY, "WD")}
 READING_COLUMNS = TIME_COLUMN | POSITION_COLUMNS
-READING_QUALIFIERS = tuple(qualifier for _, qualifier in READING_COLUMNS.values())
+READING_FIELDS = {qualifier: field for field, (_, qualifier) in READING_COLUMNS.items()}
+READING_QUALIFIERS = tuple(READING_FIELDS)
 
 STAMP_TYPE = "struct<seq: bigint, write_no: bigint, entry_no: bigint>"
 
@@ -39,6 +40,11 @@ def stamp(seq: Column, write_no: Column, entry_no: Column) -> Column:
     return F.struct(seq, write_no, entry_no).cast(STAMP_TYPE)
 
 
+def cell_bytes() -> Column:
+    """The size of a cell: its key, names and value, and 8 bytes for its version."""
+    return F.expr("octet_length(concat(row_key, family, qualifier)) + octet_length(cell_value) + 8")
+
+
 def _unpack_values(entries: DataFrame) -> DataFrame:
     if isinstance(entries.schema["_value"].dataType, StructType):
         cells = entries.select("*", "_value.cell_version", "_value.cell_value")
@@ -80,6 +86,15 @@ def from_lists(rows: DataFrame, family: str, headers: Sequence[str], column: str
     return _unpack_values(entries.drop(column, "_n_values", "_place"))
 
 
+def from_rows(rows: DataFrame, family: str | None = None, headers: Sequence[str] | None = None) -> DataFrame:
+    """Cells from `values` of any shape: a list with `family` and `headers`, a map with `family`, else nested maps."""
+    if family is None:
+        if headers is not None:
+            raise ValueError("headers name the columns of one family, so give the family too")
+        return from_nested_maps(rows)
+    return from_maps(rows, family) if headers is None else from_lists(rows, family, headers)
+
+
 def from_columns(rows: DataFrame, family: str, values: Mapping[str, Column | str]) -> DataFrame:
     """Cells of one family from one expression per qualifier, such as a codec's `encode` of a column."""
     pairs = [part for qualifier, value in values.items() for part in (F.lit(qualifier), value)]
@@ -89,8 +104,8 @@ def from_columns(rows: DataFrame, family: str, values: Mapping[str, Column | str
 
 def from_readings(readings: DataFrame) -> DataFrame:
     """The three cells of each reading, in the table of its `day_id`."""
-    fields = {qualifier: field for field, (_, qualifier) in READING_COLUMNS.items()}
-    return from_columns(readings.withColumnRenamed("day_id", "table_name"), GPS_FAMILY, fields).select(*CELL)
+    rows = readings.withColumnRenamed("day_id", "table_name")
+    return from_columns(rows, GPS_FAMILY, READING_FIELDS).select(*CELL)
 
 
 def is_complete(entry: Column) -> Column:

@@ -72,6 +72,11 @@ def last_readings(readings: DataFrame) -> DataFrame:
     return last.select(*DAY_KEY, "last.*")
 
 
+def positional_rows(parsed: DataFrame) -> DataFrame:
+    """The good lines from `parse_keyed_values` as rows of their day's table, of which later ones win."""
+    return parse.good(parsed).selectExpr("day_id AS table_name", "row_key", "values", "line_id AS entry_no")
+
+
 def key_conflicts(day_lines: DataFrame) -> DataFrame:
     """The good lines that a later line with the same day and key overwrites, and how the two differ."""
     readings = parse.good(parse.parse_day_lines(day_lines))

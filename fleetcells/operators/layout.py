@@ -1,44 +1,60 @@
-"""Dealing cells out to the sorted files of a bulk load."""
+"""Dealing rows or cells out to the sorted files of a bulk load."""
+
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcells.functions.literals import value_for
 from fleetcells.operators.joins import measured
 from fleetcells.operators.regions import BYTES_PER_READING, REGION_BYTES, Tables, declares, with_region
 
 MAX_FILES_PER_REGION = 32
-# The cells of a region that has grown to twice its intended number of readings.
-MAX_FILE_CELLS = 2 * 3 * REGION_BYTES // BYTES_PER_READING
+# Twice the number of readings that a region is meant to hold.
+MAX_FILE_RECORDS = 2 * REGION_BYTES // BYTES_PER_READING
 
 FILE = ("table_name", "family", "region", "file_no")
 
 
 def arrange_in_files(
-    cells: DataFrame, tables: Tables, files_per_region: int = 1, most_cells: int | None = None
+    records: DataFrame, tables: Tables, files_per_region: int = 1, most_records: int | None = None
 ) -> DataFrame:
-    """Add `region` and `file_no`, and bring each file's cells into one task.
+    """Add `region` and `file_no`, and bring each file's records into one task.
 
-    Cells of families that their table doesn't declare are dropped. A row's cells of one family get
-    the same `file_no`, on every run.
+    A record is a cell, or a row's whole `family`. Those of families that their table doesn't declare
+    are dropped. All records of a row get the same `file_no`, on every run.
 
-    A file of more than `MAX_FILE_CELLS` is not left to one task: it is cut into consecutive key
+    A file of more than `MAX_FILE_RECORDS` is not left to one task: it is cut into consecutive key
     ranges, which are written in parallel and are in order by name. Finding such files takes a pass
-    over the cells, unless `most_cells`, an upper bound on one table's cells, rules them out.
+    over the keys, unless `most_records`, an upper bound for one table, rules them out.
     """
     if files_per_region < 1:
         raise ValueError(f"files_per_region must be at least 1, not {files_per_region}")
-    file_no = F.pmod(F.hash("row_key"), F.lit(min(files_per_region, MAX_FILES_PER_REGION)))
-    placed = with_region(cells.where(declares(tables, F.col("family"))), tables).withColumn("file_no", file_no)
-
-    oversized = []
-    if most_cells is None or most_cells > MAX_FILE_CELLS:
-        sizes = placed.groupBy(*FILE).count().where(F.col("count") > MAX_FILE_CELLS)
-        oversized = [file_hash for (file_hash,) in sizes.select(F.xxhash64(*FILE)).collect()]
-    if not oversized:
-        return placed.repartition(*FILE)
-    # Range partitioning never separates equal values, so the other files stay whole.
-    place_in_file = F.struct("row_key", "qualifier", F.bitwise_not("cell_version"))
-    return placed.repartitionByRange(*FILE, F.when(F.xxhash64(*FILE).isin(oversized), place_in_file))
+    n_files = min(files_per_region, MAX_FILES_PER_REGION)
+    declared = records.where(declares(tables, F.col("family")))
+    placed = with_region(declared, tables).withColumn("file_no", F.pmod(F.hash("row_key"), F.lit(n_files)))
+
+    if most_records is None or most_records > MAX_FILE_RECORDS:
+        oversized = placed.groupBy(*FILE).count().where(F.col("count") > MAX_FILE_RECORDS)
+        if hashes := [file_hash for (file_hash,) in oversized.select(F.xxhash64(*FILE)).collect()]:
+            return _cut_oversized(placed, hashes)
+    return _deal_in_turn(placed, tables, n_files)
+
+
+def _deal_in_turn(placed: DataFrame, tables: Tables, files_per_region: int) -> DataFrame:
+    """Give the files to the tasks one after another. Hashing would give several to one task and none to the next."""
+    *first_regions, n_regions = accumulate((len(table.split_keys) + 1 for table in tables.values()), initial=0)
+    region_no = value_for("table_name", dict(zip(tables, first_regions)), "int") + F.col("region")
+    most_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(1, min(n_regions * files_per_region, most_tasks))
+    return placed.repartitionById(n_tasks, region_no * files_per_region + F.col("file_no"))
+
+
+def _cut_oversized(placed: DataFrame, file_hashes: list[int]) -> DataFrame:
+    """Spread the named files by key. Range partitioning never separates equal values, so the others stay whole."""
+    within_row = ["qualifier", F.bitwise_not("cell_version")] if "qualifier" in placed.columns else []
+    place_in_file = F.when(F.xxhash64(*FILE).isin(file_hashes), F.struct("row_key", *within_row))
+    return placed.repartitionByRange(*FILE, place_in_file)
 
 
 def with_file_position(loaded: DataFrame) -> DataFrame:

@@ -17,29 +17,26 @@ _AXES = ("x", "y", "z")
 def close_pairs(points: DataFrame, group: Sequence[str], name: str, within_m: float) -> DataFrame:
     """The pairs of a group's points that are at most `within_m` apart, each once.
 
-    Space is cut into cubes and a point only meets those in the cubes that its reach overlaps, so
+    Space is cut into cubes, and two points only meet in the cube that holds their midpoint, so
     far-apart points of a large group are never compared. Returns the group columns, `<name>_a`
     below `<name>_b`, and `distance_m`.
     """
-    reach = within_m + 1
-    side = 3 * reach
-    placed = points.withColumns(dict(zip(_AXES, to_space(F.col("jd"), F.col("wd")))))
-
-    def as_side(label: str) -> DataFrame:
-        return placed.selectExpr(*group, *_AXES, *(f"{c} AS {c}_{label}" for c in (name, "jd", "wd")))
-
-    at_home = as_side("a").withColumns({axis: F.expr(f"floor({axis} / {side})") for axis in _AXES})
-    reaching = as_side("b")
+    reach = within_m / 2 + 1
+    side = 8 * reach
+    placed = points.select(*group, name, "jd", "wd").withColumns(dict(zip(_AXES, to_space(F.col("jd"), F.col("wd")))))
     for axis in _AXES:
         cubes = f"sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))"
-        reaching = reaching.withColumn(axis, F.explode(F.expr(cubes)))
-    distance = distance_m(F.col("jd_a"), F.col("wd_a"), F.col("jd_b"), F.col("wd_b"))
-    return (
-        at_home.join(reaching, [*group, *_AXES])
-        .where(f"{name}_a < {name}_b")
-        .select(*group, f"{name}_a", f"{name}_b", distance.alias("distance_m"))
-        .where(F.col("distance_m") <= within_m)
-    )
+        placed = placed.withColumn(axis, F.explode(F.expr(cubes)))
+
+    def as_side(label: str) -> DataFrame:
+        return placed.selectExpr(*group, *_AXES, *(f"{column} AS {column}_{label}" for column in (name, "jd", "wd")))
+
+    a, b = (F.col("jd_a"), F.col("wd_a")), (F.col("jd_b"), F.col("wd_b"))
+    pairs = as_side("a").join(as_side("b"), [*group, *_AXES]).where(f"{name}_a < {name}_b")
+    for axis, at_a, at_b in zip(_AXES, to_space(*a), to_space(*b)):
+        pairs = pairs.where(F.floor((at_a + at_b) / (2 * side)) == F.col(axis))
+    measured_pairs = pairs.select(*group, f"{name}_a", f"{name}_b", distance_m(*a, *b).alias("distance_m"))
+    return measured_pairs.where(F.col("distance_m") <= within_m)
 
 
 def bunched_buses(readings: DataFrame, bus_info: DataFrame, within_m: float) -> DataFrame:

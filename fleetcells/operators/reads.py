@@ -53,9 +53,10 @@ def recent_versions(cells: DataFrame, n_versions: int) -> DataFrame:
 
     Spark applies the limit in every task before the shuffle, so a busy column stays small.
     """
+    if n_versions < 1:
+        raise ValueError(f"n_versions must be at least 1, not {n_versions}")
     newest_first = Window.partitionBy(*COLUMN).orderBy(F.desc("cell_version"))
-    ranked = cells.withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") <= n_versions).select(*COLUMN, "recency", "cell_version", "cell_value")
+    return cells.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= n_versions)
 
 
 def _is_column(family: str, qualifier: str) -> Column:
@@ -130,12 +131,14 @@ def chosen_columns(
     return rows.select(*ROW, F.inline(F.array(*map(listing, qualifiers))))
 
 
-def whole_families(cells: DataFrame, families: Collection[str]) -> DataFrame:
-    """One row per stored row and requested family that it has; `cells` lists the newest values."""
+def whole_families(cells: DataFrame, families: Collection[str], *, versions: bool = False) -> DataFrame:
+    """One row per stored row and requested family that it has; `cells` lists the newest values.
+
+    With `versions` each value comes with its `cell_version`.
+    """
     current = newest(cells.where(F.col("family").isin(*families)))
-    return current.groupBy(*ROW, "family").agg(
-        F.expr("sort_array(collect_list(struct(qualifier, cell_value))) AS cells")
-    )
+    entry = F.struct("qualifier", *(["cell_version"] if versions else []), "cell_value")
+    return current.groupBy(*ROW, "family").agg(F.sort_array(F.collect_list(entry)).alias("cells"))
 
 
 def whole_rows(cells: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcells.functions.literals import constant, value_for
-from fleetcells.operators.cells import ROW
+from fleetcells.operators.cells import ROW, cell_bytes
 from fleetcells.operators.ordered import with_position, with_preceding
 from fleetcells.runtime import local_frame
 
@@ -160,7 +160,6 @@ def region_totals(rows: DataFrame, tables: Tables, **totals: Column) -> DataFram
 
 
 def region_load(cells: DataFrame, tables: Tables) -> DataFrame:
-    """How many rows, cells and bytes each region holds. A cell's version counts as 8 bytes."""
-    size = F.expr("octet_length(concat(row_key, family, qualifier)) + octet_length(cell_value) + 8")
-    rows = cells.groupBy(*ROW).agg(F.count("*").alias("n_cells"), F.sum(size).alias("n_bytes"))
+    """How many rows, cells and bytes each region holds."""
+    rows = cells.groupBy(*ROW).agg(F.count("*").alias("n_cells"), F.sum(cell_bytes()).alias("n_bytes"))
     return region_totals(rows, tables, n_rows=F.count("*"), n_cells=F.sum("n_cells"), n_bytes=F.sum("n_bytes"))

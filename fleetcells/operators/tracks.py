@@ -14,6 +14,9 @@ from fleetcells.operators.ordered import with_preceding
 # A longer step is a gap in the signal, and a faster one a jump of the GPS.
 MAX_STEP_S = 120
 MAX_SPEED_MPS = 30
+# One device jumps now and then. An id that jumps this often in a day is sent by several at once.
+SHARED_ID_JUMPS = 10
+SHARED_ID_JUMP_SHARE = 0.25
 
 
 def located(readings: DataFrame) -> DataFrame:
@@ -100,3 +103,18 @@ def daily_mileage(readings: DataFrame, bus_info: DataFrame) -> DataFrame:
             F.expr("sum(seconds) AS running_s"),
         )
     )
+
+
+def shared_ids(readings: DataFrame) -> DataFrame:
+    """Per terminal and day, its steps, the jumps among them, and whether they show that its id `is_shared`.
+
+    Devices that share an id overwrite each other's rows in the store, and their track means nothing.
+    """
+    days = (
+        short_steps(readings)
+        .groupBy("zdbh", floor_micros(F.col("at_us"), DAY).alias("day_us"))
+        .agg(F.count("*").alias("n_steps"), F.expr(f"count_if(step_m / step_s > {MAX_SPEED_MPS}) AS n_jumps"))
+    )
+    is_shared = F.expr(f"n_jumps >= greatest({SHARED_ID_JUMPS}, {SHARED_ID_JUMP_SHARE} * n_steps) AS is_shared")
+    gps_date = from_micros(F.col("day_us")).cast("date").alias("gps_date")
+    return days.select("zdbh", gps_date, "n_steps", "n_jumps", is_shared)

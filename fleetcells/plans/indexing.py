@@ -85,7 +85,7 @@ def index_on_put(warehouse: Warehouse, day_lines: DataFrame, *, version: int | N
 
 
 def log_index_actions(warehouse: Warehouse, mutations: DataFrame) -> JobResult:
-    """Log the upsert or delete that each mutation causes, without applying it; `Index.apply` replays the log.
+    """Log the upsert or delete that each mutation causes, without applying it.
 
     The rows are the actions of all mutations, including those that the index skips.
     """
@@ -95,6 +95,17 @@ def log_index_actions(warehouse: Warehouse, mutations: DataFrame) -> JobResult:
     return JobResult(actions, {"days": sorted(logged.added)})
 
 
+def replay_index_log(warehouse: Warehouse, tables: Collection[str] | None = None) -> JobResult:
+    """Apply the logged upserts and deletes of some or all days to the index.
+
+    Actions that the index has already seen change nothing. The rows are those days' documents.
+    """
+    index, actions = warehouse.index, warehouse.index_log.layers(tables)
+    applied, reached = side_by_side(warehouse.spark, lambda: index.apply(actions), lambda: index.stored.reach(actions))
+    warehouse.publish(applied, reached)
+    return JobResult(index.documents(tables), {"days": sorted(applied.added)})
+
+
 def rebuild_index(warehouse: Warehouse, tables: Collection[str] | None = None) -> JobResult:
     """Replace the documents of some or all days by those of the stored tables, even if none remain."""
     index = warehouse.index

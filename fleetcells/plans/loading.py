@@ -1,18 +1,19 @@
 """Jobs that create day tables and bulk load them. `version` defaults to the present time."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.operators import cells, days, parse, regions
-from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS, ROW
+from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS, READING_FIELDS, ROW
 from fleetcells.operators.reads import wide_rows
-from fleetcells.operators.regions import REGION_BYTES, Table
+from fleetcells.operators.regions import REGION_BYTES, Table, Tables
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import materialize, side_by_side
-from fleetcells.sources.store import now_ms, require_families, snapshot_name
+from fleetcells.sources.manifest import Write
+from fleetcells.sources.store import Store, now_ms, require_families, snapshot_name
 from fleetcells.sources.warehouse import Warehouse
 
 
@@ -54,11 +55,6 @@ class Delivery:
         """Why each day that isn't `ready` can't be written."""
         return dict.fromkeys(self.new_days, "no_table") | dict.fromkeys(self.lacking_family, "family_missing")
 
-    @property
-    def most_cells(self) -> int:
-        """No day yields more cells than this."""
-        return len(READING_COLUMNS) * max(self.n_lines.values(), default=0)
-
     def parsed(self, wanted: Collection[str]) -> DataFrame:
         return parse.parse_day_lines(self.lines.where(F.col("day_id").isin(*wanted)))
 
@@ -66,6 +62,20 @@ class Delivery:
         """A table for each new day, sized by its lines and split by `keys`."""
         return regions.presplit_tables(keys, {day: self.n_regions[day] for day in self.new_days}, [GPS_FAMILY])
 
+    def load(
+        self, store: Store, readings: DataFrame, tables: Tables, version: int | None, files_per_region: int = 1
+    ) -> Write:
+        """Write this delivery's `readings`, one per key, as the sorted files of `tables`."""
+        return store.bulk_load_columns(
+            readings.withColumnRenamed("day_id", "table_name"),
+            GPS_FAMILY,
+            READING_FIELDS,
+            tables,
+            version,
+            files_per_region=files_per_region,
+            most_rows=max((self.n_lines[day] for day in tables), default=0),
+        )
+
 
 def check_day_tables(warehouse: Warehouse, day_lines: DataFrame, *, strict: bool = False) -> JobResult:
     """Tell for each day whether its table is ready. With `strict`, a table without the family is an error."""
@@ -108,16 +118,10 @@ def bulk_load_days(
     if strict:
         require_families(delivery.tables, GPS_FAMILY)
         parse.fail_on_any(parse.rejected(parsed))
+    readings = days.last_readings(parse.good(parsed))
     load, rejects = side_by_side(
         warehouse.spark,
-        lambda: warehouse.store.bulk_load(
-            cells.from_readings(days.last_readings(parse.good(parsed))),
-            delivery.ready,
-            version,
-            unique=True,
-            files_per_region=files_per_region,
-            most_cells=delivery.most_cells,
-        ),
+        lambda: delivery.load(warehouse.store, readings, delivery.ready, version, files_per_region),
         lambda: warehouse.quarantine.add_lines("bulk_load_days", parse.rejected(parsed)),
     )
     warehouse.publish(load, rejects)
@@ -138,10 +142,9 @@ def create_and_load_days(
     parsed = delivery.parsed(delivery.new_days)
     readings = parse.good(parsed)
     created = delivery.presplit(readings.selectExpr("day_id AS table_name", "row_key"))
-    new_cells = cells.from_readings(days.last_readings(readings))
     load, definitions, rejects = side_by_side(
         warehouse.spark,
-        lambda: store.bulk_load(new_cells, created, version, unique=True, most_cells=delivery.most_cells),
+        lambda: delivery.load(store, days.last_readings(readings), created, version),
         lambda: store.define(created),
         lambda: warehouse.quarantine.add_lines("create_and_load_days", parse.rejected(parsed)),
     )
@@ -165,9 +168,7 @@ def reload_delivered_days(warehouse: Warehouse, day_lines: DataFrame, *, version
     saved, load, rejects = side_by_side(
         warehouse.spark,
         lambda: store.snapshot(snapshots),
-        lambda: store.bulk_load(
-            cells.from_readings(readings), tables, version, unique=True, most_cells=delivery.most_cells
-        ),
+        lambda: delivery.load(store, readings, tables, version),
         lambda: warehouse.quarantine.add_lines("reload_delivered_days", parse.rejected(parsed)),
     )
     warehouse.publish(saved, *store.truncate(tables), load, rejects)
@@ -189,8 +190,49 @@ def bulk_load_puts(warehouse: Warehouse, mutations: DataFrame, *, files_per_regi
     store = warehouse.store
     tables = store.tables()
     usable = F.filter("entries", lambda entry: cells.is_complete(entry) & regions.declares(tables, entry.family))
-    puts = mutations.where("op = 'put'").select("seq", F.size("entries").alias("n"), F.size(usable).alias("kept"))
-    n_kept, n_dropped = puts.distinct().selectExpr("sum(kept)", "sum(n - kept)").fillna(0).first()
-    load = store.bulk_load(cells.from_puts(mutations), tables, files_per_region=files_per_region, most_cells=n_kept)
+    puts = mutations.where("op = 'put'").select(
+        "table_name", "seq", F.size("entries").alias("n_cells"), F.size(usable).alias("n_kept")
+    )
+    load, n_dropped = _load_cells(store, cells.from_puts(mutations), puts.distinct(), tables, None, files_per_region)
     warehouse.publish(load, store.stored.reach(mutations))
     return JobResult(store.loaded(load), {"loaded": sorted(load.added), "n_dropped_cells": n_dropped})
+
+
+def bulk_load_rows(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    *,
+    family: str | None = None,
+    headers: Sequence[str] | None = None,
+    version: int | None = None,
+    files_per_region: int = 1,
+) -> JobResult:
+    """Bulk load rows whose `values` are lists, maps or nested maps, as `cells.from_rows` takes them.
+
+    Cells of families that their table doesn't declare are dropped and counted. The rows are the cells
+    as read back from the new files.
+    """
+    store = warehouse.store
+    tables = store.tables()
+    new_cells = cells.from_rows(rows, family, headers)
+    is_kept = regions.declares(tables, F.col("family"))
+    tallies = new_cells.select("table_name", F.lit(1).alias("n_cells"), is_kept.cast("int").alias("n_kept"))
+    load, n_dropped = _load_cells(store, new_cells, tallies, tables, version, files_per_region)
+    warehouse.publish(load)
+    return JobResult(store.loaded(load), {"loaded": sorted(load.added), "n_dropped_cells": n_dropped})
+
+
+def _load_cells(
+    store: Store, new_cells: DataFrame, tallies: DataFrame, tables: Tables, version: int | None, files_per_region: int
+) -> tuple[Write, int]:
+    """Load the tables that get any cells according to `tallies`, and count the cells that are dropped."""
+    totals = tallies.groupBy("table_name").agg(F.sum("n_cells"), F.sum("n_kept")).collect()
+    kept = {name: n_kept for name, _, n_kept in totals if n_kept}
+    load = store.bulk_load(
+        new_cells,
+        {name: tables[name] for name in kept},
+        version,
+        files_per_region=files_per_region,
+        most_cells=max(kept.values(), default=0),
+    )
+    return load, sum(n_cells - n_kept for _, n_cells, n_kept in totals)

@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcells.operators import cells, days, regions
-from fleetcells.operators.cells import GPS_FAMILY
+from fleetcells.operators import days, regions
+from fleetcells.operators.cells import GPS_FAMILY, cell_bytes
 from fleetcells.operators.regions import Table
 from fleetcells.operators.resplit import plan_splits
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import materialize, materialize_with, side_by_side
-from fleetcells.sources.store import now_ms, snapshot_name
+from fleetcells.sources.store import SNAPSHOT_NAME, now_ms, snapshot_name
 from fleetcells.sources.warehouse import Warehouse
 
 ARCHIVE_TABLE = "all_days"
@@ -30,17 +30,37 @@ def compact_store(
     return JobResult(warehouse.store.cells(tables), {"tables": sorted(warehouse.store.stored.folders(tables))})
 
 
+def trim_versions(warehouse: Warehouse, tables: Collection[str] | None = None, *, n_versions: int) -> JobResult:
+    """Compact tables down to the newest `n_versions` of each column.
+
+    Row keys that many devices share gather versions without end. The rows count each table's and
+    family's cells and bytes before and after.
+    """
+    store = warehouse.store
+
+    def sizes(when: str) -> DataFrame:
+        totals = F.count("*").alias(f"n_cells_{when}"), F.sum(cell_bytes()).alias(f"n_bytes_{when}")
+        return store.cells(tables).groupBy("table_name", "family").agg(*totals)
+
+    before = sizes("before")
+    warehouse.publish(*store.compact(tables, n_versions=n_versions))
+    report = {"tables": sorted(store.stored.folders(tables))}
+    return JobResult(before.join(sizes("after"), ["table_name", "family"]), report)
+
+
 def snapshot_tables(
     warehouse: Warehouse,
     mutations: DataFrame | None = None,
     tables: Collection[str] | None = None,
     *,
     instant: int | None = None,
+    name: str = SNAPSHOT_NAME,
 ) -> JobResult:
-    """Save a copy of each table under its name and the `instant`, by default the present time.
+    """Save a copy of each table, by default under the table's name and the present time.
 
-    Of any `mutations`, those stamped up to the instant are applied to the copies, but not to the
-    tables. The rows are the snapshots' cells.
+    `name` is a pattern in which `{table}` and `{time}`, that of `instant`, are filled in. Of any
+    `mutations`, those stamped up to the instant are applied to the copies, but not to the tables.
+    The rows are the snapshots' cells.
     """
     store = warehouse.store
     instant = now_ms() if instant is None else instant
@@ -48,8 +68,8 @@ def snapshot_tables(
         mutations = mutations.where(F.col("stamp_ms") <= instant)
     if tables is None:
         mutated = [] if mutations is None else mutations.select("table_name").distinct().collect()
-        tables = store.stored.parts() | {name for (name,) in mutated}
-    saved = store.snapshot({name: snapshot_name(name, instant) for name in tables}, mutations)
+        tables = store.stored.parts() | {table for (table,) in mutated}
+    saved = store.snapshot({table: snapshot_name(table, instant, name) for table in tables}, mutations)
     warehouse.publish(saved)
     return JobResult(store.snapshots.written(saved), {"snapshots": sorted(saved.added)})
 
@@ -94,10 +114,9 @@ def merge_days_into_archive(warehouse: Warehouse, *, n_regions: int = ARCHIVE_RE
     rows, figures = materialize_with(merged.withColumn("table_name", F.lit(ARCHIVE_TABLE)), n_rows=F.count("*"))
     table = regions.presplit_tables(rows, {ARCHIVE_TABLE: n_regions}, [GPS_FAMILY])
     values = {"JD": "jd", "WD": "wd", "SOURCE_TABLE": "source_table", "N_SOURCES": F.expr("string(n_sources)")}
-    new_cells = cells.from_columns(rows, GPS_FAMILY, values)
     load, definition = side_by_side(
         warehouse.spark,
-        lambda: archive.bulk_load(new_cells, table, unique=True, most_cells=len(values) * figures["n_rows"]),
+        lambda: archive.bulk_load_columns(rows, GPS_FAMILY, values, table, most_rows=figures["n_rows"]),
         lambda: archive.define(table),
     )
     warehouse.publish(*archive.truncate([ARCHIVE_TABLE]), definition, load)

@@ -11,6 +11,7 @@ from fleetcells.operators.regions import declares
 from fleetcells.plans.loading import Delivery
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import side_by_side
+from fleetcells.sources.store import MissingFamilyError
 from fleetcells.sources.warehouse import Warehouse
 
 
@@ -46,7 +47,7 @@ def put_positional(
     """
     store = warehouse.store
     parsed = parse.parse_keyed_values(day_lines)
-    rows = parse.good(parsed).selectExpr("day_id AS table_name", "row_key", "values", "line_id AS entry_no")
+    rows = days.positional_rows(parsed)
     put, rejects = side_by_side(
         warehouse.spark,
         lambda: store.put(cells.from_lists(rows, GPS_FAMILY, headers), version),
@@ -79,6 +80,27 @@ def put_mutations(warehouse: Warehouse, mutations: DataFrame) -> JobResult:
     return JobResult(store.stored.written(put).select(*CELL), report)
 
 
+def put_rows(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    *,
+    family: str | None = None,
+    headers: Sequence[str] | None = None,
+    version: int | None = None,
+) -> JobResult:
+    """Put rows whose `values` are lists, maps or nested maps, as `cells.from_rows` takes them.
+
+    Nothing is written if any cell aims at an unknown table or an undeclared family.
+    """
+    store = warehouse.store
+    new_cells = cells.from_rows(rows, family, headers)
+    if misplaced := new_cells.where(~declares(store.tables(), F.col("family"))).first():
+        raise MissingFamilyError(f"there is no table {misplaced.table_name} with the family {misplaced.family}")
+    put = store.put(new_cells, version)
+    warehouse.publish(put)
+    return JobResult(store.stored.written(put).select(*CELL), {"written": sorted(put.added)})
+
+
 def put_typed_readings(warehouse: Warehouse, readings: DataFrame) -> JobResult:
     """Put the feed's readings as byte-valued cells into the byte store, creating missing day tables."""
     store = warehouse.byte_store

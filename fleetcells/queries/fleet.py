@@ -22,6 +22,11 @@ def approx_hot_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.hot_terminals(read_table(spark, data_dir, "gps_readings"), HOT_SHARE)
 
 
+def shared_terminal_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal and day, whether its position jumps so often that several devices must share its id."""
+    return tracks.shared_ids(read_table(spark, data_dir, "gps_readings"))
+
+
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late readings arrive, as estimated quantiles per hour."""
     return feed.arrival_delays(read_table(spark, data_dir, "gps_readings"))

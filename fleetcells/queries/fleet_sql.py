@@ -32,6 +32,12 @@ FROM (SELECT received_at::date AS received_date, zdbh, count(*) AS est_rows
       FROM gps_readings WHERE zdbh IS NOT NULL GROUP BY ALL)
 QUALIFY est_rows >= n_day_rows * 0.015::double"""
 
+SHARED_TERMINAL_IDS = f"""
+WITH {_STEPS}
+SELECT zdbh, gps_time::date AS gps_date, count(*) AS n_steps, count(*) FILTER (step_m / step_s > 30) AS n_jumps,
+       n_jumps >= 10 AND 4 * n_jumps >= n_steps AS is_shared
+FROM steps WHERE step_s <= 120 GROUP BY 1, 2"""
+
 TRACK_STEPS = f"""
 WITH {_STEPS}
 SELECT zdbh, f.gps_time, pos, f.reading_id, step_s, step_m, step_m / step_s AS speed_mps

@@ -57,6 +57,13 @@ def index_with_default_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.index_with_default_line(warehouse, read_table(spark, data_dir, "day_lines")).rows
 
 
+def index_listed_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A document for every row key of the day files whose terminal the directory lists."""
+    warehouse = scratch_warehouse(spark, data_dir, "bus_info")
+    job = indexing.index_with_default_line(warehouse, read_table(spark, data_dir, "day_lines"), drop_unlisted=True)
+    return job.rows.drop("listed")
+
+
 def index_on_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that putting the day files into indexed tables upserts."""
     warehouse = scratch_warehouse(spark, data_dir, "store_tables", "bus_info", "index_docs")
@@ -69,6 +76,13 @@ def index_changes_from_mutations(spark: SparkSession, data_dir: str) -> DataFram
     return indexing.log_index_actions(warehouse, read_table(spark, data_dir, "mutations")).rows
 
 
+def replay_index_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index after it has caught up, in one batch, with the logged actions of all puts and deletes."""
+    warehouse = scratch_warehouse(spark, data_dir, "bus_info", "index_docs")
+    indexing.log_index_actions(warehouse, read_table(spark, data_dir, "mutations"))
+    return indexing.replay_index_log(warehouse).rows
+
+
 def rebuild_index_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index as it is rebuilt from the stored tables."""
     return indexing.rebuild_index(scratch_warehouse(spark, data_dir, "store_cells", "bus_info")).rows

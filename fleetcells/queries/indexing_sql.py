@@ -3,6 +3,7 @@
 from fleetcells.queries.shared_sql import (
     DAY_FIELDS,
     INDEX_ACTIONS,
+    MUTATED_INDEX,
     NEWEST_CELLS,
     READY_TABLES,
     TERMINAL_LINES,
@@ -87,6 +88,8 @@ ids AS (
 SELECT day_id, row_key, zdbh, gpssj, coalesce(t.xlmc, 'NotFound') AS xlmc, t.xlmc IS NOT NULL AS listed
 FROM ids LEFT JOIN terminal_lines t USING (zdbh)"""
 
+INDEX_LISTED_TERMINALS = f"SELECT * EXCLUDE (listed) FROM ({INDEX_WITH_DEFAULT_LINE}) WHERE listed"
+
 INDEX_ON_PUT = f"""
 WITH {DAY_FIELDS}, {READY_TABLES}, {TERMINAL_LINES},
 filed AS (
@@ -99,6 +102,8 @@ LEFT JOIN index_docs d ON d.day_id = own_day AND d.row_key = f.row_key"""
 
 INDEX_CHANGES_FROM_MUTATIONS = f"WITH {INDEX_ACTIONS} SELECT * FROM actions"
 
+REPLAY_INDEX_LOG = f"WITH {MUTATED_INDEX} SELECT * FROM mutated_index"
+
 REBUILD_INDEX_FROM_STORE = f"WITH {_EXPECTED_DOCUMENTS} SELECT * FROM expected"
 
 RECONCILE_INDEX = f"""

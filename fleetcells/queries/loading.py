@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcells.functions.literals import value_for
-from fleetcells.operators import days, regions
-from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS, ROW
+from fleetcells.operators import days, parse, regions
+from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS, READING_QUALIFIERS, ROW
 from fleetcells.operators.layout import with_file_position
 from fleetcells.operators.reads import wide_rows
 from fleetcells.operators.resplit import plan_splits
@@ -76,6 +76,14 @@ def bulk_load_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_rows(job.rows, READING_COLUMNS, by=[*ROW, "region", "file_no"])
 
 
+def bulk_load_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that a bulk load writes when values are named by position, so that cut lines load in part."""
+    warehouse = scratch_warehouse(spark, data_dir, "store_tables")
+    rows = days.positional_rows(parse.parse_keyed_values(read_table(spark, data_dir, "day_lines")))
+    job = loading.bulk_load_rows(warehouse, rows, family=GPS_FAMILY, headers=READING_QUALIFIERS)
+    return with_file_position(job.rows).select("table_name", "region", "pos", "row_key", "qualifier", "cell_value")
+
+
 def bulk_load_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned cells that bulk loading the puts writes, numbered as they lie in their files."""
     warehouse = scratch_warehouse(spark, data_dir, "store_tables")

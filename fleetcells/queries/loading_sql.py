@@ -5,6 +5,7 @@ from fleetcells.queries.shared_sql import (
     IS_LAST_WRITE,
     MUTATION_ENTRIES,
     NEWEST_CELLS,
+    POSITIONAL_CELLS,
     READY_TABLES,
     REGION_OF_R,
     SPLIT_KEYS,
@@ -73,6 +74,13 @@ SELECT table_name, region, row_number() OVER (PARTITION BY table_name, region OR
        row_key, qualifier, cell_value
 FROM placed"""
 
+BULK_LOAD_POSITIONAL = f"""
+WITH {POSITIONAL_CELLS}, {READY_TABLES}, {SPLIT_KEYS},
+placed AS (SELECT *, {REGION_OF_R} AS region FROM positional_cells r SEMI JOIN ready_tables USING (table_name))
+SELECT table_name, region, row_number() OVER (PARTITION BY table_name, region ORDER BY row_key, qualifier) AS pos,
+       row_key, qualifier, cell_value
+FROM placed"""
+
 BULK_LOAD_VERSIONS = f"""
 WITH {MUTATION_ENTRIES}, {SPLIT_KEYS},
 loaded AS (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetcells.functions.codecs import POSITION
 from fleetcells.operators import lookups, reads, status
-from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS, ROW
+from fleetcells.operators.cells import COLUMN, GPS_FAMILY, READING_COLUMNS, ROW
 from fleetcells.sources.tables import read_table
 
 # Instants in May 2023, as cell versions.
@@ -32,6 +32,11 @@ def read_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.whole_families(_cells(spark, data_dir), ["META", "AUDIT"])
 
 
+def read_families_with_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that the families META and AUDIT hold, each value with the version that it was last written at."""
+    return reads.whole_families(_cells(spark, data_dir), ["META", "AUDIT"], versions=True)
+
+
 def read_columns_with_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's time and position side by side, each with the version that it was last written at."""
     return reads.wide_rows(_cells(spark, data_dir), READING_COLUMNS, versions=True, keep_empty_rows=True)
@@ -62,7 +67,7 @@ def scan_version_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_recent_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three newest versions of every column."""
-    return reads.recent_versions(_cells(spark, data_dir), 3)
+    return reads.recent_versions(_cells(spark, data_dir), 3).select(*COLUMN, "recency", "cell_version", "cell_value")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ WITH {NEWEST_CELLS}
 SELECT table_name, row_key, family, list(struct_pack(qualifier, cell_value) ORDER BY qualifier) AS cells
 FROM newest WHERE family IN ('META', 'AUDIT') GROUP BY ALL"""
 
+READ_FAMILIES_WITH_VERSIONS = f"""
+WITH {NEWEST_CELLS}
+SELECT table_name, row_key, family, list(struct_pack(qualifier, cell_version, cell_value) ORDER BY qualifier) AS cells
+FROM newest WHERE family IN ('META', 'AUDIT') GROUP BY ALL"""
+
 READ_COLUMNS_WITH_VERSIONS = f"""
 WITH {NEWEST_CELLS}
 SELECT table_name, row_key,

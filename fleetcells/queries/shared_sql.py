@@ -19,6 +19,15 @@ last_readings AS (
     SELECT * FROM day_readings
     QUALIFY row_number() OVER (PARTITION BY day_id, row_key ORDER BY line_id DESC) = 1)"""
 
+POSITIONAL_CELLS = f"""
+{DAY_FIELDS},
+positional_cells AS (
+    SELECT day_id AS table_name, row_key, qualifier, arg_max(field, line_id) AS cell_value
+    FROM (SELECT line_id, day_id, f[1] AS row_key, unnest(['GPSSJ', 'JD', 'WD']) AS qualifier,
+                 unnest([f[2], f[3], f[4]]) AS field
+          FROM day_fields)
+    WHERE row_key <> '' AND field IS NOT NULL GROUP BY ALL)"""
+
 READY_TABLES = "ready_tables AS (SELECT * FROM store_tables WHERE list_contains(families, 'GPSDATA'))"
 
 SPLIT_KEYS = """
@@ -69,6 +78,19 @@ actions AS (
            if(op = 'delete', table_name, day_id) AS day_id, row_key, zdbh, gpssj, xlmc
     FROM sent LEFT JOIN upserts USING (seq) LEFT JOIN terminal_lines USING (zdbh))"""
 
+MUTATED_INDEX = f"""
+{INDEX_ACTIONS},
+history AS (SELECT * FROM actions WHERE index_op = 'upsert' UNION ALL BY NAME SELECT * FROM index_docs),
+mutated_index AS (
+    SELECT day_id, row_key, last(zdbh ORDER BY seq NULLS FIRST) AS zdbh, last(gpssj ORDER BY seq NULLS FIRST) AS gpssj,
+           last(xlmc ORDER BY seq NULLS FIRST) FILTER (xlmc IS NOT NULL) AS xlmc
+    FROM history h
+    WHERE NOT EXISTS (
+        SELECT 1 FROM actions d
+        WHERE d.index_op = 'delete' AND d.day_id = h.day_id AND d.row_key = h.row_key
+          AND (h.seq IS NULL OR d.seq > h.seq))
+    GROUP BY day_id, row_key)"""
+
 # DuckDB drops a range test that a Parquet file's statistics satisfy, and those leave NaN out.
 HAS_POSITION = """
     (jd BETWEEN -180 AND 180 AND wd BETWEEN -90 AND 90 AND NOT (jd = 0 AND wd = 0) AND NOT isnan(jd + wd))"""

@@ -1,24 +1,8 @@
 """The results of `streams` in DuckDB SQL, computed from all of the input at once."""
 
-from fleetcells.queries.shared_sql import (
-    HAS_POSITION,
-    INDEX_ACTIONS,
-    RAW_FIELDS,
-    TERMINAL_LINES,
-    visible_cells,
-)
+from fleetcells.queries.shared_sql import HAS_POSITION, MUTATED_INDEX, RAW_FIELDS, TERMINAL_LINES, visible_cells
 
-STREAM_INDEX_UPKEEP = f"""
-WITH {INDEX_ACTIONS},
-history AS (SELECT * FROM actions WHERE index_op = 'upsert' UNION ALL BY NAME SELECT * FROM index_docs)
-SELECT day_id, row_key, last(zdbh ORDER BY seq NULLS FIRST) AS zdbh, last(gpssj ORDER BY seq NULLS FIRST) AS gpssj,
-       last(xlmc ORDER BY seq NULLS FIRST) FILTER (xlmc IS NOT NULL) AS xlmc
-FROM history h
-WHERE NOT EXISTS (
-    SELECT 1 FROM actions d
-    WHERE d.index_op = 'delete' AND d.day_id = h.day_id AND d.row_key = h.row_key
-      AND (h.seq IS NULL OR d.seq > h.seq))
-GROUP BY day_id, row_key"""
+STREAM_INDEX_UPKEEP = f"WITH {MUTATED_INDEX} SELECT * FROM mutated_index"
 
 STREAM_STORE_UPKEEP = f"""
 WITH {visible_cells()}

@@ -109,6 +109,11 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_store(warehouse, read_table(spark, data_dir, "mutations")).rows
 
 
+def trim_cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells and bytes of each table and family before and after all but three versions of each column go."""
+    return maintenance.trim_versions(scratch_warehouse(spark, data_dir, "store_cells"), n_versions=3).rows
+
+
 def snapshot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cells of the snapshots that are taken of all tables at noon of 11 May."""
     warehouse = scratch_warehouse(spark, data_dir, "store_cells")

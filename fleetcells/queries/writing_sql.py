@@ -5,6 +5,7 @@ from fleetcells.queries.shared_sql import (
     IS_LAST_WRITE,
     MUTATION_ENTRIES,
     NEWEST_CELLS,
+    POSITIONAL_CELLS,
     READY_TABLES,
     visible_cells,
 )
@@ -25,14 +26,7 @@ SELECT table_name, row_key,
        bool_or(is_put) AS was_put
 FROM cells GROUP BY table_name, row_key"""
 
-PUT_POSITIONAL = f"""
-WITH {DAY_FIELDS},
-cells AS (
-    SELECT line_id, day_id AS table_name, f[1] AS row_key, unnest(['GPSSJ', 'JD', 'WD']) AS qualifier,
-           unnest([f[2], f[3], f[4]]) AS field
-    FROM day_fields WHERE f[1] <> '')
-SELECT table_name, row_key, qualifier, arg_max(field, line_id) AS cell_value
-FROM cells WHERE field IS NOT NULL GROUP BY ALL"""
+PUT_POSITIONAL = f"WITH {POSITIONAL_CELLS} SELECT * FROM positional_cells"
 
 PUT_NESTED_VERSIONS = f"""
 WITH {MUTATION_ENTRIES},
@@ -97,6 +91,15 @@ FROM kept_items WHERE substr(row_key, 1, 10) NOT IN (SELECT b.zdbh FROM bus_info
 
 COMPACT_STORE = f"WITH {visible_cells()} SELECT * FROM visible"
 
+TRIM_CELL_VERSIONS = """
+WITH aged AS (
+    SELECT table_name, family, strlen(row_key || family || qualifier || cell_value) + 8 AS size,
+           rank() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY cell_version DESC) <= 3 AS stays
+    FROM store_cells)
+SELECT table_name, family, count(*) AS n_cells_before, sum(size)::bigint AS n_bytes_before,
+       count(*) FILTER (stays) AS n_cells_after, (sum(size) FILTER (stays))::bigint AS n_bytes_after
+FROM aged GROUP BY table_name, family"""
+
 SNAPSHOT_TABLES = f"""
 WITH {visible_cells(up_to=1683806400000)}
 SELECT table_name || '_20230511120000' AS snapshot_name, * FROM visible

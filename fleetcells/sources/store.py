@@ -3,14 +3,15 @@
 import time
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.functions.literals import value_for
 from fleetcells.operators import deletes
-from fleetcells.operators.cells import CELL, COLUMN, COORDINATES, STAMP_TYPE, from_puts, last_writes
+from fleetcells.operators.cells import CELL, COLUMN, COORDINATES, STAMP_TYPE, from_columns, from_puts, last_writes
 from fleetcells.operators.joins import keyed
 from fleetcells.operators.layout import arrange_in_files
+from fleetcells.operators.reads import recent_versions
 from fleetcells.operators.regions import Table, Tables, tables_in
 from fleetcells.runtime import local_frame, side_by_side
 from fleetcells.sources.dataset import Dataset, KeyedDataset, folder_label
@@ -19,6 +20,8 @@ from fleetcells.sources.tables import SCHEMAS
 
 _COORDINATES = "table_name string, row_key string, family string, qualifier string, cell_version bigint"
 
+SNAPSHOT_NAME = "{table}_{time}"
+
 Names = Collection[str] | None
 
 
@@ -31,9 +34,9 @@ def now_ms() -> int:
     return time.time_ns() // 1_000_000
 
 
-def snapshot_name(table_name: str, instant_ms: int) -> str:
-    """A snapshot's default name, `<table>_<yyyyMMddHHmmss>`, with the time in UTC."""
-    return f"{table_name}_{time.strftime('%Y%m%d%H%M%S', time.gmtime(instant_ms // 1000))}"
+def snapshot_name(table_name: str, instant_ms: int, pattern: str = SNAPSHOT_NAME) -> str:
+    """A snapshot's name. In `pattern`, `{table}` stands for the table and `{time}` for `yyyyMMddHHmmss` in UTC."""
+    return pattern.format(table=table_name, time=time.strftime("%Y%m%d%H%M%S", time.gmtime(instant_ms // 1000)))
 
 
 def require_families(tables: Tables, *families: str) -> None:
@@ -112,7 +115,7 @@ class Store:
         coordinates the greatest `entry_no` wins if there is such a column, else the greatest value;
         `unique` promises that there are none. Cells that have a `stamp` are written as they are.
         """
-        return self.stored.upsert(self._stamped(cells, version), unique=unique)
+        return self.stored.upsert(self._stamped(cells, version).select(*CELL, "stamp"), unique=unique)
 
     def bulk_load(
         self,
@@ -120,18 +123,30 @@ class Store:
         tables: Tables,
         version: int | None = None,
         *,
-        unique: bool = False,
         files_per_region: int = 1,
         most_cells: int | None = None,
     ) -> Write:
         """Like `put`, but into sorted files by table, family and region; see `arrange_in_files`."""
-        stamped = self._stamped(cells, version)
-        files = arrange_in_files(stamped if unique else last_writes(stamped), tables, files_per_region, most_cells)
-        return self.stored.write(
-            files,
-            order=["row_key", "qualifier", F.desc("cell_version")],
-            file_by=F.concat_ws("-", folder_label(F.col("family")), "region", "file_no"),
-        )
+        merged = last_writes(self._stamped(cells, version))
+        return self._write_files(arrange_in_files(merged, tables, files_per_region, most_cells))
+
+    def bulk_load_columns(
+        self,
+        rows: DataFrame,
+        family: str,
+        values: Mapping[str, Column | str],
+        tables: Tables,
+        version: int | None = None,
+        *,
+        files_per_region: int = 1,
+        most_rows: int | None = None,
+    ) -> Write:
+        """Bulk load rows with distinct keys, whose `values` by qualifier go into one family.
+
+        The rows are shuffled whole and only then become cells, so each key travels once.
+        """
+        arranged = arrange_in_files(rows.withColumn("family", F.lit(family)), tables, files_per_region, most_rows)
+        return self._write_files(self._stamped(from_columns(arranged.drop("family"), family, values), version))
 
     def delete(self, markers: DataFrame) -> Write:
         """Record delete markers, as made by the functions in `operators.deletes`."""
@@ -157,13 +172,20 @@ class Store:
         """Remove tables from the store. Their snapshots stay."""
         return [*self.truncate(names), self.catalog.clear(names)]
 
-    def compact(self, names: Names = None, mutations: DataFrame | None = None) -> list[Edit]:
+    def compact(
+        self, names: Names = None, mutations: DataFrame | None = None, n_versions: int | None = None
+    ) -> list[Edit]:
         """Rewrite tables in key order with only their visible cells, after applying any `mutations`.
 
-        The delete markers go, so they no longer hide old versions that are put afterwards.
+        With `n_versions`, each column keeps no more than its newest so many. The delete markers go,
+        so they no longer hide old versions that are put afterwards.
         """
-        # Each layer has a cell once, so the shuffle that sorts the cells can also serve to merge them.
-        cells = last_writes(self._unmerged(names, mutations).repartitionByRange(*COORDINATES))
+        cells = self._unmerged(names, mutations)
+        if n_versions is None:
+            # Each layer has a cell once, so the shuffle that sorts the cells can also serve to merge them.
+            cells = last_writes(cells.repartitionByRange(*COORDINATES))
+        else:
+            cells = recent_versions(last_writes(cells), n_versions).drop("recency").repartitionByRange(*COORDINATES)
         replaced = self.stored.parts() | self.markers.parts() if names is None else names
         edits: list[Edit] = [
             self.stored.write(cells, order=[*self.stored.order, F.desc("cell_version")], replace=replaced),
@@ -173,6 +195,8 @@ class Store:
 
     def snapshot(self, snapshot_names: Mapping[str, str], mutations: DataFrame | None = None) -> Write:
         """Copy each table's visible cells under its snapshot name. Any `mutations` apply to the copy only."""
+        if len(set(snapshot_names.values())) < len(snapshot_names):
+            raise ValueError("each table needs a snapshot name of its own")
         if taken := sorted(set(snapshot_names.values()) & self.snapshots.parts()):
             raise FileExistsError(f"there already are snapshots named {', '.join(taken)}")
         cells = last_writes(self._unmerged(snapshot_names, mutations))
@@ -193,9 +217,15 @@ class Store:
         return deletes.visible(cells, markers)
 
     def _stamped(self, cells: DataFrame, version: int | None) -> DataFrame:
-        if "stamp" not in cells.columns:
-            entry_no = F.col("entry_no") if "entry_no" in cells.columns else F.lit(0)
-            default = F.lit(now_ms() if version is None else version)
-            cell_version = F.coalesce("cell_version", default).cast("bigint")
-            cells = cells.withColumns({"cell_version": cell_version, "stamp": self.stored.batch_stamp(entry_no)})
-        return cells.select(*CELL, "stamp")
+        if "stamp" in cells.columns:
+            return cells
+        entry_no = F.col("entry_no") if "entry_no" in cells.columns else F.lit(0)
+        cell_version = F.coalesce("cell_version", F.lit(now_ms() if version is None else version)).cast("bigint")
+        return cells.withColumns({"cell_version": cell_version, "stamp": self.stored.batch_stamp(entry_no)})
+
+    def _write_files(self, arranged: DataFrame) -> Write:
+        return self.stored.write(
+            arranged.select(*CELL, "stamp", "region", "file_no"),
+            order=["row_key", "qualifier", F.desc("cell_version")],
+            file_by=F.concat_ws("-", folder_label(F.col("family")), "region", "file_no"),
+        )
