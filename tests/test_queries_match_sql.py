@@ -1,0 +1,38 @@
+"""Every named query that has a statement in DuckDB SQL returns that statement's rows."""
+
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+
+import pytest
+
+from fleetcells.queries.named import named_queries
+from tests.support.compare import assert_same_rows
+
+STATEMENTS = {
+    name: statement
+    for name, query in named_queries().items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+
+
+def run(tables, name):
+    rows = tables.query(name)
+    return rows.columns, rows.toArrow().to_pylist()
+
+
+@pytest.fixture(scope="module")
+def results(request):
+    """The selected queries, run a few at a time because each of them keeps only one core busy."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(request.getfixturevalue(params["tables"]), params["name"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(results, tables, name):
+    columns, rows = results[tables, name].result()
+    assert columns == tables.sql_columns(STATEMENTS[name])
+    assert_same_rows(rows, tables.sql(STATEMENTS[name]))
+    assert rows, "the input gives this query nothing to do"
