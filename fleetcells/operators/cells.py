@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetcells.functions.literals import constant
-
 ROW = ("table_name", "row_key")
 COLUMN = (*ROW, "family", "qualifier")
 COORDINATES = (*COLUMN, "cell_version")
@@ -66,24 +64,30 @@ def from_nested_maps(rows: DataFrame, column: str = "values") -> DataFrame:
     return _unpack_values(entries.drop("_columns"))
 
 
+def _by_header(headers: Sequence[str], column: str) -> dict[str, Column]:
+    """Each header's value in a list: null if the list is too short, and the last one if the header is repeated."""
+    if not headers:
+        raise ValueError("no header given")
+    places = {header: [place for place, name in enumerate(headers) if name == header] for header in headers}
+    return {header: F.coalesce(*(F.get(column, place) for place in reversed(at))) for header, at in places.items()}
+
+
 def from_lists(rows: DataFrame, family: str, headers: Sequence[str], column: str = "values") -> DataFrame:
     """Cells of one family from a list of values that `headers` names by position.
 
     Pairing stops at the end of the shorter list, and a repeated header keeps its last value.
     """
-    repeats = [
-        next((later for later in range(place + 1, len(headers)) if headers[later] == header), None)
-        for place, header in enumerate(headers)
-    ]
-    repeated_at = F.get(constant(repeats, "array<int>"), "_place")
-    entries = (
-        rows.withColumn("_n_values", F.size(column))
-        .select("*", F.posexplode(F.slice(column, 1, len(headers))).alias("_place", "_value"))
-        .where(F.isnull(repeated_at) | (repeated_at >= F.col("_n_values")))
-        .withColumn("family", F.lit(family))
-        .withColumn("qualifier", F.get(constant(list(headers), "array<string>"), "_place"))
-    )
-    return _unpack_values(entries.drop(column, "_n_values", "_place"))
+    return from_columns(rows, family, _by_header(headers, column)).drop(column)
+
+
+def from_last_lists(rows: DataFrame, family: str, headers: Sequence[str], column: str = "values") -> DataFrame:
+    """Like `from_lists`, but each column once: from the greatest `entry_no` among a key's rows that has it.
+
+    The rows are merged before they become cells, so each key is shuffled once and not once per header.
+    """
+    values = _by_header(headers, column)
+    last = [F.max_by(value, F.when(F.isnotnull(value), F.col("entry_no"))) for value in values.values()]
+    return from_lists(rows.groupBy(*ROW).agg(F.array(*last).alias(column)), family, list(values), column)
 
 
 def from_rows(rows: DataFrame, family: str | None = None, headers: Sequence[str] | None = None) -> DataFrame:

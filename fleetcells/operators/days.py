@@ -68,7 +68,7 @@ def line_keys(day_lines: DataFrame) -> DataFrame:
 
 def last_readings(readings: DataFrame) -> DataFrame:
     """Of the readings with one day and row key, the last by `line_id`: the one that a table keeps."""
-    last = keyed(readings, DAY_KEY, F.max_by(F.struct(*parse.READING), "line_id").alias("last"))
+    last = readings.groupBy(*DAY_KEY).agg(F.max_by(F.struct(*parse.READING), "line_id").alias("last"))
     return last.select(*DAY_KEY, "last.*")
 
 

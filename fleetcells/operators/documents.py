@@ -110,11 +110,8 @@ def as_change(documents: DataFrame, stamp: Column, *, deleted: Column, keep_line
 
 def merge_changes(changes: DataFrame) -> DataFrame:
     """Fold each document's changes into one. A deleted one stays, to stop late puts from reviving it."""
-    last = keyed(
-        changes,
-        DOCUMENT_ID,
-        F.expr("max(struct(stamp, deleted, zdbh, gpssj)) AS doc"),
-        F.expr("max(struct(line_stamp, xlmc)) AS line"),
+    last = changes.groupBy(*DOCUMENT_ID).agg(
+        F.expr("max(struct(stamp, deleted, zdbh, gpssj)) AS doc"), F.expr("max(struct(line_stamp, xlmc)) AS line")
     )
     return last.select(
         *DOCUMENT_ID, "doc.zdbh", "doc.gpssj", "line.xlmc", "doc.deleted", "doc.stamp", "line.line_stamp"

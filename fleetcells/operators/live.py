@@ -3,7 +3,7 @@
 Every merge gives the same result whatever the order and the batches in which readings arrive.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcells.functions.geo import is_position
@@ -14,7 +14,6 @@ from fleetcells.operators.joins import keyed
 COUNT_WINDOW = 5 * MINUTE
 SESSION_GAP = 10 * MINUTE
 
-SIGHTINGS_SCHEMA = "day_id string, reading_id bigint, zdbh string, at_us bigint"
 POSITIONS_SCHEMA = "zdbh string, reading_id bigint, gps_time timestamp_ntz, jd double, wd double, xlmc string"
 COUNTS_SCHEMA = "day_id string, window_start timestamp_ntz, xlmc string, n_readings bigint, n_terminals bigint"
 SESSIONS_SCHEMA = "day_id string, zdbh string, first_us bigint, last_us bigint, n_readings bigint"
@@ -36,28 +35,28 @@ def latest_positions(readings: DataFrame, bus_info: DataFrame) -> DataFrame:
 
 
 def sightings(readings: DataFrame) -> DataFrame:
-    """Which terminal reported when: one row per distinct reading that has both, by GPS day."""
-    time = F.col("gps_time")
-    timed = readings.dropna(subset=["zdbh", "gps_time"]).select("reading_id", "zdbh", time).distinct()
-    return timed.select(day_id_of(time).alias("day_id"), "reading_id", "zdbh", to_micros(time).alias("at_us"))
-
-
-def count_window() -> Column:
-    """The start of the window in which a sighting counts."""
-    return floor_micros(F.col("at_us"), COUNT_WINDOW).alias("window_us")
-
-
-def count_increments(fresh: DataFrame, earlier: DataFrame, bus_info: DataFrame) -> DataFrame:
-    """What `fresh` sightings add to each window and line. A terminal counts unless `earlier` had it there."""
-    active = ["day_id", "zdbh", count_window()]
-    both = fresh.select(*active, F.expr("true AS is_fresh")).union(earlier.select(*active, F.lit(False)))
-    terminals = (
-        both.groupBy("day_id", "zdbh", "window_us")
-        .agg(F.expr("count_if(is_fresh) AS n_readings"), F.expr("bigint(bool_and(is_fresh)) AS n_terminals"))
-        .where("n_readings > 0")
-        .withColumn("window_start", from_micros(F.col("window_us")))
+    """Which terminal reported when: one row per distinct reading that has both, with its GPS and arrival day."""
+    time, arrival = F.col("gps_time"), F.col("arrival_date")
+    timed = readings.dropna(subset=["zdbh", "gps_time"]).withColumn("arrival_date", F.col("received_at").cast("date"))
+    return (
+        timed.select("reading_id", "zdbh", time, arrival)
+        .distinct()
+        .withColumns({"at_us": to_micros(time), "day_id": day_id_of(time), "arrival_day": day_id_of(arrival)})
+        .drop("gps_time", "arrival_date")
     )
-    return add_counts(with_line(terminals, bus_info, UNKNOWN_LINE))
+
+
+def active_terminals(seen: DataFrame, bus_info: DataFrame) -> DataFrame:
+    """The `n_readings` among sightings for each terminal and window, with the terminal's line."""
+    window = floor_micros(F.col("at_us"), COUNT_WINDOW).alias("window_us")
+    counts = seen.groupBy("day_id", window, "zdbh").agg(F.count("*").alias("n_readings"))
+    return with_line(counts, bus_info, UNKNOWN_LINE)
+
+
+def count_increments(active: DataFrame) -> DataFrame:
+    """What `active_terminals` add to each window and line. A terminal counts where it `is_new`."""
+    increments = {"window_start": from_micros(F.col("window_us")), "n_terminals": F.col("is_new").cast("bigint")}
+    return add_counts(active.withColumns(increments))
 
 
 def add_counts(counts: DataFrame) -> DataFrame:

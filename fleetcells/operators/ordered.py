@@ -65,7 +65,8 @@ def with_preceding(
         sliced = _in_order(rows, [*group, *order]).withColumn("_slice", F.expr(f"_id div {SLICE_ROWS}"))
         order = ["_id"]
     else:
-        sliced = rows.withColumn("_slice", slice_by)
+        # A slice that can't be null gets no filter on one side only, so both sides share earlier shuffles.
+        sliced = rows.withColumn("_slice", F.zeroifnull(slice_by))
     measures = [(name, F.sum, value) for name, value in sums.items()]
     measures += [(name, F.max, value) for name, value in maxima.items()]
 

@@ -3,6 +3,9 @@
 The functions compose: narrow the cells with `scan`, `filter_cells` or `filter_rows`, then give them
 a shape. A column may have any number of versions, so versions are always reduced by an aggregate
 that Spark combines before the shuffle; only a row's newest cells are ever gathered in a list.
+
+Where cells have a `stamp`, several may share their coordinates, and the newest value is that of the
+last write.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -37,10 +40,14 @@ def scan(
     return cells
 
 
+def _recency(cells: DataFrame) -> Column:
+    return F.struct("cell_version", "stamp") if "stamp" in cells.columns else F.col("cell_version")
+
+
 def newest(cells: DataFrame, by: Sequence[str] = COLUMN) -> DataFrame:
     """Each column's cell with the greatest version."""
-    value = F.expr("max_by(cell_value, cell_version) AS cell_value")
-    return keyed(cells, by, F.expr("max(cell_version) AS cell_version"), value)
+    value = F.max_by("cell_value", _recency(cells)).alias("cell_value")
+    return keyed(cells, by, F.max("cell_version").alias("cell_version"), value)
 
 
 def as_of(cells: DataFrame, instant: int) -> DataFrame:
@@ -63,13 +70,15 @@ def _is_column(family: str, qualifier: str) -> Column:
     return (F.col("family") == family) & (F.col("qualifier") == qualifier)
 
 
-def _newest_where(conditions: Mapping[str, Column]) -> list[Column]:
-    """For each name, aggregates for the value and version of the newest cell that meets its condition."""
-    aggregates = []
+def _newest_where(cells: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+    """Per group and name, the value and version of the newest cell that meets that name's condition."""
+    recency, aggregates = _recency(cells), []
     for name, condition in conditions.items():
-        version = F.when(condition, F.col("cell_version"))
-        aggregates += [F.max_by("cell_value", version).alias(name), F.max(version).alias(f"{name}_version")]
-    return aggregates
+        aggregates += [
+            F.max_by("cell_value", F.when(condition, recency)).alias(name),
+            F.max(F.when(condition, F.col("cell_version"))).alias(f"{name}_version"),
+        ]
+    return keyed(cells, by, *aggregates)
 
 
 def wide_rows(
@@ -90,7 +99,7 @@ def wide_rows(
     conditions = {name: _is_column(*column) for name, column in columns.items()}
     if not keep_empty_rows:
         cells = cells.where(reduce(or_, conditions.values()))
-    rows = keyed(cells, by, *_newest_where(conditions))
+    rows = _newest_where(cells, by, conditions)
     if where is not None:
         rows = rows.where(where)
     return rows if versions else rows.select(*by, *columns)
@@ -202,7 +211,7 @@ def changes_between(cells: DataFrame, old_instant: int, new_instant: int) -> Dat
     if new_instant < old_instant:
         raise ValueError("new_instant lies before old_instant")
     conditions = {"old": F.col("cell_version") <= old_instant, "new": F.lit(True)}
-    states = keyed(cells.where(F.col("cell_version") <= new_instant), COLUMN, *_newest_where(conditions))
+    states = _newest_where(cells.where(F.col("cell_version") <= new_instant), COLUMN, conditions)
     return states.where("old IS DISTINCT FROM new").selectExpr(
         *COLUMN,
         "if(old IS NULL, 'added', 'changed') AS outcome",

@@ -52,7 +52,7 @@ def all_steps(readings: DataFrame) -> DataFrame:
         ["zdbh"],
         ["at_us"],
         sums={"n_before": F.lit(1)},
-        maxima={"previous": F.struct("at_us", "jd", "wd")},
+        maxima={"previous": F.struct("at_us", "reading_id", "jd", "wd")},
         slice_by=floor_micros(F.col("at_us"), HOUR),
     )
     return (

@@ -42,6 +42,7 @@ def run_daily_chain(warehouse: Warehouse, raw_lines: DataFrame, *, region_bytes:
             waiting |= dict.fromkeys(days, following)
             warehouse.publish(Mark(_PROGRESS, {day: at for day, at in waiting.items() if at}))
 
-    readings = wide_rows(warehouse.store.cells(handled), READING_COLUMNS).withColumnRenamed("table_name", "day_id")
+    stored = wide_rows(warehouse.store.unmerged(handled), READING_COLUMNS)
+    readings = stored.withColumnRenamed("table_name", "day_id")
     lines = warehouse.index.documents(handled).select(*DOCUMENT_ID, "xlmc")
     return JobResult(readings.join(lines, list(DOCUMENT_ID), "left"), report)

@@ -85,7 +85,7 @@ def export_day_files(warehouse: Warehouse, tables: Collection[str] | None = None
 
     Rows that wouldn't survive that are quarantined. The rows are the exported lines with their `pos`.
     """
-    rows = materialize(days.exportable_rows(warehouse.store.cells(tables)))
+    rows = materialize(days.exportable_rows(warehouse.store.unmerged(tables)))
     names = warehouse.exports.parts() if tables is None else tables
     record = F.to_json(F.struct("row_key", *parse.READING))
     files, rejects = side_by_side(

@@ -34,7 +34,7 @@ def scrub_missing_fixes(warehouse: Warehouse, tables: Collection[str] | None = N
     """Delete `FIX_COLUMNS`, in all versions, from rows now at position 0, 0. The rows are the new markers."""
     store = warehouse.store
     columns = POSITION_COLUMNS | {"src": ("META", "SRC")}
-    without_fix = wide_rows(store.cells(tables), columns, versions=True).where("jd = '0' AND wd = '0'")
+    without_fix = wide_rows(store.unmerged(tables), columns, versions=True).where("jd = '0' AND wd = '0'")
     newest_version = F.greatest(*(f"{name}_version" for name in columns))
     recorded = store.delete(deletes.column_markers(without_fix, FIX_COLUMNS, newest_version))
     warehouse.publish(recorded)

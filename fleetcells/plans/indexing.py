@@ -109,7 +109,7 @@ def replay_index_log(warehouse: Warehouse, tables: Collection[str] | None = None
 def rebuild_index(warehouse: Warehouse, tables: Collection[str] | None = None) -> JobResult:
     """Replace the documents of some or all days by those of the stored tables, even if none remain."""
     index = warehouse.index
-    expected = documents.from_cells(warehouse.store.cells(tables), warehouse.bus_info.read())
+    expected = documents.from_cells(warehouse.store.unmerged(tables), warehouse.bus_info.read())
     rebuilt = index.replace_days(expected, index.stored.parts() if tables is None else tables)
     warehouse.publish(rebuilt)
     return JobResult(index.documents(tables), {"days": sorted(rebuilt.replaced)})
@@ -117,7 +117,7 @@ def rebuild_index(warehouse: Warehouse, tables: Collection[str] | None = None) -
 
 def reconcile_index(warehouse: Warehouse, tables: Collection[str] | None = None) -> JobResult:
     """Repair the documents that disagree with the store or the directory. The rows are the mismatches."""
-    expected = documents.from_cells(warehouse.store.cells(tables), warehouse.bus_info.read())
+    expected = documents.from_cells(warehouse.store.unmerged(tables), warehouse.bus_info.read())
     problems = materialize(documents.mismatches(expected, warehouse.index.documents(tables)))
     repairs = problems.withColumnsRenamed({"expected_gpssj": "gpssj", "expected_xlmc": "xlmc"})
     repaired = warehouse.index.upsert(

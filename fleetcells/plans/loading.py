@@ -162,7 +162,7 @@ def reload_delivered_days(warehouse: Warehouse, day_lines: DataFrame, *, version
     delivery = Delivery.of(warehouse, day_lines)
     tables = delivery.ready
     parsed = delivery.parsed(tables)
-    before = wide_rows(store.cells(tables), READING_COLUMNS, keep_empty_rows=True)
+    before = wide_rows(store.unmerged(tables), READING_COLUMNS, keep_empty_rows=True)
     readings = materialize(days.last_readings(parse.good(parsed)))
     snapshots = {day: f"{snapshot_name(day, now_ms())}_{warehouse.manifest.write_no}" for day in tables}
     saved, load, rejects = side_by_side(
@@ -171,7 +171,7 @@ def reload_delivered_days(warehouse: Warehouse, day_lines: DataFrame, *, version
         lambda: delivery.load(store, readings, tables, version),
         lambda: warehouse.quarantine.add_lines("reload_delivered_days", parse.rejected(parsed)),
     )
-    warehouse.publish(saved, *store.truncate(tables), load, rejects)
+    warehouse.publish(*saved, *store.truncate(tables), load, rejects)
 
     old = before.select(*ROW, F.struct(*parse.READING).alias("old"))
     new = readings.select(F.col("day_id").alias("table_name"), "row_key", F.struct(*parse.READING).alias("new"))

@@ -68,20 +68,16 @@ def snapshot_tables(
         mutations = mutations.where(F.col("stamp_ms") <= instant)
     if tables is None:
         mutated = [] if mutations is None else mutations.select("table_name").distinct().collect()
-        tables = store.stored.parts() | {table for (table,) in mutated}
-    saved = store.snapshot({table: snapshot_name(table, instant, name) for table in tables}, mutations)
-    warehouse.publish(saved)
-    return JobResult(store.snapshots.written(saved), {"snapshots": sorted(saved.added)})
+        tables = store.catalog.parts() | store.stored.parts() | {table for (table,) in mutated}
+    names = {table: snapshot_name(table, instant, name) for table in tables}
+    warehouse.publish(*store.snapshot(names, mutations))
+    return JobResult(store.snapshots.read(names.values()), {"snapshots": sorted(names.values())})
 
 
 def restore_snapshot(warehouse: Warehouse, name: str) -> JobResult:
-    """Give a table the cells of one of its snapshots in place of its own. The rows are those cells."""
-    store = warehouse.store
-    if name not in store.snapshots.parts():
-        raise LookupError(f"there is no snapshot named {name}")
-    restored = store.put(store.snapshots.read([name]), unique=True)
-    warehouse.publish(*store.truncate(restored.added), restored)
-    return JobResult(store.cells(restored.added), {"restored": sorted(restored.added)})
+    """Give a table the definition and the cells of one of its snapshots. The rows are those cells."""
+    warehouse.publish(*warehouse.store.restore(name))
+    return JobResult(warehouse.store.snapshots.read([name]).drop("snapshot_name"), {"restored": name})
 
 
 def split_regions(
@@ -110,7 +106,7 @@ def merge_days_into_archive(warehouse: Warehouse, *, n_regions: int = ARCHIVE_RE
     One range scan of it can span days. The rows are the archive's readings with their `region`.
     """
     archive = warehouse.archive
-    merged = days.archive_rows(warehouse.store.cells()).withColumnRenamed("archive_key", "row_key")
+    merged = days.archive_rows(warehouse.store.unmerged()).withColumnRenamed("archive_key", "row_key")
     rows, figures = materialize_with(merged.withColumn("table_name", F.lit(ARCHIVE_TABLE)), n_rows=F.count("*"))
     table = regions.presplit_tables(rows, {ARCHIVE_TABLE: n_regions}, [GPS_FAMILY])
     values = {"JD": "jd", "WD": "wd", "SOURCE_TABLE": "source_table", "N_SOURCES": F.expr("string(n_sources)")}

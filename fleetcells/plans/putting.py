@@ -50,7 +50,7 @@ def put_positional(
     rows = days.positional_rows(parsed)
     put, rejects = side_by_side(
         warehouse.spark,
-        lambda: store.put(cells.from_lists(rows, GPS_FAMILY, headers), version),
+        lambda: store.put(cells.from_last_lists(rows, GPS_FAMILY, headers), version, unique=True),
         lambda: warehouse.quarantine.add_lines("put_positional", parse.rejected(parsed)),
     )
     warehouse.publish(store.create_missing(put.added, GPS_FAMILY), put, rejects)

@@ -21,7 +21,8 @@ def put_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     job = putting.put_day_files(warehouse, read_table(spark, data_dir, "day_lines"), version=START_OF_MAY_15)
     # Reading the written times once more, as a family of their own, marks their rows without a join.
     marks = job.rows.where("qualifier = 'GPSSJ'").withColumn("family", F.lit("PUT"))
-    cells = warehouse.store.cells().where(F.col("family") == GPS_FAMILY).unionByName(marks)
+    stored = warehouse.store.unmerged().where(F.col("family") == GPS_FAMILY)
+    cells = stored.unionByName(marks, allowMissingColumns=True)
     rows = reads.wide_rows(cells, READING_COLUMNS | {"was_put": ("PUT", "GPSSJ")})
     return rows.withColumn("was_put", F.isnotnull("was_put"))
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Lets Spark remove a stream's intermediate results once their batch is over.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -162,7 +162,7 @@ class KeyedDataset(Dataset):
         self.merge, self.order = merge, order
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        layered = self._with_layers(2, parts)
+        layered = self.with_layers(2, parts)
         if not layered:
             return self.layers(parts)
         others = (self.parts() if parts is None else set(parts)) - layered
@@ -173,13 +173,21 @@ class KeyedDataset(Dataset):
         """The rows before merging, for readers that aggregate by key anyway."""
         return super().read(parts)
 
+    def with_layers(self, least: int, parts: Collection[str] | None = None) -> set[str]:
+        """The parts that have at least so many layers, from two up. Adopted rows count as one."""
+        return {
+            part
+            for part, folders in self.folders(parts).items()
+            if len(folders) >= least or (len(folders) == least - 1 and part in self._adopted_parts())
+        }
+
     def upsert(self, rows: DataFrame, *, unique: bool = False) -> Write:
         """Add a layer. `unique` promises that no key occurs twice in `rows`, and saves a shuffle."""
         return self.write(rows if unique else self.merge(rows), order=self.order)
 
     def compact(self, least_layers: int = 2) -> list[Write]:
         """Rewrite the parts that have at least so many layers as one layer each."""
-        parts = self._with_layers(least_layers)
+        parts = self.with_layers(least_layers)
         return [self.write(self.merge(self.layers(parts)), order=self.order, replace=parts)] if parts else []
 
     def batch_stamp(self, entry_no: Column) -> Column:
@@ -190,10 +198,3 @@ class KeyedDataset(Dataset):
         """Note that `mutations` are applied, so that later batch writes win over them."""
         seqs = [self.manifest.mark(f"{self.name}.seq"), mutations.agg(F.max("seq")).first()[0]]
         return Mark(f"{self.name}.seq", max((seq for seq in seqs if seq is not None), default=None))
-
-    def _with_layers(self, least: int, parts: Collection[str] | None = None) -> set[str]:
-        return {
-            part
-            for part, folders in self.folders(parts).items()
-            if len(folders) >= least or (len(folders) == least - 1 and part in self._adopted_parts())
-        }

@@ -29,9 +29,9 @@ class Files:
         finally:
             stream.close()
 
-    def create(self, folder: str, name: str, text: str) -> bool:
+    def create(self, path: str, text: str) -> bool:
         """Make a file appear with all of its text at once. False if the name is taken."""
-        draft, target = self._path(f"{folder}/draft-{uuid.uuid4().hex}"), self._path(f"{folder}/{name}")
+        draft, target = self._path(f"{path}.draft-{uuid.uuid4().hex}"), self._path(path)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

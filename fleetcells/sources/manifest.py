@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from fleetcells.sources.files import Files
 
+# Streams publish all day, so versions are kept in subfolders that stay quick to list.
+VERSIONS_PER_FOLDER = 1000
+
 _PUBLISHING = threading.Lock()
 
 
@@ -75,8 +78,7 @@ class Manifest:
         self._folder = f"{self.root}/manifest"
         self._state: dict[str, Any] = {"datasets": {}, "marks": {}}
         self.version = 0
-        published = [name for name in self.files.names(self._folder) if name.endswith(".json")]
-        self._move_to(int(max(published, default="0.json").removesuffix(".json")))
+        self._move_to(self._newest_listed())
 
     @property
     def write_no(self) -> int:
@@ -95,7 +97,7 @@ class Manifest:
     def refresh(self) -> None:
         """Move on to what other jobs have published."""
         newest = self.version
-        while self.files.exists(f"{self._folder}/{self._name(newest + 1)}"):
+        while self.files.exists(self._path(newest + 1)):
             newest += 1
         self._move_to(newest)
 
@@ -107,15 +109,20 @@ class Manifest:
                 state = copy.deepcopy(self._state)
                 for edit in edits:
                     edit.apply_to(state)
-                if self.files.create(self._folder, self._name(self.version + 1), json.dumps(state)):
+                if self.files.create(self._path(self.version + 1), json.dumps(state)):
                     self.version, self._state = self.version + 1, state
                     return
 
+    def _newest_listed(self) -> int:
+        for folder in sorted(self.files.names(self._folder), reverse=True):
+            if published := [name for name in self.files.names(f"{self._folder}/{folder}") if name.endswith(".json")]:
+                return int(max(published).removesuffix(".json"))
+        return 0
+
     def _move_to(self, version: int) -> None:
         if version != self.version:
-            self._state = json.loads(self.files.read(f"{self._folder}/{self._name(version)}"))
+            self._state = json.loads(self.files.read(self._path(version)))
             self.version = version
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"{version:012d}.json"
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version // VERSIONS_PER_FOLDER:09d}/{version:012d}.json"

@@ -6,13 +6,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetcells.sources.dataset import Dataset
+from fleetcells.sources.dataset import KeyedDataset
 from fleetcells.sources.manifest import Manifest, Write
 
-_SCHEMA = (
-    "job string, write_no bigint, reason string, origin string, file_name string, record_id bigint, "
-    "record string"
-)
+_SCHEMA = "job string, reason string, origin string, file_name string, record_id bigint, record string, write_no bigint"
 
 
 @dataclass(frozen=True)
@@ -26,11 +23,18 @@ class Quarantined:
         self.write.apply_to(state)
 
 
-class Quarantine(Dataset):
-    """A log of rejects. `origin` is a record's folder, day or table; `write_no` tells runs apart."""
+def _each_once(records: DataFrame) -> DataFrame:
+    return records.groupBy(*records.drop("write_no").columns).agg(F.max("write_no").alias("write_no"))
+
+
+class Quarantine(KeyedDataset):
+    """The rejects of all jobs, in one part per reason. A rerun on the same input adds none.
+
+    `origin` is a record's folder, day or table, and `write_no` tells the last run that rejected it.
+    """
 
     def __init__(self, manifest: Manifest) -> None:
-        super().__init__(manifest, "quarantine", _SCHEMA, "reason")
+        super().__init__(manifest, "quarantine", _SCHEMA, "reason", _each_once, ["job", "origin"])
 
     def add_lines(self, job: str, rejects: DataFrame) -> Quarantined:
         """Keep parsed lines of any kind that have a `reason`."""

@@ -7,11 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.functions.literals import value_for
-from fleetcells.operators import deletes
-from fleetcells.operators.cells import CELL, COLUMN, COORDINATES, STAMP_TYPE, from_columns, from_puts, last_writes
-from fleetcells.operators.joins import keyed
+from fleetcells.operators import deletes, reads
+from fleetcells.operators.cells import CELL, COORDINATES, STAMP_TYPE, from_columns, from_puts, last_writes
 from fleetcells.operators.layout import arrange_in_files
-from fleetcells.operators.reads import recent_versions
 from fleetcells.operators.regions import Table, Tables, tables_in
 from fleetcells.runtime import local_frame, side_by_side
 from fleetcells.sources.dataset import Dataset, KeyedDataset, folder_label
@@ -64,6 +62,9 @@ class Store:
             manifest, f"{name}_markers", f"{_COORDINATES}, scope string", "table_name", deletes.strongest, order
         )
         self.snapshots = Dataset(manifest, f"{name}_snapshots", f"snapshot_name string, {cell}", "snapshot_name")
+        self.snapshot_catalog = Dataset(
+            manifest, f"{name}_snapshot_tables", f"snapshot_name string, {self.catalog.schema}", "snapshot_name"
+        )
 
     def tables(self, names: Names = None) -> dict[str, Table]:
         """The tables' families and split keys."""
@@ -86,11 +87,17 @@ class Store:
             return cells.withColumn("hidden", F.lit(False))
         return deletes.flag_hidden(cells, self.markers.layers(names))
 
+    def unmerged(self, names: Names = None) -> DataFrame:
+        """Like `cells`, but a shuffle cheaper, for the functions in `operators.reads` that pick newest values.
+
+        Where a table has several layers, overwritten cells are still there and all have a `stamp`.
+        """
+        cells = self._visible_layers(names)
+        return cells if self.stored.with_layers(2, names) else cells.drop("stamp")
+
     def newest(self, names: Names = None) -> DataFrame:
-        """Each column's current cell. It takes one shuffle less than `reads.newest` of `cells`."""
-        last = F.expr("max(struct(cell_version, stamp, cell_value)) AS last")
-        current = keyed(self._unmerged(names), COLUMN, last)
-        return current.select(*COLUMN, "last.cell_version", "last.cell_value")
+        """Each column's current cell."""
+        return reads.newest(self.unmerged(names))
 
     def loaded(self, load: Write) -> DataFrame:
         """Read a bulk load back, with each cell's `region`, `file_no`, `file_name` and `row_index` in it."""
@@ -180,12 +187,14 @@ class Store:
         With `n_versions`, each column keeps no more than its newest so many. The delete markers go,
         so they no longer hide old versions that are put afterwards.
         """
-        cells = self._unmerged(names, mutations)
+        cells = self._visible_layers(names, mutations, merge_puts=True)
         if n_versions is None:
             # Each layer has a cell once, so the shuffle that sorts the cells can also serve to merge them.
             cells = last_writes(cells.repartitionByRange(*COORDINATES))
         else:
-            cells = recent_versions(last_writes(cells), n_versions).drop("recency").repartitionByRange(*COORDINATES)
+            is_layered = mutations is not None or self.stored.with_layers(2, names)
+            recent = reads.recent_versions(last_writes(cells) if is_layered else cells, n_versions)
+            cells = recent.drop("recency").repartitionByRange(*COORDINATES)
         replaced = self.stored.parts() | self.markers.parts() if names is None else names
         edits: list[Edit] = [
             self.stored.write(cells, order=[*self.stored.order, F.desc("cell_version")], replace=replaced),
@@ -193,18 +202,40 @@ class Store:
         ]
         return edits if mutations is None else [*edits, self.stored.reach(mutations)]
 
-    def snapshot(self, snapshot_names: Mapping[str, str], mutations: DataFrame | None = None) -> Write:
-        """Copy each table's visible cells under its snapshot name. Any `mutations` apply to the copy only."""
+    def snapshot(self, snapshot_names: Mapping[str, str], mutations: DataFrame | None = None) -> list[Edit]:
+        """Copy each table's definition and visible cells under its snapshot name.
+
+        Any `mutations` apply to the copy only.
+        """
         if len(set(snapshot_names.values())) < len(snapshot_names):
             raise ValueError("each table needs a snapshot name of its own")
-        if taken := sorted(set(snapshot_names.values()) & self.snapshots.parts()):
+        if taken := sorted(set(snapshot_names.values()) & self.snapshot_catalog.parts()):
             raise FileExistsError(f"there already are snapshots named {', '.join(taken)}")
-        cells = last_writes(self._unmerged(snapshot_names, mutations))
-        named = cells.select(value_for("table_name", snapshot_names, "string").alias("snapshot_name"), *CELL)
-        return self.snapshots.write(named, order=self.stored.order, replace=())
 
-    def _unmerged(self, names: Names, mutations: DataFrame | None = None) -> DataFrame:
-        """The visible cells of all layers, with their stamps."""
+        def copy_cells() -> Write:
+            name = value_for("table_name", snapshot_names, "string").alias("snapshot_name")
+            cells = last_writes(self._visible_layers(snapshot_names, mutations))
+            return self.snapshots.write(cells.select(name, *CELL), order=self.stored.order, replace=())
+
+        def copy_definitions() -> Write:
+            names = local_frame(self.spark, snapshot_names.items(), "table_name string, snapshot_name string")
+            definitions = names.join(self.catalog.read(snapshot_names), "table_name", "left")
+            return self.snapshot_catalog.write(definitions, replace=())
+
+        return side_by_side(self.spark, copy_cells, copy_definitions)
+
+    def restore(self, snapshot: str) -> list[Edit]:
+        """Make a snapshot's table what it was then, even if it has been dropped since."""
+        saved = self.snapshot_catalog.read([snapshot]).first()
+        if saved is None:
+            raise LookupError(f"there is no snapshot named {snapshot}")
+        edits = [*self.truncate([saved.table_name]), self.put(self.snapshots.read([snapshot]), unique=True)]
+        if saved.families is not None:
+            edits.append(self.define({saved.table_name: Table.of(saved.families, saved.split_keys)}))
+        return edits
+
+    def _visible_layers(self, names: Names, mutations: DataFrame | None = None, merge_puts: bool = False) -> DataFrame:
+        """The visible cells of all layers and of any `mutations`, with their stamps."""
         cells = self.stored.layers(names)
         if mutations is None and not self.markers.folders(names):
             return cells
@@ -212,7 +243,8 @@ class Store:
         if mutations is not None:
             if names is not None:
                 mutations = mutations.where(F.col("table_name").isin(*names))
-            cells = cells.unionByName(last_writes(from_puts(mutations)))
+            puts = from_puts(mutations)
+            cells = cells.unionByName(last_writes(puts) if merge_puts else puts)
             markers = markers.unionByName(deletes.from_deletes(mutations))
         return deletes.visible(cells, markers)
 

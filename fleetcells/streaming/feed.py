@@ -1,46 +1,28 @@
 """Tables that follow the collector's live feed, each with a function that reads it."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcells.functions.keys import is_local
 from fleetcells.operators import live
-from fleetcells.operators.joins import narrowed
-from fleetcells.runtime import materialize, materialize_with, side_by_side
+from fleetcells.runtime import side_by_side
 from fleetcells.sources.dataset import KeyedDataset
 from fleetcells.sources.manifest import Edit
 from fleetcells.sources.warehouse import Warehouse
 from fleetcells.streaming.batches import Pace, start_stream
+from fleetcells.streaming.counted import Counted
 
 
-@dataclass(frozen=True)
-class _Arrivals:
-    """A batch's sightings that the stream meets for the first time, and earlier ones from the same days."""
+def _counted_readings(warehouse: Warehouse, stream: str) -> Counted:
+    """Copies of a reading share its time of arrival, so they are looked for under that day."""
+    return Counted(warehouse, f"{stream}_readings", "arrival_day", {"reading_id": "bigint"})
 
-    fresh: DataFrame
-    earlier: DataFrame
 
-    @classmethod
-    def of(cls, readings: DataFrame, seen: KeyedDataset) -> "_Arrivals":
-        arrived, figures = materialize_with(live.sightings(readings), days=F.collect_set("day_id"))
-        earlier = seen.layers(figures["days"])
-        if not seen.folders(figures["days"]):
-            return cls(arrived, earlier)
-        # A copy of a reading has its terminal and time, so only those terminals' windows can matter.
-        nearby = ["zdbh", live.count_window()]
-        earlier = materialize(narrowed(earlier, nearby, arrived.select(*nearby).distinct()))
-        return cls(materialize(arrived.join(earlier, "reading_id", "left_anti")), earlier)
-
-
-def _seen(warehouse: Warehouse, stream: str) -> KeyedDataset:
-    """The readings that a stream has counted. None is written twice, so layers need no merging."""
-    return KeyedDataset(
-        warehouse.manifest, f"{stream}_seen", live.SIGHTINGS_SCHEMA, "day_id", lambda rows: rows, ["at_us"]
-    )
+def _counted_terminals(warehouse: Warehouse, stream: str) -> Counted:
+    key = {"window_us": "bigint", "zdbh": "string", "xlmc": "string"}
+    return Counted(warehouse, f"{stream}_terminals", "day_id", key)
 
 
 def keep_positions(warehouse: Warehouse, readings: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
@@ -62,16 +44,20 @@ def keep_line_counts(warehouse: Warehouse, readings: DataFrame, pace: Pace = Pac
     name = "line_counts"
 
     def prepare(now: Warehouse, batch: DataFrame) -> list[Edit]:
-        seen = _seen(now, name)
-        arrivals = _Arrivals.of(batch.where(is_local("zdbh")), seen)
-        increments = live.count_increments(arrivals.fresh, arrivals.earlier, now.bus_info.read())
-        return side_by_side(
-            now.spark,
-            lambda: now.line_counts.upsert(increments, unique=True),
-            lambda: seen.upsert(arrivals.fresh, unique=True),
-        )
+        ids, terminals = _counted_readings(now, name), _counted_terminals(now, name)
+        fresh = ids.flag_new(live.sightings(batch.where(is_local("zdbh")))).where("is_new")
+
+        def count() -> list[Edit]:
+            active = terminals.flag_new(live.active_terminals(fresh, now.bus_info.read()))
+            return [now.line_counts.upsert(live.count_increments(active), unique=True), terminals.add(active)]
+
+        counted, noted = side_by_side(now.spark, count, lambda: ids.add(fresh))
+        return [*counted, noted]
 
-    return start_stream(warehouse, name, readings, prepare, lambda now: [now.line_counts, _seen(now, name)], pace)
+    def kept(now: Warehouse) -> list[KeyedDataset]:
+        return [now.line_counts, _counted_readings(now, name), _counted_terminals(now, name)]
+
+    return start_stream(warehouse, name, readings, prepare, kept, pace)
 
 
 def line_counts(warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
@@ -84,15 +70,14 @@ def keep_sessions(warehouse: Warehouse, readings: DataFrame, pace: Pace = Pace()
     name = "sessions"
 
     def prepare(now: Warehouse, batch: DataFrame) -> list[Edit]:
-        seen = _seen(now, name)
-        fresh = _Arrivals.of(batch, seen).fresh
-        return side_by_side(
-            now.spark,
-            lambda: now.sessions.upsert(live.session_pieces(fresh)),
-            lambda: seen.upsert(fresh, unique=True),
-        )
-
-    return start_stream(warehouse, name, readings, prepare, lambda now: [now.sessions, _seen(now, name)], pace)
+        ids = _counted_readings(now, name)
+        fresh = ids.flag_new(live.sightings(batch)).where("is_new")
+        return side_by_side(now.spark, lambda: now.sessions.upsert(live.session_pieces(fresh)), lambda: ids.add(fresh))
+
+    def kept(now: Warehouse) -> list[KeyedDataset]:
+        return [now.sessions, _counted_readings(now, name)]
+
+    return start_stream(warehouse, name, readings, prepare, kept, pace)
 
 
 def sessions(warehouse: Warehouse) -> DataFrame:

@@ -24,7 +24,9 @@ def keep_index(warehouse: Warehouse, mutations: DataFrame, pace: Pace = Pace())
 
     Puts that are skipped for a short key or time are logged in the quarantine.
     """
-    return start_stream(warehouse, "index", mutations, _index_batch, lambda now: [now.index.stored], pace)
+    return start_stream(
+        warehouse, "index", mutations, _index_batch, lambda now: [now.index.stored, now.quarantine], pace
+    )
 
 
 def keep_store(warehouse: Warehouse, mutations: DataFrame, pace: Pace = Pace()) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetcells.operators import parse
 from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS, ROW, from_columns
-from fleetcells.operators.joins import keyed, narrowed
+from fleetcells.operators.joins import narrowed
 from fleetcells.operators.reads import wide_rows
 from fleetcells.runtime import materialize_with, side_by_side
 from fleetcells.sources.manifest import Edit
@@ -31,7 +31,7 @@ def _stored_rows(cells: DataFrame) -> DataFrame:
 
 def _greatest_readings(rows: DataFrame) -> DataFrame:
     best = F.max(F.struct(*parse.READING)).alias("best")
-    merged = keyed(rows, ROW, best, F.expr("sum(n_lines) AS n_lines"), F.expr("max(version) AS version"))
+    merged = rows.groupBy(*ROW).agg(best, F.expr("sum(n_lines) AS n_lines"), F.expr("max(version) AS version"))
     return merged.select(*ROW, "best.*", "n_lines", "version")
 
 
@@ -39,7 +39,7 @@ def _upsert(store: Store, readings: DataFrame) -> list[Edit]:
     arrived = readings.selectExpr("*", "day_id AS table_name", "1L AS n_lines", f"{now_ms()}L AS version")
     rows, figures = materialize_with(_greatest_readings(arrived), days=F.collect_set("table_name"))
     if filled := store.stored.parts() & set(figures["days"]):
-        stored = _stored_rows(narrowed(store.cells(filled), ROW, rows.select(*ROW)))
+        stored = _stored_rows(narrowed(store.unmerged(filled), ROW, rows.select(*ROW)))
         rows = _greatest_readings(rows.union(stored.join(rows, list(ROW), "left_semi")))
     values = {qualifier: F.col(name).cast("string") for name, (_, qualifier) in _COLUMNS.items()}
     cells = from_columns(rows, GPS_FAMILY, values).withColumn("cell_version", F.col("version"))
@@ -52,10 +52,12 @@ def _upsert(store: Store, readings: DataFrame) -> list[Edit]:
 
 def _raw_batch(warehouse: Warehouse, raw_lines: DataFrame) -> list[Edit]:
     parsed = parse.parse_raw_lines(raw_lines)
+    # Streamed text has no line ids, and without any, equal lines would count as one in the quarantine.
+    malformed = parse.malformed_raw(parsed).withColumn("line_id", F.coalesce("line_id", F.monotonically_increasing_id()))
     upserted, rejects = side_by_side(
         warehouse.spark,
         lambda: _upsert(warehouse.store, parse.good(parsed)),
-        lambda: warehouse.quarantine.add_lines("keep_day_tables", parse.malformed_raw(parsed)),
+        lambda: warehouse.quarantine.add_lines("keep_day_tables", malformed),
     )
     return [*upserted, rejects]
 
@@ -65,9 +67,11 @@ def keep_day_tables(warehouse: Warehouse, raw_lines: DataFrame, pace: Pace = Pac
 
     A row keeps its greatest time and position, and in `N_LINES` the number of lines that it was sent.
     """
-    return start_stream(warehouse, "day_tables", raw_lines, _raw_batch, lambda now: [now.store.stored], pace)
+    return start_stream(
+        warehouse, "day_tables", raw_lines, _raw_batch, lambda now: [now.store.stored, now.quarantine], pace
+    )
 
 
 def day_rows(warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
     """The day tables' current readings, with `n_lines`."""
-    return _stored_rows(warehouse.store.cells(days)).drop("version").withColumnRenamed("table_name", "day_id")
+    return _stored_rows(warehouse.store.unmerged(days)).drop("version").withColumnRenamed("table_name", "day_id")
