@@ -22,4 +22,4 @@ def add_command(
 
 
 def add_warehouse(parser: ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="where day files, store and index are kept")
+    parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="holds day files, store and index")

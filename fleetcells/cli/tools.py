@@ -51,7 +51,8 @@ def query(spark: SparkSession, args: Namespace) -> Report:
 
 
 def add_commands(add_parser: AddParser) -> None:
-    parsers = {tool: add_command(add_parser, tool.__name__, tool.__doc__, tool) for tool in (adopt, folders, extract, query)}
+    tools = adopt, folders, extract, query
+    parsers = {tool: add_command(add_parser, tool.__name__, tool.__doc__, tool) for tool in tools}
     parsers[adopt].add_argument("names", nargs="+", choices=list(ADOPTABLE))
     parsers[extract].add_argument("name", choices=list(_CONTENTS))
     parsers[extract].add_argument("--days", nargs="+", metavar="DAY", help="read only these days, where there are days")

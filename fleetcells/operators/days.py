@@ -7,7 +7,7 @@ from fleetcells.functions import keys
 from fleetcells.functions.fields import first_field
 from fleetcells.operators import parse
 from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS
-from fleetcells.operators.joins import keyed
+from fleetcells.operators.joins import skew_join
 from fleetcells.operators.ordered import SLICE_ROWS
 from fleetcells.operators.reads import wide_rows
 from fleetcells.operators.regions import regions_needed
@@ -49,7 +49,7 @@ def readings_per_key(raw_lines: DataFrame) -> DataFrame:
     """
     lines = parse.parse_raw_lines(raw_lines).where(f"reason IS NULL OR reason = '{parse.FOREIGN_TERMINAL}'")
     readings = F.sort_array(F.collect_list(F.struct(*parse.READING)))
-    return keyed(lines, DAY_KEY, F.count("*").alias("n_readings"), readings.alias("readings"))
+    return lines.groupBy(*DAY_KEY).agg(F.count("*").alias("n_readings"), readings.alias("readings"))
 
 
 def late_lines(raw_lines: DataFrame) -> DataFrame:
@@ -81,9 +81,9 @@ def key_conflicts(day_lines: DataFrame) -> DataFrame:
     """The good lines that a later line with the same day and key overwrites, and how the two differ."""
     readings = parse.good(parse.parse_day_lines(day_lines))
     winner = F.max_by(F.struct("line_id", *parse.READING), "line_id").alias("winner")
-    contested = keyed(readings, DAY_KEY, winner, F.count("*").alias("n_lines")).where("n_lines > 1")
+    contested = readings.groupBy(*DAY_KEY).agg(winner, F.count("*").alias("n_lines")).where("n_lines > 1")
     return (
-        readings.join(contested, list(DAY_KEY))
+        skew_join(readings, contested, DAY_KEY)
         .where("line_id != winner.line_id")
         .selectExpr(
             "line_id",
@@ -204,5 +204,5 @@ def archive_rows(cells: DataFrame) -> DataFrame:
     rows = wide_rows(cells.where(keys.has_terminal("row_key")), READING_COLUMNS).dropna()
     rekeyed = rows.withColumn("archive_key", F.concat_ws(" ", keys.terminal_of("row_key"), "gpssj"))
     source = F.expr("max(struct(table_name AS source_table, row_key, jd, wd)) AS source")
-    merged = keyed(rekeyed, ["archive_key"], source, F.count("*").alias("n_sources"))
+    merged = rekeyed.groupBy("archive_key").agg(source, F.count("*").alias("n_sources"))
     return merged.select("archive_key", "source.source_table", "source.jd", "source.wd", "n_sources")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fleetcells.functions.literals import constant
 from fleetcells.operators.cells import COLUMN, COORDINATES, ROW
-from fleetcells.operators.joins import measured
+from fleetcells.operators.joins import measured, skew_join
 
 # The coordinates that a marker of each scope shares with the cells that it hides.
 SCOPES = {"row": ROW, "family": (*ROW, "family"), "column": COLUMN, "version": COORDINATES}
@@ -94,7 +94,7 @@ def flag_hidden(cells: DataFrame, markers: DataFrame) -> DataFrame:
     for scope, shared in SCOPES.items():
         if scope in figures["scopes"]:
             limits = markers.where(F.col("scope") == scope).selectExpr(*shared, "cell_version AS _up_to")
-            flagged = flagged.join(limits, list(shared), "left").select(
+            flagged = skew_join(flagged, limits, shared, "left").select(
                 *cells.columns, F.expr("hidden OR (cell_version <= _up_to) IS TRUE AS hidden")
             )
     return flagged

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcells.operators.joins import keyed
+from fleetcells.operators.joins import skew_join
 
 # The directory files: their names and their fields, the id first.
 TERMINAL_FILE = "businfo.csv"
@@ -23,12 +23,12 @@ UNKNOWN_LINE = "NotFound"
 
 def line_per_terminal(bus_info: DataFrame) -> DataFrame:
     """One row per `zdbh`: the `xlmc` of its record with the smallest id, and `n_records`."""
-    return keyed(bus_info, ["zdbh"], F.expr("min_by(xlmc, bus_id) AS xlmc"), F.expr("count(*) AS n_records"))
+    return bus_info.groupBy("zdbh").agg(F.expr("min_by(xlmc, bus_id) AS xlmc"), F.expr("count(*) AS n_records"))
 
 
 def with_line(rows: DataFrame, bus_info: DataFrame, unlisted: str | None = None) -> DataFrame:
     """Add each row's `xlmc` by its `zdbh`, or `unlisted`. Rows are neither dropped nor multiplied."""
-    joined = rows.join(line_per_terminal(bus_info), "zdbh", "left")
+    joined = skew_join(rows, line_per_terminal(bus_info), ["zdbh"], "left")
     return joined.select(*rows.columns, F.coalesce("xlmc", F.lit(unlisted)).alias("xlmc"))
 
 
@@ -53,13 +53,11 @@ def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def look_up_lines(requests: DataFrame, bus_info: DataFrame, bus_line: DataFrame) -> DataFrame:
     """For each request that names a terminal, its number of records, its line and that line's routes."""
-    routes = keyed(bus_line, ["xlmc"], F.expr("min_by(struct(sxxl, xxxl), route_id) AS routes"))
-    return (
-        requests.select("request_id", "zdbh")
-        .where("zdbh IS NOT NULL")
-        .join(line_per_terminal(bus_info), "zdbh", "left")
-        .join(routes, "xlmc", "left")
-        .selectExpr("request_id", "zdbh", "coalesce(n_records, 0) AS n_hits", "xlmc", "routes.*")
+    routes = bus_line.groupBy("xlmc").agg(F.expr("min_by(struct(sxxl, xxxl), route_id) AS routes"))
+    asked = requests.select("request_id", "zdbh").where("zdbh IS NOT NULL")
+    with_lines = skew_join(asked, line_per_terminal(bus_info), ["zdbh"], "left")
+    return skew_join(with_lines, routes, ["xlmc"], "left").selectExpr(
+        "request_id", "zdbh", "coalesce(n_records, 0) AS n_hits", "xlmc", "routes.*"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetcells.functions import keys
 from fleetcells.operators.cells import TIME_COLUMN
 from fleetcells.operators.directory import UNKNOWN_LINE, with_line
-from fleetcells.operators.joins import keyed
+from fleetcells.operators.joins import skew_join
 from fleetcells.operators.parse import SHORT_KEY, SHORT_TIME
 from fleetcells.operators.reads import wide_rows
 
@@ -19,7 +19,7 @@ DOCUMENT = (*DOCUMENT_ID, "zdbh", "gpssj", "xlmc")
 
 def match_records(readings: DataFrame, records: DataFrame) -> DataFrame:
     """Pair each reading with every directory record of its terminal; readings without one are dropped."""
-    return readings.withColumn("zdbh", keys.terminal_of("row_key")).join(records, "zdbh")
+    return skew_join(readings.withColumn("zdbh", keys.terminal_of("row_key")), records, ["zdbh"])
 
 
 def from_matches(readings: DataFrame, records: DataFrame) -> DataFrame:
@@ -27,14 +27,14 @@ def from_matches(readings: DataFrame, records: DataFrame) -> DataFrame:
 
     Both sides are reduced before the join, so the pairs are counted in `n_matches` but never formed.
     """
-    latest = keyed(readings, DOCUMENT_ID, F.expr("max(gpssj) AS gpssj"), F.expr("count(*) AS n_readings"))
-    lines = keyed(records, ["zdbh"], F.expr("max(xlmc) AS xlmc"), F.expr("count(*) AS n_records"))
+    latest = readings.groupBy(*DOCUMENT_ID).agg(F.expr("max(gpssj) AS gpssj"), F.expr("count(*) AS n_readings"))
+    lines = records.groupBy("zdbh").agg(F.expr("max(xlmc) AS xlmc"), F.expr("count(*) AS n_records"))
     return match_records(latest, lines).selectExpr(*DOCUMENT, "n_readings * n_records AS n_matches")
 
 
 def from_lookups(readings: DataFrame, bus_info: DataFrame) -> DataFrame:
     """One document per id, with the greatest `gpssj`. Terminals that aren't `listed` get `UNKNOWN_LINE`."""
-    latest = keyed(readings, DOCUMENT_ID, F.expr("max(gpssj) AS gpssj"))
+    latest = readings.groupBy(*DOCUMENT_ID).agg(F.expr("max(gpssj) AS gpssj"))
     found = with_line(latest.withColumn("zdbh", keys.stem_of("row_key")), bus_info)
     return found.selectExpr(*DOCUMENT, "xlmc IS NOT NULL AS listed").fillna({"xlmc": UNKNOWN_LINE})
 
@@ -55,7 +55,7 @@ def why_not_indexable(gpssj: Column) -> Column:
 def from_put_lines(readings: DataFrame, bus_info: DataFrame) -> DataFrame:
     """The documents that putting indexable `readings` in `line_id` order files under their own dates."""
     dated = readings.withColumn("day_id", keys.day_of("gpssj"))
-    last = keyed(dated, DOCUMENT_ID, F.expr("max_by(gpssj, line_id) AS gpssj"))
+    last = dated.groupBy(*DOCUMENT_ID).agg(F.expr("max_by(gpssj, line_id) AS gpssj"))
     return with_line(last.withColumn("zdbh", keys.terminal_of("row_key")), bus_info).select(*DOCUMENT)
 
 
@@ -146,9 +146,7 @@ def hourly_activity(documents: DataFrame) -> DataFrame:
     """Documents and terminals per day, line and hour. Documents whose time has no hour are left out."""
     timed = documents.withColumn("hour", F.substring(keys.clock_of("gpssj"), 1, 2))
     valid = timed.where(F.col("hour").rlike(r"\A(?:[01][0-9]|2[0-3])\z")).fillna({"xlmc": UNKNOWN_LINE})
-    per_terminal = keyed(
-        valid,
-        ["day_id", "xlmc", "hour", "zdbh"],
+    per_terminal = valid.groupBy("zdbh", "day_id", "xlmc", "hour").agg(
         F.expr("count(*) AS n_docs"),
         F.expr("min(gpssj) AS first_gpssj"),
         F.expr("max(gpssj) AS last_gpssj"),

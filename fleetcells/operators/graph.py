@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcells.operators.directory import route_stops
-from fleetcells.operators.joins import keyed, measured
+from fleetcells.operators.joins import measured, skew_join
 from fleetcells.runtime import materialize, materialize_with
 
 
@@ -24,17 +24,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         lower = F.expr(f"if(xxhash64(a, {pass_no}) <= xxhash64(b, {pass_no}), a, b) AS lower")
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
-        merged, _ = measured(keyed(ends, ["node"], F.expr(f"min_by(lower, xxhash64(lower, {pass_no})) AS target")))
+        target = F.expr(f"min_by(lower, xxhash64(lower, {pass_no})) AS target")
+        merged, _ = measured(ends.groupBy("node").agg(target))
         merges.append(merged)
         for end in ("a", "b"):
-            edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end)
+            edges = skew_join(edges, merged.withColumnRenamed("node", end), [end]).drop(end)
             edges = edges.withColumnRenamed("target", end)
         edges = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
     labels = edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
         later = labels.withColumnRenamed("node", "target")
-        labels = merged.join(later, "target", "left").selectExpr("node", "coalesce(component, target) AS component")
+        relabelled = skew_join(merged, later, ["target"], "left")
+        labels = relabelled.selectExpr("node", "coalesce(component, target) AS component")
     return labels
 
 
@@ -51,10 +53,10 @@ def rides_from_hub(bus_line: DataFrame) -> DataFrame:
     up_to_here = Window.partitionBy("route_id", "direction").orderBy("stop_no")
     calls, frontier = calls.selectExpr("*", "int(NULL) AS rides"), hub
     for ride in count(1):
-        boarding = keyed(frontier, ["stop_name"], F.expr("true AS boards"))
+        boarding = frontier.selectExpr("stop_name", "true AS boards").distinct()
         on_board = F.max("boards").over(up_to_here)
         calls, figures = materialize_with(
-            calls.join(boarding, "stop_name", "left")
+            skew_join(calls, boarding, ["stop_name"], "left")
             .withColumn("rides", F.coalesce("rides", F.when(on_board, ride)))
             .drop("boards"),
             n_reached=F.count_if(F.col("rides") == ride),

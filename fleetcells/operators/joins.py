@@ -1,4 +1,4 @@
-"""Preparing the smaller side of a join, without assuming that it is small."""
+"""Joins that assume neither evenly spread keys nor a small side."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -12,14 +12,15 @@ from fleetcells.runtime import materialize_with
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def keyed(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, ready to be joined to data in which some keys are hot.
+def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which some keys are hot, so that Spark can spread those over several tasks.
 
-    Spark only splits a skewed join whose two sides come straight from a shuffle. A plain `groupBy`
-    on the join keys would share its shuffle with the join and so leave a hot key in one task.
-    Grouping by a hash of the keys as well gives the same rows and keeps the two apart.
+    Spark only splits a skewed join whose shuffle serves nothing else. An aggregate on the same keys
+    just before or after it would share that shuffle and so keep a hot key in one task. Joining on a
+    hash of the keys as well gives the same rows, and the join a shuffle of its own.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, other))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcells.operators.directory import with_line
-from fleetcells.operators.joins import keyed
+from fleetcells.operators.joins import skew_join
 from fleetcells.operators.tracks import located
 from fleetcells.runtime import materialize
 
@@ -42,15 +42,10 @@ def _votes(members: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), F.desc("xlmc")))
     leaders = tallies.withColumn("place", place).where("place <= 2").drop("place")
     totals = tallies.groupBy("bucket").agg(F.sum("n").alias("n_listed"))
-    buckets = keyed(
-        leaders.unionByName(totals, allowMissingColumns=True),
-        ["bucket"],
-        F.expr("collect_list(struct(n, xlmc AS line)) FILTER (WHERE n IS NOT NULL) AS leaders"),
-        F.max("n_listed").alias("n_listed"),
-    )
+    buckets = leaders.groupBy("bucket").agg(F.expr("collect_list(struct(n, xlmc AS line)) AS leaders"))
     without_own = "transform(leaders, each -> struct(each.n - int(each.line <=> xlmc) AS n, each.line AS line))"
     return (
-        members.join(buckets, "bucket")
+        skew_join(members, buckets.join(totals, "bucket"), ["bucket"])
         .selectExpr("zdbh", f"array_max({without_own}) AS best", "n_listed - int(xlmc IS NOT NULL) AS n_others")
         .where("best.n > 0")
         # Whole numbers add up alike in any order, so reruns break ties alike.

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from fleetcells.functions.geo import is_position
 from fleetcells.functions.times import MINUTE, SECOND, day_id_of, floor_micros, from_micros, to_micros
 from fleetcells.operators.directory import UNKNOWN_LINE, with_line
-from fleetcells.operators.joins import keyed
 
 COUNT_WINDOW = 5 * MINUTE
 SESSION_GAP = 10 * MINUTE

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetcells.functions import keys
 from fleetcells.operators.cells import GPS_FAMILY, POSITION_COLUMNS, READING_COLUMNS
 from fleetcells.operators.documents import DOCUMENT_ID
-from fleetcells.operators.joins import keyed, narrowed
+from fleetcells.operators.joins import narrowed, skew_join
 from fleetcells.operators.ranges import as_of_join, range_join
 from fleetcells.operators.reads import wide_rows
 
@@ -75,7 +75,7 @@ def search_and_fetch(documents: DataFrame, cells: DataFrame, requests: DataFrame
     entries = narrowed(entries, ["day_id", "term"], asked.select("day_id", "term"))
 
     group = ["day_id", "term", "date"]
-    ranges = asked.join(keyed(entries, group, F.count("*")), ["day_id", "term"])
+    ranges = skew_join(asked, entries.select(*group).distinct(), ["day_id", "term"])
     terminals = entries.select("day_id", keys.stem_of("row_key").alias("zdbh")).distinct()
     positions = wide_rows(_of_requested_terminals(cells, terminals), POSITION_COLUMNS)
     rows = entries.join(positions.withColumnRenamed("table_name", "day_id"), list(DOCUMENT_ID), "left")

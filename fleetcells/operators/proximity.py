@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetcells.functions.geo import distance_m, to_space
 from fleetcells.functions.times import MINUTE, floor_micros, from_micros, to_micros
 from fleetcells.operators.directory import with_line
-from fleetcells.operators.joins import keyed
 from fleetcells.operators.tracks import located
 
 _AXES = ("x", "y", "z")
@@ -43,7 +42,7 @@ def bunched_buses(readings: DataFrame, bus_info: DataFrame, within_m: float) ->
     """The minutes in which two terminals of one line were close, by their last fixes of that minute."""
     minute = floor_micros(to_micros(F.col("gps_time")), MINUTE)
     timed = located(readings).where("gps_time IS NOT NULL").withColumn("minute_us", minute)
-    last = keyed(timed, ["zdbh", "minute_us"], F.expr("max(struct(gps_time, reading_id, jd, wd)) AS last"))
+    last = timed.groupBy("minute_us", "zdbh").agg(F.expr("max(struct(gps_time, reading_id, jd, wd)) AS last"))
     on_line = with_line(last.select("zdbh", "minute_us", "last.jd", "last.wd"), bus_info).where("xlmc != ''")
     pairs = close_pairs(on_line, ["minute_us", "xlmc"], "zdbh", within_m)
     minute_start = from_micros(F.col("minute_us")).alias("minute_start")

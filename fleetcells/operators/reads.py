@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetcells.functions.codecs import Codec
 from fleetcells.operators.cells import CELL, COLUMN, ROW
-from fleetcells.operators.joins import keyed
+from fleetcells.operators.joins import skew_join
 
 # The (family, qualifier) to read into each named result column.
 Columns = Mapping[str, tuple[str, str]]
@@ -47,7 +47,7 @@ def _recency(cells: DataFrame) -> Column:
 def newest(cells: DataFrame, by: Sequence[str] = COLUMN) -> DataFrame:
     """Each column's cell with the greatest version."""
     value = F.max_by("cell_value", _recency(cells)).alias("cell_value")
-    return keyed(cells, by, F.max("cell_version").alias("cell_version"), value)
+    return cells.groupBy(*by).agg(F.max("cell_version").alias("cell_version"), value)
 
 
 def as_of(cells: DataFrame, instant: int) -> DataFrame:
@@ -78,7 +78,7 @@ def _newest_where(cells: DataFrame, by: Sequence[str], conditions: Mapping[str,
             F.max_by("cell_value", F.when(condition, recency)).alias(name),
             F.max(F.when(condition, F.col("cell_version"))).alias(f"{name}_version"),
         ]
-    return keyed(cells, by, *aggregates)
+    return cells.groupBy(*by).agg(*aggregates)
 
 
 def wide_rows(
@@ -203,7 +203,7 @@ def filter_cells(cells: DataFrame, condition: Column | str) -> DataFrame:
 def filter_rows(cells: DataFrame, columns: Columns, condition: Column | str) -> DataFrame:
     """All cells of the rows that meet `condition`, which tests `columns` as `wide_rows` names them."""
     matching = wide_rows(cells, columns, keep_empty_rows=True, where=condition)
-    return cells.join(matching, list(ROW), "left_semi").select(*CELL)
+    return skew_join(cells, matching, ROW, "left_semi").select(*CELL)
 
 
 def changes_between(cells: DataFrame, old_instant: int, new_instant: int) -> DataFrame:

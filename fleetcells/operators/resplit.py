@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcells.operators.cells import ROW
-from fleetcells.operators.joins import measured
+from fleetcells.operators.joins import measured, skew_join
 from fleetcells.operators.ordered import with_preceding
 from fleetcells.operators.regions import Tables, with_region
 from fleetcells.runtime import materialize
@@ -32,7 +32,7 @@ def _candidate_ranges(ranked: DataFrame, n_shares: int) -> DataFrame:
         .agg(F.expr("min(rank) AS lo"), F.expr("max(rank) AS hi"), F.expr("sum(n_cells) AS in_region"))
         .withColumn("in_table", F.sum("in_region").over(Window.partitionBy("table_name")))
     )
-    marked = ranked.join(regions, ["table_name", "region"]).where(
+    marked = skew_join(ranked, regions, ["table_name", "region"]).where(
         f"(cells_before + n_cells) * {n_shares} div in_table > cells_before * {n_shares} div in_table"
     )
     halves = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetcells.functions.geo import METRES_PER_DEGREE
 from fleetcells.operators.directory import route_stops
-from fleetcells.operators.joins import keyed
+from fleetcells.operators.joins import skew_join
 from fleetcells.operators.runs import RUN, WAY, full_runs
 from fleetcells.operators.stops import CELLS_PER_DEGREE
 from fleetcells.runtime import materialize
@@ -115,8 +115,8 @@ def _orientations(placed: DataFrame) -> DataFrame:
     cell = f"struct(floor(jd * {AGREEMENT_CELLS_PER_DEGREE}), floor(wd * {AGREEMENT_CELLS_PER_DEGREE})) AS cell"
     points = placed.selectExpr("xlmc", "up_is_forward", "inline(points)")
     claims = points.where("stop_name IS NOT NULL").selectExpr("xlmc", "up_is_forward", "stop_name", cell).distinct()
-    support = keyed(claims, ["stop_name", "cell"], F.expr("count(DISTINCT xlmc) - 1 AS n_others"))
-    leads = claims.join(support, ["stop_name", "cell"]).groupBy("xlmc")
+    support = claims.groupBy("stop_name", "cell").agg(F.expr("count(DISTINCT xlmc) - 1 AS n_others"))
+    leads = skew_join(claims, support, ["stop_name", "cell"]).groupBy("xlmc")
     lead = F.sum(F.expr("if(up_is_forward, n_others, -n_others)"))
     return leads.agg((lead >= 0).alias("chosen"), (lead != 0).alias("is_oriented"))
 

@@ -1,12 +1,15 @@
 """Runs: the periods in which a bus keeps moving or waiting along its line without falling silent."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcells.functions.geo import distance_m
-from fleetcells.functions.times import MINUTE, floor_micros
+from fleetcells.functions.times import DAY, MINUTE, floor_micros
 from fleetcells.operators.directory import with_line
-from fleetcells.operators.joins import keyed
+from fleetcells.operators.joins import skew_join
+from fleetcells.operators.ordered import with_preceding
 from fleetcells.operators.stops import MAX_HALT_M
 from fleetcells.operators.tracks import running_steps
 from fleetcells.runtime import materialize
@@ -27,12 +30,14 @@ def _spans_by_run(steps: DataFrame) -> DataFrame:
         F.max(F.struct("at_us", "jd", "wd")).alias("end"),
         F.sum("advance_m").alias("length_m"),
     )
-    in_order = Window.partitionBy("zdbh").orderBy("span")
-    in_run = Window.partitionBy(*RUN).orderBy("span")
+    in_order = partial(with_preceding, group=["zdbh"], order=["span"], slice_by=floor_micros(F.col("span"), DAY))
+    chained = in_order(spans, sums={"so_far_m": F.col("length_m")}, maxima={"last_us": F.col("end.at_us")})
+    opens_run = F.expr(f"last_us IS NULL OR start.at_us - last_us > {RUN_GAP}")
+    opening = F.when(opens_run, F.struct("span", "so_far_m"))
     return (
-        spans.withColumn("silence", F.col("start.at_us") - F.lag("end.at_us").over(in_order))
-        .withColumn("run_no", F.count_if(F.col("silence") > RUN_GAP).over(in_order))
-        .withColumn("before_m", F.sum("length_m").over(in_run) - F.col("length_m"))
+        in_order(materialize(chained), maxima={"opening": opening})
+        .withColumn("opening", F.coalesce(opening, "opening"))
+        .selectExpr(*spans.columns, "opening.span AS run_no", "so_far_m - opening.so_far_m AS before_m")
     )
 
 
@@ -43,12 +48,12 @@ def _full_runs(runs: DataFrame) -> DataFrame:
     the runs of wrongly listed terminals differ from the medians and drop out.
     """
     moved = runs.selectExpr("*", "end.jd - start.jd AS east", "end.wd - start.wd AS north")
-    axes = keyed(moved, ["xlmc"], F.expr("2 * count_if(abs(east) > abs(north)) > count(*) AS is_wide"))
-    directed = moved.join(axes, "xlmc").withColumn("forward", F.expr("if(is_wide, east, north) > 0"))
-    medians = {f"{end}_{axis}": f"{end}.{axis}" for end in ("start", "end") for axis in ("jd", "wd")}
-    medians["way_m"] = "length_m"
-    usual = keyed(directed, WAY, *(F.percentile_approx(value, 0.5).alias(name) for name, value in medians.items()))
-    full = directed.join(usual, list(WAY)).where(f"abs(length_m - way_m) <= {LENGTH_TOLERANCE} * way_m")
+    axes = moved.groupBy("xlmc").agg(F.expr("2 * count_if(abs(east) > abs(north)) > count(*) AS is_wide"))
+    directed = skew_join(moved, axes, ["xlmc"]).withColumn("forward", F.expr("if(is_wide, east, north) > 0"))
+    figures = {f"{end}_{axis}": f"{end}.{axis}" for end in ("start", "end") for axis in ("jd", "wd")}
+    medians = [F.percentile_approx(value, 0.5).alias(name) for name, value in (figures | {"way_m": "length_m"}).items()]
+    usual = directed.groupBy(*WAY).agg(*medians)
+    full = skew_join(directed, usual, WAY).where(f"abs(length_m - way_m) <= {LENGTH_TOLERANCE} * way_m")
     for end in ("start", "end"):
         off = distance_m(F.col(f"{end}.jd"), F.col(f"{end}.wd"), F.col(f"{end}_jd"), F.col(f"{end}_wd"))
         full = full.where(off <= END_TOLERANCE_M)
@@ -74,11 +79,13 @@ def full_runs(readings: DataFrame, bus_info: DataFrame) -> tuple[DataFrame, Data
         )
     )
     spans = materialize(_spans_by_run(steps))
-    runs = keyed(spans, RUN, F.min("start").alias("start"), F.max("end").alias("end"), F.sum("length_m").alias("length_m"))
+    runs = spans.groupBy(*RUN).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("length_m").alias("length_m")
+    )
     listed = with_line(runs.where(F.col("length_m") > 2 * END_TOLERANCE_M), bus_info).where("xlmc != ''")
-    full = materialize(_full_runs(listed))
+    full = materialize(_full_runs(materialize(listed)))
 
-    placed = spans.select(*RUN, "span", "before_m").join(full.drop("start", "end"), list(RUN))
+    placed = skew_join(spans.select(*RUN, "span", "before_m"), full.drop("start", "end"), RUN)
     in_span = Window.partitionBy("zdbh", "span").orderBy("at_us")
     along = (F.col("before_m") + F.sum("advance_m").over(in_span)) / F.col("length_m") * F.col("way_m")
     return full, steps.join(placed, ["zdbh", "span"]).select(

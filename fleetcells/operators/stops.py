@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.operators.graph import connected_components
+from fleetcells.operators.joins import skew_join
 from fleetcells.operators.tracks import short_steps
 from fleetcells.runtime import materialize
 
@@ -41,7 +42,7 @@ def discover_stops(readings: DataFrame) -> DataFrame:
 
     cells = areas.groupBy("area").agg(F.min("node").alias("corner"), F.count("*").alias("n_cells"))
     totals = (
-        visits.join(areas, "node")
+        skew_join(visits, areas, ["node"])
         .groupBy("area")
         .agg(
             F.expr("sum(n_halts) AS n_halts"),

@@ -10,6 +10,7 @@ from fleetcells.operators import deletes
 from fleetcells.operators.cells import GPS_FAMILY, POSITION_COLUMNS, ROW
 from fleetcells.operators.directory import line_per_terminal
 from fleetcells.operators.documents import DOCUMENT_ID
+from fleetcells.operators.joins import skew_join
 from fleetcells.operators.reads import wide_rows
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import materialize, side_by_side
@@ -49,7 +50,7 @@ def purge_unlisted_terminals(warehouse: Warehouse, tables: Collection[str] | Non
     listed = line_per_terminal(warehouse.bus_info.read())
 
     def unlisted(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("zdbh", terminal_of("row_key")).join(listed, "zdbh", "left_anti")
+        return skew_join(rows.withColumn("zdbh", terminal_of("row_key")), listed, ["zdbh"], "left_anti")
 
     stored = unlisted(warehouse.store.cells(tables)).groupBy(*ROW, "zdbh")
     rows, documents = side_by_side(

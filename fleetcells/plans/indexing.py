@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetcells.functions.keys import terminal_of
 from fleetcells.operators import cells, days, directory, documents, parse
 from fleetcells.operators.documents import DOCUMENT, DOCUMENT_ID
+from fleetcells.operators.joins import skew_join
 from fleetcells.plans.loading import Delivery
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import materialize, side_by_side
@@ -136,12 +137,8 @@ def reindex_changed_lines(warehouse: Warehouse, terminal_lines: DataFrame) -> Jo
     current = warehouse.bus_info.read()
     delivered = parse.good(parse.parse_csv_records(terminal_lines, directory.TERMINAL_FIELDS))
     moved = directory.changed_lines(current, directory.upsert_records(current, delivered, directory.TERMINAL_FIELDS))
-    outdated = materialize(
-        warehouse.index.documents()
-        .withColumnRenamed("xlmc", "old_xlmc")
-        .join(moved, "zdbh")
-        .where("old_xlmc IS DISTINCT FROM new_xlmc")
-    )
+    indexed = warehouse.index.documents().withColumnRenamed("xlmc", "old_xlmc")
+    outdated = materialize(skew_join(indexed, moved, ["zdbh"]).where("old_xlmc IS DISTINCT FROM new_xlmc"))
     updated = warehouse.index.upsert(outdated.withColumnRenamed("new_xlmc", "xlmc"))
     warehouse.publish(updated)
     rows = outdated.select(*DOCUMENT_ID, "zdbh", "old_xlmc", "new_xlmc")

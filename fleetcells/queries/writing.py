@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetcells.operators import reads
 from fleetcells.operators.cells import CELL, COLUMN, GPS_FAMILY, READING_COLUMNS, ROW
-from fleetcells.operators.joins import keyed
 from fleetcells.plans import deleting, maintenance, putting
 from fleetcells.queries.scratch import scratch_warehouse
 from fleetcells.sources.tables import read_table
@@ -81,14 +80,12 @@ def delete_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's newest cell after the deletes of exact versions, and whether it has resurfaced."""
-    columns = keyed(
-        _after_deletes(spark, data_dir, "version"),
-        COLUMN,
+    columns = _after_deletes(spark, data_dir, "version").groupBy(*COLUMN)
+    return columns.agg(
         F.expr("max(if(hidden, NULL, cell_version)) AS cell_version"),
         F.expr("max_by(cell_value, if(hidden, NULL, cell_version)) AS cell_value"),
         F.expr("max_by(hidden, cell_version) AS resurfaced"),
-    )
-    return columns.where("cell_version IS NOT NULL")
+    ).where("cell_version IS NOT NULL")
 
 
 def delete_fixed_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def _upsert(store: Store, readings: DataFrame) -> list[Edit]:
 def _raw_batch(warehouse: Warehouse, raw_lines: DataFrame) -> list[Edit]:
     parsed = parse.parse_raw_lines(raw_lines)
     # Streamed text has no line ids, and without any, equal lines would count as one in the quarantine.
-    malformed = parse.malformed_raw(parsed).withColumn("line_id", F.coalesce("line_id", F.monotonically_increasing_id()))
+    line_id = F.coalesce("line_id", F.monotonically_increasing_id())
+    malformed = parse.malformed_raw(parsed).withColumn("line_id", line_id)
     upserted, rejects = side_by_side(
         warehouse.spark,
         lambda: _upsert(warehouse.store, parse.good(parsed)),

@@ -20,7 +20,8 @@ STORED = [
 
 
 def rows_of(values_type, **values):
-    return frame([("t", key, each) for key, each in values.items()], f"table_name string, row_key string, values {values_type}")
+    rows = [("t", row_key, each) for row_key, each in values.items()]
+    return frame(rows, f"table_name string, row_key string, values {values_type}")
 
 
 def assert_cells(found, *expected):
@@ -83,7 +84,8 @@ def test_nested_rows(stored, wanted, expected):
 
 
 def test_chosen_columns_can_leave_out_rows_that_have_none(stored):
-    assert_same_rows(reads.chosen_columns(stored, {"F": ["x"]}, keep_empty_rows=False), [("t", "a", "F", [("x", "new")])])
+    found = reads.chosen_columns(stored, {"F": ["x"]}, keep_empty_rows=False)
+    assert_same_rows(found, [("t", "a", "F", [("x", "new")])])
 
 
 def test_scans_include_their_start_but_not_their_end(stored):

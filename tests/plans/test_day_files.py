@@ -68,8 +68,9 @@ def test_refiling_rewrites_only_the_affected_days_and_a_rerun_adds_nothing(wareh
 
 
 def test_an_export_loads_back_to_the_same_values(spark, warehouse, tmp_path):
-    rows = {" a ": ("t", "", '"1"'), "路": ("", " 2", "3"), "comma": ("t", "1,5", "3"), "cut": ("t", "1", ""), "half": ("t",)}
-    cells = [(DAY, key, "GPSDATA", name, 1, value) for key in rows for name, value in zip(("GPSSJ", "JD", "WD"), rows[key])]
+    rows = {" a ": ("t", "", '"1"'), "路": ("", " 2", "3"), "b": ("t", "1,5", "3"), "c": ("t", "1", ""), "d": ("t",)}
+    names = "GPSSJ", "JD", "WD"
+    cells = [(DAY, key, "GPSDATA", name, 1, value) for key in rows for name, value in zip(names, rows[key])]
     add_cells(warehouse, *cells)
     day_files.export_day_files(warehouse)
     assert [reason for reason, _ in quarantined(warehouse)] == ["empty_last_field", "holds_separator", "missing_column"]

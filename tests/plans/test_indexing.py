@@ -50,7 +50,8 @@ def test_directory_records_are_upserted_by_id_and_a_rerun_changes_nothing(wareho
     directories.load_bus_info(warehouse, directory_lines("1,old,a", "2,kept,b"))
     delivery = directory_lines("1,first,a", '1,"4,5路",a,extra', "3,,", '4,"open,c', ",x,y")
     for outcomes in (["updated", "unchanged", "inserted"], ["unchanged"] * 3):
-        assert [row.outcome for row in sorted(directories.load_bus_info(warehouse, delivery).rows.collect())] == outcomes
+        job = directories.load_bus_info(warehouse, delivery)
+        assert [row.outcome for row in sorted(job.rows.collect())] == outcomes
         assert_same_rows(reopened(warehouse).bus_info.read(), [("1", "4,5路", "a"), ("2", "kept", "b"), ("3", "", "")])
         assert quarantined(warehouse) == [("bad_quoting", '4,"open,c'), ("empty_key", ",x,y")]
 

@@ -62,7 +62,8 @@ def test_rows_are_put_only_if_all_of_their_families_are_declared(warehouse):
 
 def test_deletes_hide_later_puts_of_old_versions_until_the_table_is_compacted(warehouse):
     add_cells(warehouse, jd("a", 1, "deleted"), jd("b", 1, "older"), jd("b", 2, "undone"))
-    deleting.apply_deletes(warehouse, frame([delete(1, "a", stamp_ms=5), delete(2, "b", ("GPSDATA", "JD", 2))], "mutations"))
+    mutations = [delete(1, "a", stamp_ms=5), delete(2, "b", ("GPSDATA", "JD", 2))]
+    deleting.apply_deletes(warehouse, frame(mutations, "mutations"))
     add_cells(warehouse, jd("a", 5, "too old"))
     assert longitudes(warehouse) == {(DAY, "b"): "older"}
 

@@ -112,7 +112,8 @@ class AwkwardTables:
 
     def directory_lines(self) -> list[tuple]:
         def quoted(text: str) -> str:
-            return self._mostly('"' + text.replace('"', '""') + '"', text, '"' + text) if set(text) & set('",') else text
+            proper = '"' + text.replace('"', '""') + '"'
+            return self._mostly(proper, text, '"' + text) if set(text) & set('",') else text
 
         records = [("businfo.csv", record) for record in self.bus_info() + self.bus_info()]
         records += [("busline.csv", record) for record in self.bus_line() + self.bus_line()]
@@ -144,12 +145,14 @@ class AwkwardTables:
 
     def status_cells(self) -> list[tuple]:
         widths = {"ONLINE": 1, "HEADING": 2, "RIDERS": 4, "UPTIME": 8, "SPEED": 4, "ODOMETER": 8, "FIX": 8, "fix": 8}
-        texts = {"CONFIG": CONFIGS, "LABEL": (b"", "1路".encode(), b"\xe8\xb7", b"\xed\xa0\x80"), "FRAME": (b"", b"\0\xff")}
+        labels = b"", "1路".encode(), b"\xe8\xb7", b"\xed\xa0\x80"
+        texts = {"CONFIG": CONFIGS, "LABEL": labels, "FRAME": (b"", b"\0\xff")}
+        infinity = struct.pack(">f", math.inf)
         cells = {}
         for _ in range(700):
             qualifier = self._pick([*widths, *texts, "CONFIG"])
             width = widths.get(qualifier, 0)
-            odd = (b"", bytes(width), b"\x80" + bytes(7)[: width - 1], b"\xff" * (width + 1), struct.pack(">f", math.inf))
+            odd = (b"", bytes(width), b"\x80" + bytes(7)[: width - 1], b"\xff" * (width + 1), infinity)
             value = self._mostly(self._random.randbytes(width), *odd) if width else self._pick(texts[qualifier])
             cells[f"{self._terminal()} {self._day()}", qualifier, self._pick(VERSIONS)] = value
         return [(*coordinates, value) for coordinates, value in cells.items()]
