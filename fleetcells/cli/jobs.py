@@ -2,18 +2,27 @@
 
 from argparse import Namespace
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 from inspect import Parameter, signature
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from fleetcells.cli.inputs import INPUTS
 from fleetcells.cli.parsers import AddParser, Report, add_command, add_warehouse
 from fleetcells.operators.deletes import SCOPES
-from fleetcells.plans import daily, day_files, deleting, directories, indexing, loading, maintenance, putting, tables
+from fleetcells.plans import (
+    daily,
+    day_files,
+    deleting,
+    directories,
+    indexing,
+    loading,
+    maintenance,
+    putting,
+    searching,
+    tables,
+)
 from fleetcells.plans.result import JobResult
-from fleetcells.sources import text
-from fleetcells.sources.tables import read_parquet
 from fleetcells.sources.warehouse import Warehouse
 
 JOBS = (
@@ -46,6 +55,9 @@ JOBS = (
     indexing.reconcile_index,
     indexing.reindex_changed_lines,
     indexing.compact_index,
+    searching.search_index,
+    searching.scan_tracks,
+    searching.find_positions,
     maintenance.compact_store,
     maintenance.trim_versions,
     maintenance.snapshot_tables,
@@ -57,36 +69,7 @@ JOBS = (
     tables.drop_tables,
 )
 
-
-@dataclass(frozen=True)
-class _Input:
-    """A parameter that takes a DataFrame. Lines are read from text unless the path ends in `.parquet`."""
-
-    flag: str
-    help: str
-    table: str
-    read_text: Callable[[SparkSession, str], DataFrame] | None = None
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        if self.read_text and not path.rstrip("/").endswith(".parquet"):
-            return self.read_text(spark, path)
-        return read_parquet(spark, path, self.table)
-
-
-_INPUTS = {
-    "raw_lines": _Input("--raw", "the folder of the raw day folders", "raw_lines", text.read_raw_folders),
-    "day_lines": _Input(
-        "--day-files",
-        "a folder with a file or folder per day; by default the day files in the warehouse",
-        "day_lines",
-        text.read_day_files,
-    ),
-    "terminal_lines": _Input("--terminal-file", "CSV of id, xlmc, zdbh", "directory_lines", text.read_directory_file),
-    "route_lines": _Input("--line-file", "CSV of id, xlmc, sxxl, xxxl", "directory_lines", text.read_directory_file),
-    "mutations": _Input("--mutations", "Parquet files of puts and deletes", "mutations"),
-    "readings": _Input("--readings", "Parquet files of the collector's feed", "gps_readings"),
-}
-
+# The parameters that take no DataFrame.
 _OPTIONS = {
     "drop_splits": {"action": "store_true", "help": "leave each table with one region"},
     "drop_unlisted": {"action": "store_true", "help": "leave out terminals that the directory doesn't list"},
@@ -116,34 +99,21 @@ def add_commands(add_parser: AddParser) -> None:
         parser = add_command(add_parser, job.__name__, job.__doc__, partial(_run, job))
         add_warehouse(parser)
         for parameter in _parameters(job):
-            name = parameter.name
-            required = parameter.default is Parameter.empty and name != "day_lines"
-            if name in _INPUTS:
-                source = _INPUTS[name]
-                parser.add_argument(source.flag, dest=name, required=required, metavar="PATH", help=source.help)
+            name, required = parameter.name, parameter.default is Parameter.empty
+            if name in INPUTS:
+                INPUTS[name].add_to(parser, name, required)
             else:
                 parser.add_argument("--" + name.replace("_", "-"), required=required, **_OPTIONS[name])
-            if name == "day_lines":
-                parser.add_argument("--days", nargs="+", metavar="DAY", help="take only these days' files")
         parser.add_argument("--rows", metavar="FOLDER", help="also write the job's rows to this new folder, as Parquet")
-
-
-def _day_lines(warehouse: Warehouse, given: DataFrame | None, days: list[str] | None) -> DataFrame:
-    if given is None:
-        return warehouse.day_files.read(days)
-    return given if days is None else given.where(given.day_id.isin(days))
+        if job is daily.run_daily_chain:
+            parser.set_defaults(new_days=True)
 
 
 def _run(job: Callable[..., JobResult], spark: SparkSession, args: Namespace) -> Report:
     warehouse = Warehouse(spark, args.warehouse)
     given = {parameter.name: getattr(args, parameter.name) for parameter in _parameters(job)}
-    arguments = {
-        name: _INPUTS[name].read(spark, value) if name in _INPUTS else value
-        for name, value in given.items()
-        if value is not None
-    }
-    if "day_lines" in given:
-        arguments["day_lines"] = _day_lines(warehouse, arguments.get("day_lines"), args.days)
+    given |= {name: INPUTS[name].read(warehouse, path, args) for name, path in given.items() if name in INPUTS}
+    arguments = {name: value for name, value in given.items() if value is not None}
     result = job(warehouse, **arguments)
     if args.rows:
         result.rows.write.parquet(args.rows)

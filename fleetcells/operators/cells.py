@@ -100,8 +100,11 @@ def from_rows(rows: DataFrame, family: str | None = None, headers: Sequence[str]
 
 
 def from_columns(rows: DataFrame, family: str, values: Mapping[str, Column | str]) -> DataFrame:
-    """Cells of one family from one expression per qualifier, such as a codec's `encode` of a column."""
-    pairs = [part for qualifier, value in values.items() for part in (F.lit(qualifier), value)]
+    """Cells of one family from one expression per qualifier, such as a codec's `encode` of a column.
+
+    A row's cells come in the order of their qualifiers, so sorted rows give cells that are quick to sort.
+    """
+    pairs = [part for qualifier in sorted(values) for part in (F.lit(qualifier), values[qualifier])]
     entry = F.stack(F.lit(len(values)), *pairs).alias("qualifier", "_value")
     return _unpack_values(rows.select("*", F.lit(family).alias("family"), entry))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetcells.functions import codecs, keys
 from fleetcells.functions.geo import is_position
 from fleetcells.functions.times import HOUR, SECOND, day_id_of, floor_micros, from_micros, to_micros
-from fleetcells.operators.cells import CELL, GPS_FAMILY, from_columns
+from fleetcells.operators.cells import CELL, GPS_FAMILY, ROW, from_columns
 from fleetcells.operators.joins import measured
 
 LATE_AFTER_S = 300
@@ -88,5 +88,5 @@ def typed_cells(readings: DataFrame) -> DataFrame:
         .dropDuplicates(["reading_id"])
     )
     row_key = F.concat_ws(" ", "zdbh", F.regexp_extract(time.cast("string"), " ([0-9:]{8})", 1))
-    rows = distinct.withColumns({"table_name": day_id_of(time), "row_key": row_key})
+    rows = distinct.withColumns({"table_name": day_id_of(time), "row_key": row_key}).sortWithinPartitions(*ROW)
     return from_columns(rows, GPS_FAMILY, values).withColumn("cell_version", reading_id).select(*CELL)

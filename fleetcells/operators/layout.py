@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetcells.functions.literals import value_for
 from fleetcells.operators.joins import measured
 from fleetcells.operators.regions import BYTES_PER_READING, REGION_BYTES, Tables, declares, with_region
+from fleetcells.runtime import shuffle_tasks
 
 MAX_FILES_PER_REGION = 32
 # Twice the number of readings that a region is meant to hold.
@@ -45,8 +46,7 @@ def _deal_in_turn(placed: DataFrame, tables: Tables, files_per_region: int) -> D
     """Give the files to the tasks one after another. Hashing would give several to one task and none to the next."""
     *first_regions, n_regions = accumulate((len(table.split_keys) + 1 for table in tables.values()), initial=0)
     region_no = value_for("table_name", dict(zip(tables, first_regions)), "int") + F.col("region")
-    most_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(1, min(n_regions * files_per_region, most_tasks))
+    n_tasks = max(1, min(n_regions * files_per_region, shuffle_tasks(placed.sparkSession)))
     return placed.repartitionById(n_tasks, region_no * files_per_region + F.col("file_no"))
 
 

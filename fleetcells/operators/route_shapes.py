@@ -1,151 +1,67 @@
-"""Recovering the paths of the lines from their buses' tracks, and placing the named stops on them.
+"""Recovering the paths of the lines from their buses' tracks, with the directory's named stops on them."""
 
-1. All full runs of a line in one direction are reduced to a median point every `PATH_STEP_M`, and to
-   the places at which they halt. What is left is bounded by the route's length, not by its traffic.
-2. The directory's stops are matched, in order, to the strongest halting places along that path.
-3. Tracks don't tell which direction the directory calls up, so both readings are tried. The right
-   one puts stops where other lines put the stops of the same name.
-"""
-
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcells.functions.geo import METRES_PER_DEGREE
+from fleetcells.functions.geo import distance_m
 from fleetcells.operators.directory import route_stops
-from fleetcells.operators.joins import skew_join
-from fleetcells.operators.runs import RUN, WAY, full_runs
-from fleetcells.operators.stops import CELLS_PER_DEGREE
+from fleetcells.operators.hops import HOP, line_hops
+from fleetcells.operators.stop_matching import agreed_places, contending_placements
+from fleetcells.operators.stops import stop_sites, with_place
+from fleetcells.operators.tracks import fixes
 from fleetcells.runtime import materialize
 
-LEAST_RUNS = 2
-PATH_STEP_M = 60
-# A halting place pulls a stop from this far along the path.
-STOP_REACH_M = 90
-# How much a stop that all runs halt at outweighs a gap of e times the mean gap between stops.
-HALT_WEIGHT = 1.5
-# Stops of one name agree if they lie in the same cell of this grid.
-AGREEMENT_CELLS_PER_DEGREE = 500
-
-_POINTS = "array<struct<along_m: double, jd: double, wd: double, stop_no: int, stop_name: string>>"
-
-
-def _stop_placer() -> Callable:
-    """A column function from a way's path, halts and stop names to its points, stops among them.
-
-    It is a closure so that Spark ships it whole, and executors don't need this package.
-    """
-
-    def spread(along: np.ndarray, gain: np.ndarray, n_stops: int) -> list[int]:
-        """The points, from first to last, with the most gain and the evenest gaps (a Viterbi search)."""
-        if n_stops < 2:
-            return [0] * n_stops
-        gaps = along[None, :] - along[:, None]
-        cost = np.where(gaps < 0, np.inf, np.log((np.abs(gaps) + 1) / (along[-1] / (n_stops - 1) + 1)) ** 2)
-        score, choices = np.where(np.arange(len(along)) == 0, 0.0, -np.inf), []
-        for _ in range(n_stops - 1):
-            options = score[:, None] - cost
-            choices.append(options.argmax(axis=0))
-            score = options.max(axis=0) + gain
-        places = [len(along) - 1]
-        for choice in reversed(choices):
-            places.append(int(choice[places[-1]]))
-        return places[::-1]
-
-    def place(path: np.ndarray, halts: np.ndarray, names: np.ndarray) -> list[dict]:
-        points, halts = np.stack(path), np.stack(halts)
-        to_metres = METRES_PER_DEGREE * np.array([np.cos(np.radians(points[0, 1])), 1.0])
+_ROUTE = ("xlmc", "direction")
 
-        def measure(line: np.ndarray) -> np.ndarray:
-            return np.concatenate([[0.0], np.linalg.norm(np.diff(line, axis=0) * to_metres, axis=1).cumsum()])
 
-        apart = np.linalg.norm((points[:, None] - halts[None, :, :2]) * to_metres, axis=2)
-        pull = halts[:, 2] * np.clip(1 - (apart / STOP_REACH_M) ** 2, 0, None)
-        places = spread(measure(points), HALT_WEIGHT * np.minimum(pull.sum(axis=1), 1), len(names))
+def _first_records(bus_line: DataFrame) -> DataFrame:
+    record_no = F.row_number().over(Window.partitionBy("xlmc").orderBy("route_id"))
+    return bus_line.withColumn("record_no", record_no).where("record_no = 1")
 
-        rows = [(at, None, *points[at]) for at in sorted(set(range(len(points))) - set(places))]
-        for stop_no, at in enumerate(places):
-            weights = pull[at] ** 2
-            rows.append((at, stop_no, *(weights @ halts[:, :2] / weights.sum() if weights.any() else points[at])))
-        rows.sort(key=lambda row: row[0])
-        along = measure(np.array([row[2:] for row in rows]))
-        return [
-            {"along_m": metres, "jd": jd, "wd": wd, "stop_no": no, "stop_name": None if no is None else names[no]}
-            for metres, (_, no, jd, wd) in zip(along, rows)
-        ]
 
-    def place_all(paths: pd.Series, halts: pd.Series, names: pd.Series) -> pd.Series:
-        return pd.Series([place(*way) for way in zip(paths, halts, names)])
+def _leg_paths(legs: DataFrame, hops: DataFrame, sites: DataFrame) -> DataFrame:
+    """The `path` that most buses take on each leg: one hop, or two by way of a stop that the route doesn't name."""
+    to_site = hops.selectExpr("xlmc", "origin", "goal AS place", "n_hops AS n_first", "path AS first")
+    two_hops = (
+        legs.select(*HOP)
+        .join(to_site.join(sites, "place"), ["xlmc", "origin"])
+        .join(hops.withColumnRenamed("origin", "place"), ["xlmc", "place", "goal"])
+        .selectExpr(*HOP, "least(n_first, n_hops) AS n_hops", "concat(first, array(struct(jd, wd)), path) AS path")
+    )
+    return hops.unionByName(two_hops).groupBy(*HOP).agg(F.expr("max(struct(n_hops, path)).path AS path"))
 
-    return F.pandas_udf(place_all, _POINTS)
 
+def _points(calls: DataFrame, hops: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each placed stop as point 0 `on_leg`, followed by the path to the next one."""
+    next_place = F.lead("place").over(Window.partitionBy(*_ROUTE).orderBy("stop_no"))
+    legs = materialize(calls.join(sites, "place").withColumn("goal", next_place).withColumnRenamed("place", "origin"))
+    points = "posexplode(array_prepend(coalesce(path, array()), struct(jd, wd))) AS (on_leg, point)"
+    with_paths = legs.join(_leg_paths(legs, hops, sites), list(HOP), "left")
+    return with_paths.selectExpr(*_ROUTE, "stop_no", "stop_name", "is_confirmed", points).select("*", "point.*")
 
-def _ways(readings: DataFrame, bus_info: DataFrame) -> DataFrame:
-    """Per line and way: `n_runs`, the `path` as [jd, wd], and `halts` as [jd, wd, share of the runs]."""
-    runs, steps = full_runs(readings, bus_info)
-    ends = runs.selectExpr(*RUN, *WAY, "stack(2, -1L, start, way_m, end) AS (point_no, fix)").select("*", "fix.*")
 
-    moving = steps.where("NOT is_halt").withColumn("point_no", F.floor(F.col("along_m") / PATH_STEP_M))
-    paths = (
-        moving.unionByName(ends, allowMissingColumns=True)
-        .groupBy(*WAY, "point_no")
-        .agg(F.expr("array(percentile_approx(jd, 0.5, 1000), percentile_approx(wd, 0.5, 1000)) AS point"))
-        .groupBy(*WAY)
-        .agg(F.expr("sort_array(collect_list(struct(point_no, point))).point AS path"))
-    )
-    cell = [F.floor(F.col(axis) * CELLS_PER_DEGREE) for axis in ("jd", "wd")]
-    halts = (
-        steps.where("is_halt")
-        .unionByName(ends, allowMissingColumns=True)
-        .groupBy(*WAY, *cell)
-        .agg(F.array(F.avg("jd"), F.avg("wd"), F.count_distinct(*RUN)).alias("halt"))
-        .groupBy(*WAY)
-        .agg(F.sort_array(F.collect_list("halt")).alias("halts"))
+def _measured(points: DataFrame) -> DataFrame:
+    in_route = Window.partitionBy(*_ROUTE).orderBy("stop_no", "on_leg")
+    step = distance_m(F.lag("jd").over(in_route), F.lag("wd").over(in_route), F.col("jd"), F.col("wd"))
+    of_stop = {"stop_no": F.col("stop_no") + 1, "stop_name": F.col("stop_name"), "is_confirmed": F.col("is_confirmed")}
+    return (
+        points.withColumn("step_m", F.zeroifnull(step))
+        .withColumns({"point_no": F.row_number().over(in_route), "along_m": F.sum("step_m").over(in_route)})
+        .withColumns({name: F.when(F.col("on_leg") == 0, value) for name, value in of_stop.items()})
+        .select(*_ROUTE, "point_no", "along_m", "jd", "wd", *of_stop)
     )
-    counts = runs.groupBy(*WAY).agg(F.count("*").alias("n_runs")).where(F.col("n_runs") >= LEAST_RUNS)
-    shares = F.expr("transform(halts, halt -> array(halt[0], halt[1], halt[2] / n_runs))")
-    return counts.join(paths, list(WAY)).join(halts, list(WAY)).withColumn("halts", shares)
-
-
-def _orientations(placed: DataFrame) -> DataFrame:
-    """Per line, whether `up_is_forward`, and whether stops shared with other lines say so (`is_oriented`)."""
-    cell = f"struct(floor(jd * {AGREEMENT_CELLS_PER_DEGREE}), floor(wd * {AGREEMENT_CELLS_PER_DEGREE})) AS cell"
-    points = placed.selectExpr("xlmc", "up_is_forward", "inline(points)")
-    claims = points.where("stop_name IS NOT NULL").selectExpr("xlmc", "up_is_forward", "stop_name", cell).distinct()
-    support = claims.groupBy("stop_name", "cell").agg(F.expr("count(DISTINCT xlmc) - 1 AS n_others"))
-    leads = skew_join(claims, support, ["stop_name", "cell"]).groupBy("xlmc")
-    lead = F.sum(F.expr("if(up_is_forward, n_others, -n_others)"))
-    return leads.agg((lead >= 0).alias("chosen"), (lead != 0).alias("is_oriented"))
 
 
 def route_shapes(readings: DataFrame, bus_info: DataFrame, bus_line: DataFrame) -> DataFrame:
-    """The points of each line's 'up' and 'down' path, for the directions with at least `LEAST_RUNS` full runs.
+    """The points of the 'up' and 'down' route of each line's first record, as far as its buses were seen on them.
 
-    `point_no` counts from 1 and `along_m` is the distance from the start. Points that are stops have
-    their `stop_no` and `stop_name` from the line's first record. Unless `is_oriented`, up and down
-    may be swapped.
+    `point_no` counts from 1 and `along_m` is the distance from the start. A point that is a stop has
+    its `stop_no` in the route and its `stop_name`, and `is_confirmed` if another line puts that stop
+    there too. A line without any confirmed stop may have been laid out backwards.
     """
-    first_record = F.row_number().over(Window.partitionBy("xlmc").orderBy("route_id"))
-    names = (
-        route_stops(bus_line.withColumn("record_no", first_record).where("record_no = 1"))
-        .groupBy("xlmc", "direction")
-        .agg(F.expr("sort_array(collect_list(struct(stop_no, stop_name))).stop_name AS names"))
-    )
-    placed = materialize(
-        _ways(readings, bus_info)
-        .selectExpr("*", "stack(2, 'up', forward, 'down', NOT forward) AS (direction, up_is_forward)")
-        .join(names, ["xlmc", "direction"], "left")
-        .withColumn("points", _stop_placer()("path", "halts", F.expr("coalesce(names, array())")))
-        .select("xlmc", "direction", "up_is_forward", "n_runs", "points")
-    )
-    return (
-        placed.join(_orientations(placed), "xlmc", "left")
-        .where("up_is_forward = coalesce(chosen, true)")
-        .selectExpr("*", "posexplode(points) AS (place, point)")
-        .selectExpr(
-            "xlmc", "direction", "place + 1 AS point_no", "point.*", "n_runs", "is_oriented IS TRUE AS is_oriented"
-        )
-    )
+    track = materialize(fixes(readings))
+    sites = materialize(stop_sites(track))
+    hops = materialize(line_hops(with_place(track, sites), bus_info))
+    stops = route_stops(_first_records(bus_line))
+    named = agreed_places(materialize(contending_placements(stops, hops)))
+    return _measured(_points(stops.join(named, ["xlmc", "stop_name"]), hops, sites))

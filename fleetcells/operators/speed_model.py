@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetcells.functions.times import HOUR, floor_micros, from_micros
 from fleetcells.operators.directory import UNKNOWN_LINE, with_line
 from fleetcells.operators.joins import measured, skew_join
-from fleetcells.operators.tracks import running_steps
+from fleetcells.operators.tracks import fixes, running_steps
 from fleetcells.runtime import materialize_with
 
 LEAST_RUNNING_S = 300
@@ -27,7 +27,7 @@ _MICRO = 1_000_000
 def hourly_speeds(readings: DataFrame) -> DataFrame:
     """Each terminal's `speed_mps` in the clock hours in which it ran for at least `LEAST_RUNNING_S`."""
     return (
-        running_steps(readings)
+        running_steps(fixes(readings))
         .groupBy("zdbh", floor_micros(F.col("at_us"), HOUR).alias("start_us"))
         .agg(
             F.expr("sum(bigint(rint(step_m * 1e12))) / 1e12 AS metres"),

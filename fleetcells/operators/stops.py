@@ -1,44 +1,63 @@
-"""Locating stops and queues as the connected areas in which buses halt."""
+"""Locating the places at which buses halt, on a grid of cells about 20 m wide.
 
-from pyspark.sql import DataFrame
+A halt is a fix at which a bus has hardly moved since its previous one.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcells.functions.literals import constant
 from fleetcells.operators.graph import connected_components
-from fleetcells.operators.joins import skew_join
-from fleetcells.operators.tracks import short_steps
+from fleetcells.operators.joins import measured, skew_join
+from fleetcells.operators.tracks import fixes, running_steps, short_steps
 from fleetcells.runtime import materialize
 
 MAX_HALT_M = 15
 CELLS_PER_DEGREE = 5000
 LEAST_HALTS_PER_CELL = 3
 
+# At a stop, at least this share of the fixes begin a standstill. In a jam most buses keep rolling.
+LEAST_STANDSTILL_SHARE = 1 / 8
+# Two stops lie more than this many cells apart.
+STOP_SPACING_CELLS = 5
+
 # A cell's number is x * _COLUMN + y with both shifted to be positive, so it orders by x, then y.
 _COLUMN = 400 * CELLS_PER_DEGREE
 _SHIFT = _COLUMN // 2
-# With the same steps backwards, these are a cell's eight neighbours.
-_FORWARD_NEIGHBOURS = (1, _COLUMN - 1, _COLUMN, _COLUMN + 1)
 
 
-def halts(readings: DataFrame) -> DataFrame:
-    """The fixes at which a bus has hardly moved since its previous one."""
-    return short_steps(readings).where(F.col("step_m") <= MAX_HALT_M)
+def _cell() -> Column:
+    x, y = (F.floor(F.col(axis) * CELLS_PER_DEGREE) + _SHIFT for axis in ("jd", "wd"))
+    return x * _COLUMN + y
+
+
+def _steps_within(n_cells: int) -> list[int]:
+    """What to add to a cell's number to get to itself and to each cell around it."""
+    offsets = range(-n_cells, n_cells + 1)
+    return [x * _COLUMN + y for x in offsets for y in offsets]
+
+
+def _moved(cells: DataFrame, steps: Iterable[int]) -> DataFrame:
+    """A copy of each row for every `step`, with its `node` moved by it."""
+    copies = cells.withColumn("step", F.explode(constant(list(steps), "array<bigint>")))
+    return copies.withColumn("node", F.col("node") + F.col("step"))
 
 
 def discover_stops(readings: DataFrame) -> DataFrame:
-    """One row per area of touching grid cells with many halts, named by its smallest cell."""
-    x, y = (f"(floor({axis} * {CELLS_PER_DEGREE}) + {_SHIFT})" for axis in ("jd", "wd"))
+    """Stops and queues: one row per area of touching cells with many halts, named by its smallest cell."""
     visits = materialize(
-        halts(readings)
-        .groupBy(F.expr(f"{x} * {_COLUMN} + {y} AS node"), "zdbh")
+        short_steps(fixes(readings))
+        .where(F.col("step_m") <= MAX_HALT_M)
+        .groupBy(_cell().alias("node"), "zdbh")
         .agg(F.count("*").alias("n_halts"), F.sum("jd").alias("jd_sum"), F.sum("wd").alias("wd_sum"))
     )
     busy = visits.groupBy("node").agg(F.sum("n_halts").alias("n_halts"))
     dense = materialize(busy.where(F.col("n_halts") >= LEAST_HALTS_PER_CELL).select("node"))
-    neighbours = ", ".join(f"node + {step}" for step in _FORWARD_NEIGHBOURS)
-    touching = dense.selectExpr("node AS a", f"explode(array({neighbours})) AS b").join(dense.toDF("b"), "b")
-    areas = dense.join(connected_components(touching), "node", "left").selectExpr(
-        "node", "coalesce(component, node) AS area"
-    )
+    touching = _moved(dense, (step for step in _steps_within(1) if step > 0)).join(dense, "node")
+    components = connected_components(touching.selectExpr("node - step AS a", "node AS b"))
+    areas = materialize(dense.join(components, "node", "left").selectExpr("node", "coalesce(component, node) AS area"))
 
     cells = areas.groupBy("area").agg(F.min("node").alias("corner"), F.count("*").alias("n_cells"))
     totals = (
@@ -60,3 +79,32 @@ def discover_stops(readings: DataFrame) -> DataFrame:
         "jd",
         "wd",
     )
+
+
+def stop_sites(track: DataFrame) -> DataFrame:
+    """Stops without the queues: the cells around which more standstills begin than anywhere nearby.
+
+    One row per site, with its cell as `place` and the mean position of those standstills.
+    """
+    is_halt = F.col("step_m") <= MAX_HALT_M
+    was_halt = F.lag(is_halt, default=False).over(Window.partitionBy("zdbh", "hour_us").orderBy("at_us"))
+    steps = running_steps(track).withColumn("begins", (is_halt & ~was_halt).cast("int"))
+    terms = {"n_standstills": "begins", "n_fixes": "1", "jd_sum": "begins * jd", "wd_sum": "begins * wd"}
+    cells = steps.groupBy(_cell().alias("node")).agg(*(F.expr(f"sum({term}) AS {n}") for n, term in terms.items()))
+    blocks = (
+        _moved(cells, _steps_within(1))
+        .groupBy("node")
+        .agg(F.expr("bool_or(step = 0 AND n_standstills > 0) AS is_centred"), *(F.sum(n).alias(n) for n in terms))
+        .where(f"is_centred AND n_standstills >= {LEAST_STANDSTILL_SHARE} * n_fixes")
+    )
+    rivals = _moved(blocks, _steps_within(STOP_SPACING_CELLS)).groupBy("node")
+    strongest = rivals.agg(F.expr("max(struct(n_standstills, n_fixes, step, jd_sum, wd_sum)) AS best"))
+    peaks = strongest.select("node", "best.*").where("step = 0")
+    return peaks.selectExpr("node AS place", "jd_sum / n_standstills AS jd", "wd_sum / n_standstills AS wd")
+
+
+def with_place(track: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add to each fix the `place` of the site that it lies at; null between sites."""
+    around = _moved(sites.selectExpr("place", "place AS node"), _steps_within(STOP_SPACING_CELLS // 2))
+    reach, _ = measured(around.drop("step"))
+    return skew_join(track.withColumn("node", _cell()), reach, ["node"], "left").drop("node")

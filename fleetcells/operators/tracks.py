@@ -64,32 +64,36 @@ def all_steps(readings: DataFrame) -> DataFrame:
     )
 
 
-def short_steps(readings: DataFrame) -> DataFrame:
-    """The fixes that follow their `previous` one within `MAX_STEP_S`, with `step_s` and `step_m`.
+def by_hour(track: DataFrame, overlap_s: int) -> DataFrame:
+    """Add `hour_us` to fixes, and copy those from an hour's last `overlap_s` seconds into the next.
 
-    A fix from the last moments of an hour is copied into the next, so each hour is complete in itself.
+    Each hour then holds all that is needed to look that far back from any of its own fixes.
     """
     at = F.col("at_us")
-    hours = F.sequence(floor_micros(at, HOUR), at + MAX_STEP_S * SECOND, F.lit(HOUR))
+    hours = F.sequence(floor_micros(at, HOUR), at + overlap_s * SECOND, F.lit(HOUR))
+    return track.withColumn("hour_us", F.explode(hours))
+
+
+def short_steps(track: DataFrame) -> DataFrame:
+    """The `fixes` that follow their `previous` one within `MAX_STEP_S`, with `step_s` and `step_m`."""
     in_hour = Window.partitionBy("zdbh", "hour_us").orderBy("at_us")
     chained = (
-        fixes(readings)
-        .withColumn("hour_us", F.explode(hours))
+        by_hour(track, MAX_STEP_S)
         .withColumn("previous", F.lag(F.struct("at_us", "jd", "wd")).over(in_hour))
         .where(f"at_us >= hour_us AND at_us - previous.at_us <= {MAX_STEP_S * SECOND}")
     )
     return _measure(chained)
 
 
-def running_steps(readings: DataFrame) -> DataFrame:
+def running_steps(track: DataFrame) -> DataFrame:
     """The steps that a bus really made: neither a gap in the signal nor a jump of the GPS."""
-    return short_steps(readings).where(f"step_m / step_s <= {MAX_SPEED_MPS}")
+    return short_steps(track).where(f"step_m / step_s <= {MAX_SPEED_MPS}")
 
 
 def daily_mileage(readings: DataFrame, bus_info: DataFrame) -> DataFrame:
     """The distance and time that each line's buses ran per day. A step counts on the day that it ends."""
     terminals = (
-        running_steps(readings)
+        running_steps(fixes(readings))
         .groupBy("zdbh", floor_micros(F.col("at_us"), DAY).alias("day_us"))
         .agg(F.count("*").alias("n_steps"), F.sum("step_m").alias("metres"), F.sum("step_s").alias("seconds"))
     )
@@ -111,7 +115,7 @@ def shared_ids(readings: DataFrame) -> DataFrame:
     Devices that share an id overwrite each other's rows in the store, and their track means nothing.
     """
     days = (
-        short_steps(readings)
+        short_steps(fixes(readings))
         .groupBy("zdbh", floor_micros(F.col("at_us"), DAY).alias("day_us"))
         .agg(F.count("*").alias("n_steps"), F.expr(f"count_if(step_m / step_s > {MAX_SPEED_MPS}) AS n_jumps"))
     )

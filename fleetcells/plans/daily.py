@@ -18,6 +18,11 @@ from fleetcells.sources.warehouse import Warehouse
 _PROGRESS = "daily_chain"
 
 
+def finished_days(warehouse: Warehouse) -> set[str]:
+    """The days that the chain has nothing more to do for, so that their raw folders need not be read."""
+    return warehouse.store.catalog.parts() - set(warehouse.manifest.mark(_PROGRESS, {}))
+
+
 def run_daily_chain(warehouse: Warehouse, raw_lines: DataFrame, *, region_bytes: int = REGION_BYTES) -> JobResult:
     """Order, load and index the raw days that have no table yet.
 
@@ -31,8 +36,8 @@ def run_daily_chain(warehouse: Warehouse, raw_lines: DataFrame, *, region_bytes:
         ),
         "index": lambda days: index_day_files(warehouse, warehouse.day_files.read(days)),
     }
-    delivered, tables = side_by_side(warehouse.spark, lambda: raw_days(raw_lines), warehouse.store.tables)
-    waiting = dict.fromkeys(delivered - set(tables), "order") | warehouse.manifest.mark(_PROGRESS, {})
+    delivered, tables = side_by_side(warehouse.spark, lambda: raw_days(raw_lines), warehouse.store.catalog.parts)
+    waiting = dict.fromkeys(delivered - tables, "order") | warehouse.manifest.mark(_PROGRESS, {})
     handled = sorted(waiting)
 
     report = {}

@@ -53,6 +53,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle. Naming the number keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Lets Spark remove a stream's intermediate results once their batch is over.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Together these let jobs and stream batches reuse the code that Spark generated for earlier ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,11 +16,14 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def entries(self, folder: str) -> dict[str, str]:
+        """The full path of each of a folder's entries, by name."""
+        paths = (entry.getPath().toString() for entry in self._system.listStatus(self._path(folder)))
+        return {path.rpartition("/")[2]: path for path in paths}
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it doesn't exist."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+        return list(self.entries(folder)) if self.exists(folder) else []
 
     def read(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -1,16 +1,18 @@
 """Raw day folders, day files and directory files, as lines of text.
 
-All days are read by one scan. Every line gets a `line_id` that rises within its file and from file
-to file, because for equal keys the later line wins. Line ids have gaps.
+All wanted days are read by one scan. Every line gets a `line_id` that rises within its file and from
+file to file, because for equal keys the later line wins. Line ids have gaps.
 """
 
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcells.functions.keys import FOLDER_PREFIX_WIDTH
 from fleetcells.operators.joins import MAX_BROADCAST_BYTES
 from fleetcells.operators.ordered import with_preceding
 from fleetcells.runtime import local_frame
@@ -26,16 +28,38 @@ _PLACE_IN_FILE = f"2 * input_file_block_start() + (monotonically_increasing_id()
 
 MAX_LINES_PER_FILE = 4_000_000
 
+Locate = Callable[[list[str]], tuple[str | None, str]]
+
+
+@dataclass(frozen=True)
+class Days:
+    """A choice of days: those in `only`, or all, but none in `without`."""
+
+    only: Collection[str] | None = None
+    without: Collection[str] = ()
+
+    def __contains__(self, day: str) -> bool:
+        return (self.only is None or day in self.only) and day not in self.without
+
+    def holds(self, day: Column) -> Column:
+        """Whether a column's day is among them."""
+        return (F.lit(True) if self.only is None else day.isin(*self.only)) & ~day.isin(*self.without).eqNullSafe(True)
+
 
 def _natural_order(path: str) -> list[str | int]:
     return [int(piece) if place % 2 else piece for place, piece in enumerate(re.split(r"([0-9]+)", path))]
 
 
+def _literal(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def _segments(path: str) -> list[str]:
     return [segment for segment in path.split("/") if segment]
 
 
-def _lines(text: DataFrame, origin: str, locate: Callable[[list[str]], tuple[str | None, str]]) -> DataFrame:
+def _lines(text: DataFrame, origin: str, locate: Locate) -> DataFrame:
     """Number the lines of a text scan. `locate` gives `origin` and `file_name` from a path's segments."""
     paths = sorted(text.inputFiles(), key=_natural_order)
     files = local_frame(
@@ -52,26 +76,37 @@ def _lines(text: DataFrame, origin: str, locate: Callable[[list[str]], tuple[str
 
 
 def _read_tree(
-    spark: SparkSession, root: str, origin: str, locate: Callable[[list[str]], tuple[str | None, str]]
+    spark: SparkSession, root: str, is_wanted: Callable[[str], bool], origin: str, locate: Locate
 ) -> DataFrame:
-    depth = len(_segments(Files(spark, root).root))
-    text = spark.read.option("recursiveFileLookup", True).text(root)
+    """The lines under the entries of `root` whose names are wanted. The others aren't even listed."""
+    files = Files(spark, root)
+    wanted = [_literal(path) for name, path in files.entries(root).items() if is_wanted(name)]
+    depth = len(_segments(files.root))
+    text = spark.read.text(wanted, recursiveFileLookup=True)
     return _lines(text, origin, lambda segments: locate(segments[depth:] or segments[-1:]))
 
 
-def read_raw_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_raw_folders(spark: SparkSession, root: str, days: Days = Days()) -> DataFrame:
     """The lines under a folder of raw day folders, shaped like `raw_lines`. Loose files have no folder."""
-    return _read_tree(spark, root, "folder_name", lambda names: (names[0] if names[1:] else None, _name(names)))
 
+    def locate(names: list[str]) -> tuple[str | None, str]:
+        return names[0] if len(names) > 1 else None, _name(names)
+
+    return _read_tree(spark, root, lambda name: name[FOLDER_PREFIX_WIDTH:] in days, "folder_name", locate)
 
-def read_day_files(spark: SparkSession, root: str) -> DataFrame:
+
+def read_day_files(spark: SparkSession, root: str, days: Days = Days()) -> DataFrame:
     """The lines under a folder that has one file or folder per day, shaped like `day_lines`."""
-    return _read_tree(spark, root, "day_id", lambda names: (part_of_folder(names[0]), _name(names)))
+
+    def locate(names: list[str]) -> tuple[str, str]:
+        return part_of_folder(names[0]), _name(names)
+
+    return _read_tree(spark, root, lambda name: part_of_folder(name) in days, "day_id", locate)
 
 
 def read_directory_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one directory file, or of a folder of its pieces, shaped like `directory_lines`."""
-    return _read_tree(spark, path, "folder_name", lambda names: (None, names[-1])).drop("folder_name")
+    return _lines(spark.read.text(path), "origin", lambda segments: (None, segments[-1])).drop("origin")
 
 
 def _name(names: list[str]) -> str:

@@ -1,28 +1,16 @@
 """Components, rides, close pairs, and what is learned from tracks. All tracks are made up for the tests."""
 
-import math
 from datetime import date
 from itertools import combinations, count
 from random import Random
 
-import pytest
-
-from fleetcells.functions.geo import EARTH_RADIUS_M
-from fleetcells.operators import graph, line_inference, proximity, route_shapes, speed_model
-from tests.support.compare import assert_same_rows
+from fleetcells.operators import graph, line_inference, proximity, speed_model
+from tests.support.compare import assert_same_rows, metres_between
 from tests.support.frames import BUS, OTHER_BUS, frame, reading
 
 DAY_S = 24 * 3600
 
 
-def metres_between(a, b):
-    def in_space(jd, wd):
-        jd, wd = math.radians(jd), math.radians(wd)
-        return math.cos(wd) * math.cos(jd), math.cos(wd) * math.sin(jd), math.sin(wd)
-
-    return 2 * EARTH_RADIUS_M * math.asin(math.dist(in_space(*a), in_space(*b)) / 2)
-
-
 def test_components_follow_long_chains_and_stars():
     chain = Random(0).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1100)), (2000, 2001), (2001, 2000), (2000, 2000)]
@@ -87,34 +75,3 @@ def test_speed_predictions_use_no_position_of_the_predicted_days():
 
 def test_without_earlier_days_nothing_is_predicted():
     assert predictions({2: 0.001}) == {BUS: None, OTHER_BUS: None}
-
-
-def test_named_stops_are_placed_where_the_buses_halt():
-    stops = {name: (112.3 + 0.01 * east, 28.6 + 0.01 * north) for name, (east, north) in {
-        "A": (0.1, 0.1), "B": (0.9, 0.1), "C": (2.1, 0.1), "D": (3.1, 0.1), "E": (3.1, 1.1),
-        "S": (0.9, -0.9), "N": (0.9, 1.1), "O": (0.9, 2.3),
-    }.items()}
-    routes, random, ids = {"1路": "EDCBA", "2路": "SBNO"}, Random(0), count()
-
-    def drive(names):
-        positions = [stops[names[0]]] * 3
-        for (jd, wd), (next_jd, next_wd) in zip(map(stops.get, names), map(stops.get, names[1:])):
-            shares = [(n + random.random() / 2) / 8 for n in range(1, 8)] + [1] * 3
-            positions += [(jd + share * (next_jd - jd), wd + share * (next_wd - wd)) for share in shares]
-        return [(jd + random.gauss(0, 2e-5), wd + random.gauss(0, 2e-5)) for jd, wd in positions]
-
-    readings = []
-    for xlmc, names in routes.items():
-        for run, driven in enumerate([names, names[::-1]] * 4 + [names[:2]]):
-            readings += track(ids, f"bus of {xlmc}", run * 3600, drive(driven))
-    bus_info = frame([(xlmc, xlmc, f"bus of {xlmc}") for xlmc in routes], "bus_info")
-    bus_line = frame([(xlmc, xlmc, ",".join(up), ",".join(up[::-1])) for xlmc, up in routes.items()], "bus_line")
-
-    points = sorted(route_shapes.route_shapes(frame(readings, "gps_readings"), bus_info, bus_line).collect())
-    for xlmc, up in routes.items():
-        for direction, names in (("up", up), ("down", up[::-1])):
-            placed = [point for point in points if point[:2] == (xlmc, direction) and point.stop_name]
-            assert "".join(point.stop_name for point in placed) == names
-            assert all(metres_between((point.jd, point.wd), stops[point.stop_name]) < 20 for point in placed)
-            length = sum(metres_between(stops[a], stops[b]) for a, b in zip(names, names[1:]))
-            assert (placed[-1].along_m, placed[-1].n_runs) == (pytest.approx(length, rel=0.05), 4)

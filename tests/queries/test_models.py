@@ -44,3 +44,13 @@ def test_predicted_speeds_beat_the_mean_on_the_later_days(sample):
     assert len(rows) >= 100
     error = mean(abs(row.predicted_mps - row.speed_mps) for row in rows)
     assert error <= 0.75 * mean(abs(usual - row.speed_mps) for row in rows)
+
+
+def test_lines_that_share_a_stop_mostly_put_it_at_the_same_place(spark, data_root):
+    tables = InputTables(spark, data_root / "sf0.1")
+    stops = tables.query("recover_route_shapes").where("stop_name IS NOT NULL").collect()
+    served = """SELECT DISTINCT xlmc FROM bus_line JOIN bus_info USING (xlmc)
+                WHERE zdbh IN (SELECT zdbh FROM gps_readings)"""
+    assert {stop.xlmc for stop in stops} == {xlmc for (xlmc,) in tables.sql(served)}
+    n_lines = Counter(name for name, _ in {(stop.stop_name, stop.xlmc) for stop in stops})
+    assert mean(stop.is_confirmed for stop in stops if n_lines[stop.stop_name] > 1) >= 0.9

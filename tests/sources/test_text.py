@@ -41,3 +41,12 @@ def test_a_directory_file_is_read_by_its_own_path(spark, tmp_path):
     write_text(tmp_path, {"terminals.csv": ["1,1路,3201"], "other.csv": ["x"]})
     lines = text.read_directory_file(spark, str(tmp_path / "terminals.csv"))
     assert_same_rows(lines.drop("line_id"), [("terminals.csv", "1,1路,3201")])
+
+
+def test_the_files_of_unwanted_days_are_not_opened(spark, tmp_path):
+    root = write_text(tmp_path, {f"gps_history_{day}/gw.csv": [day] for day in ("1", "[1]", "3")})
+    # Made up for the test: a broken archive, which fails any job that opens it.
+    (tmp_path / "gps_history_3" / "broken.gz").write_bytes(b"not gzip")
+    choices = [(text.Days(without=["3"]), ["1", "[1]"]), (text.Days(["[1]"]), ["[1]"]), (text.Days([]), [])]
+    for days, expected in choices:
+        assert sorted(row.line_text for row in text.read_raw_folders(spark, root, days).collect()) == expected

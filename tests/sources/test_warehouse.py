@@ -1,5 +1,6 @@
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,10 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert runtime.materialize(spark.range(3)).count() == 3
     assert set(shared.glob("*/rdd-*")) > before
     assert Path(runtime.new_scratch_folder(spark)).parent == shared
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(session)

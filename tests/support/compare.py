@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from fleetcells.functions.geo import EARTH_RADIUS_M
+
 
 def plain(value: Any) -> Any:
     """Rows, structs and lists as nested tuples."""
@@ -49,3 +51,13 @@ def assert_about_even(sizes: list[int]) -> None:
     """Each region holds an equal share, give or take a quarter and one key."""
     share = sum(sizes) / len(sizes)
     assert all(abs(size - share) <= share / 4 + 1 for size in sizes), sizes
+
+
+def metres_between(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """The great-circle distance of two positions, worked out from the chord between them."""
+
+    def in_space(jd: float, wd: float) -> tuple[float, float, float]:
+        jd, wd = math.radians(jd), math.radians(wd)
+        return math.cos(wd) * math.cos(jd), math.cos(wd) * math.sin(jd), math.sin(wd)
+
+    return 2 * EARTH_RADIUS_M * math.asin(math.dist(in_space(*a), in_space(*b)) / 2)
