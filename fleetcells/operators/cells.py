@@ -25,17 +25,17 @@ READING_COLUMNS = TIME_COLUMN | POSITION_COLUMNS
 READING_FIELDS = {qualifier: field for field, (_, qualifier) in READING_COLUMNS.items()}
 READING_QUALIFIERS = tuple(READING_FIELDS)
 
-STAMP_TYPE = "struct<seq: bigint, write_no: bigint, entry_no: bigint>"
+STAMP_TYPE = "struct<seq: bigint, write_no: bigint>"
 
 
-def stamp(seq: Column, write_no: Column, entry_no: Column) -> Column:
+def stamp(seq: Column, write_no: int = 0) -> Column:
     """A write's place among all writes: where two meet, the greater stamp wins.
 
     A mutation has its own `seq` and write number 0, so the order of arrival doesn't matter. A batch
     job takes the greatest `seq` applied so far and a rising write number, so it follows those
-    mutations and precedes later ones. `entry_no` orders the entries of one write.
+    mutations and precedes later ones.
     """
-    return F.struct(seq, write_no, entry_no).cast(STAMP_TYPE)
+    return F.struct(seq, F.lit(write_no)).cast(STAMP_TYPE)
 
 
 def cell_bytes() -> Column:
@@ -131,11 +131,13 @@ def from_puts(mutations: DataFrame) -> DataFrame:
         "entry.qualifier",
         F.expr("coalesce(entry.cell_version, stamp_ms) AS cell_version"),
         "entry.cell_value",
-        stamp(F.col("seq"), F.lit(0), F.col("entry_no")).alias("stamp"),
+        stamp(F.col("seq")).alias("stamp"),
+        "entry_no",
     )
 
 
 def last_writes(cells: DataFrame) -> DataFrame:
-    """Of stamped cells with equal coordinates, the one written last."""
-    written = cells.groupBy(*COORDINATES).agg(F.expr("max(struct(stamp, cell_value)) AS last"))
+    """Of stamped cells with equal coordinates, the one written last. Within one write, any `entry_no` decides."""
+    order = [name for name in ("stamp", "entry_no", "cell_value") if name in cells.columns]
+    written = cells.groupBy(*COORDINATES).agg(F.max(F.struct(*order)).alias("last"))
     return written.select(*COORDINATES, "last.cell_value", "last.stamp")

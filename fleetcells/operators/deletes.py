@@ -6,6 +6,7 @@ of scope version hides exactly that version, so that the one before it shows aga
 """
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,20 @@ from pyspark.sql.types import StructType
 
 from fleetcells.functions.literals import constant
 from fleetcells.operators.cells import COLUMN, COORDINATES, ROW
-from fleetcells.operators.joins import measured, skew_join
+from fleetcells.operators.joins import Measured, measured, skew_join
 
 # The coordinates that a marker of each scope shares with the cells that it hides.
 SCOPES = {"row": ROW, "family": (*ROW, "family"), "column": COLUMN, "version": COORDINATES}
 
+MAX_LISTED_MARKERS = 32
+
+_HIDDEN_BY_LISTED = """
+    exists(_markers, marker ->
+        (marker.family IS NULL OR marker.family = family)
+        AND (marker.qualifier IS NULL OR marker.qualifier = qualifier)
+        AND if(marker.scope = 'version', cell_version = marker.cell_version, cell_version <= marker.cell_version))
+"""
+
 
 def _markers(targets: DataFrame, up_to: Column | int) -> DataFrame:
     """Markers for `targets`, whose `family`, `qualifier` and `cell_version` narrow the scope if set."""
@@ -84,22 +94,34 @@ def strongest(markers: DataFrame) -> DataFrame:
 
 
 def flag_hidden(cells: DataFrame, markers: DataFrame) -> DataFrame:
-    """Add `hidden` to each cell.
+    """Add `hidden` to each cell, without ever pairing all of a busy row's cells with all of its markers.
 
-    There is one equi-join for each scope that occurs, with at most one marker per cell. A single
-    join on the row would pair all of a busy row's cells with all of its markers.
+    Markers are joined scope by scope. If they are too many to broadcast, that would shuffle the cells
+    once per scope, so one join first settles all rows that have only a few.
     """
-    markers, figures = measured(strongest(markers), scopes=F.collect_set("scope"))
     flagged = cells.withColumn("hidden", F.lit(False))
-    for scope, shared in SCOPES.items():
-        if scope in figures["scopes"]:
-            limits = markers.where(F.col("scope") == scope).selectExpr(*shared, "cell_version AS _up_to")
-            flagged = skew_join(flagged, limits, shared, "left").select(
-                *cells.columns, F.expr("hidden OR (cell_version <= _up_to) IS TRUE AS hidden")
-            )
+    pending = measured(strongest(markers), scopes=F.collect_set("scope"))
+    if not pending.is_small and len(pending.figures["scopes"]) > 1:
+        crowded = pending.rows.groupBy(*ROW).count().where(F.col("count") > MAX_LISTED_MARKERS)
+        flagged = _flag_by_list(cells, skew_join(pending.rows, crowded, ROW, "left_anti"))
+        pending = measured(skew_join(pending.rows, crowded, ROW, "left_semi"), scopes=F.collect_set("scope"))
+    for scope in sorted(pending.figures["scopes"]):
+        flagged = _flag_by_scope(flagged, pending, scope)
     return flagged
 
 
+def _flag_by_list(cells: DataFrame, markers: DataFrame) -> DataFrame:
+    marker = F.struct("scope", "family", "qualifier", "cell_version")
+    listed = markers.groupBy(*ROW).agg(F.collect_list(marker).alias("_markers"))
+    return skew_join(cells, listed, ROW, "left").selectExpr(*cells.columns, f"{_HIDDEN_BY_LISTED} IS TRUE AS hidden")
+
+
+def _flag_by_scope(flagged: DataFrame, markers: Measured, scope: str) -> DataFrame:
+    limits = markers.rows.where(F.col("scope") == scope).selectExpr(*SCOPES[scope], "cell_version AS _up_to")
+    joined = replace(markers, rows=limits).join_to(flagged, SCOPES[scope], "left")
+    return joined.withColumn("hidden", F.expr("hidden OR (cell_version <= _up_to) IS TRUE")).select(flagged.columns)
+
+
 def visible(cells: DataFrame, markers: DataFrame) -> DataFrame:
     """The cells that no marker hides."""
     return flag_hidden(cells, markers).where("NOT hidden").drop("hidden")

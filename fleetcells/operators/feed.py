@@ -7,7 +7,8 @@ from fleetcells.functions import codecs, keys
 from fleetcells.functions.geo import is_position
 from fleetcells.functions.times import HOUR, SECOND, day_id_of, floor_micros, from_micros, to_micros
 from fleetcells.operators.cells import CELL, GPS_FAMILY, ROW, from_columns
-from fleetcells.operators.joins import measured
+from fleetcells.operators.joins import skew_join
+from fleetcells.runtime import materialize
 
 LATE_AFTER_S = 300
 # Quantiles are off by at most one part in this many of the rank.
@@ -41,9 +42,9 @@ def hot_terminals(readings: DataFrame, least_share: float) -> DataFrame:
     Each task reduces its rows to a count per terminal, so exact counts cost no more than a sketch.
     """
     rows = readings.where("zdbh IS NOT NULL").selectExpr("date(received_at) AS received_date", "zdbh")
-    days, _ = measured(rows.groupBy("received_date").agg(F.count("*").alias("n_day_rows")))
-    terminals = rows.groupBy("received_date", "zdbh").agg(F.count("*").alias("est_rows"))
-    return terminals.join(days, "received_date").where(F.col("est_rows") >= F.col("n_day_rows") * least_share)
+    terminals = materialize(rows.groupBy("received_date", "zdbh").agg(F.count("*").alias("est_rows")))
+    days = terminals.groupBy("received_date").agg(F.sum("est_rows").alias("n_day_rows"))
+    return skew_join(terminals, days, ["received_date"]).where(F.col("est_rows") >= F.col("n_day_rows") * least_share)
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcells.operators.directory import route_stops
-from fleetcells.operators.joins import measured, skew_join
+from fleetcells.operators.joins import Measured, measured, skew_join
 from fleetcells.runtime import materialize, materialize_with
 
 
@@ -25,19 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = F.expr(f"if(xxhash64(a, {pass_no}) <= xxhash64(b, {pass_no}), a, b) AS lower")
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
         target = F.expr(f"min_by(lower, xxhash64(lower, {pass_no})) AS target")
-        merged, _ = measured(ends.groupBy("node").agg(target))
-        merges.append(merged)
-        for end in ("a", "b"):
-            edges = skew_join(edges, merged.withColumnRenamed("node", end), [end]).drop(end)
-            edges = edges.withColumnRenamed("target", end)
-        edges = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        merges.append(measured(ends.groupBy("node").agg(target)))
+        moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+        edges = moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
-    labels = edges.selectExpr("a AS node", "b AS component")
-    for merged in reversed(merges):
-        later = labels.withColumnRenamed("node", "target")
-        relabelled = skew_join(merged, later, ["target"], "left")
-        labels = relabelled.selectExpr("node", "coalesce(component, target) AS component")
-    return labels
+    labels = (merges[0].rows if merges else edges.select("a", "b")).toDF("member", "component")
+    for merged in merges[1:]:
+        labels = _follow(labels, "component", merged)
+    return labels.selectExpr("member AS node", "component")
+
+
+def _follow(rows: DataFrame, column: str, merged: Measured) -> DataFrame:
+    """Replace the node in `column` by the one that it has merged into, if any."""
+    joined = merged.join_to(rows.withColumnRenamed(column, "node"), ["node"], "left")
+    return joined.withColumn(column, F.coalesce("target", "node")).select(rows.columns)
 
 
 def rides_from_hub(bus_line: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins that assume neither evenly spread keys nor a small side."""
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -23,17 +23,27 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize flat `rows`, and mark them for broadcast if their measured size allows.
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows for the smaller side of a join, and whether they were found small enough to broadcast."""
 
-    Beyond that size a join with them is shuffled as usual. Also returns the aggregates in `figures`,
-    and `is_small`.
-    """
+    rows: DataFrame
+    is_small: bool
+    figures: dict[str, Any]
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join these to the right of `rows`: by broadcast if they are small, else by `skew_join`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return skew_join(rows, self.rows, keys, how)
+
+
+def measured(rows: DataFrame, **figures: Column) -> Measured:
+    """Materialize flat `rows`, taking their size and the aggregates in `figures` on the way."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = reduce(lambda total, text: total + text, texts, F.lit(16 + 8 * len(rows.columns)))
+    row_bytes = sum(texts, F.lit(16 + 8 * len(rows.columns)))
     rows, found = materialize_with(rows, n_bytes=F.sum(row_bytes), **figures)
-    is_small = (found["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
-    return (F.broadcast(rows) if is_small else rows), {**found, "is_small": is_small}
+    return Measured(rows, (found["n_bytes"] or 0) <= MAX_BROADCAST_BYTES, found)
 
 
 def narrowed(rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
@@ -42,7 +52,7 @@ def narrowed(rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame) -
     A few lookups then don't shuffle a whole table. It only saves work: keys are compared by hash,
     and nothing is dropped when `wanted` is large, so an exact join must still follow.
     """
-    hashes, figures = measured(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")))
-    if not figures["is_small"]:
+    hashes = measured(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")))
+    if not hashes.is_small:
         return rows
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return hashes.join_to(rows.withColumn("_wanted", F.xxhash64(*keys)), ["_wanted"], "left_semi").drop("_wanted")

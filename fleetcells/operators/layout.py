@@ -59,7 +59,10 @@ def _cut_oversized(placed: DataFrame, file_hashes: list[int]) -> DataFrame:
 
 def with_file_position(loaded: DataFrame) -> DataFrame:
     """Add `pos` to cells read back from a bulk load: their place in their file, across its pieces, from 1."""
+    folders = [path.rpartition("/")[0] for path in loaded.inputFiles()]
+    if len(set(folders)) == len(folders):
+        return loaded.withColumn("pos", F.col("row_index") + 1)
     in_order = Window.partitionBy(*FILE).orderBy(F.length("file_name"), "file_name")
     sizes = loaded.groupBy(*FILE, "file_name").count()
-    pieces, _ = measured(sizes.withColumn("n_before", F.sum("count").over(in_order) - F.col("count")))
-    return loaded.join(pieces, [*FILE, "file_name"]).selectExpr(*loaded.columns, "n_before + row_index + 1 AS pos")
+    pieces = measured(sizes.withColumn("n_before", F.sum("count").over(in_order) - F.col("count")))
+    return pieces.join_to(loaded, [*FILE, "file_name"]).selectExpr(*loaded.columns, "n_before + row_index + 1 AS pos")

@@ -6,14 +6,18 @@ row per slice across them. Group columns must not be null.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcells.functions.literals import constant
 from fleetcells.operators.joins import measured
 from fleetcells.runtime import materialize
 
 SLICE_ROWS = 65_536
+# The bits of `monotonically_increasing_id` that count a task's rows.
+IN_TASK = 2**33 - 1
 
 
 def _in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -32,7 +36,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     numbered = _in_order(rows, [*group, *order])
     slices = numbered.groupBy(*group, "_task").agg(F.count("*").alias("_n"), F.max("_id").alias("_last"))
     whole = Window.partitionBy(*group)
-    shifts, _ = measured(
+    shifts = measured(
         slices.select(
             *group,
             "_task",
@@ -40,11 +44,24 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column
             F.sum("_n").over(whole).alias("n_in_group"),
         )
     )
-    return numbered.join(shifts, [*group, "_task"]).select(
+    return shifts.join_to(numbered, [*group, "_task"]).select(
         *rows.columns, F.expr("_id + _shift AS pos"), "n_in_group"
     )
 
 
+def ranked_apart(rows: DataFrame, order: Sequence[Column | str], counts: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows for which `counts` holds, and the others, each with `_rank`: how many of the former precede it."""
+    numbered = _in_order(rows, order)
+    sizes = dict(numbered.groupBy("_task").agg(F.count_if(counts)).collect())
+    starts = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0)
+    start = F.get(constant(list(starts), "array<bigint>"), "_task")
+    among_all, among_alike = (ids.bitwiseAND(IN_TASK) for ids in (F.col("_id"), F.monotonically_increasing_id()))
+    return (
+        numbered.where(counts).select(*rows.columns, (start + among_alike).alias("_rank")),
+        numbered.where(~counts).select(*rows.columns, (start + among_all - among_alike).alias("_rank")),
+    )
+
+
 def with_preceding(
     rows: DataFrame,
     group: Sequence[str],

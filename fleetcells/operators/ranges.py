@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcells.operators.ordered import with_preceding
+from fleetcells.operators.ordered import ranked_apart, with_preceding
 
 BLOCK_ROWS = 512
 
@@ -28,29 +28,25 @@ def range_join(
     bounds = ranges.where(F.isnull("stop") | (start < F.col("stop"))).select(
         *group, "request_id", F.explode(F.array(start, "stop")).alias(key)
     )
-    ranked = with_preceding(
+    ranked_rows, ranked_bounds = ranked_apart(
         rows.unionByName(bounds, allowMissingColumns=True),
-        group,
-        [F.asc_nulls_last(key), F.asc_nulls_last("request_id"), *then_by],
-        sums={"_rank": F.isnull("request_id").cast("int")},
+        [*group, F.asc_nulls_last(key), F.asc_nulls_last("request_id"), *then_by],
+        counts=F.isnull("request_id"),
     )
 
     # A range now is a span of ranks, and meets its rows by the blocks of ranks that it touches.
     so_far = Window.partitionBy("request_id").orderBy(*group)
     spans = (
-        ranked.where("request_id IS NOT NULL")
-        .repartition("request_id")
+        ranked_bounds.repartition("request_id")
         .groupBy("request_id", *group)
         .agg(F.min("_rank").alias("_from"), F.max("_rank").alias("_to"))
         .where("_from < _to")
         .withColumn("_last_pos", F.sum(F.expr("_to - _from")).over(so_far))
         .selectExpr("*", f"explode(sequence(_from div {BLOCK_ROWS}, (_to - 1) div {BLOCK_ROWS})) AS _block")
     )
-    blocks = ranked.where("request_id IS NULL").select(
-        *rows.columns, "_rank", F.expr(f"_rank div {BLOCK_ROWS} AS _block")
-    )
+    blocks = ranked_rows.select(*rows.columns, "_rank", F.expr(f"_rank div {BLOCK_ROWS} AS _block"))
     return (
-        blocks.join(spans, [*group, "_block"])
+        blocks.join(spans.drop(*group), "_block")
         .where("_rank >= _from AND _rank < _to")
         .select("request_id", F.expr("_last_pos - (_to - 1 - _rank) AS pos"), *rows.columns)
     )

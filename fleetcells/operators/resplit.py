@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcells.operators.cells import ROW
-from fleetcells.operators.joins import measured, skew_join
+from fleetcells.operators.joins import measured
 from fleetcells.operators.ordered import with_preceding
 from fleetcells.operators.regions import Tables, with_region
 from fleetcells.runtime import materialize
@@ -27,12 +27,12 @@ _HALVES = "array(struct(lo, (lo + hi) div 2 AS hi), struct((lo + hi) div 2 + 1 A
 
 def _candidate_ranges(ranked: DataFrame, n_shares: int) -> DataFrame:
     """The regions, and both halves of every range that holds a mark. Halves share their `parent`."""
-    regions, _ = measured(
+    regions = measured(
         ranked.groupBy("table_name", "region")
         .agg(F.expr("min(rank) AS lo"), F.expr("max(rank) AS hi"), F.expr("sum(n_cells) AS in_region"))
         .withColumn("in_table", F.sum("in_region").over(Window.partitionBy("table_name")))
     )
-    marked = skew_join(ranked, regions, ["table_name", "region"]).where(
+    marked = regions.join_to(ranked, ["table_name", "region"]).where(
         f"(cells_before + n_cells) * {n_shares} div in_table > cells_before * {n_shares} div in_table"
     )
     halves = (
@@ -42,7 +42,7 @@ def _candidate_ranges(ranked: DataFrame, n_shares: int) -> DataFrame:
         .distinct()
         .selectExpr("table_name", "in_table", "depth + 1 AS depth", "lo AS parent", f"inline({_HALVES})")
     )
-    return halves.union(regions.selectExpr("table_name", "in_table", "0", "lo", "lo", "hi"))
+    return halves.union(regions.rows.selectExpr("table_name", "in_table", "0", "lo", "lo", "hi"))
 
 
 def plan_splits(cells: DataFrame, tables: Tables, n_shares: int) -> DataFrame:
@@ -55,9 +55,9 @@ def plan_splits(cells: DataFrame, tables: Tables, n_shares: int) -> DataFrame:
     sums = {"rank": F.lit(1), "cells_before": F.col("n_cells")}
     ranked = materialize(with_preceding(rows, ["table_name"], ["row_key"], sums=sums))
 
-    ends, _ = measured(_candidate_ranges(ranked, n_shares).withColumn("rank", F.explode(F.array("lo", "hi"))))
+    ends = measured(_candidate_ranges(ranked, n_shares).withColumn("rank", F.explode(F.array("lo", "hi"))))
     sized = (
-        ranked.join(ends, ["table_name", "rank"])
+        ends.join_to(ranked, ["table_name", "rank"])
         .groupBy("table_name", "in_table", "depth", "parent", "lo", F.expr("hi - lo + 1 AS n_rows"))
         .agg(
             F.expr("min(row_key) AS first_key"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetcells.functions.times import HOUR, floor_micros, from_micros
 from fleetcells.operators.directory import UNKNOWN_LINE, with_line
-from fleetcells.operators.joins import measured, skew_join
+from fleetcells.operators.joins import measured
 from fleetcells.operators.tracks import fixes, running_steps
 from fleetcells.runtime import materialize_with
 
@@ -52,8 +52,8 @@ def predict_speeds(readings: DataFrame, bus_info: DataFrame, first_day: date) ->
     hours = hours.withColumn("fitted", F.lit(figures["mean"]).cast("bigint"))
     for feature, half_weight in _EFFECTS.items():
         shrunk = F.expr(f"sum(known - fitted) div (count(*) + {half_weight}) AS effect")
-        effects, _ = measured(hours.where("known IS NOT NULL").groupBy(feature).agg(shrunk))
-        joined = skew_join(hours, effects, [feature], "left")
+        effects = measured(hours.where("known IS NOT NULL").groupBy(feature).agg(shrunk))
+        joined = effects.join_to(hours, [feature], "left")
         hours = joined.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
     return hours.where("known IS NULL").selectExpr(
         "zdbh", "hour_start", "speed_mps", f"if(fitted < 0, 0, fitted) / {_MICRO} AS predicted_mps"

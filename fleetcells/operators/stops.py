@@ -106,5 +106,4 @@ def stop_sites(track: DataFrame) -> DataFrame:
 def with_place(track: DataFrame, sites: DataFrame) -> DataFrame:
     """Add to each fix the `place` of the site that it lies at; null between sites."""
     around = _moved(sites.selectExpr("place", "place AS node"), _steps_within(STOP_SPACING_CELLS // 2))
-    reach, _ = measured(around.drop("step"))
-    return skew_join(track.withColumn("node", _cell()), reach, ["node"], "left").drop("node")
+    return measured(around.drop("step")).join_to(track.withColumn("node", _cell()), ["node"], "left").drop("node")

@@ -190,9 +190,9 @@ class KeyedDataset(Dataset):
         parts = self.with_layers(least_layers)
         return [self.write(self.merge(self.layers(parts)), order=self.order, replace=parts)] if parts else []
 
-    def batch_stamp(self, entry_no: Column) -> Column:
+    def batch_stamp(self) -> Column:
         """The stamp of a batch job's write to this dataset."""
-        return stamp(F.lit(self.manifest.mark(f"{self.name}.seq")), F.lit(self.manifest.write_no), entry_no)
+        return stamp(F.lit(self.manifest.mark(f"{self.name}.seq")), self.manifest.write_no)
 
     def reach(self, mutations: DataFrame) -> Mark:
         """Note that `mutations` are applied, so that later batch writes win over them."""

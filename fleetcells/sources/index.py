@@ -44,7 +44,7 @@ class Index:
         """Apply the result of `documents.index_actions`, in `seq` order however often and late they come."""
         changes = as_change(
             actions.where("index_op != 'skip'"),
-            stamp(F.col("seq"), F.lit(0), F.lit(0)),
+            stamp(F.col("seq")),
             deleted=F.col("index_op") == "delete",
             keep_line=True,
         )
@@ -52,4 +52,4 @@ class Index:
 
     def _batch(self, documents: DataFrame, keep_line: bool = False, deleted: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if deleted is None else deleted
-        return as_change(documents, self.stored.batch_stamp(F.lit(0)), deleted=deleted, keep_line=keep_line)
+        return as_change(documents, self.stored.batch_stamp(), deleted=deleted, keep_line=keep_line)

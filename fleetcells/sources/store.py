@@ -122,7 +122,8 @@ class Store:
         coordinates the greatest `entry_no` wins if there is such a column, else the greatest value;
         `unique` promises that there are none. Cells that have a `stamp` are written as they are.
         """
-        return self.stored.upsert(self._stamped(cells, version).select(*CELL, "stamp"), unique=unique)
+        stamped = self._stamped(cells, version)
+        return self.stored.upsert(stamped.select(*CELL, "stamp") if unique else stamped, unique=unique)
 
     def bulk_load(
         self,
@@ -244,16 +245,15 @@ class Store:
             if names is not None:
                 mutations = mutations.where(F.col("table_name").isin(*names))
             puts = from_puts(mutations)
-            cells = cells.unionByName(last_writes(puts) if merge_puts else puts)
+            cells = cells.unionByName(last_writes(puts) if merge_puts else puts, allowMissingColumns=True)
             markers = markers.unionByName(deletes.from_deletes(mutations))
         return deletes.visible(cells, markers)
 
     def _stamped(self, cells: DataFrame, version: int | None) -> DataFrame:
         if "stamp" in cells.columns:
             return cells
-        entry_no = F.col("entry_no") if "entry_no" in cells.columns else F.lit(0)
         cell_version = F.coalesce("cell_version", F.lit(now_ms() if version is None else version)).cast("bigint")
-        return cells.withColumns({"cell_version": cell_version, "stamp": self.stored.batch_stamp(entry_no)})
+        return cells.withColumns({"cell_version": cell_version, "stamp": self.stored.batch_stamp()})
 
     def _write_files(self, arranged: DataFrame) -> Write:
         return self.stored.write(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetcells.functions.keys import FOLDER_PREFIX_WIDTH
 from fleetcells.operators.joins import MAX_BROADCAST_BYTES
-from fleetcells.operators.ordered import with_preceding
+from fleetcells.operators.ordered import IN_TASK, with_preceding
 from fleetcells.runtime import local_frame
 from fleetcells.sources.dataset import Dataset, folder_label, part_of_folder
 from fleetcells.sources.files import Files
@@ -23,8 +23,8 @@ from fleetcells.sources.tables import SCHEMAS
 
 # A line id is its file's number, followed by this many bits for its place in the file.
 _PLACE_BITS = 40
-# Twice a block's offset leaves room for all of its lines; the low 33 bits count a task's rows.
-_PLACE_IN_FILE = f"2 * input_file_block_start() + (monotonically_increasing_id() & {2**33 - 1})"
+# Twice a block's offset leaves room for all of its lines.
+_PLACE_IN_FILE = f"2 * input_file_block_start() + (monotonically_increasing_id() & {IN_TASK})"
 
 MAX_LINES_PER_FILE = 4_000_000
 

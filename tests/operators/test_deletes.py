@@ -47,7 +47,9 @@ def test_listed_versions_of_several_families():
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
-def test_mutations_of_all_scopes_together(like_a_cluster, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("n_listed", [deletes.MAX_LISTED_MARKERS, 1], ids=["listed", "crowded"])
+def test_mutations_of_all_scopes_together(like_a_cluster, monkeypatch, broadcast_bytes, n_listed):
+    monkeypatch.setattr(deletes, "MAX_LISTED_MARKERS", n_listed)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     mutations = [
         delete(1, "a", stamp_ms=1),
