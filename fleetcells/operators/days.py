@@ -1,6 +1,6 @@
 """Accounts and checks of raw days and day files, and the one reading per key that a table keeps."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcells.functions import keys
@@ -8,7 +8,7 @@ from fleetcells.functions.fields import first_field
 from fleetcells.operators import parse
 from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS
 from fleetcells.operators.joins import skew_join
-from fleetcells.operators.ordered import SLICE_ROWS
+from fleetcells.operators.ordered import SLICE_ROWS, with_position
 from fleetcells.operators.reads import wide_rows
 from fleetcells.operators.regions import regions_needed
 
@@ -42,14 +42,28 @@ def raw_day_report(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def _sound_readings(raw_lines: DataFrame) -> DataFrame:
+    lines = parse.parse_raw_lines(raw_lines).where(f"reason IS NULL OR reason = '{parse.FOREIGN_TERMINAL}'")
+    return lines.select(*DAY_KEY, *parse.READING, "line_id")
+
+
+def _listed(readings: DataFrame, *by: Column | str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*parse.READING)))
+    return readings.groupBy(*by).agg(F.count("*").alias("n_readings"), in_order.alias("readings"))
+
+
 def readings_per_key(raw_lines: DataFrame) -> DataFrame:
     """Each raw day's readings, of foreign terminals too, as one list per row key in time order.
 
-    A key's list must fit into one row. The day files hold the same order without that limit.
+    A key's list must fit into one row; `reading_pages` has no such limit.
     """
-    lines = parse.parse_raw_lines(raw_lines).where(f"reason IS NULL OR reason = '{parse.FOREIGN_TERMINAL}'")
-    readings = F.sort_array(F.collect_list(F.struct(*parse.READING)))
-    return lines.groupBy(*DAY_KEY).agg(F.count("*").alias("n_readings"), readings.alias("readings"))
+    return _listed(_sound_readings(raw_lines), *DAY_KEY)
+
+
+def reading_pages(raw_lines: DataFrame, page_size: int) -> DataFrame:
+    """Like `readings_per_key`, with each list cut into pages that `page_no` counts from 1."""
+    numbered = with_position(_sound_readings(raw_lines), DAY_KEY, [*parse.READING, "line_id"])
+    return _listed(numbered, *DAY_KEY, F.expr(f"(pos - 1) div {page_size} + 1 AS page_no"))
 
 
 def late_lines(raw_lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcells.operators.directory import route_stops
 from fleetcells.operators.joins import Measured, measured, skew_join
-from fleetcells.runtime import materialize, materialize_with
+from fleetcells.runtime import materialize, tabulate_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for pass_no in count():
-        edges, figures = materialize_with(edges.where("a != b"), n_edges=F.count("*"))
+        edges, figures = tabulate_with(edges.where("a != b"), n_edges=F.count("*"))
         if not figures["n_edges"]:
             break
         lower = F.expr(f"if(xxhash64(a, {pass_no}) <= xxhash64(b, {pass_no}), a, b) AS lower")
@@ -56,7 +56,7 @@ def rides_from_hub(bus_line: DataFrame) -> DataFrame:
     for ride in count(1):
         boarding = frontier.selectExpr("stop_name", "true AS boards").distinct()
         on_board = F.max("boards").over(up_to_here)
-        calls, figures = materialize_with(
+        calls, figures = tabulate_with(
             skew_join(calls, boarding, ["stop_name"], "left")
             .withColumn("rides", F.coalesce("rides", F.when(on_board, ride)))
             .drop("boards"),

@@ -9,6 +9,8 @@ from fleetcells.plans import daily, day_files
 from fleetcells.queries.scratch import scratch_warehouse
 from fleetcells.sources.tables import read_table
 
+READINGS_PER_PAGE = 16
+
 
 def _sorted_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
@@ -39,6 +41,11 @@ def readings_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.readings_per_key(read_table(spark, data_dir, "raw_lines"))
 
 
+def reading_pages_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that share a day and a row key, in time order and in pages of 16, however many there are."""
+    return days.reading_pages(read_table(spark, data_dir, "raw_lines"), READINGS_PER_PAGE)
+
+
 def refile_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day files that gain readings from other days' raw folders, as rewritten."""
     warehouse = scratch_warehouse(spark, data_dir, "day_lines")

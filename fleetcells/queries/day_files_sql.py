@@ -33,6 +33,15 @@ WITH {RAW_FIELDS}
 SELECT day_id, row_key, count(*) AS n_readings, list(struct_pack(gpssj, jd, wd) ORDER BY gpssj, jd, wd) AS readings
 FROM raw_readings GROUP BY day_id, row_key"""
 
+READING_PAGES_PER_KEY = f"""
+WITH {RAW_FIELDS},
+paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY day_id, row_key ORDER BY gpssj, jd, wd) + 15) // 16 AS page_no
+    FROM raw_readings)
+SELECT day_id, row_key, page_no, count(*) AS n_readings,
+       list(struct_pack(gpssj, jd, wd) ORDER BY gpssj, jd, wd) AS readings
+FROM paged GROUP BY day_id, row_key, page_no"""
+
 REFILE_LATE_READINGS = f"""
 WITH {RAW_FIELDS},
 late AS (

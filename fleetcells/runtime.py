@@ -39,13 +39,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _observed(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
+
+
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the aggregates in `figures` in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    observed, observation = _observed(rows, figures)
     return materialize(observed), observation.get
 
 
+def tabulate_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize_with`, but as a written table, for rows that a loop joins to themselves.
+
+    A checkpoint inherits its plan's size estimate. In such a loop the estimate doubles its digits
+    with every pass, until Spark spends minutes on multiplying it. A table has its true size.
+    """
+    observed, observation = _observed(rows, figures)
+    folder = new_scratch_folder(rows.sparkSession)
+    observed.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Catalog entries or file names as a DataFrame whose size Spark knows, without Python workers."""
     fields = StructType.fromDDL(schema)

@@ -27,6 +27,11 @@ def test_rides_go_forward_only_and_may_use_a_stop_that_is_passed_twice():
     assert found == {"hub": 0, "a": 1, "b": 2, "d": 2, "c": 3, "x": 3, "y": 4, "z": 5, "before": None}
 
 
+def test_a_journey_of_many_rides_does_not_slow_down_planning():
+    routes = frame([(str(n), "", f"s{n:02d},s{n + 1:02d}", "") for n in range(31)], "bus_line")
+    assert_same_rows(graph.rides_from_hub(routes).select("rides"), [(None,), *((n,) for n in range(31))])
+
+
 def test_close_pairs_are_found_once_anywhere_on_earth(like_a_cluster):
     random, names, points = Random(0), count(), []
     for jd, wd, jd_spread in [(112.3, 28.6, 0.01), (180, 0, 0.01), (0, 0, 0.01), (0, 89.99, 180)]:
