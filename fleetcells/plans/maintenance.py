@@ -43,7 +43,7 @@ def trim_versions(warehouse: Warehouse, tables: Collection[str] | None = None, *
         return store.cells(tables).groupBy("table_name", "family").agg(*totals)
 
     before = sizes("before")
-    warehouse.publish(*store.compact(tables, n_versions=n_versions))
+    warehouse.publish(*store.trim(n_versions, tables))
     report = {"tables": sorted(store.stored.folders(tables))}
     return JobResult(before.join(sizes("after"), ["table_name", "family"]), report)
 

@@ -180,29 +180,22 @@ class Store:
         """Remove tables from the store. Their snapshots stay."""
         return [*self.truncate(names), self.catalog.clear(names)]
 
-    def compact(
-        self, names: Names = None, mutations: DataFrame | None = None, n_versions: int | None = None
-    ) -> list[Edit]:
+    def compact(self, names: Names = None, mutations: DataFrame | None = None) -> list[Edit]:
         """Rewrite tables in key order with only their visible cells, after applying any `mutations`.
 
-        With `n_versions`, each column keeps no more than its newest so many. The delete markers go,
-        so they no longer hide old versions that are put afterwards.
+        The delete markers go, so they no longer hide old versions that are put afterwards.
         """
         cells = self._visible_layers(names, mutations, merge_puts=True)
-        if n_versions is None:
-            # Each layer has a cell once, so the shuffle that sorts the cells can also serve to merge them.
-            cells = last_writes(cells.repartitionByRange(*COORDINATES))
-        else:
-            is_layered = mutations is not None or self.stored.with_layers(2, names)
-            recent = reads.recent_versions(last_writes(cells) if is_layered else cells, n_versions)
-            cells = recent.drop("recency").repartitionByRange(*COORDINATES)
-        replaced = self.stored.parts() | self.markers.parts() if names is None else names
-        edits: list[Edit] = [
-            self.stored.write(cells, order=[*self.stored.order, F.desc("cell_version")], replace=replaced),
-            self.markers.clear(replaced),
-        ]
+        # Each layer has a cell once, so the shuffle that sorts the cells can also serve to merge them.
+        edits = self._rewrite(names, last_writes(cells.repartitionByRange(*COORDINATES)))
         return edits if mutations is None else [*edits, self.stored.reach(mutations)]
 
+    def trim(self, n_versions: int, names: Names = None) -> list[Edit]:
+        """Like `compact`, but keep no more than the newest `n_versions` of each column."""
+        cells = self._visible_layers(names)
+        recent = reads.recent_versions(last_writes(cells) if self.stored.with_layers(2, names) else cells, n_versions)
+        return self._rewrite(names, recent.drop("recency").repartitionByRange(*COORDINATES))
+
     def snapshot(self, snapshot_names: Mapping[str, str], mutations: DataFrame | None = None) -> list[Edit]:
         """Copy each table's definition and visible cells under its snapshot name.
 
@@ -249,6 +242,11 @@ class Store:
             markers = markers.unionByName(deletes.from_deletes(mutations))
         return deletes.visible(cells, markers)
 
+    def _rewrite(self, names: Names, cells: DataFrame) -> list[Edit]:
+        replaced = self.stored.parts() | self.markers.parts() if names is None else names
+        written = self.stored.write(cells, order=[*self.stored.order, F.desc("cell_version")], replace=replaced)
+        return [written, self.markers.clear(replaced)]
+
     def _stamped(self, cells: DataFrame, version: int | None) -> DataFrame:
         if "stamp" in cells.columns:
             return cells

@@ -43,7 +43,8 @@ class Days:
 
     def holds(self, day: Column) -> Column:
         """Whether a column's day is among them."""
-        return (F.lit(True) if self.only is None else day.isin(*self.only)) & ~day.isin(*self.without).eqNullSafe(True)
+        is_left_out = F.coalesce(day.isin(*self.without), F.lit(False))
+        return ~is_left_out if self.only is None else day.isin(*self.only) & ~is_left_out
 
 
 def _natural_order(path: str) -> list[str | int]:

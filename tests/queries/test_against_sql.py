@@ -1,18 +1,11 @@
 """Every named query that has a statement in DuckDB SQL returns that statement's rows."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
-from fleetcells.queries.named import named_queries
 from tests.support.compare import assert_same_rows
-
-STATEMENTS = {
-    name: statement
-    for name, query in named_queries().items()
-    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
+from tests.support.tables import STATEMENTS
 
 
 def run(tables, name):

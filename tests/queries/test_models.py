@@ -1,4 +1,4 @@
-"""The queries that learn, judged on what they were not shown."""
+"""The queries that learn, measured on what they were not shown."""
 
 from collections import Counter
 from statistics import mean
@@ -27,9 +27,9 @@ def test_inferred_lines_cover_the_terminals_with_enough_fixes(tables):
 def test_inferred_lines_mostly_agree_with_the_directory(spark, data_root):
     rows = InputTables(spark, data_root / "sf0.1").query("infer_terminal_lines").collect()
     sizes = Counter(row.listed_xlmc for row in rows)
-    judged = [row for row in rows if row.listed_xlmc is not None and sizes[row.listed_xlmc] > 3]
-    assert len(judged) >= 30
-    assert mean(row.predicted_xlmc == row.listed_xlmc for row in judged) >= 0.8
+    well_served = [row for row in rows if row.listed_xlmc is not None and sizes[row.listed_xlmc] > 3]
+    assert len(well_served) >= 30
+    assert mean(row.predicted_xlmc == row.listed_xlmc for row in well_served) >= 0.8
 
 
 def test_speeds_are_predicted_for_every_running_hour_of_the_later_days(tables):

@@ -13,10 +13,11 @@ WORK = "tests.work"
 
 @dataclass
 class Work:
-    """The physical plans that ran, and for each stage the rows that each of its tasks got from a shuffle."""
+    """The plans that ran, the rows that each stage's tasks got from a shuffle, and the tasks that failed to."""
 
     plans: set[str] = field(default_factory=set)
     shuffled_rows: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
+    n_failed_fetches: int = 0
 
 
 def logged_work(spark: SparkSession) -> dict[str, Work]:
@@ -30,7 +31,8 @@ def logged_work(spark: SparkSession) -> dict[str, Work]:
             elif event["Event"] == "SparkListenerStageSubmitted" and WORK in event["Properties"]:
                 work = of_stage[event["Stage Info"]["Stage ID"]] = works[event["Properties"][WORK]]
                 work.plans.add(plans.get(event["Properties"].get("spark.sql.execution.id"), ""))
-            elif "Task Metrics" in event and (work := of_stage.get(event["Stage ID"])):
-                n_rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                work.shuffled_rows[event["Stage ID"]].append(n_rows)
+            elif event["Event"] == "SparkListenerTaskEnd" and (work := of_stage.get(event["Stage ID"])):
+                work.n_failed_fetches += event["Task End Reason"]["Reason"] == "FetchFailed"
+                if metrics := event.get("Task Metrics"):
+                    work.shuffled_rows[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
     return dict(works)

@@ -1,5 +1,6 @@
 """A folder of input tables, open in Spark and in DuckDB."""
 
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcells.queries.named import named_queries
 from fleetcells.sources.tables import SCHEMAS, table_path
 
+# The DuckDB SQL of each named query that has any.
+STATEMENTS = {
+    name: statement
+    for name, query in named_queries().items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+
 
 class InputTables:
     def __init__(self, spark: SparkSession, folder: Path) -> None:
