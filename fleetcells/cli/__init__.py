@@ -5,7 +5,10 @@ import json
 from collections.abc import Sequence
 
 from fleetcells.cli import jobs, streams, tools
+from fleetcells.operators.parse import MalformedLineError
 from fleetcells.session import open_session
+from fleetcells.sources.manifest import ConflictError
+from fleetcells.sources.store import MissingFamilyError
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -18,5 +21,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    report = args.run(open_session(f"fleetcells {args.command}"), args)
+    try:
+        report = args.run(open_session(f"fleetcells {args.command}"), args)
+    except (MalformedLineError, MissingFamilyError, ConflictError, FileExistsError) as refusal:
+        raise SystemExit(f"fleetcells {args.command}: {refusal}") from refusal
     print(json.dumps(report, ensure_ascii=False))

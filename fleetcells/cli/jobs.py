@@ -104,7 +104,8 @@ def add_commands(add_parser: AddParser) -> None:
                 INPUTS[name].add_to(parser, name, required)
             else:
                 parser.add_argument("--" + name.replace("_", "-"), required=required, **_OPTIONS[name])
-        parser.add_argument("--rows", metavar="FOLDER", help="also write the job's rows to this new folder, as Parquet")
+        is_search = "requests" in signature(job).parameters
+        parser.add_argument("--rows", required=is_search, metavar="FOLDER", help="a new folder for the job's rows")
         if job is daily.run_daily_chain:
             parser.set_defaults(new_days=True)
 

@@ -27,7 +27,9 @@ _CONTENTS: dict[str, Callable[[Warehouse, Collection[str] | None], DataFrame]] =
 
 def adopt(spark: SparkSession, args: Namespace) -> Report:
     """Start a warehouse from existing Parquet tables, which are read in place and never changed."""
-    Warehouse(spark, args.warehouse).adopt(args.data, *args.names)
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.adopt(args.data, *args.names)
+    warehouse.publish(*(ADOPTABLE[name](warehouse).note_adopted_parts() for name in args.names))
     return {"adopted": args.names}
 
 

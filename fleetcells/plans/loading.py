@@ -81,7 +81,8 @@ def check_day_tables(warehouse: Warehouse, day_lines: DataFrame, *, strict: bool
     """Tell for each day whether its table is ready. With `strict`, a table without the family is an error."""
     if strict:
         require_families(warehouse.store.tables(), GPS_FAMILY)
-    return JobResult(days.check_tables(day_lines, warehouse.store.catalog.read()))
+    checked = materialize(days.check_tables(day_lines, warehouse.store.catalog.read()))
+    return JobResult(checked, {"status": dict(sorted(checked.select("day_id", "status").collect()))})
 
 
 def create_day_tables(warehouse: Warehouse, day_lines: DataFrame, *, region_bytes: int = REGION_BYTES) -> JobResult:

@@ -43,6 +43,10 @@ class Dataset:
             raise ValueError(f"{self.name} already has data")
         return Mark(f"{self.name}.adopted", path)
 
+    def note_adopted_parts(self) -> Mark:
+        """Record which parts the adopted table has, so that later jobs don't have to scan it for them."""
+        return Mark(f"{self.name}.adopted_parts", sorted(self._parts_at_adoption))
+
     def parts(self) -> set[str]:
         """The parts that have data."""
         return set(self.folders()) | self._adopted_parts()
@@ -128,6 +132,8 @@ class Dataset:
 
     @cached_property
     def _parts_at_adoption(self) -> set[str]:
+        if (noted := self.manifest.mark(f"{self.name}.adopted_parts")) is not None:
+            return set(noted)
         adopted = self.spark.read.schema(self.schema).parquet(self._adopted_path)
         return {part for (part,) in adopted.select(self._part).distinct().collect()}
 
