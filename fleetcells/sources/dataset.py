@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fleetcells.operators.cells import stamp
 from fleetcells.runtime import local_frame
-from fleetcells.sources.manifest import Manifest, Mark, Write, unwritten_part
+from fleetcells.sources.manifest import HighMark, Manifest, Mark, Write, unwritten_part
 
 PART_PREFIX = "part="
 ONLY_PART = "all"
@@ -202,5 +202,4 @@ class KeyedDataset(Dataset):
 
     def reach(self, mutations: DataFrame) -> Mark:
         """Note that `mutations` are applied, so that later batch writes win over them."""
-        seqs = [self.manifest.mark(f"{self.name}.seq"), mutations.agg(F.max("seq")).first()[0]]
-        return Mark(f"{self.name}.seq", max((seq for seq in seqs if seq is not None), default=None))
+        return HighMark(f"{self.name}.seq", mutations.agg(F.max("seq")).first()[0])

@@ -43,6 +43,14 @@ class Mark:
         state["marks"][self.name] = self.value
 
 
+class HighMark(Mark):
+    """A mark that only ever rises, whichever of several jobs publishes last. None leaves it as it is."""
+
+    def apply_to(self, state: dict[str, Any]) -> None:
+        if self.value is not None:
+            state["marks"][self.name] = max(self.value, state["marks"].get(self.name, self.value))
+
+
 @dataclass(frozen=True)
 class Write:
     """New folders for some parts of a dataset, and the parts that they replace as the job saw them."""

@@ -78,6 +78,15 @@ def test_batch_puts_follow_the_mutations_before_them_and_precede_later_ones(ware
     assert_same_rows(warehouse.store.cells(), [cell("a")])
 
 
+def test_a_slow_job_with_older_mutations_does_not_weaken_later_batch_puts(warehouse):
+    slow = warehouse.store.apply(frame([put(1, "a", ("F", "x", 1, "first"))], "mutations"))
+    other = reopened(warehouse)
+    other.publish(*other.store.apply(frame([put(9, "a", ("F", "x", 1, "second"))], "mutations")))
+    warehouse.publish(*slow)
+    add_cells(warehouse, cell("batch"))
+    assert_same_rows(warehouse.store.cells(), [cell("batch")])
+
+
 def test_any_text_can_name_a_table(warehouse):
     names = ["", "..", "a/b", "*", "{a,b}", "日", "~41", "a b%20", "__HIVE_DEFAULT_PARTITION__"]
     add_cells(warehouse, *(cell("1", table=name) for name in names))
