@@ -76,11 +76,16 @@ class _Memo(dict):
         return result
 
 
+def _is_too_new(character: str) -> bool:
+    """Whether this is a letter or number to `regex` only. Arrow has the older Unicode tables that tiktoken has."""
+    return bool(regex.match(r"[\p{L}\p{N}]", character)) and not pc.utf8_is_alnum(character).as_py()
+
+
 class Encoder:
     """Encodes texts. Bytes are held as Latin-1 characters, as the automaton matches only strings."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._pieces_of = regex.compile(vocabulary.pattern).findall
+        self._pattern, self._is_too_new = regex.compile(vocabulary.pattern), _Memo(_is_too_new)
         self._spellings = [token.decode("latin-1") for token in vocabulary.tokens]
         self._ranks = {spelling: rank for rank, spelling in enumerate(self._spellings)}
         self._automaton = ahocorasick.Automaton()
@@ -94,6 +99,14 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._encoded.__getitem__, self._pieces_of(text))), np.int32)
 
+    def _pieces_of(self, text: str) -> list[str]:
+        """The pattern's matches. Too new characters are cut as the unassigned symbols that they used to be."""
+        too_new = [] if text.isascii() else [ord(character) for character in set(text) if self._is_too_new[character]]
+        if not too_new:
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(text.translate(dict.fromkeys(too_new, "\N{REPLACEMENT CHARACTER}")))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _longest_prefix(self, token: int) -> int | None:
         spelling = self._spellings[token]
         prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
