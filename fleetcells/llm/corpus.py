@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcells.operators.joins import measured
+from fleetcells.runtime import materialize_with
 from fleetcells.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,8 +43,11 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
 
 def without_duplicates(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, given a `row_key` and `kept` for each. Of repeated rows at most one stays."""
-    exceptions = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
-    judged = with_decisions(docs, exceptions.where("NOT kept OR n_rows > 1").drop("n_rows"), "left")
-    one_of_repeats = F.min_by("document", F.col("document").cast("string")).alias("document")
-    repeats = judged.where("kept").groupBy("id", "text_hash").agg(one_of_repeats)
-    return judged.where("kept IS NULL").select("document").union(repeats.select("document")).select("document.*")
+    rows = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions, figures = materialize_with(rows.where("NOT kept OR n_rows > 1"), n_repeated=F.count_if("kept"))
+    judged = with_decisions(docs, exceptions.drop("n_rows"), "left")
+    kept = judged.where("kept IS NULL").select("document")
+    if figures["n_repeated"]:
+        one = F.min_by("document", F.col("document").cast("string")).alias("document")
+        kept = kept.union(judged.where("kept").groupBy("id", "text_hash").agg(one).select("document"))
+    return kept.select("document.*")

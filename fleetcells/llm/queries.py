@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcells.llm import bpe, pii, simhash, substrings
+from fleetcells.llm import bpe, exact, licenses, mixing, pii, quality, simhash, substrings, warc
 from fleetcells.llm.corpus import read_corpus_table
+from fleetcells.runtime import new_scratch_folder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,64 @@ def token_digests(tokenized: DataFrame, *more: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with the default vocabulary and decode it again."""
     return token_digests(bpe.round_trip(_documents(spark, data_dir), bpe.read_vocabulary(spark)))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix as large as the corpus, whose sources weigh 1, 2, 3, 1, ..."""
+    mix = mixing.mix_sources(_documents(spark, data_dir))
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first one with the same text but for white space, and how many have it."""
+    return exact.exact_duplicates(_documents(spark, data_dir)).drop("row_key")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document mentions. The `base` columns cover just the names of the four commonest."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    names = [template.name for template in licenses.NAMED_LICENSES]
+    base = F.filter("matches", lambda match: match.template.isin(names))
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.zeroifnull(F.array_max("matches.score")).alias("score"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives in the shared folder, with revisits for copies, and list what is read back."""
+    folder = new_scratch_folder(spark)
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).records.select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The model of the table `labels`, less the quarter of it that is held out to measure the model."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return quality.fit_quality(_documents(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, whether that is high enough, and whether the model was kept from its label."""
+    scored = quality.score_quality(_documents(spark, data_dir), quality_model(spark, data_dir))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -157,28 +157,29 @@ def near_duplicates(
 ) -> DataFrame:
     """The rows of `simhashes` with `component_id`: the least id that chains of close fingerprints reach.
 
-    Fingerprints are close if at most `max_distance` bits differ. `n_segments` and `block_size` only
-    change the cost. Null and empty texts have the fingerprint zero and link like any other. Repeated rows
-    get equal results. The component is null only if none of its rows has an id. Other columns are ignored.
+    Fingerprints are close if at most `max_distance` bits differ. `kept` marks the row that has that id, or
+    one of them if several texts do. `n_segments` and `block_size` only change the cost.
+
+    Null and empty texts have the fingerprint zero and link like any other. Repeated rows get equal results.
+    The component is null only if none of its rows has an id. Other columns are ignored.
     """
     rows = materialize(simhashes(docs, shingle_words))
-    distinct, figures = materialize_with(
-        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), n_distinct=F.count("*")
-    )
+    first = F.expr("min(struct(doc_id IS NULL AS lacks_id, doc_id, row_key)) AS first")
+    distinct, figures = materialize_with(rows.groupBy("fingerprint").agg(first), n_distinct=F.count("*"))
     n_segments = n_segments or (3 if figures["n_distinct"] <= MOST_FOR_THREE_SEGMENTS else 2)
     components = connected_components(_links(distinct, max_distance, n_segments, block_size))
 
     labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = skew_join(labelled, names, ["component"]).select("fingerprint", "component_id")
-    return skew_join(rows, named, ["fingerprint"]).select(*rows.columns, "component_id")
+    names = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    named = skew_join(labelled.drop("first"), names, ["component"]).select("fingerprint", "first")
+    grouped = skew_join(rows, named, ["fingerprint"])
+    return grouped.selectExpr(*rows.columns, "first.doc_id AS component_id", "first.row_key = row_key AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, **parameters: int) -> DataFrame:
     """One row of `docs`, with all its columns, for each group of `near_duplicates`: that with the least id."""
-    groups = near_duplicates(docs, **parameters)
-    return without_duplicates(docs, groups.selectExpr("row_key", "doc_id <=> component_id AS kept"))
+    return without_duplicates(docs, near_duplicates(docs, **parameters))
 
 
 def as_hex(fingerprint: Column | str) -> Column:
