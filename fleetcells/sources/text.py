@@ -19,7 +19,7 @@ from fleetcells.runtime import local_frame
 from fleetcells.sources.dataset import Dataset, folder_label, part_of_folder
 from fleetcells.sources.files import Files
 from fleetcells.sources.manifest import Manifest, Write
-from fleetcells.sources.tables import SCHEMAS
+from fleetcells.sources.tables import SCHEMAS, arriving_files
 
 # A line id is its file's number, followed by this many bits for its place in the file.
 _PLACE_BITS = 40
@@ -117,10 +117,7 @@ def _name(names: list[str]) -> str:
 
 def stream_raw_folders(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive under a folder of raw day folders, like `raw_lines` but without line ids."""
-    # By default Spark skips a file whose time is a week behind the newest one's.
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, files_per_batch).option("recursiveFileLookup", True)
     below_root = rf"\A(?:[^/]+/+){{{len(_segments(Files(spark, root).root))}}}(?:([^/]+)/)?(.*)"
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return reader.text(root).select(

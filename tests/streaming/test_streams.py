@@ -1,5 +1,6 @@
 """Each stream must end where the SQL over all of its input does, however that input is cut and delivered."""
 
+import os
 import shutil
 import time
 from collections.abc import Callable
@@ -55,7 +56,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.start.__name__)
-def test_batch_cuts_stops_and_compaction_do_not_change_the_result(awkward, tmp_path, case):
+def test_batch_cuts_old_files_stops_and_compaction_do_not_change_the_result(awkward, tmp_path, case):
     warehouse, inbox = Warehouse(awkward.spark, str(tmp_path / "warehouse")), tmp_path / "inbox"
     warehouse.adopt(awkward.folder, *case.adopted)
     first, *others = sorted(Path(awkward.folder, f"{case.source}.parquet").iterdir())
@@ -68,8 +69,9 @@ def test_batch_cuts_stops_and_compaction_do_not_change_the_result(awkward, tmp_p
     shutil.copy(first, inbox)
     with failing_publish(takes_effect=True), pytest.raises(StreamingQueryException):
         run(ONCE)
+    a_month_ago = time.time() - 30 * 86400
     for file, max_layers in zip(others, (2, 24), strict=True):
-        shutil.copy(file, inbox)
+        os.utime(shutil.copy(file, inbox), (a_month_ago, a_month_ago))
         run(replace(ONCE, max_layers=max_layers))
     assert_same_rows(case.read(reopened(warehouse)), awkward.sql(case.statement))
 
