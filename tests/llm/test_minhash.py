@@ -1,7 +1,9 @@
-from statistics import mean
+from functools import reduce
+from statistics import mean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fleetcells.llm.minhash import MinHash, as_hex, fingerprints, with_fingerprints
 from fleetcells.runtime import local_frame
@@ -17,9 +19,30 @@ def jaccard(a, b):
     return len(shingles_of(a) & shingles_of(b)) / len(shingles_of(a) | shingles_of(b))
 
 
-def errors_for(spark, pairs, scheme=MinHash()):
-    printed = with_fingerprints(local_frame(spark, pairs, "a string, b string").repartition(4), scheme, of_a="a", of_b="b")
-    return [estimate - jaccard(a, b) for a, b, estimate in printed.select("a", "b", scheme.likeness("of_a", "of_b")).collect()]
+def jaccard_of_bins(a, b, n_bins):
+    """What one permutation can tell: where two shingles fall into one bin, only the lesser counts."""
+
+    def least_hashes(text):
+        hashes = (reduce(lambda seed, word: xxh64_intdigest(word.encode(), seed), run, 42) for run in shingles_of(text))
+        return {value * n_bins >> 64: value for value in sorted(hashes, reverse=True)}
+
+    of_a, of_b = least_hashes(a), least_hashes(b)
+    return len(of_a.items() & of_b.items()) / len(of_a | of_b)
+
+
+def estimates_for(spark, pairs, scheme=MinHash()):
+    printed = with_fingerprints(local_frame(spark, pairs, "a string, b string").repartition(4), scheme, x="a", y="b")
+    return printed.select("a", "b", scheme.likeness("x", "y")).collect()
+
+
+def errors_for(spark, pairs):
+    return [estimate - jaccard(a, b) for a, b, estimate in estimates_for(spark, pairs)]
+
+
+@pytest.fixture(scope="module")
+def pairs():
+    lengths = [n_words for n_words in (12, 40, 200, 3000) for _ in range(40)]
+    return [(prose(seed, n), edited(prose(seed, n), seed, 1 + n * (seed % 9) // 90)) for seed, n in enumerate(lengths)]
 
 
 def test_filled_bins_hold_the_low_bits_of_their_least_hash(spark):
@@ -33,12 +56,17 @@ def test_filled_bins_hold_the_low_bits_of_their_least_hash(spark):
     assert all(int(digits[number], 16) == value >> 3 & 15 for number, value in least.items())
 
 
+def test_estimates_are_close_for_short_and_long_texts(spark, pairs):
+    assert max(map(abs, errors_for(spark, pairs))) < 0.16
+
+
 @pytest.mark.parametrize("scheme", [MinHash(), MinHash(n_bins=1024, bits=1), MinHash(n_bins=256, bits=16)], ids=str)
-def test_estimates_are_close_and_unbiased_for_short_and_long_texts(spark, scheme):
-    lengths = [n_words for n_words in (12, 40, 200, 3000) for _ in range(40)]
-    pairs = [(prose(seed, n), edited(prose(seed, n), seed, 1 + n * (seed % 9) // 90)) for seed, n in enumerate(lengths)]
-    errors = errors_for(spark, pairs, scheme)
-    assert max(map(abs, errors)) < 0.16 and abs(mean(errors)) < 0.015
+def test_every_format_is_unbiased_and_varies_no_more_than_independent_bins(spark, pairs, scheme):
+    found, chance = estimates_for(spark, pairs, scheme), 0.5**scheme.bits
+    assert abs(mean(estimate - jaccard(a, b) for a, b, estimate in found)) < 0.015
+    largest_deviation = 0.5 / scheme.n_bins**0.5 / (1 - chance)
+    noise = [(estimate - jaccard_of_bins(a, b, scheme.n_bins)) / largest_deviation for a, b, estimate in found]
+    assert max(map(abs, noise)) < 4 and pstdev(noise) < 1
 
 
 def test_unrelated_texts_of_one_shingle_are_not_alike_by_chance(spark):
