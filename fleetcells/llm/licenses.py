@@ -73,7 +73,7 @@ TEMPLATES = (
         "isc",
         "{Permission to use, copy, modify}, and/or distribute this software for any purpose {with or without fee}",
     ),
-    Template("unlicense text", "unlicense", "This is {free and unencumbered software} released into the {public domain}"),
+    Template("unlicense text", "unlicense", "{free and unencumbered software} released into the {public domain}"),
     Template("gpl tag", "gpl", "{SPDX-License-Identifier: GPL}"),
     Template("apache tag", "apache", "{SPDX-License-Identifier: Apache}-2.0"),
     Template("mit tag", "mit", "{SPDX-License-Identifier: MIT}"),

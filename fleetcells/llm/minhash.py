@@ -68,7 +68,7 @@ class MinHash:
         return F.transform(F.sequence(F.lit(1), n_shingles), hash_from)
 
     def _bin_minima(self, hashes: Column) -> Column:
-        """Sort the bins' starts in among the hashes. What follows a start is its bin's least hash, or the next start."""
+        """Sort the bins' starts in among the hashes. After each comes its bin's least hash, or the next start."""
         starts = F.sequence(F.lit(0), F.lit(1 << _HASH_BITS), F.lit((1 << _HASH_BITS) // self.n_bins))
         in_order = F.sort_array(F.concat(hashes, starts))
         return let(in_order, lambda values: F.filter(values, lambda _, at: ~_is_filled(F.get(values, at - 1))))
@@ -89,7 +89,7 @@ class MinHash:
                 turns = F.transform(filled, lambda donor: F.struct(F.xxhash64(own, -1 - donor), donor.alias("donor")))
                 return F.when(_is_filled(found), found).otherwise(minima[F.array_min(turns)["donor"]])
 
-            return F.xxhash64(F.aggregate(indexes(_DIRECT_PROBES), F.lit(0).cast("bigint"), probe, or_first_filled), own)
+            return F.xxhash64(F.aggregate(indexes(_DIRECT_PROBES), F.expr("0L"), probe, or_first_filled), own)
 
         return let(
             F.filter(indexes(self.n_bins), lambda number: _is_filled(minima[number])),

@@ -114,7 +114,8 @@ def _cut_into_blocks(laid_out: DataFrame, block_words: int, max_repeats: int, se
         .withColumn("block_no", F.expr(f"explode(sequence(low div {block_words}, (high - 1) div {block_words}))"))
         .withColumn("low", F.expr(f"greatest(low, block_no * {block_words})"))
         .withColumn("high", F.expr(f"least(high, (block_no + 1) * {block_words})"))
-        .selectExpr("source_no", "block_no", "doc_id", "start", "size", "low - origin AS first_word", "high - low AS n_words")
+        .withColumns({"first_word": F.expr("low - origin"), "n_words": F.expr("high - low")})
+        .select("source_no", "block_no", "doc_id", "start", "size", "first_word", "n_words")
     )
 
 
@@ -155,7 +156,8 @@ def mix_sources(
     )
 
     by_source = {"has_source": F.isnotnull("source"), "source_name": F.coalesce("source", F.lit(""))}
-    with_source = measured(sources.withColumns(by_source).drop("source")).join_to(sized.withColumns(by_source), by_source)
+    described = measured(sources.withColumns(by_source).drop("source"))
+    with_source = described.join_to(sized.withColumns(by_source), list(by_source))
     seeded_order = [F.xxhash64("row_key", F.lit(seed)), "row_key"]
     laid_out = materialize(with_preceding(with_source, ["source_no"], seeded_order, sums={"start": F.col("size")}))
     pieces = _cut_into_blocks(laid_out, block_words, max_repeats, seed).join(seats, ["source_no", "block_no"])
@@ -165,7 +167,8 @@ def mix_sources(
         F.count_if(F.expr("size div 2 - first_word BETWEEN 0 AND n_words - 1")).alias("n_copies"),
     )
     documents = laid_out.where("size > 0").join(takings, ["source_no", "start"], "left")
-    documents = documents.unionByName(laid_out.where("size = 0"), allowMissingColumns=True).fillna(0, ["taken", "n_copies"])
+    documents = documents.unionByName(laid_out.where("size = 0"), allowMissingColumns=True)
+    documents = documents.fillna(0, ["taken", "n_copies"])
     return Mix(
         block_words,
         sources.select("source", "source_size", "weight", "target"),

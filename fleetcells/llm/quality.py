@@ -81,7 +81,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np
             terms = pa.array(list(term_frequencies(batch["text"])), pa.list_(pa.float32()))
             yield batch.drop_columns("text").append_column("terms", terms)
 
-    found = examples.mapInArrow(count_terms, "doc_id bigint, label double, terms array<float>").toArrow().sort_by("doc_id")
+    found = examples.mapInArrow(count_terms, "doc_id bigint, label double, terms array<float>")
+    found = found.toArrow().sort_by("doc_id")
     frequencies = found["terms"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS)
     has_words = frequencies.any(axis=1)
     return frequencies[has_words], found["label"].to_numpy()[has_words]

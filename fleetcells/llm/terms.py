@@ -44,7 +44,8 @@ def _word_hashes(joined: bytes, first: np.ndarray, last: np.ndarray) -> np.ndarr
     eights = np.ndarray(len(joined), "<u8", joined + bytes(8), strides=(1,))
     lengths = (last - first + 1).astype(np.uint64)
     own_bytes = ~np.uint64(0) >> (64 - 8 * np.minimum(lengths, 8))
-    return reduce(_mixed, (eights[first] & own_bytes, eights[np.maximum(first, last - 7)] & own_bytes, lengths), lengths)
+    head, tail = (eights[at] & own_bytes for at in (first, np.maximum(first, last - 7)))
+    return reduce(_mixed, (head, tail, lengths), lengths)
 
 
 def _distances_back(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:

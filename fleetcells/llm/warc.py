@@ -150,14 +150,14 @@ class Archives:
 
     @property
     def records(self) -> DataFrame:
-        """The sound records. A revisit has no `payload`; its `payload_bytes` and `payload_digest` are of the full one."""
+        """The sound records. A revisit's `payload` is empty, but its size and digest are those of the full one."""
         stated = F.regexp_extract("http_headers", r"(?im)^content-length: *([0-9]+)", 1).try_cast("bigint")
         n_bytes = F.when(F.col("record_type") == "revisit", stated).otherwise(F.octet_length("payload"))
         return self.items.where("gap_reason IS NULL").drop("gap_end", "gap_reason").withColumn("payload_bytes", n_bytes)
 
     @property
     def gaps(self) -> DataFrame:
-        """The quarantine log: the bytes of each `file` from `start` up to `end` that were given up, and the `reason`."""
+        """The quarantine log: each `file`'s lost bytes from `start` up to `end`, with the `reason`."""
         gaps = self.items.where("gap_reason IS NOT NULL")
         return gaps.selectExpr("file", "offset AS start", "gap_end AS end", "gap_reason AS reason")
 

@@ -13,11 +13,13 @@ from tests.llm.support import documents, odd_documents, plan_of, rows_of, sha256
 from tests.support.compare import assert_same_rows
 
 SINGLE_BYTES = tuple(bytes([byte]) for byte in range(256))
+ODD_DOCUMENTS = [*odd_documents(), (20, "a<|endoftext|>")]
 
 
 def merging(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +66,7 @@ def test_a_vocabulary_without_all_bytes_is_refused():
         bpe.Vocabulary(SINGLE_BYTES[1:])
 
 
-@pytest.mark.parametrize("rows", [[*odd_documents(), (20, "a<|endoftext|>")], [(1, None)], []], ids=["odd", "null", "none"])
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, [(1, None)], []], ids=["odd", "null", "none"])
 def test_odd_rows_are_encoded_and_come_back(spark, vocabulary, rows):
     merge = merging(vocabulary)
     found = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)

@@ -40,7 +40,8 @@ def test_the_index_finds_what_trying_every_place_finds(spark):
         kept = [word for word in words[chance.randrange(3) :] if chance.random() < 0.93]
         return chance.choice([" ", "\n", "_", " - "]).join(kept)
 
-    texts = [chance.choice([" ", " ", "é", ". "]).join(fragment() for _ in range(chance.randrange(6))) for _ in range(400)]
+    separators = chance.choices([" ", " ", "é", ". "], k=400)
+    texts = [separator.join(fragment() for _ in range(chance.randrange(6))) for separator in separators]
     assert_all_places_found(spark, list(enumerate([*texts, "CC cc BY cc by", "MİT license", "cc by " * 5000])))
 
 

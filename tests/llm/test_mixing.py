@@ -91,7 +91,8 @@ def test_whole_documents_are_repeated_as_often_as_the_mix_takes_them(spark, mix,
     mixed = mixed_documents(docs, mix)
     assert mixed.dtypes == docs.dtypes
     assert all(abs(row.n_copies * row.size - row.taken) < max(row.size, 1) for row in planned)
-    assert_same_rows(mixed.select(docs.columns[:3]), [uneven[row.doc_id] for row in planned for _ in range(row.n_copies)])
+    expected = [uneven[row.doc_id] for row in planned for _ in range(row.n_copies)]
+    assert_same_rows(mixed.select("doc_id", "text", "source"), expected)
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), [(1, None)], []], ids=["odd", "null", "none"])

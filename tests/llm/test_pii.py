@@ -81,7 +81,7 @@ def test_look_alikes_are_left_alone(text):
     assert SCANNER.spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "1 ", "a@", "@a.", "+1", "+1 (", ":", "a:", "://", "tel ", "token=", "a[at]"])
+@pytest.mark.parametrize("unit", "1|1.|1 |a@|@a.|+1|+1 (|:|a:|://|tel |token=|a[at]".split("|"))
 def test_texts_full_of_anchors_take_linear_time(unit):
     start = time.process_time()
     SCANNER.spans(unit * 100_000)

@@ -61,7 +61,8 @@ def test_odd_rows_pass_all_stages(spark, corpus_dir, tmp_path, rows):
 
 def test_results_stay_whole_while_shuffle_output_is_lost(spark, data_root):
     """Forgetting that output is what Spark does when an executor dies."""
-    chosen = [queries.repeated_passages, queries.exact_duplicate_groups, queries.near_duplicate_groups, queries.source_mix]
+    chosen = [queries.repeated_passages, queries.exact_duplicate_groups]
+    chosen += [queries.near_duplicate_groups, queries.source_mix]
 
     def run(query):
         spark.sparkContext.setLocalProperty(WORK, __name__)

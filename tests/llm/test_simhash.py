@@ -1,5 +1,6 @@
 import random
 from functools import reduce
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -28,7 +29,7 @@ def groups_of(nodes, links):
 
 
 def close_pairs(fingerprints, distance=4):
-    return [(a, b) for a in fingerprints for b in fingerprints if a < b and ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    return [(a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def by_all_pairs(rows):
@@ -79,7 +80,7 @@ def test_a_crowd_of_near_copies_and_a_long_chain_match_brute_force(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 2000), prose(2, 50)
-    rows = [(3, text), (3, text), (4, edited(text, 1, 1)), (5, text.upper()), (None, text), (None, other), (None, other)]
+    rows = [(3, text), (None, other)] * 2 + [(4, edited(text, 1, 1)), (5, text.upper()), (None, text)]
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

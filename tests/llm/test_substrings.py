@@ -40,7 +40,7 @@ def test_thirteen_shared_words_are_found_at_every_alignment_and_twelve_are_not(s
     assert_same_rows(remove_repeated_passages(documents(spark, rows)).select("doc_id", "removed"), expected)
 
 
-@pytest.mark.parametrize(("window", "period", "shard_bytes"), [(13, 7, 500), (13, 13, 10**6), (9, 3, 2000), (4, 1, 999)])
+@pytest.mark.parametrize("window, period, shard_bytes", [(13, 7, 500), (13, 13, 10**6), (9, 3, 2000), (4, 1, 999)])
 def test_texts_of_two_words_match_brute_force(spark, window, period, shard_bytes):
     chance = random.Random(window)
     rows = [(chance.randrange(400), prose(seed, chance.randrange(60), n_distinct=2)) for seed in range(150)]
@@ -69,5 +69,5 @@ def test_the_query_matches_brute_force_and_shuffles_texts_once(spark, corpus_dir
     expected = [(i, n, lost, sha256(kept)) for i, kept, n, lost in by_all_windows(rows_of(spark, corpus_dir))]
     found = queries.repeated_passages(spark, corpus_dir)
     assert_same_rows(found, expected)
-    assert found.dtypes == [("doc_id", "bigint"), ("n_words", "bigint"), ("n_removed", "bigint"), ("kept_sha256", "string")]
+    assert found.schema.simpleString() == "struct<doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string>"
     assert plan_of(found).count("FileScan") == 1

@@ -28,7 +28,8 @@ def expected_records(pages):
 
 def salvaged(data):
     items = list(salvage(bytes(data)))
-    return [item.payload for item in items if isinstance(item, Record)], [item for item in items if isinstance(item, Gap)]
+    gaps = [item for item in items if isinstance(item, Gap)]
+    return [item.payload for item in items if isinstance(item, Record)], gaps
 
 
 @pytest.mark.parametrize("form", FORMS)
@@ -86,7 +87,8 @@ def test_written_files_are_gzipped_records_and_survive_damage(spark, tmp_path):
     found = archives.records.select(warc.page_id_of("record_id"), "url", "payload").collect()
     assert len(found) == 30 - len(files)
     for number, url, payload in found:
-        assert (url, payload) == (f"http://example.org/{number}%20%C3%A9%0D%0AX:%20WARC/1%2E1", pages[number][2].encode())
+        assert url == f"http://example.org/{number}%20%C3%A9%0D%0AX:%20WARC/1%2E1"
+        assert payload == pages[number][2].encode()
     assert_same_rows(archives.gaps.select("start", "reason"), [(0, "no_record")] * len(files))
 
 
