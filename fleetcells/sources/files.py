@@ -1,17 +1,20 @@
 """Small files on any file system that Spark can reach."""
 
+import os
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The few calls that DataFrame readers and writers lack. Nothing here removes or overwrites."""
+    """The few calls that DataFrame readers and writers lack. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._system.makeQualified(self._path(root)).toString()
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -26,18 +29,38 @@ class Files:
         return list(self.entries(folder)) if self.exists(folder) else []
 
     def read(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
 
     def create(self, path: str, text: str) -> bool:
-        """Make a file appear with all of its text at once. False if the name is taken."""
+        """Make a file appear with all of its text at once. False if the name is taken, even at the last moment."""
         draft, target = self._path(f"{path}.draft-{uuid.uuid4().hex}"), self._path(path)
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
+        try:
+            if not self.root.startswith("file:"):
+                return self._system.rename(draft, target)
+            # On a local disk, renaming would replace a rival's file. Linking refuses to.
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
         finally:
-            stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
+            self._system.delete(draft, False)
+
+    def new_folder(self, prefix: str) -> str:
+        """A path below the root that nothing uses yet. What is written there may later be given to `discard`."""
+        folder = f"{self.root}/{prefix}{uuid.uuid4().hex[:16]}"
+        self._made.add(folder)
+        return folder
+
+    def is_own(self, folder: str) -> bool:
+        """Whether `folder` is, or lies directly in, one that this object named by `new_folder`."""
+        return not self._made.isdisjoint((folder, folder.rpartition("/")[0])) and not folder.endswith("/..")
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that `is_own`. Nothing else is ever removed."""
+        if not self.is_own(folder):
+            raise PermissionError(f"{folder} was not made by this run")
+        self._system.delete(self._path(folder), True)
+        self._made.discard(folder)

@@ -20,6 +20,7 @@ from fleetcells.sources.files import Files
 VERSIONS_PER_FOLDER = 1000
 
 _PUBLISHING = threading.Lock()
+_ATTEMPTS = 50
 
 
 class ConflictError(RuntimeError):
@@ -86,7 +87,7 @@ class Manifest:
         self._folder = f"{self.root}/manifest"
         self._state: dict[str, Any] = {"datasets": {}, "marks": {}}
         self.version = 0
-        self._move_to(self._newest_listed())
+        self.refresh()
 
     @property
     def write_no(self) -> int:
@@ -104,15 +105,13 @@ class Manifest:
 
     def refresh(self) -> None:
         """Move on to what other jobs have published."""
-        newest = self.version
-        while self.files.exists(self._path(newest + 1)):
-            newest += 1
-        self._move_to(newest)
+        if (newest := self._newest_listed()) != self.version:
+            self.version, self._state = newest, json.loads(self.files.read(self._path(newest)))
 
     def publish(self, *edits: Edit) -> None:
         """Apply `edits`, in order, on top of the newest version, all in one step."""
         with _PUBLISHING:
-            while True:
+            for _ in range(_ATTEMPTS):
                 self.refresh()
                 state = copy.deepcopy(self._state)
                 for edit in edits:
@@ -120,6 +119,7 @@ class Manifest:
                 if self.files.create(self._path(self.version + 1), json.dumps(state)):
                     self.version, self._state = self.version + 1, state
                     return
+        raise ConflictError(f"could not add a version to {self._folder} in {_ATTEMPTS} attempts")
 
     def _newest_listed(self) -> int:
         for folder in sorted(self.files.names(self._folder), reverse=True):
@@ -127,10 +127,5 @@ class Manifest:
                 return int(max(published).removesuffix(".json"))
         return 0
 
-    def _move_to(self, version: int) -> None:
-        if version != self.version:
-            self._state = json.loads(self.files.read(self._path(version)))
-            self.version = version
-
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version // VERSIONS_PER_FOLDER:09d}/{version:012d}.json"

@@ -1,5 +1,6 @@
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -49,6 +50,26 @@ def test_jobs_that_publish_at_once_all_take_effect(warehouse, monkeypatch):
     assert (newest.version, [newest.mark(f"job {n}") for n in range(10)]) == (10, list(range(10)))
 
 
+def test_of_two_writers_of_one_version_exactly_one_wins(warehouse):
+    files, both_ready = warehouse.manifest.files, Barrier(2)
+
+    def race(writer):
+        for number in range(60):
+            both_ready.wait()
+            yield files.create(f"{files.root}/{number}.json", writer)
+
+    outcomes = runtime.side_by_side(warehouse.spark, lambda: list(race("a")), lambda: list(race("b")))
+    winners = [files.read(f"{files.root}/{number}.json") for number in range(60)]
+    assert outcomes == [[winner == writer for winner in winners] for writer in "ab"]
+    assert len(files.names(files.root)) == 60
+
+
+def test_a_job_that_can_never_publish_fails(warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse.manifest.files, "create", lambda path, text: False)
+    with pytest.raises(manifest.ConflictError, match="attempts"):
+        warehouse.publish(manifest.Mark("job", 1))
+
+
 def test_a_put_during_a_compaction_is_not_lost(warehouse):
     add_cells(warehouse, cell("old"), cell("kept", "b"))
     compaction = warehouse.store.compact()
