@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetcells.functions.geo import distance_m
 from fleetcells.functions.times import SECOND
 from fleetcells.operators.directory import with_line
-from fleetcells.operators.tracks import MAX_SPEED_MPS, by_hour
+from fleetcells.operators.ordered import with_preceding
+from fleetcells.operators.tracks import MAX_SPEED_MPS, MAX_STEP_S, by_hour
+from fleetcells.runtime import materialize
 
-MAX_HOP_S = 360
 PATH_STEP_M = 80
 
 HOP = ("xlmc", "origin", "goal")
@@ -21,18 +22,29 @@ def _metres(a: str, b: str) -> Column:
     return distance_m(*(F.col(f"{fix}.{axis}") for fix in (a, b) for axis in ("jd", "wd")))
 
 
+def _with_gaps(placed: DataFrame) -> DataFrame:
+    """Each `fix`, with `after_gap` in it if the terminal was silent for more than `MAX_STEP_S` before."""
+    previous_us = F.lag("at_us").over(Window.partitionBy("zdbh", "hour_us").orderBy("at_us"))
+    after_gap = F.coalesce(F.col("at_us") - previous_us > MAX_STEP_S * SECOND, F.lit(True)).alias("after_gap")
+    chained = by_hour(placed, MAX_STEP_S).withColumn("fix", F.struct("at_us", "place", "jd", "wd", after_gap))
+    return chained.where("at_us >= hour_us").select("zdbh", "xlmc", "hour_us", "at_us", "fix")
+
+
 def _on_hops(placed: DataFrame) -> DataFrame:
-    """Each `fix` on the way between two places, with the fixes at which the bus `left` one and `reached` the other."""
-    in_hour = Window.partitionBy("zdbh", "hour_us")
-    at_place = F.last(F.when(F.isnotnull("place"), F.col("fix")), ignorenulls=True)
+    """Each `fix` on the way between two places, with the fixes at which the bus `left` one and `reached` the other.
+
+    A hop may take any time, but a gap in the signal ends it.
+    """
+    is_landmark, hour = F.expr("fix.place IS NOT NULL OR fix.after_gap"), F.col("hour_us")
+    behind, ahead = F.when(is_landmark, F.col("fix")), F.when(is_landmark, F.struct(-F.col("at_us"), "fix"))
+    fixes = materialize(_with_gaps(placed))
+    fixes = materialize(with_preceding(fixes, ["zdbh"], ["at_us"], maxima={"left": behind}, slice_by=hour))
+    fixes = with_preceding(fixes, ["zdbh"], [F.desc("at_us")], maxima={"next": ahead}, slice_by=-hour)
     seconds = F.expr(f"(reached.at_us - left.at_us) / {SECOND}")
     return (
-        by_hour(placed, MAX_HOP_S)
-        .withColumn("fix", F.struct("place", "at_us", "jd", "wd"))
-        .withColumn("left", at_place.over(in_hour.orderBy("at_us").rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("reached", at_place.over(in_hour.orderBy(F.desc("at_us"))))
-        .where("left.place != reached.place AND reached.at_us >= hour_us")
-        .where((seconds <= MAX_HOP_S) & (_metres("left", "fix") + _metres("fix", "reached") <= seconds * MAX_SPEED_MPS))
+        fixes.withColumn("reached", F.coalesce(behind, "next.fix"))
+        .where("left.place != reached.place AND NOT reached.after_gap")
+        .where(_metres("left", "fix") + _metres("fix", "reached") <= seconds * MAX_SPEED_MPS)
     )
 
 
@@ -43,7 +55,7 @@ def line_hops(placed: DataFrame, bus_info: DataFrame) -> DataFrame:
     every `PATH_STEP_M`, so its size follows the hop's length and not its traffic.
     """
     share = F.try_divide(_metres("left", "fix"), _metres("left", "fix") + _metres("fix", "reached"))
-    stretch = F.when(F.isnull("place"), F.floor(share * _metres("left", "reached") / PATH_STEP_M))
+    stretch = F.when(F.isnull("fix.place"), F.floor(share * _metres("left", "reached") / PATH_STEP_M))
     hop = {"origin": F.col("left.place"), "goal": F.col("reached.place"), "stretch": stretch}
     return (
         _on_hops(with_line(placed, bus_info).where("xlmc != ''"))

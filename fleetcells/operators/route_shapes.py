@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 from fleetcells.functions.geo import distance_m
 from fleetcells.operators.directory import route_stops
 from fleetcells.operators.hops import HOP, line_hops
-from fleetcells.operators.stop_matching import agreed_places, contending_placements
+from fleetcells.operators.stop_matching import placed_stops
 from fleetcells.operators.stops import stop_sites, with_place
 from fleetcells.operators.tracks import fixes
 from fleetcells.runtime import materialize
 
-_ROUTE = ("xlmc", "direction")
-
-
-def _first_records(bus_line: DataFrame) -> DataFrame:
-    record_no = F.row_number().over(Window.partitionBy("xlmc").orderBy("route_id"))
-    return bus_line.withColumn("record_no", record_no).where("record_no = 1")
+_ROUTE = ("xlmc", "route_id", "direction")
 
 
 def _leg_paths(legs: DataFrame, hops: DataFrame, sites: DataFrame) -> DataFrame:
@@ -24,6 +19,7 @@ def _leg_paths(legs: DataFrame, hops: DataFrame, sites: DataFrame) -> DataFrame:
     to_site = hops.selectExpr("xlmc", "origin", "goal AS place", "n_hops AS n_first", "path AS first")
     two_hops = (
         legs.select(*HOP)
+        .distinct()
         .join(to_site.join(sites, "place"), ["xlmc", "origin"])
         .join(hops.withColumnRenamed("origin", "place"), ["xlmc", "place", "goal"])
         .selectExpr(*HOP, "least(n_first, n_hops) AS n_hops", "concat(first, array(struct(jd, wd)), path) AS path")
@@ -53,7 +49,7 @@ def _measured(points: DataFrame) -> DataFrame:
 
 
 def route_shapes(readings: DataFrame, bus_info: DataFrame, bus_line: DataFrame) -> DataFrame:
-    """The points of the 'up' and 'down' route of each line's first record, as far as its buses were seen on them.
+    """The points of the 'up' and 'down' route of every record, as far as its line's buses were seen on them.
 
     `point_no` counts from 1 and `along_m` is the distance from the start. A point that is a stop has
     its `stop_no` in the route and its `stop_name`, and `is_confirmed` if another line puts that stop
@@ -62,6 +58,6 @@ def route_shapes(readings: DataFrame, bus_info: DataFrame, bus_line: DataFrame)
     track = materialize(fixes(readings))
     sites = materialize(stop_sites(track))
     hops = materialize(line_hops(with_place(track, sites), bus_info))
-    stops = route_stops(_first_records(bus_line))
-    named = agreed_places(materialize(contending_placements(stops, hops)))
-    return _measured(_points(stops.join(named, ["xlmc", "stop_name"]), hops, sites))
+    stops = materialize(route_stops(bus_line))
+    calls = stops.join(placed_stops(stops, hops), ["route_id", "xlmc", "stop_name"])
+    return _measured(_points(calls, hops, sites))

@@ -1,97 +1,125 @@
 """Telling which of the places where buses stop is which of the directory's named stops.
 
-A line's routes give its stops in order, and its hops tell which places follow each other. That leaves
-a few placements, at least the right one and its reverse. The one to take is the one that puts stops
-where other lines put the stops of the same name.
+A route gives its stops in order, and its line's hops tell which places follow each other. The whole
+route is aligned with a walk along those hops by dynamic programming, and any number of its stops may
+stay unseen. The hops alone fit a shifted or reversed route just as well. What decides is that other
+lines which list a stop also halt at its place.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
-from heapq import nlargest
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.operators.joins import skew_join
-from fleetcells.runtime import shuffle_tasks
-
-BEAM_WIDTH = 8
-# A route may begin with this many stops at which none of its buses was seen.
-MOST_UNSEEN_FIRST = 2
-# What is left of a hop's score if a named stop should lie on it but has no place.
-SKIPPING_SHARE = 0.5
-# A placement stays in the running with this share of the best one's score.
-CONTENDING_SHARE = 0.8
-# What a stop adds to the score if another line agrees on it: as much as a hop that was driven 20 times.
-AGREEMENT_SCORE = 3.0
-
-_PLACEMENTS = "xlmc string, rank bigint, score double, stop_name string, place bigint"
-
-
-def _placement_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The search over one line's hops. It is a closure so that executors don't need this package."""
-    schema = pa.schema({"xlmc": "string", "rank": "int64", "score": "double", "stop_name": "string", "place": "int64"})
-
-    def best_from(start: int, calls: list[dict], gains: dict[int, dict[int, float]]) -> tuple[float, dict]:
-        """A beam search up and down the line. A name keeps its place, shares it with none, or stays without."""
-        beam = [(0.0, start, {calls[0]["stop_name"]: start})]
-        for previous, call in pairwise(calls):
-            name, longer = call["stop_name"], []
-            for score, here, placed in beam:
-                share = SKIPPING_SHARE if placed[previous["stop_name"]] is None else 1
-                free = sorted(gains[here].keys() - placed.values())
-                for place in [placed[name]] if name in placed else [None, *free]:
-                    gain = share * gains[here].get(place, 0.0)
-                    longer.append((score + gain, here if place is None else place, placed | {name: place}))
-            beam = nlargest(BEAM_WIDTH, longer, key=lambda option: option[0])
-        return beam[0][0], beam[0][2]
-
-    def search(stops: pa.Table, hops: pa.Table) -> pa.Table:
-        calls = stops.sort_by([("direction", "descending"), ("stop_no", "ascending")]).to_pylist()
-        counts = {(hop["origin"], hop["goal"]): hop["n_hops"] for hop in hops.to_pylist()}
-        gains = defaultdict(dict)
-        for ends in counts:
-            for a, b in (ends, ends[::-1]):
-                gains[a][b] = math.log1p(counts.get((a, b), 0) + counts.get((b, a), 0) / 2)
-        first_seen = range(min(len(calls), MOST_UNSEEN_FIRST + 1))
-        found = [best_from(start, calls[first:], gains) for first in first_seen for start in sorted(gains)]
-        found.sort(key=lambda placement: -placement[0])
-        rows = [
-            {"xlmc": calls[0]["xlmc"], "rank": rank, "score": score, "stop_name": name, "place": place}
-            for rank, (score, placed) in enumerate(found)
-            for name, place in placed.items()
-            if score >= CONTENDING_SHARE * found[0][0] > 0 and place is not None
-        ]
+from fleetcells.runtime import materialize, shuffle_tasks
+
+# A hop scores the logarithm of how often it was driven. On that scale: what a stop adds if all other
+# lines agree on its place, and the costs of a run of unseen stops and of passing a place without a name.
+# A run in the middle of a route costs twice, as buses must have driven past it without halting.
+AGREEMENT_SCORE = 4.0
+GAP_COST = 1.0
+PASSING_COST = 1.5
+# The cost of going on at a place to which no bus was seen to drive.
+JUMP_COST = 3.0
+
+_PLACEMENTS = "route_id string, xlmc string, stop_name string, place bigint"
+
+
+def _agreements(stops: DataFrame, hops: DataFrame) -> DataFrame:
+    """For a line's names and places, how far the other lines with the name are those with the place, up to 1."""
+    visits = hops.selectExpr("xlmc", "explode(array(origin, goal)) AS place").distinct()
+    names = stops.select("xlmc", "stop_name").distinct()
+    options = materialize(names.join(visits, "xlmc"))
+    counted = options
+    for name, key in {"both": ["stop_name", "place"], "naming": ["stop_name"], "visiting": ["place"]}.items():
+        others = options.groupBy(*key).agg((F.count_distinct("xlmc") - 1).alias(name))
+        counted = skew_join(counted, others.where(F.col(name) > 0), key)
+    return counted.selectExpr("xlmc", "stop_name", "place", "2 * `both` / (naming + visiting) AS agreement")
+
+
+def _aligner() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The alignment of one line's records. It is a closure so that executors don't need this package.
+
+    A walk is its score and the `placed` stops so far. After each stop, the best walk is kept for every
+    state: its last hop, and whether that stop went unseen.
+    """
+    schema = pa.schema({"route_id": "string", "xlmc": "string", "stop_name": "string", "place": "int64"})
+
+    def arrivals(walks: dict, gains: dict, may_turn: bool) -> Iterator[tuple]:
+        """The ways to drive on, best first, past any number of places. Each hop is passed on from only once."""
+        queue, order, passed = [], count(), set()
+        for (origin, here, is_in_gap), (score, placed) in walks.items():
+            heappush(queue, (GAP_COST * is_in_gap - score, next(order), origin, here, placed))
+        while queue:
+            loss, _, origin, here, placed = heappop(queue)
+            for goal, gain in gains.get(here, {}).items():
+                if goal != origin or may_turn:
+                    yield here, goal, gain - loss, placed
+                    if (here, goal) not in passed:
+                        passed.add((here, goal))
+                        heappush(queue, (loss + PASSING_COST, next(order), here, goal, placed))
+
+    def align(names: list[str], known: dict, gains: dict, agreements: dict) -> dict:
+        """Add to the `known` places those of one direction's `names`. A name has one place, and a place one name."""
+        walks = {(None, None, False): (0.0, known)}
+        for number, name in enumerate(names):
+            options = list(arrivals(walks, gains, may_turn=name in names[:number]))
+            # A walk may begin anywhere. It jumps only to a place that other lines, or the other direction, vouch for.
+            for (_, here, _), (score, placed) in walks.items():
+                vouched = [placed[name]] if name in placed else agreements[name]
+                jumps, cost = (gains, 0.0) if here is None else (vouched, JUMP_COST)
+                options += [(None, goal, score - cost, placed) for goal in jumps]
+
+            longer = defaultdict(lambda: (-math.inf, {}))
+            for (origin, here, is_in_gap), (score, placed) in walks.items():
+                if (score := score - GAP_COST * (not is_in_gap)) > longer[origin, here, True][0]:
+                    longer[origin, here, True] = score, placed
+            for origin, goal, score, placed in options:
+                score += AGREEMENT_SCORE * (1 if name in placed else agreements[name].get(goal, 0))
+                is_free = placed[name] == goal if name in placed else goal not in placed.values()
+                if is_free and score > longer[origin, goal, False][0]:
+                    longer[origin, goal, False] = score, placed | {name: goal}
+            walks = longer
+        best = max(walks, key=lambda state: (round(walks[state][0], 6), not state[2]))
+        return walks[best][1]
+
+    def place_stops(stops: pa.Table, facts: pa.Table) -> pa.Table:
+        counts, agreements, gains = defaultdict(int), defaultdict(dict), defaultdict(dict)
+        for fact in facts.sort_by([(name, "ascending") for name in ("origin", "goal", "place")]).to_pylist():
+            if fact["n_hops"] is None:
+                agreements[fact["stop_name"]][fact["place"]] = fact["agreement"]
+            else:
+                counts[fact["origin"], fact["goal"]] += fact["n_hops"]
+                counts[fact["goal"], fact["origin"]] += fact["n_hops"]
+        for (origin, goal), n_hops in counts.items():
+            gains[origin][goal] = math.log1p(n_hops)
+
+        routes, rows = defaultdict(lambda: {"up": [], "down": []}), []
+        for call in stops.sort_by("stop_no").to_pylist():
+            routes[call["route_id"], call["xlmc"]][call["direction"]].append(call["stop_name"])
+        for record, names in routes.items():
+            placed = align(names["down"], align(names["up"], {}, gains, agreements), gains, agreements)
+            rows += [dict(zip(schema.names, (*record, *stop))) for stop in placed.items()]
         return pa.Table.from_pylist(rows, schema)
 
-    return search
+    return place_stops
 
 
-def contending_placements(stops: DataFrame, hops: DataFrame) -> DataFrame:
-    """Each line's likely placements, by `rank` of their `score`, as a `place` for each `stop_name`.
+def placed_stops(stops: DataFrame, hops: DataFrame) -> DataFrame:
+    """The `place` of each record's stops, and whether it `is_confirmed` by the result for another line.
 
     A task gets a line's stops and its distinct hops, which the street network bounds.
     """
     n_tasks = shuffle_tasks(stops.sparkSession)
+    facts = hops.drop("path").unionByName(_agreements(stops, hops), allowMissingColumns=True)
+    by_line = facts.withColumnRenamed("xlmc", "line").repartition(n_tasks, "line").groupBy("line")
     routes = stops.repartition(n_tasks, "xlmc").groupBy("xlmc")
-    counts = hops.selectExpr("xlmc AS line", "origin", "goal", "n_hops").repartition(n_tasks, "line").groupBy("line")
-    return routes.cogroup(counts).applyInArrow(_placement_search(), _PLACEMENTS)
-
-
-def _with_agreement(placements: DataFrame) -> DataFrame:
+    placements = materialize(routes.cogroup(by_line).applyInArrow(_aligner(), _PLACEMENTS))
     claims = placements.groupBy("stop_name", "place").agg(F.expr("min(xlmc) != max(xlmc) AS is_confirmed"))
     return skew_join(placements, claims, ["stop_name", "place"])
-
-
-def agreed_places(placements: DataFrame) -> DataFrame:
-    """The `place` of each line's stops in its best placement, and whether another line's has it too."""
-    totals = (
-        _with_agreement(placements)
-        .groupBy("xlmc", "rank")
-        .agg(F.expr(f"max(score) + {AGREEMENT_SCORE} * count_if(is_confirmed) AS total"))
-    )
-    best = totals.groupBy("xlmc").agg(F.expr("min(struct(-total, rank)).rank AS rank"))
-    return _with_agreement(placements.join(best, ["xlmc", "rank"]).select("xlmc", "stop_name", "place"))

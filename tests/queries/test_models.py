@@ -1,13 +1,17 @@
 """The queries that learn, measured on what they were not shown."""
 
+import re
 from collections import Counter
 from statistics import mean
 
+import numpy as np
+
 from fleetcells.queries.fleet_sql import TRACK_STEPS
 from fleetcells.queries.shared_sql import HAS_POSITION, TERMINAL_LINES
 from tests.support.compare import assert_same_rows
 from tests.support.tables import InputTables
 
+STREETS = 24
 HOURLY_SPEEDS = f"""
     SELECT zdbh, date_trunc('hour', gps_time) AS hour_start, sum(step_m) / sum(step_s) AS speed_mps
     FROM ({TRACK_STEPS}) WHERE step_s <= 120 AND step_m / step_s <= 30 GROUP BY 1, 2 HAVING sum(step_s) >= 300"""
@@ -46,11 +50,21 @@ def test_predicted_speeds_beat_the_mean_on_the_later_days(sample):
     assert error <= 0.75 * mean(abs(usual - row.speed_mps) for row in rows)
 
 
-def test_lines_that_share_a_stop_mostly_put_it_at_the_same_place(spark, data_root):
+def test_every_served_record_gets_its_stops_mostly_at_their_true_corners(spark, data_root):
+    """A sample stop's name ends in the number of its corner in a grid of streets. The library never reads that."""
     tables = InputTables(spark, data_root / "sf0.1")
     stops = tables.query("recover_route_shapes").where("stop_name IS NOT NULL").collect()
-    served = """SELECT DISTINCT xlmc FROM bus_line JOIN bus_info USING (xlmc)
+    served = """SELECT DISTINCT route_id FROM bus_line JOIN bus_info USING (xlmc)
                 WHERE zdbh IN (SELECT zdbh FROM gps_readings)"""
-    assert {stop.xlmc for stop in stops} == {xlmc for (xlmc,) in tables.sql(served)}
+    assert {stop.route_id for stop in stops} == {route_id for (route_id,) in tables.sql(served)}
     n_lines = Counter(name for name, _ in {(stop.stop_name, stop.xlmc) for stop in stops})
     assert mean(stop.is_confirmed for stop in stops if n_lines[stop.stop_name] > 1) >= 0.9
+
+    numbered = [(stop, number[0]) for stop in stops if (number := re.search("[0-9]+$", stop.stop_name))]
+    corners = np.array([(*divmod(int(number), STREETS), 1) for _, number in numbered])
+    positions, is_near = np.array([(stop.jd, stop.wd) for stop, _ in numbered]), np.ones(len(numbered), bool)
+    for _ in range(5):
+        grid, *_ = np.linalg.lstsq(corners[is_near], positions[is_near])
+        blocks_off = np.abs((positions - corners @ grid) @ np.linalg.inv(grid[:2])).max(axis=1)
+        is_near = blocks_off <= np.quantile(blocks_off, 0.8)
+    assert np.mean(blocks_off < 0.5) >= 0.95
