@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# The library itself sets nothing on a session that it is given.
+# The library needs none of these. On a session that it is given, it only sets a missing checkpoint folder.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
