@@ -33,6 +33,13 @@ class Input:
         return None if path is None else read_parquet(warehouse.spark, path, self.table)
 
 
+class RowList(Input):
+    """Parquet files with `table_name` and `row_key`, and whatever else the job asks for."""
+
+    def read(self, warehouse: Warehouse, path: str | None, args: Namespace) -> DataFrame | None:
+        return None if path is None else warehouse.spark.read.parquet(path)
+
+
 class DirectoryFile(Input):
     """A CSV file, or a folder of its pieces."""
 
@@ -81,6 +88,8 @@ INPUTS = {
     ),
     "terminal_lines": DirectoryFile("--terminal-file", "CSV of id, xlmc, zdbh", "directory_lines"),
     "route_lines": DirectoryFile("--line-file", "CSV of id, xlmc, sxxl, xxxl", "directory_lines"),
+    "keys": RowList("--keys", "Parquet files of table_name and row_key", "store_cells"),
+    "column_lists": RowList("--column-lists", "Parquet files of table_name, row_key and columns", "store_cells"),
     "mutations": Input("--mutations", "Parquet files of puts and deletes", "mutations"),
     "readings": Input("--readings", "Parquet files of the collector's feed", "gps_readings"),
     "requests": Input("--requests", "Parquet files of requests; the answers go to --rows", "search_requests"),

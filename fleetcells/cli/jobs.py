@@ -19,6 +19,7 @@ from fleetcells.plans import (
     loading,
     maintenance,
     putting,
+    retention,
     searching,
     tables,
 )
@@ -42,6 +43,7 @@ JOBS = (
     putting.put_mutations,
     putting.put_typed_readings,
     deleting.apply_deletes,
+    deleting.delete_listed,
     deleting.scrub_missing_fixes,
     deleting.purge_unlisted_terminals,
     directories.load_bus_info,
@@ -62,8 +64,10 @@ JOBS = (
     maintenance.trim_versions,
     maintenance.snapshot_tables,
     maintenance.restore_snapshot,
+    maintenance.restore_snapshots,
     maintenance.split_regions,
     maintenance.merge_days_into_archive,
+    retention.expire_days,
     tables.create_tables,
     tables.truncate_tables,
     tables.drop_tables,
@@ -71,21 +75,26 @@ JOBS = (
 
 # The parameters that take no DataFrame.
 _OPTIONS = {
+    "cut_off": {"metavar": "DAY", "help": "the first day to keep"},
     "drop_splits": {"action": "store_true", "help": "leave each table with one region"},
     "drop_unlisted": {"action": "store_true", "help": "leave out terminals that the directory doesn't list"},
-    "families": {"nargs": "+", "metavar": "FAMILY", "help": "the families to declare"},
+    "families": {"nargs": "+", "metavar": "FAMILY", "help": "the families to declare, or to delete"},
+    "family": {"help": "the family of the listed columns, if the lists don't name it"},
     "files_per_region": {"type": int, "metavar": "N", "help": "files to write for each region, from 1 to 32"},
     "headers": {"nargs": "+", "metavar": "QUALIFIER", "help": "the names of the values, by position"},
+    "in_pieces": {"action": "store_true", "help": "cut the files into key ranges that are written in parallel"},
     "instant": {"type": int, "metavar": "MS", "help": "epoch milliseconds; by default the present time"},
     "n_regions": {"type": int, "metavar": "N", "help": "the number of regions"},
     "n_shares": {"type": int, "metavar": "N", "help": "a region may hold one in so many of its table's cells"},
     "n_versions": {"type": int, "metavar": "N", "help": "the number of versions that each column keeps"},
     "name": {"help": "the snapshot's name"},
+    "names": {"nargs": "+", "metavar": "NAME", "help": "the snapshots' names"},
     "region_bytes": {"type": int, "metavar": "BYTES", "help": "the size that a new table's regions should have"},
     "scopes": {"nargs": "+", "choices": list(SCOPES), "help": "the kinds of deletes to apply; by default all"},
     "split_keys": {"nargs": "+", "metavar": "KEY", "help": "where the second and later regions start"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "tables": {"nargs": "+", "metavar": "TABLE", "help": "the tables, or days, to work on"},
+    "up_to": {"type": int, "metavar": "MS", "help": "the last version to delete; by default the present time"},
     "version": {"type": int, "metavar": "MS", "help": "the version of the new cells; by default the present time"},
 }
 

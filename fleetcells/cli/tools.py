@@ -21,7 +21,7 @@ _CONTENTS: dict[str, Callable[[Warehouse, Collection[str] | None], DataFrame]] =
     "quarantine": lambda warehouse, _: warehouse.quarantine.read(),
     "positions": lambda warehouse, _: feed.positions(warehouse),
     "line_counts": feed.line_counts,
-    "sessions": lambda warehouse, _: feed.sessions(warehouse),
+    "sessions": feed.sessions,
 }
 
 

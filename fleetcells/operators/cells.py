@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 ROW = ("table_name", "row_key")
 COLUMN = (*ROW, "family", "qualifier")
@@ -99,6 +99,18 @@ def from_rows(rows: DataFrame, family: str | None = None, headers: Sequence[str]
     return from_maps(rows, family) if headers is None else from_lists(rows, family, headers)
 
 
+def filled_families(rows: DataFrame, family: str | None = None) -> Column:
+    """The families in which a row of `from_rows` has any value that isn't null."""
+
+    def has_value(values: Column, is_map: bool = True) -> Column:
+        return F.exists(F.map_values(values) if is_map else values, F.isnotnull)
+
+    if family is None:
+        return F.map_keys(F.map_filter("values", lambda _, columns: has_value(columns)))
+    is_map = isinstance(rows.schema["values"].dataType, MapType)
+    return F.when(has_value(F.col("values"), is_map), F.array(F.lit(family)))
+
+
 def from_columns(rows: DataFrame, family: str, values: Mapping[str, Column | str]) -> DataFrame:
     """Cells of one family from one expression per qualifier, such as a codec's `encode` of a column.
 
@@ -136,6 +148,29 @@ def from_puts(mutations: DataFrame) -> DataFrame:
     )
 
 
+def puts_as_maps(mutations: DataFrame) -> DataFrame:
+    """Each put as a row that `from_nested_maps` takes, with `seq` as its `entry_no`.
+
+    A map has a column once, so of a put's entries for one column only the last counts.
+    """
+
+    def is_last(entry: Column, at: Column) -> Column:
+        later = F.slice("entries", at + 2, F.size("entries"))
+        return ~F.exists(later, lambda other: (other.family == entry.family) & (other.qualifier == entry.qualifier))
+
+    def pair(entry: Column) -> Column:
+        version = F.coalesce(entry.cell_version, "stamp_ms").alias("cell_version")
+        return F.struct(entry.qualifier, F.struct(entry.cell_value.alias("cell_value"), version))
+
+    def with_columns(family: Column) -> Column:
+        own = F.filter("entries", lambda entry: entry.family == family)
+        return F.struct(family, F.map_from_entries(F.transform(own, pair)))
+
+    puts = mutations.where("op = 'put'").withColumn("entries", F.filter("entries", is_complete))
+    values = F.map_from_entries(F.transform(F.array_distinct("entries.family"), with_columns)).alias("values")
+    return puts.withColumn("entries", F.filter("entries", is_last)).select(*ROW, values, F.expr("seq AS entry_no"))
+
+
 def last_writes(cells: DataFrame) -> DataFrame:
     """Of stamped cells with equal coordinates, the one written last. Within one write, any `entry_no` decides."""
     order = [name for name in ("stamp", "entry_no", "cell_value") if name in cells.columns]

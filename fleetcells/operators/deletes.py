@@ -78,6 +78,12 @@ def listed_markers(rows: DataFrame, up_to: Column | int, family: str | None = No
     return _markers(targets.where("qualifier IS NOT NULL"), F.col("up_to"))
 
 
+def requested_columns(mutations: DataFrame) -> DataFrame:
+    """The columns and versions that the deletes among `mutations` name, as rows that `listed_markers` takes."""
+    entries = mutations.where("op = 'delete'").selectExpr(*ROW, "inline(entries)").where("family IS NOT NULL")
+    return entries.selectExpr(*ROW, "map(family, array(struct(qualifier, cell_version))) AS columns")
+
+
 def from_deletes(mutations: DataFrame) -> DataFrame:
     """The markers of the deletes among `mutations`. Only one without any entries aims at a whole row."""
     targets = mutations.where("op = 'delete'").selectExpr(

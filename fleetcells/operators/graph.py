@@ -2,12 +2,12 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.operators.directory import route_stops
 from fleetcells.operators.joins import Measured, measured, skew_join
-from fleetcells.runtime import materialize, tabulate_with
+from fleetcells.runtime import ScratchTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,24 +17,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A fixed share of the nodes goes each time, so even a long chain takes only logarithmically many
     passes, each smaller than the last.
     """
-    merges = []
-    for pass_no in count():
-        edges, figures = tabulate_with(edges.where("a != b"), n_edges=F.count("*"))
-        if not figures["n_edges"]:
-            break
-        lower = F.expr(f"if(xxhash64(a, {pass_no}) <= xxhash64(b, {pass_no}), a, b) AS lower")
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
-        target = F.expr(f"min_by(lower, xxhash64(lower, {pass_no})) AS target")
-        merges.append(measured(ends.groupBy("node").agg(target)))
-        moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
-        edges = moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    merges, remaining = [], _proper_edges(edges)
+    while remaining.figures["n_edges"]:
+        with remaining:
+            edges, pass_no = remaining.rows, len(merges)
+            lower = F.expr(f"if(xxhash64(a, {pass_no}) <= xxhash64(b, {pass_no}), a, b) AS lower")
+            ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
+            target = F.expr(f"min_by(lower, xxhash64(lower, {pass_no})) AS target")
+            merges.append(measured(ends.groupBy("node").agg(target)))
+            moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+            remaining = _proper_edges(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    remaining.discard()
 
-    labels = (merges[0].rows if merges else edges.select("a", "b")).toDF("member", "component")
+    labels = (merges[0].rows if merges else edges.select("a", "b").limit(0)).toDF("member", "component")
     for merged in merges[1:]:
         labels = _follow(labels, "component", merged)
     return labels.selectExpr("member AS node", "component")
 
 
+def _proper_edges(edges: DataFrame) -> ScratchTable:
+    return ScratchTable(edges.where("a != b"), n_edges=F.count("*"))
+
+
 def _follow(rows: DataFrame, column: str, merged: Measured) -> DataFrame:
     """Replace the node in `column` by the one that it has merged into, if any."""
     joined = merged.join_to(rows.withColumnRenamed(column, "node"), ["node"], "left")
@@ -44,27 +48,20 @@ def _follow(rows: DataFrame, column: str, merged: Measured) -> DataFrame:
 def rides_from_hub(bus_line: DataFrame) -> DataFrame:
     """The least number of `rides` to each stop from the one that most records name; null if there is no way.
 
-    Stops are linked through their routes, never pair by pair: each pass boards every route at its
-    earliest stop reached so far, and reaches all later ones.
+    Stops are linked through their routes, never pair by pair. Each pass boards only the routes of the
+    stops that the pass before it reached, at the earliest of them, and writes only the stops that are new.
     """
-    calls = route_stops(bus_line).drop("xlmc")
+    calls = ScratchTable(route_stops(bus_line).drop("xlmc")).rows
     stops = materialize(calls.groupBy("stop_name").agg(F.count_distinct("route_id").alias("n_records")))
-    hub = stops.orderBy(F.desc("n_records"), "stop_name").limit(1).select("stop_name")
-
-    up_to_here = Window.partitionBy("route_id", "direction").orderBy("stop_no")
-    calls, frontier = calls.selectExpr("*", "int(NULL) AS rides"), hub
-    for ride in count(1):
-        boarding = frontier.selectExpr("stop_name", "true AS boards").distinct()
-        on_board = F.max("boards").over(up_to_here)
-        calls, figures = tabulate_with(
-            skew_join(calls, boarding, ["stop_name"], "left")
-            .withColumn("rides", F.coalesce("rides", F.when(on_board, ride)))
-            .drop("boards"),
-            n_reached=F.count_if(F.col("rides") == ride),
-        )
-        if not figures["n_reached"]:
+    new_stops, folders = stops.orderBy(F.desc("n_records"), "stop_name").limit(1), []
+    for rides in count():
+        frontier = ScratchTable(new_stops.select("stop_name", F.lit(rides).alias("rides")), n_stops=F.count("*"))
+        folders.append(frontier.folder)
+        reached = calls.sparkSession.read.schema(frontier.rows.schema).parquet(*folders)
+        if not frontier.figures["n_stops"]:
             break
-        frontier = calls.where(F.col("rides") == ride)
-
-    reached = calls.select("stop_name", "rides").union(hub.selectExpr("stop_name", "0"))
-    return stops.join(reached.groupBy("stop_name").agg(F.min("rides").alias("rides")), "stop_name")
+        boarding = skew_join(calls, frontier.rows, ["stop_name"], "left_semi")
+        boarded = boarding.groupBy("route_id", "direction").agg(F.min("stop_no").alias("boarded_at"))
+        ridden_to = calls.join(boarded, ["route_id", "direction"]).where("stop_no > boarded_at")
+        new_stops = skew_join(ridden_to.select("stop_name"), reached, ["stop_name"], "left_anti").distinct()
+    return stops.join(reached, "stop_name", "left")

@@ -1,5 +1,7 @@
 """Dealing rows or cells out to the sorted files of a bulk load."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -11,35 +13,49 @@ from fleetcells.operators.regions import BYTES_PER_READING, REGION_BYTES, Tables
 from fleetcells.runtime import shuffle_tasks
 
 MAX_FILES_PER_REGION = 32
-# Twice the number of readings that a region is meant to hold.
-MAX_FILE_RECORDS = 2 * REGION_BYTES // BYTES_PER_READING
+# Twice the number of readings that a region is meant to hold. Loads of more to a file are reported.
+LARGE_FILE_READINGS = 2 * REGION_BYTES // BYTES_PER_READING
 
 FILE = ("table_name", "family", "region", "file_no")
 
 
-def arrange_in_files(
-    records: DataFrame, tables: Tables, files_per_region: int = 1, most_records: int | None = None
-) -> DataFrame:
-    """Add `region` and `file_no`, and bring each file's records into one task.
+@dataclass(frozen=True)
+class Layout:
+    """How a bulk load is divided into files. The size of the load has no say in it.
+
+    Each region and family gets `files_per_region` files, at most 32, and each file is written by one
+    task. With `in_pieces`, the files are cut between rows into as many key ranges as there are tasks, so
+    that even an unsplit table is written in parallel. A file's pieces are in order by name.
+    """
+
+    files_per_region: int = 1
+    in_pieces: bool = False
+
+    def __post_init__(self) -> None:
+        if self.files_per_region < 1:
+            raise ValueError(f"files_per_region must be at least 1, not {self.files_per_region}")
+
+    @property
+    def n_files(self) -> int:
+        return min(self.files_per_region, MAX_FILES_PER_REGION)
+
+    def oversized(self, tables: Tables, n_readings: Mapping[str, int]) -> list[str]:
+        """The tables that should have more regions, more files or pieces for a load of this many readings."""
+        room = {name: LARGE_FILE_READINGS * self.n_files * (len(t.split_keys) + 1) for name, t in tables.items()}
+        return [] if self.in_pieces else sorted(name for name in tables if n_readings[name] > room[name])
+
+
+def arrange_in_files(records: DataFrame, tables: Tables, layout: Layout) -> DataFrame:
+    """Add `region` and `file_no`, and bring the records of each file, or piece of one, into one task.
 
     A record is a cell, or a row's whole `family`. Those of families that their table doesn't declare
     are dropped. All records of a row get the same `file_no`, on every run.
-
-    A file of more than `MAX_FILE_RECORDS` is not left to one task: it is cut into consecutive key
-    ranges, which are written in parallel and are in order by name. Finding such files takes a pass
-    over the keys, unless `most_records`, an upper bound for one table, rules them out.
     """
-    if files_per_region < 1:
-        raise ValueError(f"files_per_region must be at least 1, not {files_per_region}")
-    n_files = min(files_per_region, MAX_FILES_PER_REGION)
     declared = records.where(declares(tables, F.col("family")))
-    placed = with_region(declared, tables).withColumn("file_no", F.pmod(F.hash("row_key"), F.lit(n_files)))
-
-    if most_records is None or most_records > MAX_FILE_RECORDS:
-        oversized = placed.groupBy(*FILE).count().where(F.col("count") > MAX_FILE_RECORDS)
-        if hashes := [file_hash for (file_hash,) in oversized.select(F.xxhash64(*FILE)).collect()]:
-            return _cut_oversized(placed, hashes)
-    return _deal_in_turn(placed, tables, n_files)
+    placed = with_region(declared, tables).withColumn("file_no", F.pmod(F.hash("row_key"), F.lit(layout.n_files)))
+    if layout.in_pieces:
+        return placed.repartitionByRange(*FILE, "row_key")
+    return _deal_in_turn(placed, tables, layout.n_files)
 
 
 def _deal_in_turn(placed: DataFrame, tables: Tables, files_per_region: int) -> DataFrame:
@@ -50,13 +66,6 @@ def _deal_in_turn(placed: DataFrame, tables: Tables, files_per_region: int) -> D
     return placed.repartitionById(n_tasks, region_no * files_per_region + F.col("file_no"))
 
 
-def _cut_oversized(placed: DataFrame, file_hashes: list[int]) -> DataFrame:
-    """Spread the named files by key. Range partitioning never separates equal values, so the others stay whole."""
-    within_row = ["qualifier", F.bitwise_not("cell_version")] if "qualifier" in placed.columns else []
-    place_in_file = F.when(F.xxhash64(*FILE).isin(file_hashes), F.struct("row_key", *within_row))
-    return placed.repartitionByRange(*FILE, place_in_file)
-
-
 def with_file_position(loaded: DataFrame) -> DataFrame:
     """Add `pos` to cells read back from a bulk load: their place in their file, across its pieces, from 1."""
     folders = [path.rpartition("/")[0] for path in loaded.inputFiles()]

@@ -3,15 +3,19 @@
 Every merge gives the same result whatever the order and the batches in which readings arrive.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.functions.geo import is_position
-from fleetcells.functions.times import MINUTE, SECOND, day_id_of, floor_micros, from_micros, to_micros
+from fleetcells.functions.times import DAY, MINUTE, SECOND, day_id_of, floor_micros, from_micros, to_micros
 from fleetcells.operators.directory import UNKNOWN_LINE, with_line
+from fleetcells.operators.joins import skew_join
+from fleetcells.operators.ordered import with_preceding
 
 COUNT_WINDOW = 5 * MINUTE
 SESSION_GAP = 10 * MINUTE
+# What stands for the day of a session that passes midnight.
+OVERNIGHT = "overnight"
 
 POSITIONS_SCHEMA = "zdbh string, reading_id bigint, gps_time timestamp_ntz, jd double, wd double, xlmc string"
 COUNTS_SCHEMA = "day_id string, window_start timestamp_ntz, xlmc string, n_readings bigint, n_terminals bigint"
@@ -70,37 +74,60 @@ def session_pieces(seen: DataFrame) -> DataFrame:
 
     However busy a terminal is, it then has only a bounded number of spans a day.
     """
-    spans = seen.groupBy("day_id", "zdbh", floor_micros(F.col("at_us"), SESSION_GAP).alias("span"))
+    spans = seen.groupBy("zdbh", floor_micros(F.col("at_us"), SESSION_GAP).alias("span"))
     return spans.agg(
         F.min("at_us").alias("first_us"), F.max("at_us").alias("last_us"), F.count("*").alias("n_readings")
     ).drop("span")
 
 
-def _join_pieces(pieces: DataFrame, *group: str) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy("first_us")
-    reached = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("silence_us", F.col("first_us") - reached)
-        .withColumn("session_no", F.count_if(F.col("silence_us") > SESSION_GAP).over(in_order))
-        .groupBy(*group, "session_no")
-        .agg(
-            F.min("first_us").alias("first_us"),
-            F.max("last_us").alias("last_us"),
-            F.sum("n_readings").alias("n_readings"),
-            F.expr(f"max(silence_us) FILTER (WHERE silence_us > {SESSION_GAP}) AS silence_us"),
-        )
-        .drop("session_no")
+def _with_silence(spans: DataFrame) -> DataFrame:
+    """Add the time since the end of the terminal's earlier spans. No window covers more than one of its days."""
+    day = floor_micros(F.col("first_us"), DAY)
+    chained = with_preceding(spans, ["zdbh"], ["first_us"], maxima={"reached_us": F.col("last_us")}, slice_by=day)
+    return chained.selectExpr(*spans.columns, "first_us - reached_us AS silence_us")
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """The sessions of pieces that overlap or lie at most `SESSION_GAP` apart, each under its `day_id`."""
+    start = F.expr(f"if(silence_us <= {SESSION_GAP}, NULL, first_us)")
+    day = floor_micros(F.col("first_us"), DAY)
+    in_order = ["first_us", F.isnull(start)]
+    started = with_preceding(_with_silence(pieces), ["zdbh"], in_order, maxima={"start_us": start}, slice_by=day)
+    sessions = started.groupBy("zdbh", F.coalesce(start, "start_us").alias("first_us")).agg(
+        F.max("last_us").alias("last_us"), F.sum("n_readings").alias("n_readings")
     )
+    first_day, last_day = (day_id_of(from_micros(F.col(name))) for name in ("first_us", "last_us"))
+    return sessions.withColumn("day_id", F.when(first_day == last_day, first_day).otherwise(OVERNIGHT))
+
+
+def days_within_reach() -> list[Column]:
+    """The days of the sessions that a piece may join, but for those that are `OVERNIGHT`."""
+    ends = F.col("first_us") - SESSION_GAP, F.col("last_us") + SESSION_GAP
+    return [day_id_of(from_micros(end)) for end in ends]
+
+
+def sessions_near(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The stored `sessions` that lie within reach of their terminal's span of `pieces`."""
+    spans = pieces.groupBy("zdbh").agg(F.min("first_us").alias("from_us"), F.max("last_us").alias("to_us"))
+    is_near = f"last_us >= from_us - {SESSION_GAP} AND first_us <= to_us + {SESSION_GAP}"
+    return skew_join(sessions, spans, ["zdbh"]).where(is_near).select(*sessions.columns)
+
+
+def session_changes(pieces: DataFrame, near: DataFrame) -> DataFrame:
+    """The sessions that `pieces` make with the stored ones `near` them, and those again with negative counts."""
+    replaced = near.withColumn("n_readings", -F.col("n_readings"))
+    return _joined(pieces.unionByName(near.drop("day_id"))).unionByName(replaced)
 
 
-def join_within_days(pieces: DataFrame) -> DataFrame:
-    """Join a terminal's pieces of one day that overlap or lie at most `SESSION_GAP` apart."""
-    return _join_pieces(pieces, "day_id", "zdbh").drop("silence_us")
+def add_sessions(changes: DataFrame) -> DataFrame:
+    """The sessions that are left when each negative count has cancelled the one that it replaces."""
+    sessions = changes.groupBy("day_id", "zdbh", "first_us", "last_us").agg(F.sum("n_readings").alias("n_readings"))
+    return sessions.where("n_readings != 0")
 
 
-def whole_sessions(pieces: DataFrame) -> DataFrame:
-    """Sessions from their pieces, joined across midnight, with the seconds of silence before each."""
-    return _join_pieces(pieces, "zdbh").select(
+def with_silences(sessions: DataFrame) -> DataFrame:
+    """Stored sessions with their times, and the seconds of silence before each."""
+    return _with_silence(sessions.drop("day_id")).select(
         "zdbh",
         from_micros(F.col("first_us")).alias("first_time"),
         from_micros(F.col("last_us")).alias("last_time"),

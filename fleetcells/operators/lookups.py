@@ -9,6 +9,7 @@ from fleetcells.operators.documents import DOCUMENT_ID
 from fleetcells.operators.joins import narrowed, skew_join
 from fleetcells.operators.ranges import as_of_join, range_join
 from fleetcells.operators.reads import wide_rows
+from fleetcells.runtime import materialize
 
 END_OF_DAY = "24:00:00"
 
@@ -59,20 +60,15 @@ def search_and_fetch(documents: DataFrame, cells: DataFrame, requests: DataFrame
     Hits are numbered by `gpssj`, then `row_key`. Among documents that carry the same date this is
     the order of their clocks, so a request is one range of clocks for each date that its term has.
     """
-    term = "to_json(array({}, {}))".format
-    asked = requests.where("day_id IS NOT NULL AND coalesce(zdbh, xlmc) IS NOT NULL").selectExpr(
-        "request_id", "day_id", f"{term('zdbh', 'xlmc')} AS term", "from_clock AS start", "to_clock AS stop"
-    )
-    terms = f"array({term('zdbh', 'NULL')}, {term('NULL', 'xlmc')}, {term('zdbh', 'xlmc')})"
-    entries = documents.select(
-        *DOCUMENT_ID,
-        "gpssj",
-        "xlmc",
-        F.expr(f"explode(slice({terms}, 1, if(xlmc IS NULL, 1, 3))) AS term"),
-        F.substring("gpssj", 1, keys.DATE_WIDTH + 1).alias("date"),
-        keys.clock_of("gpssj").alias("clock"),
-    )
-    entries = narrowed(entries, ["day_id", "term"], asked.select("day_id", "term"))
+    term = F.expr("to_json(array(by_zdbh, by_xlmc)) AS term")
+    asked = requests.where("day_id IS NOT NULL AND coalesce(zdbh, xlmc) IS NOT NULL")
+    asked = asked.withColumnsRenamed({"zdbh": "by_zdbh", "xlmc": "by_xlmc", "from_clock": "start", "to_clock": "stop"})
+    ways_to_ask = "stack(3, zdbh, NULL, NULL, xlmc, nvl2(xlmc, zdbh, NULL), xlmc) AS (by_zdbh, by_xlmc)"
+    question = ["day_id", "by_zdbh", "by_xlmc"]
+    wanted = narrowed(documents.selectExpr("*", ways_to_ask), question, asked.select(*question).distinct())
+    date, clock = F.substring("gpssj", 1, keys.DATE_WIDTH + 1).alias("date"), keys.clock_of("gpssj").alias("clock")
+    entries = materialize(wanted.select(*DOCUMENT_ID, "gpssj", "xlmc", term, date, clock))
+    asked = asked.select("request_id", "day_id", term, "start", "stop")
 
     group = ["day_id", "term", "date"]
     ranges = skew_join(asked, entries.select(*group).distinct(), ["day_id", "term"])

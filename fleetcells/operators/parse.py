@@ -22,6 +22,7 @@ SHORT_KEY = "short_key"
 EMPTY_KEY = "empty_key"
 BAD_QUOTING = "bad_quoting"
 FOREIGN_TERMINAL = "foreign_terminal"
+FAMILY_MISSING = "family_missing"
 
 # Raw lines rejected for the other reasons are sound, but not meant for a day file.
 MALFORMED_RAW = (TOO_FEW_FIELDS, SHORT_TIME)

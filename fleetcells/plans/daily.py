@@ -1,16 +1,19 @@
 """The daily chain from raw folders to loaded and indexed tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from fleetcells.functions.keys import day_of_folder
 from fleetcells.operators.cells import READING_COLUMNS
 from fleetcells.operators.documents import DOCUMENT_ID
 from fleetcells.operators.reads import wide_rows
 from fleetcells.operators.regions import REGION_BYTES
-from fleetcells.plans.day_files import of_raw_days, order_raw_days, raw_days
-from fleetcells.plans.indexing import index_day_files
-from fleetcells.plans.loading import create_and_load_days
+from fleetcells.plans.day_files import order_raw_days
+from fleetcells.plans.delivery import delivered
+from fleetcells.plans.indexing import index_readings
+from fleetcells.plans.loading import load_new_days
 from fleetcells.plans.result import JobResult
-from fleetcells.runtime import side_by_side
 from fleetcells.sources.manifest import Mark
 from fleetcells.sources.warehouse import Warehouse
 
@@ -26,26 +29,29 @@ def finished_days(warehouse: Warehouse) -> set[str]:
 def run_daily_chain(warehouse: Warehouse, raw_lines: DataFrame, *, region_bytes: int = REGION_BYTES) -> JobResult:
     """Order, load and index the raw days that have no table yet.
 
-    Progress is recorded after every stage, so a run after a stop resumes each day where it was. The
-    rows are the finished days' stored readings, with the line from their documents.
+    The raw text is read once, and so are the day files. Progress is recorded after every stage, so a run
+    after a stop resumes each day where it was. The rows are the finished days' stored readings, with the
+    line from their documents.
     """
-    stages = {
-        "order": lambda days: order_raw_days(warehouse, of_raw_days(raw_lines, days)),
-        "load": lambda days: create_and_load_days(
-            warehouse, warehouse.day_files.read(days), region_bytes=region_bytes
-        ),
-        "index": lambda days: index_day_files(warehouse, warehouse.day_files.read(days)),
-    }
-    delivered, tables = side_by_side(warehouse.spark, lambda: raw_days(raw_lines), warehouse.store.catalog.parts)
-    waiting = dict.fromkeys(delivered - tables, "order") | warehouse.manifest.mark(_PROGRESS, {})
-    handled = sorted(waiting)
-
-    report = {}
-    for stage, following in zip(stages, [*list(stages)[1:], None]):
-        if days := [day for day in handled if waiting.get(day) == stage]:
-            report[stage] = stages[stage](days).report
-            waiting |= dict.fromkeys(days, following)
-            warehouse.publish(Mark(_PROGRESS, {day: at for day, at in waiting.items() if at}))
+    waiting, report = dict(warehouse.manifest.mark(_PROGRESS, {})), {}
+
+    def move_on(days: list[str], stage: str | None) -> None:
+        waiting.update(dict.fromkeys(days, stage))
+        warehouse.publish(Mark(_PROGRESS, {day: at for day, at in waiting.items() if at}))
+
+    is_new = ~day_of_folder("folder_name").isin(*warehouse.store.catalog.parts(), *waiting)
+    if (ordered := order_raw_days(warehouse, raw_lines.where(is_new)).report)["days"]:
+        report["order"] = ordered
+        move_on(ordered["days"], "load")
+
+    if handled := sorted(waiting):
+        with delivered(warehouse, warehouse.day_files.read(handled)) as delivery:
+            if unloaded := [day for day in handled if waiting[day] == "load"]:
+                to_load = replace(delivery, days=set(unloaded) & set(delivery.days))
+                report["load"] = load_new_days(warehouse, to_load, None, region_bytes).report
+                move_on(unloaded, "index")
+            report["index"] = index_readings(warehouse, delivery.lines).report
+        move_on(handled, None)
 
     stored = wide_rows(warehouse.store.unmerged(handled), READING_COLUMNS)
     readings = stored.withColumnRenamed("table_name", "day_id")

@@ -5,43 +5,31 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcells.functions.keys import day_of_folder
 from fleetcells.operators import days, parse
+from fleetcells.plans.delivery import staged_lines
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import materialize, materialize_with, side_by_side
 from fleetcells.sources.warehouse import Warehouse
 
 
-def raw_days(raw_lines: DataFrame) -> set[str]:
-    """The days that have a raw folder with any lines."""
-    folders = raw_lines.select("folder_name").distinct()
-    return {day for (day,) in folders.select(day_of_folder("folder_name")).dropna().collect()}
-
-
-def of_raw_days(raw_lines: DataFrame, wanted: Collection[str]) -> DataFrame:
-    """The lines in the raw folders of some days."""
-    return raw_lines.where(day_of_folder("folder_name").isin(*wanted))
-
-
 def order_raw_days(warehouse: Warehouse, raw_lines: DataFrame, *, strict: bool = False) -> JobResult:
     """Turn raw day folders into day files of the local terminals' readings, by row key and time.
 
     Each delivered day replaces its earlier files; other days stay. Malformed lines are quarantined,
     or with `strict` stop the job before it writes. The rows are the new files' lines with their `pos`.
     """
-    parsed = parse.parse_raw_lines(raw_lines)
-    if strict:
-        parse.fail_on_any(parse.malformed_raw(parsed))
-    order = ["row_key", *parse.READING, "line_id"]
-    files, rejects = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.day_files.replace_days(parse.good(parsed), parse.day_line_text(), order),
-        lambda: warehouse.quarantine.add_lines("order_raw_days", parse.malformed_raw(parsed)),
-    )
-    untouched = warehouse.day_files.parts() - set(files.added)
-    emptied = raw_days(of_raw_days(raw_lines, untouched)) if untouched else set()
-    warehouse.publish(files, warehouse.day_files.clear(emptied), rejects)
-    report = {"days": sorted({*files.added, *emptied}), "n_quarantined": rejects.n_records}
+    with staged_lines(parse.parse_raw_lines(raw_lines).drop("zdbh")) as staged:
+        readings, malformed = parse.good(staged.rows), parse.malformed_raw(staged.rows)
+        if strict:
+            parse.fail_on_any(malformed)
+        order, delivered = ["row_key", *parse.READING, "line_id"], sorted(staged.figures["days"])
+        files, rejects = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.day_files.replace_days(readings, parse.day_line_text(), order, delivered),
+            lambda: warehouse.quarantine.add_lines("order_raw_days", malformed),
+        )
+    warehouse.publish(files, rejects)
+    report = {"days": delivered, "n_quarantined": rejects.n_records}
     return JobResult(warehouse.day_files.numbered(files), report)
 
 

@@ -1,23 +1,25 @@
 """Jobs that delete from the store and the index."""
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.functions.keys import terminal_of
 from fleetcells.operators import deletes
-from fleetcells.operators.cells import GPS_FAMILY, POSITION_COLUMNS, ROW
+from fleetcells.operators.cells import POSITION_COLUMNS, ROW
 from fleetcells.operators.directory import line_per_terminal
 from fleetcells.operators.documents import DOCUMENT_ID
 from fleetcells.operators.joins import skew_join
 from fleetcells.operators.reads import wide_rows
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import materialize, side_by_side
+from fleetcells.sources.store import now_ms
 from fleetcells.sources.warehouse import Warehouse
 
 # The columns that mean nothing in a reading without a GPS fix.
-FIX_COLUMNS = {GPS_FAMILY: ("JD", "WD"), "META": ("SRC",)}
+FIX_COLUMNS = POSITION_COLUMNS | {"src": ("META", "SRC")}
 
 
 def apply_deletes(
@@ -31,13 +33,48 @@ def apply_deletes(
     return JobResult(warehouse.store.markers.written(recorded), {"tables": sorted(recorded.added)})
 
 
+def delete_listed(
+    warehouse: Warehouse,
+    keys: DataFrame | None = None,
+    column_lists: DataFrame | None = None,
+    *,
+    families: Collection[str] | None = None,
+    family: str | None = None,
+    up_to: int | None = None,
+) -> JobResult:
+    """Delete from the rows that a caller lists, and take those rows out of the index, both in one step.
+
+    The rows in `keys` lose `families`, or everything if that is None. Those in `column_lists` lose their
+    own `columns`, of one `family` or several, as `deletes.listed_markers` takes them; a row that lists none
+    loses nothing and keeps its document. Versions above `up_to`, by default the present time, stay unless
+    they are named. The rows are the new markers.
+    """
+    store, up_to, lists = warehouse.store, now_ms() if up_to is None else up_to, []
+    if keys is not None and families is not None:
+        lists.append(deletes.family_markers(keys, families, up_to))
+    elif keys is not None:
+        lists.append(deletes.row_markers(keys, up_to))
+    if column_lists is not None:
+        lists.append(deletes.listed_markers(column_lists, up_to, family))
+    if not lists:
+        raise ValueError("give keys, column lists or both")
+
+    recorded = store.delete(reduce(DataFrame.union, lists).dropna(subset=list(ROW)))
+    markers = store.markers.written(recorded)
+    warehouse.publish(recorded, warehouse.index.delete(markers.select(*ROW).toDF(*DOCUMENT_ID).distinct()))
+    return JobResult(markers, {"tables": sorted(recorded.added)})
+
+
 def scrub_missing_fixes(warehouse: Warehouse, tables: Collection[str] | None = None) -> JobResult:
-    """Delete `FIX_COLUMNS`, in all versions, from rows now at position 0, 0. The rows are the new markers."""
+    """Delete `FIX_COLUMNS`, in all versions, from rows now at position 0, 0. The rows are the new markers.
+
+    Each column is deleted up to its own newest version, so that a later correction shows.
+    """
     store = warehouse.store
-    columns = POSITION_COLUMNS | {"src": ("META", "SRC")}
-    without_fix = wide_rows(store.unmerged(tables), columns, versions=True).where("jd = '0' AND wd = '0'")
-    newest_version = F.greatest(*(f"{name}_version" for name in columns))
-    recorded = store.delete(deletes.column_markers(without_fix, FIX_COLUMNS, newest_version))
+    without_fix = wide_rows(store.unmerged(tables), FIX_COLUMNS, versions=True).where("jd = '0' AND wd = '0'")
+    each = [f"map('{family}', array('{name}')), {field}_version" for field, (family, name) in FIX_COLUMNS.items()]
+    columns = without_fix.selectExpr(*ROW, f"stack({len(each)}, {', '.join(each)}) AS (columns, newest)")
+    recorded = store.delete(deletes.listed_markers(columns.where("newest IS NOT NULL"), F.col("newest")))
     warehouse.publish(recorded)
     return JobResult(store.markers.written(recorded), {"tables": sorted(recorded.added)})
 

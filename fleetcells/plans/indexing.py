@@ -9,7 +9,7 @@ from fleetcells.functions.keys import terminal_of
 from fleetcells.operators import cells, days, directory, documents, parse
 from fleetcells.operators.documents import DOCUMENT, DOCUMENT_ID
 from fleetcells.operators.joins import skew_join
-from fleetcells.plans.loading import Delivery
+from fleetcells.plans.delivery import delivered, staged_lines
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import materialize, side_by_side
 from fleetcells.sources.quarantine import Quarantined
@@ -23,8 +23,13 @@ def index_day_files(
 
     The records are the lines of a terminal file, taken without quoting, or else the stored directory.
     """
+    with staged_lines(parse.parse_day_lines(day_lines, need_terminal=True).drop("jd", "wd")) as parsed:
+        return index_readings(warehouse, parsed.rows, terminal_lines)
+
+
+def index_readings(warehouse: Warehouse, readings: DataFrame, terminal_lines: DataFrame | None = None) -> JobResult:
+    """`index_day_files` for lines that have been parsed already."""
     job, index = "index_day_files", warehouse.index
-    readings = parse.parse_day_lines(day_lines, need_terminal=True)
     if terminal_lines is None:
         records, inputs = warehouse.bus_info.read(), [readings]
     else:
@@ -49,13 +54,13 @@ def index_with_default_line(
     warehouse: Warehouse, day_lines: DataFrame, *, drop_unlisted: bool = False
 ) -> JobResult:
     """Upsert a document for every row key, marking unlisted terminals or, on request, leaving them out."""
-    parsed = parse.parse_day_lines(day_lines)
-    found = documents.from_lookups(parse.good(parsed), warehouse.bus_info.read())
-    wanted, rejects = side_by_side(
-        warehouse.spark,
-        lambda: materialize(found.where("listed") if drop_unlisted else found),
-        lambda: warehouse.quarantine.add_lines("index_with_default_line", parse.rejected(parsed)),
-    )
+    with staged_lines(parse.parse_day_lines(day_lines).drop("jd", "wd")) as parsed:
+        found = documents.from_lookups(parse.good(parsed.rows), warehouse.bus_info.read())
+        wanted, rejects = side_by_side(
+            warehouse.spark,
+            lambda: materialize(found.where("listed") if drop_unlisted else found),
+            lambda: warehouse.quarantine.add_lines("index_with_default_line", parse.rejected(parsed.rows)),
+        )
     upserted = warehouse.index.upsert(wanted)
     warehouse.publish(upserted, rejects)
     return JobResult(wanted, {"days": sorted(upserted.added), "n_quarantined": rejects.n_records})
@@ -67,18 +72,19 @@ def index_on_put(warehouse: Warehouse, day_lines: DataFrame, *, version: int | N
     The document of an unlisted terminal keeps the line that it had. Puts whose key or time is too
     short are stored but not indexed, and are logged in the quarantine under that reason.
     """
-    delivery = Delivery.of(warehouse, day_lines)
-    parsed = delivery.parsed(delivery.ready)
-    new_cells = cells.from_readings(days.last_readings(parse.good(parsed)))
-    checked = parsed.withColumn("reason", F.coalesce("reason", documents.why_not_indexable(F.col("gpssj"))))
-    filed = documents.from_put_lines(parse.good(checked), warehouse.bus_info.read())
     write_no = warehouse.manifest.write_no
-    put, upserted, rejects = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.store.put(new_cells, version, unique=True),
-        lambda: warehouse.index.upsert(filed, keep_line=True),
-        lambda: warehouse.quarantine.add_lines("index_on_put", parse.rejected(checked)),
-    )
+    with delivered(warehouse, day_lines) as delivery:
+        parsed = delivery.parsed(delivery.ready)
+        new_cells = cells.from_readings(days.last_readings(parse.good(parsed)))
+        reason = F.coalesce("reason", documents.why_not_indexable(F.col("gpssj")))
+        checked = parsed.withColumns({"reason": reason, "line_text": F.coalesce("line_text", parse.day_line_text())})
+        filed = documents.from_put_lines(parse.good(checked), warehouse.bus_info.read())
+        put, upserted, rejects = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.store.put(new_cells, version, unique=True),
+            lambda: warehouse.index.upsert(filed, keep_line=True),
+            lambda: warehouse.quarantine.add_lines("index_on_put", parse.rejected(checked)),
+        )
     warehouse.publish(put, upserted, rejects)
     merged = warehouse.index.documents(upserted.added, with_write_no=True)
     report = {"days": sorted(upserted.added), "skipped": delivery.skipped, "n_quarantined": rejects.n_records}
@@ -111,7 +117,7 @@ def rebuild_index(warehouse: Warehouse, tables: Collection[str] | None = None) -
     """Replace the documents of some or all days by those of the stored tables, even if none remain."""
     index = warehouse.index
     expected = documents.from_cells(warehouse.store.unmerged(tables), warehouse.bus_info.read())
-    rebuilt = index.replace_days(expected, index.stored.parts() if tables is None else tables)
+    rebuilt = index.replace_days(expected, tables)
     warehouse.publish(rebuilt)
     return JobResult(index.documents(tables), {"days": sorted(rebuilt.replaced)})
 

@@ -1,15 +1,21 @@
-"""Jobs that create day tables and bulk load them. `version` defaults to the present time."""
+"""Jobs that create day tables and bulk load them.
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+`version` defaults to the present time. `files_per_region` and `in_pieces` choose the `Layout`, and a
+report's `oversized` names the tables for which that choice made very large files.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.operators import cells, days, parse, regions
 from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS, READING_FIELDS, ROW
+from fleetcells.operators.layout import Layout
 from fleetcells.operators.reads import wide_rows
 from fleetcells.operators.regions import REGION_BYTES, Table, Tables
+from fleetcells.plans.delivery import Delivery, delivered
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import materialize, side_by_side
 from fleetcells.sources.manifest import Write
@@ -17,64 +23,20 @@ from fleetcells.sources.store import Store, now_ms, require_families, snapshot_n
 from fleetcells.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The lines of some day files, and how their days stand with the store's catalog."""
-
-    lines: DataFrame
-    n_lines: dict[str, int]
-    n_regions: dict[str, int]
-    tables: dict[str, Table]
-
-    @classmethod
-    def of(cls, warehouse: Warehouse, lines: DataFrame, region_bytes: int = REGION_BYTES) -> "Delivery":
-        sized = lines.groupBy("day_id").agg(F.count("*"), regions.regions_needed(F.count("*"), region_bytes))
-        sizes, catalog = side_by_side(warehouse.spark, sized.collect, warehouse.store.tables)
-        return cls(
-            lines,
-            n_lines={day: n_lines for day, n_lines, _ in sizes},
-            n_regions={day: n_regions for day, _, n_regions in sizes},
-            tables={day: catalog[day] for day, _, _ in sizes if day in catalog},
-        )
+def _lines_per_day(lines: DataFrame) -> dict[str, int]:
+    return dict(lines.groupBy("day_id").count().collect())
 
-    @property
-    def ready(self) -> dict[str, Table]:
-        """The days' tables that can take readings."""
-        return {day: table for day, table in self.tables.items() if GPS_FAMILY in table.families}
-
-    @property
-    def new_days(self) -> list[str]:
-        return sorted(self.n_lines.keys() - self.tables.keys())
-
-    @property
-    def lacking_family(self) -> list[str]:
-        return sorted(self.tables.keys() - self.ready.keys())
-
-    @property
-    def skipped(self) -> dict[str, str]:
-        """Why each day that isn't `ready` can't be written."""
-        return dict.fromkeys(self.new_days, "no_table") | dict.fromkeys(self.lacking_family, "family_missing")
-
-    def parsed(self, wanted: Collection[str]) -> DataFrame:
-        return parse.parse_day_lines(self.lines.where(F.col("day_id").isin(*wanted)))
-
-    def presplit(self, keys: DataFrame) -> dict[str, Table]:
-        """A table for each new day, sized by its lines and split by `keys`."""
-        return regions.presplit_tables(keys, {day: self.n_regions[day] for day in self.new_days}, [GPS_FAMILY])
-
-    def load(
-        self, store: Store, readings: DataFrame, tables: Tables, version: int | None, files_per_region: int = 1
-    ) -> Write:
-        """Write this delivery's `readings`, one per key, as the sorted files of `tables`."""
-        return store.bulk_load_columns(
-            readings.withColumnRenamed("day_id", "table_name"),
-            GPS_FAMILY,
-            READING_FIELDS,
-            tables,
-            version,
-            files_per_region=files_per_region,
-            most_rows=max((self.n_lines[day] for day in tables), default=0),
-        )
+
+def _presplit(keys: DataFrame, n_lines: Mapping[str, int], region_bytes: int) -> dict[str, Table]:
+    """A table for each day in `n_lines`, sized by its lines and split by `keys`."""
+    n_regions = {day: math.ceil(count * regions.BYTES_PER_READING / region_bytes) for day, count in n_lines.items()}
+    return regions.presplit_tables(keys, n_regions, [GPS_FAMILY])
+
+
+def _load_readings(store: Store, readings: DataFrame, tables: Tables, version: int | None, layout: Layout) -> Write:
+    """Write `readings`, one per key, as the sorted files of their days' `tables`."""
+    rows = readings.withColumnRenamed("day_id", "table_name")
+    return store.bulk_load_columns(rows, GPS_FAMILY, READING_FIELDS, tables, version, layout)
 
 
 def check_day_tables(warehouse: Warehouse, day_lines: DataFrame, *, strict: bool = False) -> JobResult:
@@ -87,17 +49,13 @@ def check_day_tables(warehouse: Warehouse, day_lines: DataFrame, *, strict: bool
 
 def create_day_tables(warehouse: Warehouse, day_lines: DataFrame, *, region_bytes: int = REGION_BYTES) -> JobResult:
     """Create a pre-split table for each day that has none. The rows are the new regions and their sizes."""
-    delivery = Delivery.of(warehouse, day_lines, region_bytes)
+    n_lines, catalog = side_by_side(warehouse.spark, lambda: _lines_per_day(day_lines), warehouse.store.tables)
     keys = days.line_keys(day_lines)
-    created = delivery.presplit(keys)
+    created = _presplit(keys, {day: n_lines[day] for day in sorted(n_lines.keys() - catalog.keys())}, region_bytes)
     warehouse.publish(warehouse.store.define(created))
     sizes = regions.region_totals(keys.distinct(), created, n_keys=F.count("*"))
-    report = {
-        "created": delivery.new_days,
-        "lacking_family": delivery.lacking_family,
-        "n_lines": delivery.n_lines,
-    }
-    return JobResult(sizes, report)
+    unfit = sorted(day for day in n_lines.keys() & catalog.keys() if GPS_FAMILY not in catalog[day].families)
+    return JobResult(sizes, {"created": list(created), "lacking_family": unfit, "n_lines": n_lines})
 
 
 def bulk_load_days(
@@ -106,6 +64,7 @@ def bulk_load_days(
     *,
     version: int | None = None,
     files_per_region: int = 1,
+    in_pieces: bool = False,
     strict: bool = False,
 ) -> JobResult:
     """Load day files into their existing tables as sorted files, `files_per_region` to a region.
@@ -114,38 +73,49 @@ def bulk_load_days(
     malformed lines are quarantined; with `strict`, a missing family or a malformed line is an error.
     The rows are the cells as read back from the new files.
     """
-    delivery = Delivery.of(warehouse, day_lines)
-    parsed = delivery.parsed(delivery.ready)
-    if strict:
-        require_families(delivery.tables, GPS_FAMILY)
-        parse.fail_on_any(parse.rejected(parsed))
-    readings = days.last_readings(parse.good(parsed))
-    load, rejects = side_by_side(
-        warehouse.spark,
-        lambda: delivery.load(warehouse.store, readings, delivery.ready, version, files_per_region),
-        lambda: warehouse.quarantine.add_lines("bulk_load_days", parse.rejected(parsed)),
-    )
+    layout = Layout(files_per_region, in_pieces)
+    with delivered(warehouse, day_lines) as delivery:
+        tables = delivery.ready
+        parsed = delivery.parsed(tables)
+        if strict:
+            require_families(delivery.tables, GPS_FAMILY)
+            parse.fail_on_any(parse.rejected(parsed))
+        load, rejects, n_lines = side_by_side(
+            warehouse.spark,
+            lambda: _load_readings(warehouse.store, days.last_readings(parse.good(parsed)), tables, version, layout),
+            lambda: warehouse.quarantine.add_lines("bulk_load_days", parse.rejected(parsed)),
+            lambda: _lines_per_day(parsed),
+        )
     warehouse.publish(load, rejects)
-    report = {"loaded": sorted(delivery.ready), "skipped": delivery.skipped, "n_quarantined": rejects.n_records}
+    report = {
+        "loaded": sorted(tables),
+        "skipped": delivery.skipped,
+        "oversized": layout.oversized(tables, n_lines),
+        "n_quarantined": rejects.n_records,
+    }
     return JobResult(warehouse.store.loaded(load), report)
 
 
 def create_and_load_days(
     warehouse: Warehouse, day_lines: DataFrame, *, version: int | None = None, region_bytes: int = REGION_BYTES
 ) -> JobResult:
-    """Create and bulk load a pre-split table for each day that has none.
+    """Create and bulk load a pre-split table for each day that has none, with one file to a region.
 
     A table appears together with its cells, so no day is ever half loaded: after a stop, a rerun
     loads the days that are still missing. The rows are the cells as read back from the new files.
     """
-    store = warehouse.store
-    delivery = Delivery.of(warehouse, day_lines, region_bytes)
-    parsed = delivery.parsed(delivery.new_days)
+    with delivered(warehouse, day_lines) as delivery:
+        return load_new_days(warehouse, delivery, version, region_bytes)
+
+
+def load_new_days(warehouse: Warehouse, delivery: Delivery, version: int | None, region_bytes: int) -> JobResult:
+    """`create_and_load_days` for lines that have been read already."""
+    store, parsed = warehouse.store, delivery.parsed(delivery.new_days)
     readings = parse.good(parsed)
-    created = delivery.presplit(readings.selectExpr("day_id AS table_name", "row_key"))
+    created = _presplit(readings.selectExpr("day_id AS table_name", "row_key"), _lines_per_day(parsed), region_bytes)
     load, definitions, rejects = side_by_side(
         warehouse.spark,
-        lambda: delivery.load(store, days.last_readings(readings), created, version),
+        lambda: _load_readings(store, days.last_readings(readings), created, version, Layout()),
         lambda: store.define(created),
         lambda: warehouse.quarantine.add_lines("create_and_load_days", parse.rejected(parsed)),
     )
@@ -154,49 +124,64 @@ def create_and_load_days(
     return JobResult(store.loaded(load), report)
 
 
-def reload_delivered_days(warehouse: Warehouse, day_lines: DataFrame, *, version: int | None = None) -> JobResult:
+def reload_delivered_days(
+    warehouse: Warehouse,
+    day_lines: DataFrame,
+    *,
+    version: int | None = None,
+    files_per_region: int = 1,
+    in_pieces: bool = False,
+) -> JobResult:
     """Replace all that the delivered days' tables hold, keeping their split keys and a snapshot of each.
 
     The rows tell for every row key whether it was 'added', 'removed', 'changed' or stayed the 'same'.
     """
-    store = warehouse.store
-    delivery = Delivery.of(warehouse, day_lines)
-    tables = delivery.ready
-    parsed = delivery.parsed(tables)
-    before = wide_rows(store.unmerged(tables), READING_COLUMNS, keep_empty_rows=True)
-    readings = materialize(days.last_readings(parse.good(parsed)))
-    snapshots = {day: f"{snapshot_name(day, now_ms())}_{warehouse.manifest.write_no}" for day in tables}
-    saved, load, rejects = side_by_side(
-        warehouse.spark,
-        lambda: store.snapshot(snapshots),
-        lambda: delivery.load(store, readings, tables, version),
-        lambda: warehouse.quarantine.add_lines("reload_delivered_days", parse.rejected(parsed)),
-    )
+    store, layout = warehouse.store, Layout(files_per_region, in_pieces)
+    with delivered(warehouse, day_lines) as delivery:
+        tables = delivery.ready
+        parsed = delivery.parsed(tables)
+        before = wide_rows(store.unmerged(tables), READING_COLUMNS, keep_empty_rows=True)
+        readings = materialize(days.last_readings(parse.good(parsed)))
+        snapshots = {day: f"{snapshot_name(day, now_ms())}_{warehouse.manifest.write_no}" for day in tables}
+        saved, load, rejects, n_lines = side_by_side(
+            warehouse.spark,
+            lambda: store.snapshot(snapshots),
+            lambda: _load_readings(store, readings, tables, version, layout),
+            lambda: warehouse.quarantine.add_lines("reload_delivered_days", parse.rejected(parsed)),
+            lambda: _lines_per_day(parsed),
+        )
     warehouse.publish(*saved, *store.truncate(tables), load, rejects)
 
     old = before.select(*ROW, F.struct(*parse.READING).alias("old"))
     new = readings.select(F.col("day_id").alias("table_name"), "row_key", F.struct(*parse.READING).alias("new"))
     outcome = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
                       WHEN old = new THEN 'same' ELSE 'changed' END AS outcome"""
-    report = {"snapshots": snapshots, "skipped": delivery.skipped, "n_quarantined": rejects.n_records}
+    report = {
+        "snapshots": snapshots,
+        "skipped": delivery.skipped,
+        "oversized": layout.oversized(tables, n_lines),
+        "n_quarantined": rejects.n_records,
+    }
     return JobResult(old.join(new, list(ROW), "full").selectExpr(*ROW, outcome, "new.*"), report)
 
 
-def bulk_load_puts(warehouse: Warehouse, mutations: DataFrame, *, files_per_region: int = 1) -> JobResult:
+def bulk_load_puts(
+    warehouse: Warehouse, mutations: DataFrame, *, files_per_region: int = 1, in_pieces: bool = False
+) -> JobResult:
     """Bulk load the versioned cells of puts into sorted files by table, family and region.
 
     Entries that are incomplete or whose family the table doesn't declare are dropped one by one, and
     counted. The rows are the cells as read back from the new files.
     """
-    store = warehouse.store
+    store, layout = warehouse.store, Layout(files_per_region, in_pieces)
     tables = store.tables()
     usable = F.filter("entries", lambda entry: cells.is_complete(entry) & regions.declares(tables, entry.family))
     puts = mutations.where("op = 'put'").select(
         "table_name", "seq", F.size("entries").alias("n_cells"), F.size(usable).alias("n_kept")
     )
-    load, n_dropped = _load_cells(store, cells.from_puts(mutations), puts.distinct(), tables, None, files_per_region)
+    load, report = _load_cells(store, cells.from_puts(mutations), puts.distinct(), tables, None, layout)
     warehouse.publish(load, store.stored.reach(mutations))
-    return JobResult(store.loaded(load), {"loaded": sorted(load.added), "n_dropped_cells": n_dropped})
+    return JobResult(store.loaded(load), report)
 
 
 def bulk_load_rows(
@@ -207,33 +192,32 @@ def bulk_load_rows(
     headers: Sequence[str] | None = None,
     version: int | None = None,
     files_per_region: int = 1,
+    in_pieces: bool = False,
 ) -> JobResult:
     """Bulk load rows whose `values` are lists, maps or nested maps, as `cells.from_rows` takes them.
 
     Cells of families that their table doesn't declare are dropped and counted. The rows are the cells
     as read back from the new files.
     """
-    store = warehouse.store
+    store, layout = warehouse.store, Layout(files_per_region, in_pieces)
     tables = store.tables()
     new_cells = cells.from_rows(rows, family, headers)
     is_kept = regions.declares(tables, F.col("family"))
     tallies = new_cells.select("table_name", F.lit(1).alias("n_cells"), is_kept.cast("int").alias("n_kept"))
-    load, n_dropped = _load_cells(store, new_cells, tallies, tables, version, files_per_region)
+    load, report = _load_cells(store, new_cells, tallies, tables, version, layout)
     warehouse.publish(load)
-    return JobResult(store.loaded(load), {"loaded": sorted(load.added), "n_dropped_cells": n_dropped})
+    return JobResult(store.loaded(load), report)
 
 
 def _load_cells(
-    store: Store, new_cells: DataFrame, tallies: DataFrame, tables: Tables, version: int | None, files_per_region: int
-) -> tuple[Write, int]:
-    """Load the tables that get any cells according to `tallies`, and count the cells that are dropped."""
+    store: Store, new_cells: DataFrame, tallies: DataFrame, tables: Tables, version: int | None, layout: Layout
+) -> tuple[Write, dict]:
+    """Load the tables that get any cells according to `tallies`, and report on that and on the dropped cells."""
     totals = tallies.groupBy("table_name").agg(F.sum("n_cells"), F.sum("n_kept")).collect()
-    kept = {name: n_kept for name, _, n_kept in totals if n_kept}
-    load = store.bulk_load(
-        new_cells,
-        {name: tables[name] for name in kept},
-        version,
-        files_per_region=files_per_region,
-        most_cells=max(kept.values(), default=0),
-    )
-    return load, sum(n_cells - n_kept for _, n_cells, n_kept in totals)
+    filled = {name: tables[name] for name, _, n_kept in totals if n_kept}
+    load = store.bulk_load(new_cells, filled, version, layout)
+    return load, {
+        "loaded": sorted(load.added),
+        "oversized": layout.oversized(filled, {name: n_kept // len(READING_FIELDS) for name, _, n_kept in totals}),
+        "n_dropped_cells": sum(n_cells - n_kept for _, n_cells, n_kept in totals),
+    }

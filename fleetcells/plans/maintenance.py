@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcells.operators import days, regions
 from fleetcells.operators.cells import GPS_FAMILY, cell_bytes
+from fleetcells.operators.layout import Layout
 from fleetcells.operators.regions import Table
 from fleetcells.operators.resplit import plan_splits
 from fleetcells.plans.result import JobResult
@@ -74,10 +75,23 @@ def snapshot_tables(
     return JobResult(store.snapshots.read(names.values()), {"snapshots": sorted(names.values())})
 
 
+def restore_snapshots(warehouse: Warehouse, names: Collection[str]) -> JobResult:
+    """Give tables the definitions and the cells of their snapshots, all in one step. The rows are those cells.
+
+    Unknown names are reported and change nothing. The snapshots stay as they are.
+    """
+    store = warehouse.store
+    known = set(names) & store.snapshot_catalog.parts()
+    warehouse.publish(*store.restore(known))
+    report = {"restored": sorted(known), "unknown": sorted(set(names) - known)}
+    return JobResult(store.snapshots.read(known).drop("snapshot_name"), report)
+
+
 def restore_snapshot(warehouse: Warehouse, name: str) -> JobResult:
-    """Give a table the definition and the cells of one of its snapshots. The rows are those cells."""
-    warehouse.publish(*warehouse.store.restore(name))
-    return JobResult(warehouse.store.snapshots.read([name]).drop("snapshot_name"), {"restored": name})
+    """Like `restore_snapshots`, for one snapshot that must exist."""
+    if name not in warehouse.store.snapshot_catalog.parts():
+        raise LookupError(f"there is no snapshot named {name}")
+    return restore_snapshots(warehouse, [name])
 
 
 def split_regions(
@@ -100,21 +114,23 @@ def split_regions(
     return JobResult(plan, {"n_new_regions": {name: len(keys) for name, keys in added.items()}})
 
 
-def merge_days_into_archive(warehouse: Warehouse, *, n_regions: int = ARCHIVE_REGIONS) -> JobResult:
+def merge_days_into_archive(
+    warehouse: Warehouse, *, n_regions: int = ARCHIVE_REGIONS, files_per_region: int = 1, in_pieces: bool = False
+) -> JobResult:
     """Rebuild the archive: all days in one pre-split table keyed by terminal and full time.
 
     One range scan of it can span days. The rows are the archive's readings with their `region`.
     """
-    archive = warehouse.archive
+    archive, layout = warehouse.archive, Layout(files_per_region, in_pieces)
     merged = days.archive_rows(warehouse.store.unmerged()).withColumnRenamed("archive_key", "row_key")
     rows, figures = materialize_with(merged.withColumn("table_name", F.lit(ARCHIVE_TABLE)), n_rows=F.count("*"))
     table = regions.presplit_tables(rows, {ARCHIVE_TABLE: n_regions}, [GPS_FAMILY])
     values = {"JD": "jd", "WD": "wd", "SOURCE_TABLE": "source_table", "N_SOURCES": F.expr("string(n_sources)")}
     load, definition = side_by_side(
         warehouse.spark,
-        lambda: archive.bulk_load_columns(rows, GPS_FAMILY, values, table, most_rows=figures["n_rows"]),
+        lambda: archive.bulk_load_columns(rows, GPS_FAMILY, values, table, layout=layout),
         lambda: archive.define(table),
     )
     warehouse.publish(*archive.truncate([ARCHIVE_TABLE]), definition, load)
     placed = regions.with_region(rows, table).drop("table_name").withColumnRenamed("row_key", "archive_key")
-    return JobResult(placed, figures)
+    return JobResult(placed, {**figures, "oversized": layout.oversized(table, {ARCHIVE_TABLE: figures["n_rows"]})})

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcells.operators import cells, days, feed, parse
 from fleetcells.operators.cells import CELL, GPS_FAMILY, READING_QUALIFIERS
-from fleetcells.operators.regions import declares
-from fleetcells.plans.loading import Delivery
+from fleetcells.operators.regions import Tables, declares
+from fleetcells.plans.delivery import delivered, staged_lines
 from fleetcells.plans.result import JobResult
 from fleetcells.runtime import side_by_side
 from fleetcells.sources.store import MissingFamilyError
@@ -22,13 +22,13 @@ def put_day_files(warehouse: Warehouse, day_lines: DataFrame, *, version: int |
     changes nothing. Days without a fitting table are skipped and reported.
     """
     store = warehouse.store
-    delivery = Delivery.of(warehouse, day_lines)
-    parsed = delivery.parsed(delivery.ready)
-    put, rejects = side_by_side(
-        warehouse.spark,
-        lambda: store.put(cells.from_readings(days.last_readings(parse.good(parsed))), version, unique=True),
-        lambda: warehouse.quarantine.add_lines("put_day_files", parse.rejected(parsed)),
-    )
+    with delivered(warehouse, day_lines) as delivery:
+        parsed = delivery.parsed(delivery.ready)
+        put, rejects = side_by_side(
+            warehouse.spark,
+            lambda: store.put(cells.from_readings(days.last_readings(parse.good(parsed))), version, unique=True),
+            lambda: warehouse.quarantine.add_lines("put_day_files", parse.rejected(parsed)),
+        )
     warehouse.publish(put, rejects)
     report = {"written": sorted(delivery.ready), "skipped": delivery.skipped, "n_quarantined": rejects.n_records}
     return JobResult(store.stored.written(put).select(*CELL), report)
@@ -46,18 +46,24 @@ def put_positional(
     Each column takes its value from the last line that has one for it.
     """
     store = warehouse.store
-    parsed = parse.parse_keyed_values(day_lines)
-    rows = days.positional_rows(parsed)
-    put, rejects = side_by_side(
-        warehouse.spark,
-        lambda: store.put(cells.from_last_lists(rows, GPS_FAMILY, headers), version, unique=True),
-        lambda: warehouse.quarantine.add_lines("put_positional", parse.rejected(parsed)),
-    )
+    with staged_lines(parse.parse_keyed_values(day_lines)) as parsed:
+        rows = days.positional_rows(parsed.rows)
+        put, rejects = side_by_side(
+            warehouse.spark,
+            lambda: store.put(cells.from_last_lists(rows, GPS_FAMILY, headers), version, unique=True),
+            lambda: warehouse.quarantine.add_lines("put_positional", parse.rejected(parsed.rows)),
+        )
     warehouse.publish(store.create_missing(put.added, GPS_FAMILY), put, rejects)
     report = {"written": sorted(put.added), "n_quarantined": rejects.n_records}
     return JobResult(store.stored.written(put).select(*CELL), report)
 
 
+def _why_misplaced(tables: Tables, families: Column) -> Column:
+    """The reason why the row's table can't take cells of all these families; null if it can."""
+    reason = F.when(F.col("table_name").isin(*tables), "undeclared_family").otherwise("unknown_table")
+    return F.when(F.exists(families, lambda family: ~declares(tables, family)), reason)
+
+
 def put_mutations(warehouse: Warehouse, mutations: DataFrame) -> JobResult:
     """Write the puts among `mutations`, which may span families and bring their own versions.
 
@@ -65,10 +71,8 @@ def put_mutations(warehouse: Warehouse, mutations: DataFrame) -> JobResult:
     changes nothing.
     """
     store = warehouse.store
-    tables = store.tables()
-    misplaced = F.exists("entries", lambda entry: cells.is_complete(entry) & ~declares(tables, entry.family))
-    reason = F.when(F.col("table_name").isin(*tables), "undeclared_family").otherwise("unknown_table")
-    puts = mutations.where("op = 'put'").withColumn("reason", F.when(misplaced, reason))
+    families = F.filter("entries", cells.is_complete)["family"]
+    puts = mutations.where("op = 'put'").withColumn("reason", _why_misplaced(store.tables(), families))
     put, rejects, reached = side_by_side(
         warehouse.spark,
         lambda: store.put(cells.from_puts(parse.good(puts))),
@@ -87,18 +91,28 @@ def put_rows(
     family: str | None = None,
     headers: Sequence[str] | None = None,
     version: int | None = None,
+    strict: bool = True,
 ) -> JobResult:
     """Put rows whose `values` are lists, maps or nested maps, as `cells.from_rows` takes them.
 
-    Nothing is written if any cell aims at an unknown table or an undeclared family.
+    If any cell aims at an unknown table or an undeclared family, nothing is written. Without `strict`,
+    such a cell's row is quarantined whole, and the other rows are written.
     """
     store = warehouse.store
-    new_cells = cells.from_rows(rows, family, headers)
-    if misplaced := new_cells.where(~declares(store.tables(), F.col("family"))).first():
-        raise MissingFamilyError(f"there is no table {misplaced.table_name} with the family {misplaced.family}")
-    put = store.put(new_cells, version)
-    warehouse.publish(put)
-    return JobResult(store.stored.written(put).select(*CELL), {"written": sorted(put.added)})
+    checked = rows.withColumn("reason", _why_misplaced(store.tables(), cells.filled_families(rows, family)))
+    refused = parse.rejected(checked).withColumn("record", F.to_json(F.struct(*rows.columns)))
+    if strict and (row := refused.first()):
+        raise MissingFamilyError(f"{row.reason}: {row.record}")
+    put, rejects = side_by_side(
+        warehouse.spark,
+        lambda: store.put(cells.from_rows(parse.good(checked), family, headers), version),
+        lambda: warehouse.quarantine.add(
+            "put_rows", refused.dropDuplicates(["record"]), record=F.col("record"), origin=F.col("table_name")
+        ),
+    )
+    warehouse.publish(put, rejects)
+    report = {"written": sorted(put.added), "n_quarantined": rejects.n_records}
+    return JobResult(store.stored.written(put).select(*CELL), report)
 
 
 def put_typed_readings(warehouse: Warehouse, readings: DataFrame) -> JobResult:

@@ -1,6 +1,7 @@
 """Answering users' requests from a warehouse. Only the requested days are opened, and nothing is written."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetcells.operators import lookups
 from fleetcells.plans.result import JobResult
@@ -9,8 +10,8 @@ from fleetcells.sources.warehouse import Warehouse
 
 
 def _requested_days(requests: DataFrame, dataset: Dataset) -> list[str]:
-    known = requests.select("day_id").where(requests.day_id.isin(*dataset.parts()))
-    return sorted(day for (day,) in known.distinct().collect())
+    known = requests.select(F.col("day_id").alias(dataset.part_by)).where(dataset.part.isin(*dataset.parts()))
+    return sorted(part for (part,) in known.select(dataset.part).distinct().collect())
 
 
 def search_index(warehouse: Warehouse, requests: DataFrame) -> JobResult:

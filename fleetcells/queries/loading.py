@@ -103,7 +103,7 @@ def create_and_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replacing the tables of the delivered days does to each row."""
     warehouse = scratch_warehouse(spark, data_dir, "store_tables", "store_cells")
-    return loading.reload_delivered_days(warehouse, read_table(spark, data_dir, "day_lines")).rows
+    return loading.reload_delivered_days(warehouse, read_table(spark, data_dir, "day_lines"), in_pieces=True).rows
 
 
 def merge_days_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:

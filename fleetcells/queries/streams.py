@@ -22,6 +22,12 @@ def stream_raw_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_days.day_rows(after_stream(spark, data_dir, raw_days.keep_day_tables, "raw_lines"))
 
 
+def stream_raw_days_to_store_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed rows of all tables that can take them, with each document that they were filed under."""
+    warehouse = after_stream(spark, data_dir, raw_days.keep_day_tables, "raw_lines", "store_tables", "bus_info")
+    return raw_days.indexed_rows(warehouse)
+
+
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminal's latest valid position and its line."""
     return feed.positions(after_stream(spark, data_dir, feed.keep_positions, "gps_readings", "bus_info"))

@@ -1,6 +1,13 @@
 """The results of `streams` in DuckDB SQL, computed from all of the input at once."""
 
-from fleetcells.queries.shared_sql import HAS_POSITION, MUTATED_INDEX, RAW_FIELDS, TERMINAL_LINES, visible_cells
+from fleetcells.queries.shared_sql import (
+    HAS_POSITION,
+    MUTATED_INDEX,
+    RAW_FIELDS,
+    READY_TABLES,
+    TERMINAL_LINES,
+    visible_cells,
+)
 
 STREAM_INDEX_UPKEEP = f"WITH {MUTATED_INDEX} SELECT * FROM mutated_index"
 
@@ -14,6 +21,16 @@ WITH {RAW_FIELDS}
 SELECT day_id, row_key, gpssj, jd, wd, count(*) OVER (PARTITION BY day_id, row_key) AS n_lines FROM local_readings
 QUALIFY row_number() OVER (PARTITION BY day_id, row_key ORDER BY gpssj DESC, jd DESC, wd DESC) = 1"""
 
+STREAM_RAW_DAYS_TO_STORE_AND_INDEX = f"""
+WITH {RAW_FIELDS}, {TERMINAL_LINES}, {READY_TABLES},
+puts AS (
+    SELECT day_id AS table_name, row_key, replace(gpssj[:10], '-', '') AS filed_under, row_key[:10] AS zdbh,
+           max({{gpssj: gpssj, jd: jd, wd: wd}}) OVER (PARTITION BY day_id, row_key) AS kept
+    FROM local_readings
+    WHERE day_id NOT IN (SELECT table_name FROM store_tables EXCEPT SELECT table_name FROM ready_tables))
+SELECT DISTINCT table_name, row_key, filed_under AS day_id, kept.*, zdbh, xlmc
+FROM puts LEFT JOIN terminal_lines USING (zdbh)"""
+
 STREAM_LATEST_POSITIONS = f"""
 WITH {TERMINAL_LINES}
 SELECT zdbh, reading_id, gps_time, jd, wd, xlmc FROM gps_readings LEFT JOIN terminal_lines USING (zdbh)

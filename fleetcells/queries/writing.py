@@ -1,17 +1,20 @@
 """Puts, deletes, compaction and snapshots. Each shows the store as it reads afterwards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcells.operators import reads
-from fleetcells.operators.cells import CELL, COLUMN, GPS_FAMILY, READING_COLUMNS, ROW
-from fleetcells.plans import deleting, maintenance, putting
+from fleetcells.operators import deletes, reads, regions
+from fleetcells.operators.cells import CELL, COLUMN, GPS_FAMILY, READING_COLUMNS, READING_QUALIFIERS, ROW, puts_as_maps
+from fleetcells.operators.joins import skew_join
+from fleetcells.plans import deleting, loading, maintenance, putting, retention, tables
 from fleetcells.queries.scratch import scratch_warehouse
+from fleetcells.sources.store import snapshot_name
 from fleetcells.sources.tables import read_table
 
 # Instants in May 2023, as cell versions.
 NOON_MAY_11 = 1683806400000
 START_OF_MAY_15 = 1684108800000
+FIRST_KEPT_DAY = "20230510"
 
 
 def put_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,25 @@ def put_nested_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.store.stored.read().select(*CELL, "stamp.seq")
 
 
+def _as_lists(fields: str) -> Column:
+    """The nested maps in `values` as lists in the order of their names. `fields` are those of a column `c`."""
+    cells = f"sort_array(transform(map_entries(f.value), c -> struct(c.key AS qualifier, {fields})))"
+    return F.expr(f"sort_array(transform(map_entries(values), f -> struct(f.key AS family, {cells} AS cells)))")
+
+
+def put_and_read_row_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row after the puts are written as nested maps, read back by whole families and by columns."""
+    warehouse = scratch_warehouse(spark, data_dir, "store_tables", "store_cells")
+    putting.put_rows(warehouse, puts_as_maps(read_table(spark, data_dir, "mutations")), strict=False)
+    cells = warehouse.store.unmerged()
+    whole = reads.nested_rows(cells, ["META", "AUDIT"], versions=True)
+    whole = whole.select(*ROW, _as_lists("c.value.cell_version, c.value.cell_value").alias("found"))
+    chosen = reads.nested_rows(cells, {GPS_FAMILY: READING_QUALIFIERS, "META": ["SRC"]})
+    chosen = chosen.select(*ROW, _as_lists("c.value AS cell_value").alias("chosen_columns"))
+    both = chosen.join(whole, list(ROW), "left")
+    return both.selectExpr(*ROW, "coalesce(found, array()) AS whole_families", "chosen_columns")
+
+
 def put_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte-valued cells that the feed's readings write, in hexadecimal."""
     readings = read_table(spark, data_dir, "gps_readings")
@@ -88,6 +110,23 @@ def delete_cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("cell_version IS NOT NULL")
 
 
+def delete_by_key_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each row and its document lose when some rows are listed to lose their notes, and others single columns."""
+    warehouse = scratch_warehouse(spark, data_dir, "store_cells", "index_docs")
+    mutations, indexed_before = read_table(spark, data_dir, "mutations"), warehouse.index.documents()
+    keys, columns = mutations.where("op = 'delete' AND size(entries) = 0"), deletes.requested_columns(mutations)
+    deleting.delete_listed(warehouse, keys, columns, families=["META", "AUDIT"], up_to=START_OF_MAY_15)
+
+    indexed = indexed_before.union(warehouse.index.documents()).selectExpr("day_id AS table_name", "row_key")
+    rows = warehouse.store.flagged().unionByName(indexed, allowMissingColumns=True).groupBy(*ROW)
+    return rows.agg(
+        F.expr("count_if(hidden) AS n_removed"),
+        F.expr("count_if(NOT hidden) AS n_cells"),
+        F.expr("max(cell_version) FILTER (WHERE NOT hidden) AS last_version"),
+        F.expr("CASE count_if(hidden IS NULL) WHEN 0 THEN 'none' WHEN 1 THEN 'removed' ELSE 'kept' END AS doc_outcome"),
+    )
+
+
 def delete_fixed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that are left after readings without a GPS fix have lost their position and source."""
     warehouse = scratch_warehouse(spark, data_dir, "store_cells")
@@ -117,3 +156,31 @@ def snapshot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, "store_cells")
     job = maintenance.snapshot_tables(warehouse, read_table(spark, data_dir, "mutations"), instant=NOON_MAY_11)
     return reads.newest(job.rows, by=["snapshot_name", *COLUMN])
+
+
+def restore_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed tables' cells after snapshots have undone the drop of 8 May and the reload of 10 May.
+
+    Each cell comes with its region, and with the value that its column had just before the restore.
+    """
+    warehouse = scratch_warehouse(spark, data_dir, "store_tables", "store_cells")
+    store, dropped, reloaded = warehouse.store, "20230508", "20230510"
+    maintenance.snapshot_tables(warehouse, tables=store.catalog.parts(), instant=START_OF_MAY_15)
+    day_lines = read_table(spark, data_dir, "day_lines")
+    loading.reload_delivered_days(warehouse, day_lines, version=START_OF_MAY_15, in_pieces=True)
+    tables.drop_tables(warehouse, [dropped])
+    before = store.newest().selectExpr(*COLUMN, "cell_value AS value_before")
+    maintenance.restore_snapshots(warehouse, [snapshot_name(table, START_OF_MAY_15) for table in (dropped, reloaded)])
+    restored = regions.with_region(store.cells(), store.tables())
+    return skew_join(restored, before, COLUMN, "left").select(*CELL, "region", "value_before")
+
+
+def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, what the store and the index lose when the days before 10 May expire, and what they keep."""
+    warehouse = scratch_warehouse(spark, data_dir, "store_tables", "store_cells", "index_docs")
+    removed = retention.expire_days(warehouse, cut_off=FIRST_KEPT_DAY).rows
+    removed = removed.toDF("day_id", "table_dropped", "n_rows_removed", "n_cells_removed", "n_docs_removed")
+    left = retention.day_sizes(warehouse.store.catalog.read(), warehouse.store.cells(), warehouse.index.documents())
+    days = removed.join(left.selectExpr("day_id", "n_cells AS n_cells_left", "n_docs AS n_docs_left"), "day_id", "full")
+    expired = retention.is_expired(F.col("day_id"), FIRST_KEPT_DAY).alias("expired")
+    return days.fillna(0).fillna(False).select("day_id", expired, *days.columns[1:])

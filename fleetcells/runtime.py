@@ -1,10 +1,12 @@
 """Intermediate results in the cluster's shared folder, and actions that run side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,17 +14,25 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetcells.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Write options for folders whose readers don't look for a `_SUCCESS` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach.
+
+    Only a local session may do without the setting. It gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fleetcells-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -50,16 +60,31 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
     return materialize(observed), observation.get
 
 
-def tabulate_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize_with`, but as a written table, for rows that a loop joins to themselves.
+class ScratchTable:
+    """`rows` written to the shared folder as Parquet, with the aggregates in `figures` taken on the way.
 
-    A checkpoint inherits its plan's size estimate. In such a loop the estimate doubles its digits
-    with every pass, until Spark spends minutes on multiplying it. A table has its true size.
+    Unlike a checkpoint, a table can be read by column and has its true size. A checkpoint inherits its
+    plan's estimate, which doubles its digits with every pass of a loop that joins rows to themselves.
+    The table is removed by `discard`, or at the end of a `with` block.
     """
-    observed, observation = _observed(rows, figures)
-    folder = new_scratch_folder(rows.sparkSession)
-    observed.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+
+    def __init__(self, rows: DataFrame, **figures: Column) -> None:
+        spark = rows.sparkSession
+        self._files = Files(spark, shared_folder(spark))
+        self.folder = self._files.new_folder("fleetcells-")
+        observed, observation = _observed(rows, figures) if figures else (rows, None)
+        observed.write.options(**UNMARKED).parquet(self.folder)
+        self.rows: DataFrame = spark.read.schema(rows.schema).parquet(self.folder)
+        self.figures: dict[str, Any] = observation.get if observation else {}
+
+    def discard(self) -> None:
+        self._files.discard(self.folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.discard()
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,7 +3,6 @@
 Writing methods only write files. What they return takes effect when it is given to `publish`.
 """
 
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import cached_property, reduce
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetcells.operators.cells import stamp
-from fleetcells.runtime import local_frame
+from fleetcells.runtime import UNMARKED, local_frame
 from fleetcells.sources.manifest import HighMark, Manifest, Mark, Write, unwritten_part
 
 PART_PREFIX = "part="
@@ -61,18 +60,7 @@ class Dataset:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of `parts`, or of all. Folders of other parts aren't even listed."""
-        sources = []
-        if folders := self.folders(parts):
-            sources.append(self._read_folders(folder for listed in folders.values() for folder in listed))
-        replaced = self._replaced_parts()
-        if self._adopted_path and (parts is None or set(parts) - replaced):
-            adopted = self.spark.read.schema(self.schema).parquet(self._adopted_path)
-            if parts is not None:
-                adopted = adopted.where(self._part.isin(*(set(parts) - replaced)))
-            elif replaced:
-                adopted = adopted.where(~self._part.isin(*replaced))
-            sources.append(adopted)
-        return reduce(DataFrame.unionByName, sources) if sources else local_frame(self.spark, [], self.schema)
+        return self._with_adopted([folder for listed in self.folders(parts).values() for folder in listed], parts)
 
     def written(self, write: Write, *extra_columns: str) -> DataFrame:
         """Read back the files of one write, with any columns beyond the schema given as `name type`."""
@@ -97,7 +85,7 @@ class Dataset:
         for field in self._fields:
             if found.get(field.name) != field.dataType.simpleString():
                 raise TypeError(f"{self.name} needs {field.simpleString()}, not {found.get(field.name)}")
-        folders = {"part": folder_label(self._part)} | ({} if file_by is None else {"file": file_by})
+        folders = {"part": folder_label(self.part)} | ({} if file_by is None else {"file": file_by})
         writer = rows.withColumns(folders).sortWithinPartitions(*folders, *order).write
         return self._save(writer.partitionBy(*folders).format("parquet"), replace)
 
@@ -106,12 +94,28 @@ class Dataset:
         return Write(self.name, {}, self._as_seen(parts))
 
     def _save(self, writer: DataFrameWriter, replace: Collection[str] | None) -> Write:
-        folder = f"{self.name}/{self.manifest.write_no:08d}-{uuid.uuid4().hex[:12]}"
-        writer.save(f"{self.manifest.root}/{folder}")
-        names = self.manifest.files.names(f"{self.manifest.root}/{folder}")
+        path = self.manifest.files.new_folder(f"{self.name}/{self.manifest.write_no:08d}-")
+        writer.options(**UNMARKED).save(path)
+        folder, names = path.removeprefix(f"{self.manifest.root}/"), self.manifest.files.names(path)
         added = {part_of_folder(name): f"{folder}/{name}" for name in names if name.startswith(PART_PREFIX)}
         return Write(self.name, added, {} if replace is None else self._as_seen({*replace, *added}))
 
+    def _with_adopted(self, folders: Sequence[str], parts: Collection[str] | None) -> DataFrame:
+        """The rows in `folders`, and the adopted rows of `parts` that haven't been replaced."""
+        sources = [self._read_folders(folders)] if folders else []
+        replaced = self._replaced_parts()
+        if self._adopted_path and (parts is None or set(parts) - replaced):
+            adopted = self.spark.read.schema(self.schema).parquet(self._adopted_path)
+            if parts is not None:
+                adopted = adopted.where(self._is_in(set(parts) - replaced))
+            elif replaced:
+                adopted = adopted.where(~self._is_in(replaced))
+            sources.append(adopted)
+        return reduce(DataFrame.unionByName, sources) if sources else local_frame(self.spark, [], self.schema)
+
+    def _is_in(self, parts: Collection[str]) -> Column:
+        return self.part.isin(*parts)
+
     def _read_folders(self, folders: Iterable[str], *extra_columns: str) -> DataFrame:
         reader = self.spark.read.schema(", ".join([self.schema, *extra_columns]))
         return reader.option("recursiveFileLookup", True).parquet(*folders)
@@ -135,14 +139,15 @@ class Dataset:
         if (noted := self.manifest.mark(f"{self.name}.adopted_parts")) is not None:
             return set(noted)
         adopted = self.spark.read.schema(self.schema).parquet(self._adopted_path)
-        return {part for (part,) in adopted.select(self._part).distinct().collect()}
+        return {part for (part,) in adopted.select(self.part).distinct().collect()}
 
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
     @cached_property
-    def _part(self) -> Column:
+    def part(self) -> Column:
+        """The part that a row belongs to."""
         return F.col(self.part_by) if self.part_by else F.lit(ONLY_PART)
 
 
@@ -172,7 +177,7 @@ class KeyedDataset(Dataset):
         if not layered:
             return self.layers(parts)
         others = (self.parts() if parts is None else set(parts)) - layered
-        merged = self.merge(self.layers(layered))
+        merged = self._merged(layered)
         return self.layers(others).unionByName(merged) if others else merged
 
     def layers(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -202,4 +207,11 @@ class KeyedDataset(Dataset):
 
     def reach(self, mutations: DataFrame) -> Mark:
         """Note that `mutations` are applied, so that later batch writes win over them."""
-        return HighMark(f"{self.name}.seq", mutations.agg(F.max("seq")).first()[0])
+        return self.reached(mutations.agg(F.max("seq")).first()[0])
+
+    def reached(self, last_seq: int | None) -> Mark:
+        """Like `reach`, for a job that knows its mutations' greatest `seq` already."""
+        return HighMark(f"{self.name}.seq", last_seq)
+
+    def _merged(self, parts: Collection[str]) -> DataFrame:
+        return self.merge(self.layers(parts))

@@ -7,17 +7,32 @@ from pyspark.sql import functions as F
 
 from fleetcells.operators.cells import STAMP_TYPE, stamp
 from fleetcells.operators.documents import DOCUMENT, DOCUMENT_ID, as_change, merge_changes
-from fleetcells.sources.dataset import KeyedDataset
+from fleetcells.sources.daily import DailyDataset
 from fleetcells.sources.manifest import Manifest, Write
 from fleetcells.sources.tables import SCHEMAS
 
 
+class _Documents(DailyDataset):
+    def _merged(self, parts: Collection[str]) -> DataFrame:
+        """Merge only the documents that later layers change.
+
+        The rest of a day's first layer isn't shuffled while those layers are small enough for Spark to
+        broadcast, and a search's filters reach its scan.
+        """
+        folders = self.folders(parts)
+        n_first = {part: int(part not in self._adopted_parts()) for part in folders}
+        first = self._with_adopted([listed[0] for part, listed in folders.items() if n_first[part]], parts)
+        later = self._read_folders(folder for part, listed in folders.items() for folder in listed[n_first[part] :])
+        unchanged, changed = (first.join(later, list(DOCUMENT_ID), how) for how in ("left_anti", "left_semi"))
+        return unchanged.unionByName(self.merge(changed.unionByName(later)))
+
+
 class Index:
     """Writing methods return edits to publish. The batch ones take each document at most once."""
 
     def __init__(self, manifest: Manifest) -> None:
         schema = f"{SCHEMAS['index_docs']}, deleted boolean, stamp {STAMP_TYPE}, line_stamp {STAMP_TYPE}"
-        self.stored = KeyedDataset(manifest, "index_docs", schema, "day_id", merge_changes, ["row_key"])
+        self.stored = _Documents(manifest, "index_docs", schema, "day_id", merge_changes, ["row_key"])
 
     def documents(self, days: Collection[str] | None = None, *, with_write_no: bool = False) -> DataFrame:
         """The documents of `days`, or of all; on request with the `write_no` that last wrote each."""
@@ -36,9 +51,11 @@ class Index:
         blanks = [f"string(NULL) AS {name}" for name in DOCUMENT if name not in DOCUMENT_ID]
         return self.upsert(ids.selectExpr(*DOCUMENT_ID, *blanks), deleted=F.lit(True))
 
-    def replace_days(self, documents: DataFrame, days: Collection[str] = ()) -> Write:
-        """Make `documents` the only ones of their days and of `days`."""
-        return self.stored.write(self._batch(documents), order=self.stored.order, replace=days)
+    def replace_days(self, documents: DataFrame, days: Collection[str] | None = None) -> Write:
+        """Make `documents`, which all belong to `days`, their only ones, or the only ones of all."""
+        if days is None:
+            return self.stored.write(self._batch(documents), order=self.stored.order, replace=self.stored.parts())
+        return self.stored.replace_days(self._batch(documents), days)
 
     def apply(self, actions: DataFrame) -> Write:
         """Apply the result of `documents.index_actions`, in `seq` order however often and late they come."""

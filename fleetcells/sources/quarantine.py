@@ -6,10 +6,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fleetcells.operators.joins import skew_join
 from fleetcells.sources.dataset import KeyedDataset
 from fleetcells.sources.manifest import Manifest, Write
 
-_SCHEMA = "job string, reason string, origin string, file_name string, record_id bigint, record string, write_no bigint"
+_SCHEMA = (
+    "job string, reason string, origin string, file_name string, record_id bigint, record string, write_no bigint, "
+    "is_streamed boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -24,11 +28,19 @@ class Quarantined:
 
 
 def _each_once(records: DataFrame) -> DataFrame:
-    return records.groupBy(*records.drop("write_no").columns).agg(F.max("write_no").alias("write_no"))
+    """Of a file's equal records, those from the last run that rejected any.
+
+    Ids can't tell, since a line's id depends on which other files were read with it. A stream gets
+    each line once, so nothing replaces its records.
+    """
+    identity = "struct(job, reason, origin, file_name, record, if(is_streamed, write_no, NULL))"
+    named = records.withColumn("_identity", F.expr(f"sha2(to_json({identity}), 256)"))
+    last_runs = named.groupBy("_identity").agg(F.max("write_no").alias("write_no"))
+    return skew_join(named, last_runs, ["_identity", "write_no"], "left_semi").select(*records.columns).distinct()
 
 
 class Quarantine(KeyedDataset):
-    """The rejects of all jobs, in one part per reason. A rerun on the same input adds none.
+    """The rejects of all jobs, in one part per reason. A rerun on all or part of the same input adds none.
 
     `origin` is a record's folder, day or table, and `write_no` tells the last run that rejected it.
     """
@@ -36,7 +48,7 @@ class Quarantine(KeyedDataset):
     def __init__(self, manifest: Manifest) -> None:
         super().__init__(manifest, "quarantine", _SCHEMA, "reason", _each_once, ["job", "origin"])
 
-    def add_lines(self, job: str, rejects: DataFrame) -> Quarantined:
+    def add_lines(self, job: str, rejects: DataFrame, *, is_streamed: bool = False) -> Quarantined:
         """Keep parsed lines of any kind that have a `reason`."""
         origins = [F.col(name) for name in ("folder_name", "day_id") if name in rejects.columns]
         return self.add(
@@ -46,6 +58,7 @@ class Quarantine(KeyedDataset):
             file_name=F.col("file_name"),
             record_id=F.col("line_id"),
             record=F.col("line_text"),
+            is_streamed=is_streamed,
         )
 
     def add_mutations(self, job: str, rejects: DataFrame) -> Quarantined:
@@ -63,6 +76,7 @@ class Quarantine(KeyedDataset):
         origin: Column | None = None,
         file_name: Column | None = None,
         record_id: Column | None = None,
+        is_streamed: bool = False,
     ) -> Quarantined:
         """Keep rows that have a `reason`."""
         records = rejects.select(
@@ -73,6 +87,7 @@ class Quarantine(KeyedDataset):
             F.lit(file_name).cast("string").alias("file_name"),
             F.lit(record_id).cast("bigint").alias("record_id"),
             record.alias("record"),
+            F.lit(is_streamed).alias("is_streamed"),
         )
         counted = Observation()
         # Rejects are few but come from every task; rebalancing keeps them from making a file each.

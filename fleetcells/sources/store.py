@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from fleetcells.functions.literals import value_for
 from fleetcells.operators import deletes, reads
 from fleetcells.operators.cells import CELL, COORDINATES, STAMP_TYPE, from_columns, from_puts, last_writes
-from fleetcells.operators.layout import arrange_in_files
+from fleetcells.operators.layout import Layout, arrange_in_files
 from fleetcells.operators.regions import Table, Tables, tables_in
-from fleetcells.runtime import local_frame, side_by_side
+from fleetcells.runtime import local_frame, materialize_with, side_by_side
 from fleetcells.sources.dataset import Dataset, KeyedDataset, folder_label
 from fleetcells.sources.manifest import Edit, Manifest, Write
 from fleetcells.sources.tables import SCHEMAS
@@ -126,17 +126,10 @@ class Store:
         return self.stored.upsert(stamped.select(*CELL, "stamp") if unique else stamped, unique=unique)
 
     def bulk_load(
-        self,
-        cells: DataFrame,
-        tables: Tables,
-        version: int | None = None,
-        *,
-        files_per_region: int = 1,
-        most_cells: int | None = None,
+        self, cells: DataFrame, tables: Tables, version: int | None = None, layout: Layout = Layout()
     ) -> Write:
-        """Like `put`, but into sorted files by table, family and region; see `arrange_in_files`."""
-        merged = last_writes(self._stamped(cells, version))
-        return self._write_files(arrange_in_files(merged, tables, files_per_region, most_cells))
+        """Like `put`, but into sorted files by table, family and region."""
+        return self._write_files(arrange_in_files(last_writes(self._stamped(cells, version)), tables, layout))
 
     def bulk_load_columns(
         self,
@@ -145,15 +138,13 @@ class Store:
         values: Mapping[str, Column | str],
         tables: Tables,
         version: int | None = None,
-        *,
-        files_per_region: int = 1,
-        most_rows: int | None = None,
+        layout: Layout = Layout(),
     ) -> Write:
         """Bulk load rows with distinct keys, whose `values` by qualifier go into one family.
 
         The rows are shuffled whole and only then become cells, so each key travels once.
         """
-        arranged = arrange_in_files(rows.withColumn("family", F.lit(family)), tables, files_per_region, most_rows)
+        arranged = arrange_in_files(rows.withColumn("family", F.lit(family)), tables, layout)
         return self._write_files(self._stamped(from_columns(arranged.drop("family"), family, values), version))
 
     def delete(self, markers: DataFrame) -> Write:
@@ -185,10 +176,14 @@ class Store:
 
         The delete markers go, so they no longer hide old versions that are put afterwards.
         """
+        last_seq = None
+        if mutations is not None:
+            mutations, figures = materialize_with(mutations, last_seq=F.max("seq"))
+            last_seq = figures["last_seq"]
         cells = self._visible_layers(names, mutations, merge_puts=True)
         # Each layer has a cell once, so the shuffle that sorts the cells can also serve to merge them.
         edits = self._rewrite(names, last_writes(cells.repartitionByRange(*COORDINATES)))
-        return edits if mutations is None else [*edits, self.stored.reach(mutations)]
+        return [*edits, self.stored.reached(last_seq)]
 
     def trim(self, n_versions: int, names: Names = None) -> list[Edit]:
         """Like `compact`, but keep no more than the newest `n_versions` of each column."""
@@ -208,7 +203,9 @@ class Store:
 
         def copy_cells() -> Write:
             name = value_for("table_name", snapshot_names, "string").alias("snapshot_name")
-            cells = last_writes(self._visible_layers(snapshot_names, mutations))
+            cells = self._visible_layers(snapshot_names, mutations)
+            if mutations is not None or self.stored.with_layers(2, snapshot_names):
+                cells = last_writes(cells)
             return self.snapshots.write(cells.select(name, *CELL), order=self.stored.order, replace=())
 
         def copy_definitions() -> Write:
@@ -218,15 +215,17 @@ class Store:
 
         return side_by_side(self.spark, copy_cells, copy_definitions)
 
-    def restore(self, snapshot: str) -> list[Edit]:
-        """Make a snapshot's table what it was then, even if it has been dropped since."""
-        saved = self.snapshot_catalog.read([snapshot]).first()
-        if saved is None:
-            raise LookupError(f"there is no snapshot named {snapshot}")
-        edits = [*self.truncate([saved.table_name]), self.put(self.snapshots.read([snapshot]), unique=True)]
-        if saved.families is not None:
-            edits.append(self.define({saved.table_name: Table.of(saved.families, saved.split_keys)}))
-        return edits
+    def restore(self, snapshots: Collection[str]) -> list[Edit]:
+        """Make the tables of existing snapshots what they were then, even if they have been dropped since."""
+        saved = self.snapshot_catalog.read(snapshots).collect()
+        names = {row.table_name for row in saved}
+        if len(names) < len(saved):
+            raise ValueError("a table can be restored from only one snapshot at a time")
+        defined = {row.table_name: Table.of(row.families, row.split_keys) for row in saved if row.families is not None}
+        written = side_by_side(
+            self.spark, lambda: self.put(self.snapshots.read(snapshots), unique=True), lambda: self.define(defined)
+        )
+        return [*self.truncate(names), *written]
 
     def _visible_layers(self, names: Names, mutations: DataFrame | None = None, merge_puts: bool = False) -> DataFrame:
         """The visible cells of all layers and of any `mutations`, with their stamps."""

@@ -142,7 +142,7 @@ class DayFiles(Dataset):
         All days are sorted by one range shuffle. End `order` with something unique if many rows may
         be equal, so that they can be spread over several tasks.
         """
-        labelled = rows.withColumn("part", folder_label(self._part))
+        labelled = rows.withColumn("part", folder_label(self.part))
         ordered = labelled.repartitionByRange("part", *order).sortWithinPartitions("part", *order)
         writer = ordered.select("part", text).write.partitionBy("part").format("text")
         return self._save(writer.option("maxRecordsPerFile", MAX_LINES_PER_FILE), days)

@@ -1,10 +1,12 @@
 """Everything that the jobs keep, under one folder."""
 
+from collections.abc import Iterable
 from operator import attrgetter
 
 from pyspark.sql import SparkSession
 
 from fleetcells.operators import live
+from fleetcells.sources.daily import DailyDataset
 from fleetcells.sources.dataset import PART_PREFIX, Dataset, KeyedDataset
 from fleetcells.sources.files import Files
 from fleetcells.sources.index import Index
@@ -43,7 +45,7 @@ class Warehouse:
         self.bus_info = Dataset(manifest, "bus_info", SCHEMAS["bus_info"])
         self.bus_line = Dataset(manifest, "bus_line", SCHEMAS["bus_line"])
         self.index = Index(manifest)
-        self.index_log = KeyedDataset(
+        self.index_log = DailyDataset(
             manifest,
             "index_log",
             f"seq bigint, index_op string, {SCHEMAS['index_docs']}",
@@ -55,11 +57,11 @@ class Warehouse:
         self.positions = KeyedDataset(
             manifest, "positions", live.POSITIONS_SCHEMA, None, live.latest_per_terminal, ["zdbh"]
         )
-        self.line_counts = KeyedDataset(
+        self.line_counts = DailyDataset(
             manifest, "line_counts", live.COUNTS_SCHEMA, "day_id", live.add_counts, ["window_start", "xlmc"]
         )
-        self.sessions = KeyedDataset(
-            manifest, "sessions", live.SESSIONS_SCHEMA, "day_id", live.join_within_days, ["zdbh", "first_us"]
+        self.sessions = DailyDataset(
+            manifest, "sessions", live.SESSIONS_SCHEMA, "day_id", live.add_sessions, ["zdbh", "first_us"]
         )
 
     def publish(self, *edits: Edit) -> None:
@@ -80,10 +82,7 @@ class Warehouse:
         return {name: Dataset(self.manifest, name, "").folders() for name in self.manifest.datasets()}
 
     def superseded_folders(self) -> list[str]:
-        """Folders that were replaced or never published, or that a running job is about to publish.
-
-        The library removes nothing. These are what a retention job may remove once no job is running.
-        """
+        """Folders that were replaced or never published, or that a running job is about to publish."""
         files = self.manifest.files
         superseded = []
         for name, parts in self.current_folders().items():
@@ -92,3 +91,15 @@ class Warehouse:
                 written = {f"{write}/{part}" for part in files.names(write) if part.startswith(PART_PREFIX)}
                 superseded += written - current if written & current else [write]
         return sorted(superseded)
+
+    def free(self, superseded: Iterable[str]) -> list[str]:
+        """Remove and return those of the `superseded_folders` that were written through this object.
+
+        What other runs wrote is never removed: it may be an unfinished write, or still be read.
+        """
+        current = {folder for parts in self.current_folders().values() for each in parts.values() for folder in each}
+        in_use = current | {folder.rpartition("/")[0] for folder in current}
+        freed = [folder for folder in superseded if folder not in in_use and self.manifest.files.is_own(folder)]
+        for folder in sorted(freed, reverse=True):
+            self.manifest.files.discard(folder)
+        return freed

@@ -27,6 +27,7 @@ class Pace:
 
     It commits what has arrived every `interval_s` seconds, or with `once` works off what is there and
     stops. A failed commit is tried `attempts` times. A part is compacted when it has `max_layers`.
+    What the running stream wrote and no longer needs stays at least `keep_superseded_s` for its readers.
     """
 
     once: bool = False
@@ -34,6 +35,7 @@ class Pace:
     attempts: int = 3
     retry_wait_s: float = 5.0
     max_layers: int = 24
+    keep_superseded_s: float = 6 * 3600
 
 
 class _Committer:
@@ -46,6 +48,7 @@ class _Committer:
     ) -> None:
         self._root, self._prepare, self._kept, self._pace = root, prepare, kept, pace
         self._warehouse: Warehouse | None = None
+        self._superseded_since: dict[str, float] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         for attempt in range(1, self._pace.attempts + 1):
@@ -67,6 +70,13 @@ class _Committer:
         for dataset in self._kept(warehouse):
             if rewritten := dataset.compact(self._pace.max_layers):
                 warehouse.publish(*rewritten)
+                self._free_space(warehouse)
+
+    def _free_space(self, warehouse: Warehouse) -> None:
+        now = time.monotonic()
+        since = {folder: self._superseded_since.get(folder, now) for folder in warehouse.superseded_folders()}
+        warehouse.free(folder for folder in since if now - since[folder] >= self._pace.keep_superseded_s)
+        self._superseded_since = since
 
 
 def start_stream(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetcells.operators.joins import narrowed
 from fleetcells.runtime import materialize, materialize_with
-from fleetcells.sources.dataset import KeyedDataset
+from fleetcells.sources.daily import DailyDataset
 from fleetcells.sources.manifest import Write
 from fleetcells.sources.warehouse import Warehouse
 
 
-class Counted(KeyedDataset):
+class Counted(DailyDataset):
     """Keys, given as types by column, in one part per `day`. None is written twice, so layers need no merging."""
 
     def __init__(self, warehouse: Warehouse, name: str, day: str, key: Mapping[str, str]) -> None:
@@ -25,7 +25,7 @@ class Counted(KeyedDataset):
         Only the rows' own days are opened, and in those only the span that their first key column covers.
         """
         key, first = self.order, F.col(self.order[0])
-        rows, span = materialize_with(rows, days=F.collect_set(self.part_by), low=F.min(first), high=F.max(first))
+        rows, span = materialize_with(rows, days=F.collect_set(self.part), low=F.min(first), high=F.max(first))
         if not self.folders(span["days"]):
             return rows.withColumn("is_new", F.lit(True))
         nearby = self.layers(span["days"]).where(first.between(span["low"], span["high"]))

@@ -3,13 +3,16 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcells.functions.keys import is_local
+from fleetcells.functions.times import day_id_of
 from fleetcells.operators import live
-from fleetcells.runtime import side_by_side
+from fleetcells.runtime import materialize, materialize_with, side_by_side
+from fleetcells.sources.daily import UNDATED_PARTS, DailyDataset, part_of, part_of_day
 from fleetcells.sources.dataset import KeyedDataset
-from fleetcells.sources.manifest import Edit
+from fleetcells.sources.manifest import Edit, Write
 from fleetcells.sources.warehouse import Warehouse
 from fleetcells.streaming.batches import Pace, start_stream
 from fleetcells.streaming.counted import Counted
@@ -65,14 +68,22 @@ def line_counts(warehouse: Warehouse, days: Collection[str] | None = None) -> Da
     return warehouse.line_counts.read(days).drop("day_id")
 
 
+def _extend_sessions(stored: DailyDataset, seen: DataFrame) -> Write:
+    """Replace the sessions that new sightings extend or join. Only the days around those are opened."""
+    before, after = (F.collect_set(part_of(day)) for day in live.days_within_reach())
+    pieces, parts = materialize_with(live.session_pieces(seen), before=before, after=after)
+    near = live.sessions_near(stored.read([live.OVERNIGHT, *parts["before"], *parts["after"]]), pieces)
+    return stored.upsert(live.session_changes(pieces, materialize(near)))
+
+
 def keep_sessions(warehouse: Warehouse, readings: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each terminal's periods of continuous reporting. A late reading may join two of them."""
+    """Keep a row for each of a terminal's periods of continuous reporting. A late reading may join two."""
     name = "sessions"
 
     def prepare(now: Warehouse, batch: DataFrame) -> list[Edit]:
         ids = _counted_readings(now, name)
         fresh = ids.flag_new(live.sightings(batch)).where("is_new")
-        return side_by_side(now.spark, lambda: now.sessions.upsert(live.session_pieces(fresh)), lambda: ids.add(fresh))
+        return side_by_side(now.spark, lambda: _extend_sessions(now.sessions, fresh), lambda: ids.add(fresh))
 
     def kept(now: Warehouse) -> list[KeyedDataset]:
         return [now.sessions, _counted_readings(now, name)]
@@ -80,6 +91,13 @@ def keep_sessions(warehouse: Warehouse, readings: DataFrame, pace: Pace = Pace()
     return start_stream(warehouse, name, readings, prepare, kept, pace)
 
 
-def sessions(warehouse: Warehouse) -> DataFrame:
-    """One row per session, open ones included, with the silence before it."""
-    return live.whole_sessions(warehouse.sessions.layers())
+def sessions(warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
+    """The sessions that begin on `days`, or all, open ones included, each with the silence before it.
+
+    That silence may have begun on any earlier day, so only the later days stay closed.
+    """
+    if days is None:
+        return live.with_silences(warehouse.sessions.read())
+    last_part = max(map(part_of_day, days), default="")
+    parts = [part for part in warehouse.sessions.parts() if part <= last_part or part in UNDATED_PARTS]
+    return live.with_silences(warehouse.sessions.read(parts)).where(day_id_of(F.col("first_time")).isin(*days))

@@ -1,4 +1,4 @@
-"""Keeping the day tables current as raw files arrive, however late."""
+"""Keeping the day tables and the search index current as raw files arrive, however late."""
 
 from collections.abc import Collection
 
@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetcells.functions.keys import day_of, terminal_of
 from fleetcells.operators import parse
-from fleetcells.operators.cells import GPS_FAMILY, READING_COLUMNS, ROW, from_columns
+from fleetcells.operators.cells import CELL, GPS_FAMILY, READING_COLUMNS, ROW, from_columns
+from fleetcells.operators.directory import with_line
+from fleetcells.operators.documents import DOCUMENT_ID
 from fleetcells.operators.joins import narrowed
 from fleetcells.operators.reads import wide_rows
+from fleetcells.plans.delivery import staged_lines
 from fleetcells.runtime import materialize_with, side_by_side
+from fleetcells.sources.dataset import KeyedDataset
 from fleetcells.sources.manifest import Edit
 from fleetcells.sources.store import Store, now_ms
 from fleetcells.sources.warehouse import Warehouse
 from fleetcells.streaming.batches import Pace, start_stream
 
 _COLUMNS = READING_COLUMNS | {"n_lines": (GPS_FAMILY, "N_LINES")}
+# A row has one such column for each date that was put to it. It names the day of that put's document.
+_FILED_UNDER = "FILED_UNDER_"
 
 
 def _stored_rows(cells: DataFrame) -> DataFrame:
@@ -42,37 +49,62 @@ def _upsert(store: Store, readings: DataFrame) -> list[Edit]:
         stored = _stored_rows(narrowed(store.unmerged(filled), ROW, rows.select(*ROW)))
         rows = _greatest_readings(rows.union(stored.join(rows, list(ROW), "left_semi")))
     values = {qualifier: F.col(name).cast("string") for name, (_, qualifier) in _COLUMNS.items()}
-    cells = from_columns(rows, GPS_FAMILY, values).withColumn("cell_version", F.col("version"))
+    cells = from_columns(rows, GPS_FAMILY, values).withColumn("cell_version", F.col("version")).select(*CELL)
+    links = arrived.select(*ROW, day_of("gpssj").alias("date"), "version").distinct()
+    links = links.selectExpr(*ROW, f"'{GPS_FAMILY}'", f"'{_FILED_UNDER}' || date", "version", "date")
     return side_by_side(
         store.spark,
         lambda: store.create_missing(figures["days"], GPS_FAMILY),
-        lambda: store.put(cells, unique=True),
+        lambda: store.put(cells.union(links), unique=True),
     )
 
 
+def _documents(readings: DataFrame, bus_info: DataFrame) -> DataFrame:
+    latest = readings.groupBy(day_of("gpssj").alias("day_id"), "row_key").agg(F.max("gpssj").alias("gpssj"))
+    return with_line(latest.withColumn("zdbh", terminal_of("row_key")), bus_info)
+
+
 def _raw_batch(warehouse: Warehouse, raw_lines: DataFrame) -> list[Edit]:
-    parsed = parse.parse_raw_lines(raw_lines)
     # Streamed text has no line ids, and without any, equal lines would count as one in the quarantine.
-    line_id = F.coalesce("line_id", F.monotonically_increasing_id())
-    malformed = parse.malformed_raw(parsed).withColumn("line_id", line_id)
-    upserted, rejects = side_by_side(
-        warehouse.spark,
-        lambda: _upsert(warehouse.store, parse.good(parsed)),
-        lambda: warehouse.quarantine.add_lines("keep_day_tables", malformed),
-    )
-    return [*upserted, rejects]
+    numbered = raw_lines.withColumn("line_id", F.coalesce("line_id", F.monotonically_increasing_id()))
+    unfit = [name for name, table in warehouse.store.tables().items() if GPS_FAMILY not in table.families]
+    reason = F.coalesce("reason", F.when(F.col("day_id").isin(*unfit), parse.FAMILY_MISSING))
+    with staged_lines(parse.parse_raw_lines(numbered).withColumn("reason", reason)) as parsed:
+        readings = parse.good(parsed.rows)
+        refused = parsed.rows.where(F.col("reason").isin(*parse.MALFORMED_RAW, parse.FAMILY_MISSING))
+        upserted, *others = side_by_side(
+            warehouse.spark,
+            lambda: _upsert(warehouse.store, readings),
+            lambda: warehouse.index.upsert(_documents(readings, warehouse.bus_info.read()), keep_line=True),
+            lambda: warehouse.quarantine.add_lines("keep_day_tables", refused, is_streamed=True),
+        )
+    return [*upserted, *others]
 
 
 def keep_day_tables(warehouse: Warehouse, raw_lines: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-    """Upsert the local terminals' raw lines into their day tables, creating those that are missing.
+    """Upsert the local terminals' raw lines into their day tables and the search index, both in one step.
 
     A row keeps its greatest time and position, and in `N_LINES` the number of lines that it was sent.
+    Every line, even a superseded one, files a document under its own date. Missing tables are created.
+    Lines for a table without the family are quarantined, like malformed ones, and hold up no other day.
     """
-    return start_stream(
-        warehouse, "day_tables", raw_lines, _raw_batch, lambda now: [now.store.stored, now.quarantine], pace
-    )
+
+    def kept(now: Warehouse) -> list[KeyedDataset]:
+        return [now.store.stored, now.index.stored, now.quarantine]
+
+    return start_stream(warehouse, "day_tables", raw_lines, _raw_batch, kept, pace)
 
 
 def day_rows(warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
     """The day tables' current readings, with `n_lines`."""
     return _stored_rows(warehouse.store.unmerged(days)).drop("version").withColumnRenamed("table_name", "day_id")
+
+
+def indexed_rows(warehouse: Warehouse) -> DataFrame:
+    """Each streamed row's current reading, once for every document that its lines have filed."""
+    cells = warehouse.store.unmerged()
+    links = cells.where((F.col("family") == GPS_FAMILY) & F.col("qualifier").startswith(_FILED_UNDER))
+    links = links.selectExpr(*ROW, "cell_value AS day_id").distinct()
+    documents = warehouse.index.documents().drop("gpssj")
+    joined = links.join(wide_rows(cells, READING_COLUMNS), list(ROW)).join(documents, list(DOCUMENT_ID))
+    return joined.select(*ROW, "day_id", *parse.READING, "zdbh", "xlmc")

@@ -6,6 +6,7 @@ from random import Random
 
 from fleetcells.operators import graph, line_inference, proximity, speed_model
 from tests.support.compare import assert_same_rows, metres_between
+from tests.support.events import logged_work, named_work
 from tests.support.frames import BUS, OTHER_BUS, frame, reading
 
 DAY_S = 24 * 3600
@@ -27,9 +28,11 @@ def test_rides_go_forward_only_and_may_use_a_stop_that_is_passed_twice():
     assert found == {"hub": 0, "a": 1, "b": 2, "d": 2, "c": 3, "x": 3, "y": 4, "z": 5, "before": None}
 
 
-def test_a_journey_of_many_rides_does_not_slow_down_planning():
+def test_a_journey_of_many_rides_writes_each_call_and_stop_once(spark):
     routes = frame([(str(n), "", f"s{n:02d},s{n + 1:02d}", "") for n in range(31)], "bus_line")
-    assert_same_rows(graph.rides_from_hub(routes).select("rides"), [(None,), *((n,) for n in range(31))])
+    with named_work(spark, "long journey"):
+        assert_same_rows(graph.rides_from_hub(routes).select("rides"), [(None,), *((n,) for n in range(31))])
+    assert logged_work(spark)["long journey"].n_rows_written == 2 * 31 + 31
 
 
 def test_close_pairs_are_found_once_anywhere_on_earth(like_a_cluster):

@@ -9,7 +9,7 @@ from fleetcells.operators.parse import MalformedLineError
 from fleetcells.plans import day_files, loading
 from fleetcells.sources import text
 from tests.support.compare import assert_same_rows
-from tests.support.frames import BUS, DAY, NEXT_DAY, OTHER_BUS, day_line, raw_line, raw_lines
+from tests.support.frames import BUS, DAY, NEXT_DAY, OTHER_BUS, day_line, raw_line, raw_lines, write_text
 from tests.support.warehouses import add_cells, files_of, longitudes, quarantined
 
 
@@ -56,6 +56,13 @@ def test_rejects_are_filed_by_reason(warehouse):
     assert set(warehouse.quarantine.folders()) == {"too_few_fields", "foreign_terminal", "no_day"}
 
 
+def test_ordering_one_of_the_days_again_adds_no_reject(spark, warehouse, tmp_path):
+    root = write_text(tmp_path / "raw", {f"gps_history_{day}/gw.csv": [f"cut {day}"] * 2 for day in (DAY, NEXT_DAY)})
+    for days in (text.Days(), text.Days([NEXT_DAY])):
+        day_files.order_raw_days(warehouse, text.read_raw_folders(spark, root, days))
+        assert [line for _, line in quarantined(warehouse)] == [f"cut {DAY}"] * 2 + [f"cut {NEXT_DAY}"] * 2
+
+
 def test_refiling_rewrites_only_the_affected_days_and_a_rerun_adds_nothing(warehouse):
     late = raw_line(BUS, "07:00:00")
     delivery = raw_lines({DAY: [raw_line(BUS, "08:00:00")], NEXT_DAY: [raw_line(BUS, "08:00:00", day=NEXT_DAY), late]})

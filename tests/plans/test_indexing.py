@@ -2,9 +2,11 @@
 
 import pytest
 
-from fleetcells.plans import daily, directories, indexing
+from fleetcells.plans import daily, directories, indexing, searching
 from fleetcells.plans.tables import create_tables
+from fleetcells.sources.daily import UNDATED_PARTS
 from tests.support.compare import assert_same_rows
+from tests.support.events import logged_work, named_work
 from tests.support.frames import (
     BUS,
     DAY,
@@ -120,6 +122,31 @@ def test_replaying_the_log_again_does_not_undo_later_repairs(warehouse):
     assert_index(warehouse, document(BUS, "1路"), document(OTHER_BUS, None))
 
 
+def test_junk_times_keep_their_documents_in_a_few_folders(warehouse):
+    puts = [put(n, f"{BUS} {CLOCK}", ("GPSDATA", "GPSSJ", 1, str(1683000000 + n))) for n in range(5000)]
+    indexing.log_index_actions(warehouse, frame(puts, "mutations"))
+    indexing.replay_index_log(warehouse)
+    assert set(warehouse.index.stored.folders()) == set(warehouse.index_log.folders()) == set(UNDATED_PARTS)
+    assert warehouse.index.documents().select("day_id").distinct().count() == 5000
+    assert_same_rows(warehouse.index.documents(["1683000007", DAY]).select("gpssj"), [("1683000007",)])
+
+    indexing.rebuild_index(warehouse, ["1683000007"])
+    assert warehouse.index.documents().count() == 4999
+
+
+def test_searching_a_layered_day_shuffles_only_its_changes(spark, warehouse):
+    add_documents(warehouse, *(document(f"3201{n:06d}", "1路") for n in range(5000)))
+    add_documents(warehouse, document(BUS, "2路"), document(OTHER_BUS, "2路"))
+    requests = frame([(1, DAY, BUS, None, None, None), (2, DAY, UNLISTED_BUS, None, None, None)], "search_requests")
+    with named_work(spark, "layered search"):
+        assert_same_rows(warehouse.index.documents([DAY]).where(f"zdbh = '{BUS}'"), [document(BUS, "2路")])
+        hits = searching.search_index(warehouse, requests).rows
+        assert_same_rows(hits.select("request_id", "xlmc"), [(1, "2路"), (2, "1路")])
+    work = logged_work(spark)["layered search"]
+    assert max(map(sum, work.shuffled_rows.values())) < 20
+    assert any(f"EqualTo(zdbh,{BUS})" in plan for plan in work.plans)
+
+
 @pytest.mark.parametrize("stop_at", range(2, 7))
 def test_the_daily_chain_resumes_wherever_it_is_stopped(warehouse, stop_at):
     list_terminals(warehouse, {BUS: "1路"})

@@ -50,13 +50,20 @@ def test_each_region_is_one_sorted_file(warehouse):
     assert cells_by_file(warehouse, "row_key", "qualifier") == [cells_of(keys) for keys in regions]
 
 
-def test_a_region_that_is_too_large_for_one_task_is_cut_into_ordered_pieces(warehouse, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_FILE_RECORDS", 100)
+def test_a_large_region_stays_one_file_and_is_reported(warehouse, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(layout, "LARGE_FILE_READINGS", 100)
+    create_tables(warehouse, [DAY, NEXT_DAY], split_keys=["k090"])
+    job = loading.bulk_load_days(warehouse, day_lines({DAY: LINES, NEXT_DAY: LINES[:150]}))
+    assert cells_by_file(warehouse, "row_key", "qualifier") == [cells_of(KEYS[:90]), cells_of(KEYS[90:])]
+    assert job.report["oversized"] == [DAY]
+
+
+def test_on_request_regions_are_cut_between_rows_into_ordered_pieces(warehouse, like_a_cluster):
     create_tables(warehouse, [DAY], split_keys=["k090"])
-    job = loading.bulk_load_days(warehouse, day_lines({DAY: LINES}))
-    whole, *pieces = cells_by_file(warehouse, "row_key", "qualifier")
-    assert whole == cells_of(KEYS[:90])
-    assert len(pieces) > 2 and sum(pieces, []) == cells_of(KEYS[90:])
+    job = loading.bulk_load_days(warehouse, day_lines({DAY: LINES}), in_pieces=True)
+    pieces = cells_by_file(warehouse, "row_key", "qualifier")
+    assert len(pieces) > 4 and sum(pieces, []) == cells_of(KEYS)
+    assert all(cells == cells_of(sorted({key for key, _ in cells})) for cells in pieces)
     numbered = layout.with_file_position(job.rows).where("region = 1").select("pos", "row_key", "qualifier")
     assert_same_rows(numbered, [(pos, *cell) for pos, cell in enumerate(cells_of(KEYS[90:]), 1)])
 

@@ -60,6 +60,18 @@ def test_rows_are_put_only_if_all_of_their_families_are_declared(warehouse):
     assert_same_rows(warehouse.store.cells(), [jd("a", 3, "1")])
 
 
+def test_on_request_rows_with_an_undeclared_family_are_quarantined_and_the_others_put(warehouse):
+    create_tables(warehouse, [DAY])
+    create_tables(warehouse, [NEXT_DAY], families=["META"])
+    maps = [(DAY, "a", {"JD": ("1", 7)}), (DAY, "b", {"JD": ("2", None)}), (NEXT_DAY, "c", {"JD": ("3", 1)})]
+    values = "map<string, struct<cell_value: string, cell_version: bigint>>"
+    rows = frame([*maps, ("unknown", "empty", {})], f"table_name string, row_key string, values {values}")
+    for _ in range(2):
+        putting.put_rows(warehouse, rows, family="GPSDATA", version=3, strict=False)
+        assert_same_rows(warehouse.store.cells(), [jd("a", 7, "1"), jd("b", 3, "2")])
+        assert [reason for reason, _ in quarantined(warehouse)] == ["undeclared_family"]
+
+
 def test_deletes_hide_later_puts_of_old_versions_until_the_table_is_compacted(warehouse):
     add_cells(warehouse, jd("a", 1, "deleted"), jd("b", 1, "older"), jd("b", 2, "undone"))
     mutations = [delete(1, "a", stamp_ms=5), delete(2, "b", ("GPSDATA", "JD", 2))]
@@ -85,6 +97,29 @@ def test_scrubbing_again_deletes_nothing(warehouse):
     assert longitudes(warehouse) == {(DAY, "b"): "112"}
 
 
+def test_a_correction_shows_after_a_scrub_even_beside_a_source_from_the_future(warehouse):
+    add_cells(warehouse, jd("a", 1, "0"), (DAY, "a", "GPSDATA", "WD", 1, "0"), (DAY, "a", "META", "SRC", 2**62, "x"))
+    deleting.scrub_missing_fixes(warehouse)
+    add_cells(warehouse, jd("a", 2, "112"))
+    assert_same_rows(warehouse.store.cells(), [jd("a", 2, "112")])
+
+
+def test_listed_rows_lose_their_families_or_columns_and_their_documents_together(warehouse):
+    notes = [(DAY, key, "META", "NOTE", version, "x") for key in "abc" for version in (5, 6)]
+    add_cells(warehouse, *notes, jd("a", 1, "1"), jd("b", 1, "1"))
+    add_documents(warehouse, *((DAY, key, BUS, "time", None) for key in "abcd"))
+    keys = frame([(DAY, "a"), (DAY, "a"), (DAY, "d")], "table_name string, row_key string")
+    lists = frame([(DAY, "b", ["JD"]), (DAY, "c", [])], "table_name string, row_key string, columns array<string>")
+    arguments = {"families": ["META"], "family": "GPSDATA", "up_to": 5}
+    with failing_publish(), pytest.raises(OSError):
+        deleting.delete_listed(warehouse, keys, lists, **arguments)
+    assert (reopened(warehouse).store.cells().count(), reopened(warehouse).index.documents().count()) == (8, 4)
+
+    deleting.delete_listed(warehouse, keys, lists, **arguments)
+    assert_same_rows(warehouse.store.cells(), [*notes[1:], jd("a", 1, "1")])
+    assert_same_rows(warehouse.index.documents().select("row_key"), [("c",)])
+
+
 def test_a_purge_takes_rows_and_documents_together(warehouse):
     list_terminals(warehouse, {BUS: "1路"})
     keys = [f"{bus} 08:00:00" for bus in (BUS, UNLISTED_BUS)]
@@ -157,6 +192,20 @@ def test_a_snapshot_brings_a_dropped_table_back(warehouse):
         maintenance.restore_snapshot(warehouse, "first")
 
 
+def test_several_snapshots_are_restored_at_once_and_unknown_ones_reported(warehouse):
+    saved = [jd("a", 1, "then", table) for table in (DAY, NEXT_DAY)]
+    add_cells(warehouse, *saved)
+    maintenance.snapshot_tables(warehouse, name="{table}")
+    for _ in range(2):
+        add_cells(warehouse, jd("a", 2, "now"), jd("a", 2, "now", NEXT_DAY))
+        with failing_publish(), pytest.raises(OSError):
+            maintenance.restore_snapshots(warehouse, [DAY, NEXT_DAY])
+        assert set(longitudes(warehouse).values()) == {"now"}
+        job = maintenance.restore_snapshots(warehouse, [DAY, NEXT_DAY, "other"])
+        assert job.report == {"restored": [DAY, NEXT_DAY], "unknown": ["other"]}
+        assert_same_rows(warehouse.store.cells(), saved)
+
+
 def test_split_regions_are_recorded_and_need_no_further_split(warehouse):
     create_tables(warehouse, [DAY], split_keys=["b5"])
     add_cells(warehouse, *(jd(key, 1, "1") for key in "abcdefgh"))

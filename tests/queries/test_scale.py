@@ -1,15 +1,17 @@
 """Every query, run as if its tables were huge and a quarter of their rows had the same key.
 
 All limits are scaled down so that nothing is small enough to broadcast and no hot group fits a task.
+Bulk loads are written in pieces, as a table with a hot region has to be: whole files are one task each.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
 from fleetcells.operators import days, joins, layout, ordered, ranges
 from fleetcells.queries.named import named_queries
-from fleetcells.sources import text
+from fleetcells.sources import store, text
 from tests.support.events import WORK, logged_work
 from tests.support.hot import write_hot_tables
 
@@ -24,7 +26,6 @@ SETTINGS = {
 }
 LIMITS = [
     (joins, "MAX_BROADCAST_BYTES", 0),
-    (layout, "MAX_FILE_RECORDS", 500),
     (ordered, "SLICE_ROWS", 128),
     (days, "SLICE_ROWS", 128),
     (ranges, "BLOCK_ROWS", 32),
@@ -37,6 +38,10 @@ LARGEST_SHARE = 0.2
 GATHERS_A_KEY = {"readings_per_key"}
 
 
+def arrange_in_pieces(records, tables, chosen):
+    return layout.arrange_in_files(records, tables, replace(chosen, in_pieces=True))
+
+
 @pytest.fixture(scope="module")
 def work(spark, sample, tmp_path_factory):
     folder = tmp_path_factory.mktemp("hot")
@@ -52,6 +57,7 @@ def work(spark, sample, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         for limit in LIMITS:
             patch.setattr(*limit)
+        patch.setattr(store, "arrange_in_files", arrange_in_pieces)
         list(pool.map(run, named_queries()))
     return logged_work(spark)
 

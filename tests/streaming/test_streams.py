@@ -11,12 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetcells import Warehouse
+from fleetcells.plans.tables import create_tables
 from fleetcells.queries import streams_sql
 from fleetcells.sources.tables import stream_parquet
 from fleetcells.streaming import feed, mutations, raw_days
 from fleetcells.streaming.batches import Pace
 from tests.support.compare import assert_same_rows
-from tests.support.frames import BUS, DAY, delete, put, reading, time_on, write_parquet
+from tests.support.frames import BUS, DAY, NEXT_DAY, delete, put, raw_line, reading, time_on, write_parquet
 from tests.support.warehouses import failing_publish, list_terminals, quarantined, reopened
 
 ONCE = Pace(once=True, attempts=1, retry_wait_s=0)
@@ -49,6 +50,13 @@ CASES = [
         streams_sql.STREAM_STORE_UPKEEP,
     ),
     Case(raw_days.keep_day_tables, "raw_lines", (), raw_days.day_rows, streams_sql.STREAM_RAW_DAYS),
+    Case(
+        raw_days.keep_day_tables,
+        "raw_lines",
+        ("store_tables", "bus_info"),
+        raw_days.indexed_rows,
+        streams_sql.STREAM_RAW_DAYS_TO_STORE_AND_INDEX,
+    ),
     Case(feed.keep_positions, "gps_readings", ("bus_info",), feed.positions, streams_sql.STREAM_LATEST_POSITIONS),
     Case(feed.keep_line_counts, "gps_readings", ("bus_info",), feed.line_counts, streams_sql.STREAM_LINE_COUNTS),
     Case(feed.keep_sessions, "gps_readings", (), feed.sessions, streams_sql.STREAM_TERMINAL_SESSIONS),
@@ -104,6 +112,38 @@ def test_a_late_reading_joins_two_sessions(warehouse, deliver):
     assert_same_rows(feed.sessions(warehouse).select("n_readings", "silent_before_s"), [(3, None)])
 
 
+def test_a_session_across_midnight_is_one_stored_row(warehouse, deliver):
+    midnight, day_s = 16 * 3600, 24 * 3600
+    times = [0, midnight - 500, midnight + 500, midnight + day_s + 500, midnight + 2 * day_s]
+    deliver(feed.keep_sessions, "gps_readings", [reading(n, BUS, seconds) for n, seconds in enumerate(times)])
+    deliver(feed.keep_sessions, "gps_readings", [reading(8, BUS, midnight)])
+    deliver(feed.keep_sessions, "gps_readings", [reading(9, BUS, midnight + 1100)])
+    assert sorted(row.n_readings for row in warehouse.sessions.read().collect()) == [1, 1, 1, 4]
+    assert_same_rows(feed.sessions(warehouse, ["20230524"]).select("silent_before_s"), [(day_s - 600.0,)])
+
+
+def test_a_table_without_the_family_holds_up_no_other_day(warehouse, deliver):
+    create_tables(warehouse, [NEXT_DAY], families=["META"])
+    list_terminals(warehouse, {BUS: "1路"})
+    line = raw_line(BUS, "08:00:00")
+    lines = [(None, f"gps_history_{day}", "gw.csv", line) for day in (DAY, NEXT_DAY)]
+    for _ in range(2):
+        deliver(raw_days.keep_day_tables, "raw_lines", lines)
+    assert_same_rows(raw_days.day_rows(warehouse).select("day_id", "n_lines"), [(DAY, 2)])
+    assert_same_rows(warehouse.index.documents(), [(DAY, KEY, BUS, time_on(DAY, "08:00:00"), "1路")])
+    assert quarantined(warehouse) == [("family_missing", line)] * 2
+
+
+@pytest.mark.parametrize(("keep_s", "is_freed"), [(0, True), (3600, False)])
+def test_a_stream_frees_the_layers_that_it_compacted_long_enough_ago(spark, warehouse, tmp_path, keep_s, is_freed):
+    for n in range(3):
+        write_parquet(tmp_path / "inbox" / f"{n}.parquet", [reading(n, BUS, n)], "gps_readings")
+    readings = stream_parquet(spark, str(tmp_path / "inbox"), "gps_readings", files_per_batch=1)
+    feed.keep_positions(warehouse, readings, replace(ONCE, max_layers=2, keep_superseded_s=keep_s)).awaitTermination()
+    assert (reopened(warehouse).superseded_folders() == []) == is_freed
+    assert_same_rows(feed.positions(reopened(warehouse)).select("reading_id"), [(2,)])
+
+
 def test_a_document_keeps_its_line_until_a_delete_however_late_that_comes(warehouse, deliver):
     def lines():
         return [document.xlmc for document in warehouse.index.documents().collect()]

@@ -2,6 +2,8 @@
 
 import json
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -13,17 +15,28 @@ WORK = "tests.work"
 
 @dataclass
 class Work:
-    """The plans that ran, the rows that each stage's tasks got from a shuffle, and the tasks that failed to."""
+    """The plans that ran, the rows that each stage's tasks got from a shuffle, and some totals over all tasks."""
 
     plans: set[str] = field(default_factory=set)
     shuffled_rows: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
     n_failed_fetches: int = 0
+    n_text_lines_read: int = 0
+    n_rows_written: int = 0
+
+
+@contextmanager
+def named_work(spark: SparkSession, name: str) -> Iterator[None]:
+    spark.sparkContext.setLocalProperty(WORK, name)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(WORK, None)
 
 
 def logged_work(spark: SparkSession) -> dict[str, Work]:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    works, plans, of_stage = defaultdict(Work), {}, {}
+    works, plans, of_stage, text_stages = defaultdict(Work), {}, {}, set()
     with log.open() as lines:
         for event in (json.loads(line) for line in lines if line.endswith("\n")):
             if "physicalPlanDescription" in event:
@@ -31,8 +44,13 @@ def logged_work(spark: SparkSession) -> dict[str, Work]:
             elif event["Event"] == "SparkListenerStageSubmitted" and WORK in event["Properties"]:
                 work = of_stage[event["Stage Info"]["Stage ID"]] = works[event["Properties"][WORK]]
                 work.plans.add(plans.get(event["Properties"].get("spark.sql.execution.id"), ""))
+                if any("Scan text" in rdd.get("Scope", "") for rdd in event["Stage Info"]["RDD Info"]):
+                    text_stages.add(event["Stage Info"]["Stage ID"])
             elif event["Event"] == "SparkListenerTaskEnd" and (work := of_stage.get(event["Stage ID"])):
                 work.n_failed_fetches += event["Task End Reason"]["Reason"] == "FetchFailed"
                 if metrics := event.get("Task Metrics"):
                     work.shuffled_rows[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+                    work.n_rows_written += metrics["Output Metrics"]["Records Written"]
+                    if event["Stage ID"] in text_stages:
+                        work.n_text_lines_read += metrics["Input Metrics"]["Records Read"]
     return dict(works)
