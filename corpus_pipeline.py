@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcells.llm import bpe, exact, mixing, quality, simhash
 from fleetcells.llm.corpus import read_corpus_table
 from fleetcells.llm.queries import quality_model, token_digests
-from fleetcells.runtime import new_scratch_folder
+from fleetcells.runtime import ScratchTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +48,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read from there."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_scratch_folder(spark)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Apply the stages to the table `documents`.
+
+    Each result is written to the shared folder as Parquet, and removed once the next one is there.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for _, stage in STAGES:
+        result = ScratchTable(stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        docs, previous = result.rows, result
     return docs

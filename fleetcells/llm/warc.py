@@ -21,7 +21,7 @@ from fleetcells.llm.warc_records import Gap, Record, digest_bytes, record_member
 from fleetcells.operators.joins import measured
 
 MIN_REVISIT_BYTES = 1000
-FILE_BYTES = 16 << 20
+FILE_BYTES = 64 << 20
 GZIP_LEVEL = 4
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
