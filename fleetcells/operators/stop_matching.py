@@ -32,15 +32,25 @@ _PLACEMENTS = "route_id string, xlmc string, stop_name string, place bigint"
 
 
 def _agreements(stops: DataFrame, hops: DataFrame) -> DataFrame:
-    """For a line's names and places, how far the other lines with the name are those with the place, up to 1."""
-    visits = hops.selectExpr("xlmc", "explode(array(origin, goal)) AS place").distinct()
-    names = stops.select("xlmc", "stop_name").distinct()
-    options = materialize(names.join(visits, "xlmc"))
-    counted = options
-    for name, key in {"both": ["stop_name", "place"], "naming": ["stop_name"], "visiting": ["place"]}.items():
-        others = options.groupBy(*key).agg((F.count_distinct("xlmc") - 1).alias(name))
-        counted = skew_join(counted, others.where(F.col(name) > 0), key)
-    return counted.selectExpr("xlmc", "stop_name", "place", "2 * `both` / (naming + visiting) AS agreement")
+    """For a line's names and places, how far the other lines with the name are those with the place, up to 1.
+
+    A line's `presence` at a place is full from half its usual traffic on, so a mislisted bus counts for little.
+    """
+    traffic = hops.select("xlmc", "n_hops", F.explode(F.array("origin", "goal")).alias("place"))
+    traffic = traffic.groupBy("xlmc", "place").agg(F.expr("double(sum(n_hops)) AS n"))
+    usual = traffic.groupBy("xlmc").agg(F.expr("sum(n * n) / sum(n) AS usual"))
+    visits = traffic.join(usual, "xlmc").selectExpr("xlmc", "place", "least(1, 2 * n / usual) AS presence")
+    options = materialize(stops.select("xlmc", "stop_name").distinct().join(visits, "xlmc"))
+
+    totals = [
+        options.groupBy("stop_name", "place").agg(F.sum("presence").alias("agreeing")),
+        options.groupBy("stop_name").agg(F.count_distinct("xlmc").alias("naming")),
+        visits.groupBy("place").agg(F.sum("presence").alias("visiting")),
+    ]
+    for total in totals:
+        options = skew_join(options, total, total.columns[:-1])
+    agreement = "round(2 * (agreeing - presence) / (naming - 1 + visiting - presence), 6) AS agreement"
+    return options.where("agreeing > presence").selectExpr("xlmc", "stop_name", "place", agreement)
 
 
 def _aligner() -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -86,6 +96,7 @@ def _aligner() -> Callable[[pa.Table, pa.Table], pa.Table]:
                 if is_free and score > longer[origin, goal, False][0]:
                     longer[origin, goal, False] = score, placed | {name: goal}
             walks = longer
+        # Where nothing else tells a route from its reverse, its last stop is taken to be one that was seen.
         best = max(walks, key=lambda state: (round(walks[state][0], 6), not state[2]))
         return walks[best][1]
 
