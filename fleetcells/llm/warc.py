@@ -1,7 +1,7 @@
 """Writing web pages as WARC archives, and reading archives back even when they are damaged.
 
-Files go through Spark's own writer and reader, so they can be on any file system that Spark reaches,
-and a task that is lost or repeated leaves no partial or doubled archive.
+Files go through Spark's own writer, so they can be on any file system that Spark reaches, and a task
+that is lost or repeated leaves no partial or doubled archive.
 """
 
 import base64
@@ -12,6 +12,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from fleetcells.operators.joins import measured
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 64 << 20
+PIECE_BYTES = 64 << 20
 GZIP_LEVEL = 4
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -128,12 +130,18 @@ def _item_row(file: str, item: Record | Gap) -> dict:
     }
 
 
-def _salvaged(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces_of(path: str, piece_bytes: int) -> Iterator[bytes]:
+    system, name = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), ":/@"))
+    with system.open_input_stream(name, compression=None) as file:
+        yield from iter(partial(file.read, piece_bytes), b"")
+
+
+def _salvaged(piece_bytes: int, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({name: kind.replace("bigint", "int64") for name, kind in _ITEMS.items()})
     rows, n_bytes = [], 0
     for batch in files:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for item in salvage(content.as_py()):
+            for item in salvage([content.as_py()] if content.is_valid else _pieces_of(path, piece_bytes)):
                 rows.append(_item_row(path, item))
                 n_bytes += 512 + len(rows[-1].get("payload", b""))
                 if n_bytes >= BATCH_BYTES:
@@ -162,14 +170,18 @@ class Archives:
         return gaps.selectExpr("file", "offset AS start", "gap_end AS end", "gap_reason AS reason")
 
 
-def read_archives(spark: SparkSession, path: str) -> Archives:
+def read_archives(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> Archives:
     """Read the plain or gzipped WARC files at `path`, checking each record's framing, checksum and digest.
 
-    Damage loses just the records that it touches. Empty files and folders hold nothing. A task holds a
-    whole file, so executors need a few times the largest one's size for each core; Spark's limit is 2 GB.
+    Damage loses just the records that it touches. Empty files and folders hold nothing. A task holds about
+    `piece_bytes` of a file at a time. Spark can only read a file whole, so larger ones are read through
+    PyArrow, and must be on a file system that it reaches.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return Archives(files.mapInArrow(_salvaged, ", ".join(f"`{name}` {kind}" for name, kind in _ITEMS.items())))
+    files = spark.read.format("binaryFile").load(path)
+    is_large = F.col("length") > piece_bytes
+    files = files.where(~is_large).select("path", "content").union(files.where(is_large).selectExpr("path", "NULL"))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in _ITEMS.items())
+    return Archives(files.mapInArrow(partial(_salvaged, piece_bytes), schema))
 
 
 def page_id_of(record_id: Column | str) -> Column:

@@ -4,18 +4,20 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-# A gzip member that inflates to more than this is taken for damage or an attack.
-MAX_MEMBER_BYTES = 1 << 30
+# A record or an inflated gzip member beyond this size couldn't be a value in Spark, and is logged as a gap.
+MAX_RECORD_BYTES = 1 << 30
+MAX_HEADER_BYTES = 1 << 18
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
-_FIELDS = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]{1,65536}+\r\n){1,1024}+)\r\n")
+_FIELDS = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
 _POSSIBLE_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _CHUNK_BYTES = 1 << 13
+_TRUNCATED = "truncated"
 
 
 class Record(NamedTuple):
@@ -68,7 +70,7 @@ def _check_digest(fields: dict[str, str], name: str, content: bytes) -> None:
 
 
 def _read_record(data: bytes, offset: int) -> tuple[list[Record], int]:
-    head = _FIELDS.match(data, offset)
+    head = _FIELDS.match(data, offset, offset + MAX_HEADER_BYTES)
     if not head:
         raise _Damage("no_record")
     lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")[:-1]
@@ -78,8 +80,10 @@ def _read_record(data: bytes, offset: int) -> tuple[list[Record], int]:
     if not is_complete or any(":" not in line or line.endswith(("WARC/1.0", "WARC/1.1")) for line in lines):
         raise _Damage("bad_header")
     end = head.end() + int(fields["content-length"])
+    if end - offset > MAX_RECORD_BYTES:
+        raise _Damage("oversized")
     if not data.startswith(_BLANK_LINE, end):
-        raise _Damage("truncated" if end + len(_BLANK_LINE) > len(data) else "bad_length")
+        raise _Damage(_TRUNCATED if end + len(_BLANK_LINE) > len(data) else "bad_length")
 
     block = data[head.end() : end]
     is_http = fields.get("content-type", "").startswith("application/http")
@@ -94,34 +98,50 @@ def _read_member(data: bytes, offset: int) -> tuple[list[Record | Gap], int]:
     inflater, content, end = zlib.decompressobj(_GZIP_WINDOW), bytearray(), offset
     while not inflater.eof:
         chunk = data[end : end + _CHUNK_BYTES]
-        if not chunk or len(content) > MAX_MEMBER_BYTES:
-            raise _Damage("oversized" if chunk else "truncated")
+        if not chunk or len(content) > MAX_RECORD_BYTES:
+            raise _Damage("oversized" if chunk else _TRUNCATED)
         try:
             content += inflater.decompress(chunk)
         except zlib.error as error:
             raise _Damage("bad_gzip") from error
         end += len(chunk) - len(inflater.unused_data)
-    inside = salvage(bytes(content), is_inflated=True)
+    inside = salvage([bytes(content)], is_inflated=True)
     return [Gap(offset, end, it.reason) if isinstance(it, Gap) else it._replace(offset=offset) for it in inside], end
 
 
-def salvage(data: bytes, is_inflated: bool = False) -> Iterator[Record | Gap]:
+def _moved(item: Record | Gap, n_bytes: int) -> Record | Gap:
+    item = item._replace(offset=item.offset + n_bytes)
+    return item._replace(end=item.end + n_bytes) if isinstance(item, Gap) else item
+
+
+def salvage(pieces: Iterable[bytes], is_inflated: bool = False) -> Iterator[Record | Gap]:
     """The sound records of an archive, plain or gzipped, and the gaps between them, in order.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks.
     Damage within an intact member gives a gap over that member, besides the records that it still holds.
+    The archive may be cut into `pieces` anywhere. Only the one with the current record is held.
     """
-    offset, gap = 0, None
-    while offset < len(data):
+    pieces, data, n_dropped = iter(pieces), b"", 0
+    offset, gap, has_more, is_cut = 0, None, True, False
+    while has_more or offset < len(data):
+        if has_more and (is_cut or len(data) - offset < MAX_HEADER_BYTES):
+            piece = next(pieces, None)
+            data, n_dropped = data[offset:] + (piece or b""), n_dropped + offset
+            offset, has_more, is_cut = 0, piece is not None, False
+            continue
         read = _read_member if data.startswith(_GZIP_MAGIC, offset) and not is_inflated else _read_record
         try:
             found, end = read(data, offset)
         except _Damage as damage:
-            gap = gap or Gap(offset, len(data), str(damage))
-            candidate = _POSSIBLE_START.search(data, offset + 1)
-            offset = candidate.start() if candidate else len(data)
+            if not (is_cut := has_more and str(damage) == _TRUNCATED):
+                gap = gap or Gap(n_dropped + offset, -1, str(damage))
+                candidate = _POSSIBLE_START.search(data, offset + 1)
+                # The last few bytes may be the first of a version line in the next piece.
+                offset = candidate.start() if candidate else max(offset + 1, len(data) - len(b"WARC/1.1\r"))
         else:
-            yield from [gap._replace(end=offset), *found] if gap else found
+            if gap:
+                yield gap._replace(end=n_dropped + offset)
+            yield from (_moved(item, n_dropped) for item in found)
             offset, gap = end, None
     if gap:
-        yield gap
+        yield gap._replace(end=n_dropped + len(data))

@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import pytest
 
-from fleetcells.llm import queries, warc
+from fleetcells.llm import queries, warc, warc_records
 from fleetcells.llm.warc_records import Gap, Record, record_member, salvage
 from tests.llm.support import documents, odd_documents, prose, rows_of
 from tests.support.compare import assert_same_rows
@@ -27,7 +27,7 @@ def expected_records(pages):
 
 
 def salvaged(data):
-    items = list(salvage(bytes(data)))
+    items = list(salvage([bytes(data)]))
     gaps = [item for item in items if isinstance(item, Gap)]
     return [item.payload for item in items if isinstance(item, Record)], gaps
 
@@ -68,6 +68,17 @@ def test_gaps_tell_which_check_failed():
     assert [gap.reason for gap in gaps] == [*damaged, "truncated"]
 
 
+def test_cutting_an_archive_into_pieces_changes_nothing(monkeypatch):
+    monkeypatch.setattr(warc_records, "MAX_HEADER_BYTES", 150)
+    chance, nested = random.Random(2), record_member({"WARC-Type": "resource"}, FORMS["plain"][0] * 3, level=0)
+    parts = chance.choices([*MEMBERS, *FORMS["plain"], nested, gzip.decompress(nested), b"W" * 700], k=60)
+    data = b"".join(part[: chance.choice([None, None, chance.randrange(len(part))])] for part in parts)
+    whole = list(salvage([data]))
+    assert {type(item) for item in whole} == {Record, Gap}
+    for size in (1, 7, 160, 1000):
+        assert list(salvage(data[start : start + size] for start in range(0, len(data), size))) == whole
+
+
 def test_a_file_gzipped_whole_is_read_and_an_archive_in_a_payload_is_not():
     nested = record_member({"WARC-Type": "resource"}, FORMS["plain"][0], level=0)
     assert salvaged(gzip.compress(b"".join(FORMS["plain"])) + nested) == ([*PAYLOADS, FORMS["plain"][0]], [])
@@ -82,7 +93,7 @@ def test_written_files_are_gzipped_records_and_survive_damage(spark, tmp_path):
     (tmp_path / "damaged").mkdir()
     (tmp_path / "damaged" / "empty.warc").touch()
     for number, file in enumerate(files):
-        (tmp_path / "damaged" / f"{number}.warc.gz").write_bytes(file.read_bytes()[100:])
+        (tmp_path / "damaged" / f"{number} é%20.warc.gz").write_bytes(file.read_bytes()[100:])
     archives = warc.read_archives(spark, str(tmp_path / "damaged"))
     found = archives.records.select(warc.page_id_of("record_id"), "url", "payload").collect()
     assert len(found) == 30 - len(files)
@@ -90,6 +101,7 @@ def test_written_files_are_gzipped_records_and_survive_damage(spark, tmp_path):
         assert url == f"http://example.org/{number}%20%C3%A9%0D%0AX:%20WARC/1%2E1"
         assert payload == pages[number][2].encode()
     assert_same_rows(archives.gaps.select("start", "reason"), [(0, "no_record")] * len(files))
+    assert_same_rows(warc.read_archives(spark, str(tmp_path / "damaged"), piece_bytes=500).items, archives.items)
 
 
 def test_files_are_rolled_and_a_huge_page_stays_whole(spark, tmp_path):
