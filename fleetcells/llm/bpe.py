@@ -8,6 +8,7 @@ such spelling leads to any place, so no place is visited twice, and the time is
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
@@ -28,7 +29,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that cuts a text into the pieces for which that file's merges were learned.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 1 << 18
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
+# A full memo of pieces takes about 100 MB.
+_MEMO_ENTRIES = 690_000
+# Two neighbours are remembered as one number to this base, a prime above any vocabulary's size.
+_PAIR_BASE = 16_769_023
 
 
 @dataclass(frozen=True)
@@ -88,12 +93,16 @@ class Encoder:
         self._pattern, self._is_too_new = regex.compile(vocabulary.pattern), _Memo(_is_too_new)
         self._spellings = [token.decode("latin-1") for token in vocabulary.tokens]
         self._ranks = {spelling: rank for rank, spelling in enumerate(self._spellings)}
+        self._halves = _Memo(self._last_merge)
+        self._shorter = [self._longest_prefix(spelling) for spelling in self._spellings]
+        self._lengths = [len(spelling) for spelling in self._spellings]
+        # It holds the tokens backwards, as it reports a match where that ends and the encoder asks where it starts.
         self._automaton = ahocorasick.Automaton()
         for spelling, rank in self._ranks.items():
-            self._automaton.add_word(spelling, (len(spelling) - 1, rank))
+            if self._halves[rank]:
+                self._automaton.add_word(spelling[::-1], rank)
         self._automaton.make_automaton()
-        self._shorter, self._halves = _Memo(self._longest_prefix), _Memo(self._last_merge)
-        self._fits = _Memo(lambda pair: self._compatible(*pair, len(self._spellings)))
+        self._fits = _Memo(lambda pair: self._compatible(*divmod(pair, _PAIR_BASE), len(self._spellings)))
         self._encoded = _Memo(self._encode_piece)
 
     def encode(self, text: str) -> np.ndarray:
@@ -101,16 +110,16 @@ class Encoder:
 
     def _pieces_of(self, text: str) -> list[str]:
         """The pattern's matches. Too new characters are cut as the unassigned symbols that they used to be."""
-        too_new = [] if text.isascii() else [ord(character) for character in set(text) if self._is_too_new[character]]
+        unusual = set() if text.isascii() else set(_BEYOND_LATIN.findall(text))
+        too_new = [ord(character) for character in unusual if self._is_too_new[character]]
         if not too_new:
-            return self._pattern.findall(text)
+            return self._pattern.findall(text, concurrent=False)
         matches = self._pattern.finditer(text.translate(dict.fromkeys(too_new, "\N{REPLACEMENT CHARACTER}")))
         return [text[match.start() : match.end()] for match in matches]
 
-    def _longest_prefix(self, token: int) -> int | None:
-        spelling = self._spellings[token]
-        prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
-        return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
+    def _longest_prefix(self, spelling: str) -> int | None:
+        prefixes = (self._ranks.get(spelling[:length]) for length in range(len(spelling) - 1, 0, -1))
+        return next((token for token in prefixes if token is not None and self._halves[token]), None)
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens that merge into `token`: itself twice for a byte, and none if no merges lead to it."""
@@ -142,35 +151,37 @@ class Encoder:
         spelling = piece.encode().decode("latin-1")
         if spelling in self._ranks:
             return array("i", [self._ranks[spelling]]).tobytes()
-        longest: list[int | None] = [None] * (len(spelling) + 1)
-        for last, (reach, token) in self._automaton.iter(spelling):
-            longest[last - reach] = token
+        # By the number of bytes that follow a place. Of the matches at one place, the longest comes first.
+        longest = dict(reversed(list(self._automaton.iter(spelling[::-1]))))
 
-        tokens, place, token = array("i"), 0, longest[0]
-        while place < len(spelling):
+        fits, lengths, shorter = self._fits, self._lengths, self._shorter
+        tokens, place = [], len(spelling) - 1
+        token = longest[place]
+        while place >= 0:
             if token is None:
                 dead_end = tokens.pop()
-                place, token = place - len(self._spellings[dead_end]), self._shorter[dead_end]
-            elif self._halves[token] and (not tokens or self._fits[tokens[-1], token]):
+                place, token = place + lengths[dead_end], shorter[dead_end]
+            elif not tokens or fits[tokens[-1] * _PAIR_BASE + token]:
                 tokens.append(token)
-                place += len(self._spellings[token])
-                token = longest[place]
+                place -= lengths[token]
+                token = longest.get(place)
             else:
-                token = self._shorter[token]
-        return tokens.tobytes()
+                token = shorter[token]
+        return array("i", tokens).tobytes()
 
 
-def _with_ids(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _with_ids(shared: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        encoder = encoder or Encoder(vocabulary)
-        ids = [encoder.encode(text) for text in batch["text"].to_pylist()]
+        # A Python worker keeps a broadcast value from task to task, and so the encoder with all it has learned.
+        if "encoder" not in shared:
+            shared["encoder"] = Encoder(Vocabulary(**shared))
+        ids = [shared["encoder"].encode(text) for text in batch["text"].to_pylist()]
         offsets = bounds_of(np.array([len(of_text) for of_text in ids])).astype(np.int32)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, np.concat(ids))})
 
 
-def _with_decoded(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokens = pa.array(vocabulary.tokens, pa.binary())
+def _with_decoded(shared: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens = pa.array(shared["tokens"], pa.binary())
     for batch in batches:
         ids = batch["ids"].flatten()
         known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
@@ -179,11 +190,11 @@ def _with_decoded(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _through(rows: DataFrame, vocabulary: Vocabulary, steps: list[Callable], schema: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.pattern))
+    shared = rows.sparkSession.sparkContext.broadcast({"tokens": vocabulary.tokens, "pattern": vocabulary.pattern})
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in steps:
-            batches = step(Vocabulary(*shared.value), batches)
+            batches = step(shared.value, batches)
         return batches
 
     return rows.mapInArrow(apply, schema)
