@@ -1,6 +1,24 @@
+import duckdb
 import pytest
 
+from tests.support.compare import assert_same_rows
+
 
 @pytest.fixture(scope="session")
 def corpus_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def assert_matches_sql(corpus_dir):
+    """Compare a result with that of DuckDB SQL over the same tables."""
+    database = duckdb.connect()
+    for name in ("documents", "pages"):
+        database.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
+
+    def compare(found, statement):
+        expected = database.sql(statement)
+        assert found.columns == expected.columns
+        assert_same_rows(found, expected.fetchall())
+
+    return compare

@@ -5,10 +5,10 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from fleetcells.llm import exact, queries
+from fleetcells.llm import exact, queries, queries_sql
 from tests.llm.support import documents, odd_documents, prose, rows_of, sha256
 from tests.support.compare import assert_same_rows
-from tests.support.events import WORK, logged_work
+from tests.support.events import logged_work, named_work
 
 
 def by_whole_texts(rows):
@@ -46,9 +46,8 @@ def test_blocks_with_one_sort_key_get_their_own_ranks_and_all_count_as_borders()
 
 def test_a_large_group_of_copies_is_spread_over_the_tasks_that_name_it(spark, like_a_cluster):
     rows = [(doc_id, prose(doc_id if doc_id % 2 else 0, 12)) for doc_id in range(8000)]
-    spark.sparkContext.setLocalProperty(WORK, __name__)
-    identities = exact.text_identities(documents(spark, rows), block_bytes=40)
-    spark.sparkContext.setLocalProperty(WORK, None)
+    with named_work(spark, __name__):
+        identities = exact.text_identities(documents(spark, rows), block_bytes=40)
     assert identities.select("level", "name").distinct().count() == 4001
     stages = [sizes for sizes in logged_work(spark)[__name__].shuffled_rows.values() if len(sizes) >= 8]
     assert all(max(sizes) < sum(sizes) / 4 for sizes in stages if sum(sizes) > 1000)
@@ -67,7 +66,8 @@ def test_of_two_spellings_of_a_text_under_one_id_one_is_kept(spark):
     assert_same_rows(found_for(spark, rows, 100), by_whole_texts(rows))
 
 
-def test_the_query_matches_a_comparison_of_whole_texts(spark, corpus_dir):
+def test_the_query_matches_a_comparison_of_whole_texts(spark, corpus_dir, assert_matches_sql):
     found = queries.exact_duplicate_groups(spark, corpus_dir)
     assert found.columns == ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
     assert_same_rows(found, by_whole_texts(rows_of(spark, corpus_dir)))
+    assert_matches_sql(found, queries_sql.EXACT_DUPLICATE_GROUPS)

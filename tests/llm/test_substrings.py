@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from fleetcells.llm import queries
+from fleetcells.llm import queries, queries_sql
 from fleetcells.llm.substrings import difference_cover, remove_repeated_passages
 from tests.llm.support import documents, odd_documents, plan_of, prose, rows_of, sha256, words_of
 from tests.support.compare import assert_same_rows, tuples
@@ -65,9 +65,10 @@ def test_a_period_beyond_the_window_is_refused(spark):
         remove_repeated_passages(documents(spark, []), window=5, period=7)
 
 
-def test_the_query_matches_brute_force_and_shuffles_texts_once(spark, corpus_dir):
+def test_the_query_matches_brute_force_and_sql_and_shuffles_texts_once(spark, corpus_dir, assert_matches_sql):
     expected = [(i, n, lost, sha256(kept)) for i, kept, n, lost in by_all_windows(rows_of(spark, corpus_dir))]
     found = queries.repeated_passages(spark, corpus_dir)
     assert_same_rows(found, expected)
     assert found.schema.simpleString() == "struct<doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string>"
     assert plan_of(found).count("FileScan") == 1
+    assert_matches_sql(found, queries_sql.REPEATED_PASSAGES)

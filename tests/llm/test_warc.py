@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import pytest
 
-from fleetcells.llm import queries, warc, warc_records
+from fleetcells.llm import queries, queries_sql, warc, warc_records
 from fleetcells.llm.warc_records import Gap, Record, record_member, salvage
 from tests.llm.support import documents, odd_documents, prose, rows_of
 from tests.support.compare import assert_same_rows
@@ -121,6 +121,8 @@ def test_odd_pages_and_copies_come_back(spark, tmp_path, rows):
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected_records(pages))
 
 
-def test_the_query_gives_back_every_page(spark, corpus_dir):
+def test_the_query_gives_back_every_page(spark, corpus_dir, assert_matches_sql):
     pages = rows_of(spark, corpus_dir, "page_id", "url", "html", table="pages")
-    assert_same_rows(queries.archived_pages(spark, corpus_dir), expected_records(pages))
+    found = queries.archived_pages(spark, corpus_dir)
+    assert_same_rows(found, expected_records(pages))
+    assert_matches_sql(found, queries_sql.ARCHIVED_PAGES)
