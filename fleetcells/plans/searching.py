@@ -16,8 +16,8 @@ def _requested_days(requests: DataFrame, dataset: Dataset) -> list[str]:
 
 def search_index(warehouse: Warehouse, requests: DataFrame) -> JobResult:
     """Find each request's documents by terminal, line and time of day, and fetch their stored positions."""
-    days = _requested_days(requests, warehouse.index.stored)
-    hits = lookups.search_and_fetch(warehouse.index.documents(days), warehouse.store.unmerged(days), requests)
+    days, tables = (_requested_days(requests, each.stored) for each in (warehouse.index, warehouse.store))
+    hits = lookups.search_and_fetch(warehouse.index.documents(days), warehouse.store.unmerged(tables), requests)
     return JobResult(hits, {"days": days})
 
 

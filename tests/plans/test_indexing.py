@@ -134,6 +134,13 @@ def test_junk_times_keep_their_documents_in_a_few_folders(warehouse):
     assert warehouse.index.documents().count() == 4999
 
 
+def test_a_hit_in_a_table_that_is_no_date_gets_its_position(warehouse):
+    add_documents(warehouse, ("trial", *document(BUS, "1路")[1:]))
+    add_cells(warehouse, ("trial", f"{BUS} {CLOCK}", "GPSDATA", "JD", 1, "112.3"))
+    hits = searching.search_index(warehouse, frame([(1, "trial", BUS, None, None, None)], "search_requests")).rows
+    assert_same_rows(hits.select("jd"), [("112.3",)])
+
+
 def test_searching_a_layered_day_shuffles_only_its_changes(spark, warehouse):
     add_documents(warehouse, *(document(f"3201{n:06d}", "1路") for n in range(5000)))
     add_documents(warehouse, document(BUS, "2路"), document(OTHER_BUS, "2路"))
