@@ -30,8 +30,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
-# A full memo of pieces takes about 100 MB.
-_MEMO_ENTRIES = 690_000
+# A full memo of pieces takes about 25 MB.
+_MEMO_ENTRIES = 170_000
 # Two neighbours are remembered as one number to this base, a prime above any vocabulary's size.
 _PAIR_BASE = 16_769_023
 
@@ -67,7 +67,7 @@ def read_vocabulary(spark: SparkSession, path: str | None = None, pattern: str =
 
 
 class _Memo(dict):
-    """A function's results by argument. It forgets them all when it is full."""
+    """A function's results by argument. When full it forgets the later half, as frequent arguments come early."""
 
     def __init__(self, function: Callable[[Any], Any]) -> None:
         super().__init__()
@@ -76,7 +76,8 @@ class _Memo(dict):
     def __missing__(self, argument: Hashable) -> Any:
         result = self._function(argument)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            for _ in range(_MEMO_ENTRIES // 2):
+                self.popitem()
         self[argument] = result
         return result
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from fleetcells.llm import bpe, queries
 from fleetcells.runtime import local_frame
-from tests.llm.support import documents, odd_documents, plan_of, rows_of, sha256
+from tests.llm.support import documents, odd_documents, plan_of, prose, rows_of, sha256
 from tests.support.compare import assert_same_rows
 
 SINGLE_BYTES = tuple(bytes([byte]) for byte in range(256))
@@ -61,6 +61,13 @@ def test_a_token_that_no_merges_lead_to_is_used_only_for_a_whole_piece():
         assert encode(text).tolist() == merge(text)
 
 
+def test_full_memos_change_no_result(vocabulary, monkeypatch):
+    encoder, text = bpe.Encoder(vocabulary), prose(1, 3000)
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 100)
+    assert encoder.encode(text).tolist() == merging(vocabulary)(text)
+    assert len(encoder._encoded) <= 100 and len(encoder._fits) <= 100
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError, match="256 single bytes"):
         bpe.Vocabulary(SINGLE_BYTES[1:])
