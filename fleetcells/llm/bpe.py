@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcells.llm.batches import bounds_of, small_batches
-from fleetcells.llm.corpus import document_id, texts_of
+from fleetcells.llm.corpus import document_id, valid_texts_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -207,7 +207,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The names of special tokens are ordinary text. Null and empty texts give no ids. Null ids and repeated
     rows pass through, and other columns are ignored.
     """
-    return _through(texts_of(docs), vocabulary, [_with_ids], "doc_id bigint, ids array<int>")
+    return _through(valid_texts_of(docs), vocabulary, [_with_ids], "doc_id bigint, ids array<int>")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -219,4 +219,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`decode` of `encode`, in one Python process for each task instead of two."""
     steps = [_with_ids, _with_decoded]
-    return _through(texts_of(docs), vocabulary, steps, "doc_id bigint, ids array<int>, decoded binary")
+    return _through(valid_texts_of(docs), vocabulary, steps, "doc_id bigint, ids array<int>, decoded binary")

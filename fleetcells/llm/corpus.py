@@ -34,6 +34,11 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(document_id(), whole_text().alias("text"), *more)
 
 
+def valid_texts_of(docs: DataFrame) -> DataFrame:
+    """`texts_of` for tasks that decode the texts. Broken UTF-8 becomes replacement characters."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join `decisions` by `row_key`. A document's own columns are packed into `document`, where none can clash."""
     flat = measured(decisions.select("row_key.*", *decisions.drop("row_key").columns))

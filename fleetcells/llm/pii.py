@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetcells.llm.batches import small_batches
-from fleetcells.llm.corpus import texts_of
+from fleetcells.llm.corpus import valid_texts_of
 
 # The kinds that are told by their form alone, wherever they stand.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
@@ -226,4 +226,4 @@ def find_personal_data(docs: DataFrame, redact: bool = False) -> DataFrame:
             yield found.append_column("text", pa.array(map(redacted, texts, spans), pa.string())) if redact else found
 
     schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    return texts_of(docs).mapInArrow(scan, f"{schema}, text string" if redact else schema)
+    return valid_texts_of(docs).mapInArrow(scan, f"{schema}, text string" if redact else schema)

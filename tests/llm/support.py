@@ -76,6 +76,11 @@ def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigi
     return local_frame(spark, rows, schema).withColumns(dict.fromkeys(CLASHING, F.lit("extra"))).repartition(3)
 
 
+def broken_document(spark: SparkSession) -> DataFrame:
+    """One document whose text is an "a" and then, on purpose, a byte that is no UTF-8."""
+    return spark.range(1).selectExpr("id AS doc_id", "string(X'61FF') AS text")
+
+
 def rows_of(spark: SparkSession, data_dir: str, *columns: str, table: str = "documents") -> list[tuple]:
     chosen = spark.read.parquet(f"{data_dir}/{table}.parquet").select(*(columns or ("doc_id", "text")))
     return [tuple(row) for row in chosen.collect()]

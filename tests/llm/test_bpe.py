@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from fleetcells.llm import bpe, queries
 from fleetcells.runtime import local_frame
-from tests.llm.support import documents, odd_documents, plan_of, prose, rows_of, sha256
+from tests.llm.support import broken_document, documents, odd_documents, plan_of, prose, rows_of, sha256
 from tests.support.compare import assert_same_rows
 
 SINGLE_BYTES = tuple(bytes([byte]) for byte in range(256))
@@ -80,6 +80,10 @@ def test_odd_rows_are_encoded_and_come_back(spark, vocabulary, rows):
     assert_same_rows(found, [(doc_id, merge(text or ""), (text or "").encode()) for doc_id, text in rows])
 
 
+def test_broken_utf8_is_encoded_as_a_replacement_character(spark, vocabulary):
+    assert bpe.round_trip(broken_document(spark), vocabulary).first().decoded == "a\ufffd".encode()
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     rows = [(1, None), (2, [64, 65]), (3, [64, -1]), (4, [len(vocabulary.tokens)]), (5, [None])]
     found = bpe.decode(local_frame(spark, rows, "doc_id bigint, ids array<int>"), vocabulary)

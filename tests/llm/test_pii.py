@@ -7,7 +7,7 @@ import time
 import pytest
 
 from fleetcells.llm import pii, queries
-from tests.llm.support import documents, odd_documents, rows_of, sha256
+from tests.llm.support import broken_document, documents, odd_documents, rows_of, sha256
 from tests.support.compare import assert_same_rows
 
 SCANNER = pii.Scanner()
@@ -94,6 +94,10 @@ def test_clean_odd_rows_come_back_unchanged(spark, rows):
     assert_same_rows(found, [(doc_id, [], text or "") for doc_id, text in rows])
 
 
+def test_broken_utf8_is_read_as_a_replacement_character(spark):
+    assert pii.find_personal_data(broken_document(spark), redact=True).first().text == "a\ufffd"
+
+
 def test_spans_count_code_points_and_overlaps_are_redacted_once(spark):
     found = pii.find_personal_data(documents(spark, [(1, "😀é ann@10.0.0.1 and +1 555 555 0100.")]), redact=True)
     assert_same_rows(found, [(1, [("email", 3, 15), ("ip", 7, 15), ("phone", 20, 35)], "😀é <EMAIL> and <PHONE>.")])
