@@ -10,7 +10,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
 # A full memo of pieces takes about 25 MB.
 _MEMO_ENTRIES = 170_000
+# Longer pieces seldom recur, and would leave the memo's size without a bound.
+_MEMO_PIECE_CHARACTERS = 32
 # Two neighbours are remembered as one number to this base, a prime above any vocabulary's size.
 _PAIR_BASE = 16_769_023
 
@@ -67,14 +69,19 @@ def read_vocabulary(spark: SparkSession, path: str | None = None, pattern: str =
 
 
 class _Memo(dict):
-    """A function's results by argument. When full it forgets the later half, as frequent arguments come early."""
+    """A function's results by argument, but for arguments longer than any `max_length`.
 
-    def __init__(self, function: Callable[[Any], Any]) -> None:
+    When full it forgets the later half, as frequent arguments come early.
+    """
+
+    def __init__(self, function: Callable[[Any], Any], max_length: int | None = None) -> None:
         super().__init__()
-        self._function = function
+        self._function, self._max_length = function, max_length
 
-    def __missing__(self, argument: Hashable) -> Any:
+    def __missing__(self, argument: Any) -> Any:
         result = self._function(argument)
+        if self._max_length and len(argument) > self._max_length:
+            return result
         if len(self) >= _MEMO_ENTRIES:
             for _ in range(_MEMO_ENTRIES // 2):
                 self.popitem()
@@ -104,7 +111,7 @@ class Encoder:
                 self._automaton.add_word(spelling[::-1], rank)
         self._automaton.make_automaton()
         self._fits = _Memo(lambda pair: self._compatible(*divmod(pair, _PAIR_BASE), len(self._spellings)))
-        self._encoded = _Memo(self._encode_piece)
+        self._encoded = _Memo(self._encode_piece, _MEMO_PIECE_CHARACTERS)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._encoded.__getitem__, self._pieces_of(text))), np.int32)
@@ -153,7 +160,10 @@ class Encoder:
         if spelling in self._ranks:
             return array("i", [self._ranks[spelling]]).tobytes()
         # By the number of bytes that follow a place. Of the matches at one place, the longest comes first.
-        longest = dict(reversed(list(self._automaton.iter(spelling[::-1]))))
+        longest = [None] * len(spelling)
+        for place, token in self._automaton.iter(spelling[::-1]):
+            if longest[place] is None:
+                longest[place] = token
 
         fits, lengths, shorter = self._fits, self._lengths, self._shorter
         tokens, place = [], len(spelling) - 1
@@ -165,7 +175,7 @@ class Encoder:
             elif not tokens or fits[tokens[-1] * _PAIR_BASE + token]:
                 tokens.append(token)
                 place -= lengths[token]
-                token = longest.get(place)
+                token = longest[place]
             else:
                 token = shorter[token]
         return array("i", tokens).tobytes()

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,18 @@ def test_full_memos_change_no_result(vocabulary, monkeypatch):
     assert len(encoder._encoded) <= 100 and len(encoder._fits) <= 100
 
 
+def test_a_long_run_with_many_matches_takes_little_memory_and_is_not_remembered(vocabulary):
+    encoder, text = bpe.Encoder(vocabulary), "-" * 20_000
+    tracemalloc.start()
+    try:
+        ids = encoder.encode(text)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.tolist() == merging(vocabulary)(text)
+    assert peak_bytes < 40 * len(text) and text not in encoder._encoded
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError, match="256 single bytes"):
         bpe.Vocabulary(SINGLE_BYTES[1:])
