@@ -13,7 +13,8 @@ MAX_HEADER_BYTES = 1 << 18
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
-_FIELDS = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
+# A header that was cut off runs into the next record's version line. Stopping there reads no line twice.
+_FIELDS = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++(?<!WARC/1\.[01])\r\n)*+)(\r\n)?")
 _POSSIBLE_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _CHUNK_BYTES = 1 << 13
@@ -75,9 +76,8 @@ def _read_record(data: bytes, offset: int) -> tuple[list[Record], int]:
         raise _Damage("no_record")
     lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")[:-1]
     fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-    is_complete = re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) and "warc-type" in fields
-    # A header that was cut off runs into the next record's version line.
-    if not is_complete or any(":" not in line or line.endswith(("WARC/1.0", "WARC/1.1")) for line in lines):
+    is_complete = head[2] and re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) and "warc-type" in fields
+    if not is_complete or any(":" not in line for line in lines):
         raise _Damage("bad_header")
     end = head.end() + int(fields["content-length"])
     if end - offset > MAX_RECORD_BYTES:

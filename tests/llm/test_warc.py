@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import time
 from itertools import accumulate
 
 import pytest
@@ -68,6 +69,12 @@ def test_gaps_tell_which_check_failed():
     assert [gap.reason for gap in gaps] == [*damaged, "truncated"]
 
 
+def test_a_long_run_of_cut_headers_is_one_gap_and_is_not_read_again_from_each():
+    damage, start = b"WARC/1.1\r\nWARC-Type: resource\r\n" * 5000, time.thread_time()
+    assert salvaged(damage + FORMS["plain"][0]) == ([PAYLOADS[0]], [Gap(0, len(damage), "bad_header")])
+    assert time.thread_time() - start < 2
+
+
 def test_cutting_an_archive_into_pieces_changes_nothing(monkeypatch):
     monkeypatch.setattr(warc_records, "MAX_HEADER_BYTES", 150)
     chance, nested = random.Random(2), record_member({"WARC-Type": "resource"}, FORMS["plain"][0] * 3, level=0)
