@@ -36,6 +36,8 @@ MOST_FOR_THREE_SEGMENTS = 1 << 30
 _PAIRS_AT_ONCE = 1 << 20
 # Blocks with this few pairs are tested in the join, so that chance matches don't leave it.
 _FEW_PAIRS = 16
+# Blocks with this many pairs are compared as a matrix, which saves listing the pairs.
+_MANY_PAIRS = 512
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -99,6 +101,12 @@ def _spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes[is_linked], nodes[roots][is_linked]
 
 
+def _close_pairs(a: np.ndarray, b: np.ndarray, max_distance: int) -> np.ndarray:
+    """As two rows, the close ones of the pairs that `a` and `b` make when stretched to one shape."""
+    is_close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+    return np.stack([side[is_close] for side in np.broadcast_arrays(a, b)])
+
+
 def _verified(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the fingerprints of each row's two blocks, about `_PAIRS_AT_ONCE` pairs at a time."""
     for batch in batches:
@@ -107,12 +115,17 @@ def _verified(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         own_starts, found_starts, n_pairs = bounds_of(n_own), bounds_of(n_found), n_own * n_found
         _, cuts = np.unique(bounds_of(n_pairs)[:-1] // _PAIRS_AT_ONCE, return_index=True)
         for rows in np.split(np.arange(batch.num_rows), cuts[1:]):
-            row, pair = members_of(n_pairs[rows])
-            row = rows[row]
+            small, large = rows[n_pairs[rows] < _MANY_PAIRS], rows[n_pairs[rows] >= _MANY_PAIRS]
+            row, pair = members_of(n_pairs[small])
+            row = small[row]
             in_own, in_found = np.divmod(pair, n_found[row])
-            a, b = own[own_starts[row] + in_own], found[found_starts[row] + in_found]
-            is_close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-            yield pa.record_batch(list(_spanning_forest(a[is_close], b[is_close])), ["a", "b"])
+            sides = [(own[own_starts[row] + in_own], found[found_starts[row] + in_found])]
+            sides += [
+                (own[own_starts[at] : own_starts[at + 1], None], found[found_starts[at] : found_starts[at + 1]])
+                for at in large
+            ]
+            close = np.hstack([_close_pairs(a, b, max_distance) for a, b in sides])
+            yield pa.record_batch(list(_spanning_forest(*close)), ["a", "b"])
 
 
 def _with_block_count(entries: DataFrame, crowded: Measured) -> DataFrame:
