@@ -48,12 +48,17 @@ def check_day_tables(warehouse: Warehouse, day_lines: DataFrame, *, strict: bool
 
 
 def create_day_tables(warehouse: Warehouse, day_lines: DataFrame, *, region_bytes: int = REGION_BYTES) -> JobResult:
-    """Create a pre-split table for each day that has none. The rows are the new regions and their sizes."""
-    n_lines, catalog = side_by_side(warehouse.spark, lambda: _lines_per_day(day_lines), warehouse.store.tables)
-    keys = days.line_keys(day_lines)
+    """Create a pre-split table for each day that has none. The rows are the new regions and their sizes.
+
+    The lines are read once, into counts by key. A day that has a table is counted as a whole.
+    """
+    catalog = warehouse.store.tables()
+    new_key = F.when(~F.col("table_name").isin(*catalog), F.col("row_key")).alias("row_key")
+    keys = materialize(days.line_keys(day_lines).groupBy("table_name", new_key).count())
+    n_lines = dict(keys.groupBy("table_name").sum("count").collect())
     created = _presplit(keys, {day: n_lines[day] for day in sorted(n_lines.keys() - catalog.keys())}, region_bytes)
     warehouse.publish(warehouse.store.define(created))
-    sizes = regions.region_totals(keys.distinct(), created, n_keys=F.count("*"))
+    sizes = regions.region_totals(keys, created, n_keys=F.count("*"))
     unfit = sorted(day for day in n_lines.keys() & catalog.keys() if GPS_FAMILY not in catalog[day].families)
     return JobResult(sizes, {"created": list(created), "lacking_family": unfit, "n_lines": n_lines})
 

@@ -32,6 +32,15 @@ def test_each_job_reads_its_day_files_once_and_leaves_no_scratch_table(spark, wa
     assert set(shared.glob("fleetcells-*")) == scratch
 
 
+def test_counting_splitting_and_sizing_new_tables_share_one_read(spark, warehouse, tmp_path):
+    root = write_text(tmp_path / "days", {DAY: [day_line(BUS, clock) for clock in CLOCKS * 2]})
+    with named_work(spark, "text of new tables"):
+        created = loading.create_day_tables(warehouse, read_day_files(spark, root), region_bytes=2560)
+        n_keys = [region.n_keys for region in created.rows.collect()]
+    assert (n_keys, created.report["n_lines"]) == ([10] * 5, {DAY: 100})
+    assert logged_work(spark)["text of new tables"].n_text_lines_read == 100
+
+
 def test_raw_folders_are_read_once_and_the_chain_reads_its_day_files_once(spark, warehouse, tmp_path):
     lines = ["cut", *(raw_line(BUS, clock) for clock in CLOCKS)]
     root = write_text(tmp_path / "raw", {f"gps_history_{DAY}/gw.csv": lines})
