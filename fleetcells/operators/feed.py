@@ -1,5 +1,7 @@
 """The health of the collector's feed. `readings` has the columns of the `gps_readings` table."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,14 @@ from fleetcells.functions.geo import is_position
 from fleetcells.functions.times import HOUR, SECOND, day_id_of, floor_micros, from_micros, to_micros
 from fleetcells.operators.cells import CELL, GPS_FAMILY, ROW, from_columns
 from fleetcells.operators.joins import skew_join
-from fleetcells.runtime import materialize
+from fleetcells.runtime import materialize, shuffle_tasks
 
 LATE_AFTER_S = 300
 # Quantiles are off by at most one part in this many of the rank.
 QUANTILE_ACCURACY = 1000
+# About how many readings one task turns into cells: enough to be worth a file, and a million cells at most.
+MIN_TASK_READINGS = 4096
+MAX_TASK_READINGS = 131_072
 
 
 def terminal_quality(readings: DataFrame) -> DataFrame:
@@ -69,8 +74,19 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
     )
 
 
+def _encoding_tasks(readings: DataFrame) -> int:
+    """How many tasks encode `readings`. Spark would size them by the readings, and not by their eight cells each."""
+    n_readings = readings.count()
+    n_worthwhile = min(shuffle_tasks(readings.sparkSession), n_readings // MIN_TASK_READINGS)
+    return max(1, n_worthwhile, math.ceil(n_readings / MAX_TASK_READINGS))
+
+
 def typed_cells(readings: DataFrame) -> DataFrame:
-    """Each reading with terminal and time as byte-valued cells of its day's table, at version `reading_id`."""
+    """Each reading with terminal and time as byte-valued cells of its day's table, at version `reading_id`.
+
+    A task gets a key range of bounded size, so it has few cells to sort and few days to write files for.
+    The versions of a busy row key can span tasks.
+    """
     time, reading_id = F.col("gps_time"), F.col("reading_id")
     hour = F.hour(time)
     values = {
@@ -89,5 +105,6 @@ def typed_cells(readings: DataFrame) -> DataFrame:
         .dropDuplicates(["reading_id"])
     )
     row_key = F.concat_ws(" ", "zdbh", F.regexp_extract(time.cast("string"), " ([0-9:]{8})", 1))
-    rows = distinct.withColumns({"table_name": day_id_of(time), "row_key": row_key}).sortWithinPartitions(*ROW)
+    keyed = distinct.withColumns({"table_name": day_id_of(time), "row_key": row_key})
+    rows = keyed.repartitionByRange(_encoding_tasks(readings), *ROW, "reading_id").sortWithinPartitions(*ROW)
     return from_columns(rows, GPS_FAMILY, values).withColumn("cell_version", reading_id).select(*CELL)

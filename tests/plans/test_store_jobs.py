@@ -1,12 +1,14 @@
 """Puts, deletes and upkeep of the store."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from fleetcells.operators import feed
 from fleetcells.plans import deleting, maintenance, putting
 from fleetcells.plans.tables import create_tables, drop_tables
 from fleetcells.sources.store import MissingFamilyError
 from tests.support.compare import assert_same_rows
-from tests.support.frames import BUS, DAY, NEXT_DAY, UNLISTED_BUS, day_lines, delete, frame, put
+from tests.support.frames import BUS, DAY, NEXT_DAY, UNLISTED_BUS, day_lines, delete, frame, put, reading
 from tests.support.warehouses import (
     add_cells,
     add_documents,
@@ -222,3 +224,13 @@ def test_the_archive_is_recorded_with_one_file_per_region_and_rebuilt_whole(ware
         assert len(warehouse.archive.tables()[maintenance.ARCHIVE_TABLE].split_keys) == n_regions - 1
         assert len(files_of(warehouse.archive.stored, maintenance.ARCHIVE_TABLE)) == n_regions
         assert warehouse.archive.cells().where("qualifier = 'JD'").count() == 6
+
+
+@pytest.mark.parametrize("seconds_apart", [1, 0], ids=["many row keys", "one row key"])
+def test_more_typed_readings_take_more_tasks_and_not_larger_ones(warehouse, monkeypatch, seconds_apart):
+    monkeypatch.setattr(feed, "MAX_TASK_READINGS", 50)
+    readings = [reading(n, BUS, n * seconds_apart) for n in range(1000)]
+    job = putting.put_typed_readings(warehouse, frame(readings + readings[:100], "gps_readings"))
+    n_cells = [pq.read_metadata(file).num_rows for file in files_of(warehouse.byte_store.stored, "20230522")]
+    assert max(n_cells) <= 2 * 50 * 8
+    assert_same_rows(job.rows.groupBy("cell_version").count(), [(n, 8) for n in range(1000)])
