@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fleetcells.functions.literals import value_for
 from fleetcells.operators.joins import measured
 from fleetcells.operators.regions import BYTES_PER_READING, REGION_BYTES, Tables, declares, with_region
-from fleetcells.runtime import shuffle_tasks
 
 MAX_FILES_PER_REGION = 32
 # Twice the number of readings that a region is meant to hold. Loads of more to a file are reported.
@@ -59,10 +58,10 @@ def arrange_in_files(records: DataFrame, tables: Tables, layout: Layout) -> Data
 
 
 def _deal_in_turn(placed: DataFrame, tables: Tables, files_per_region: int) -> DataFrame:
-    """Give the files to the tasks one after another. Hashing would give several to one task and none to the next."""
+    """Give each of a region's files a task of its own. Hashing would give several to one task and none to the next."""
     *first_regions, n_regions = accumulate((len(table.split_keys) + 1 for table in tables.values()), initial=0)
     region_no = value_for("table_name", dict(zip(tables, first_regions)), "int") + F.col("region")
-    n_tasks = max(1, min(n_regions * files_per_region, shuffle_tasks(placed.sparkSession)))
+    n_tasks = max(1, n_regions * files_per_region)
     return placed.repartitionById(n_tasks, region_no * files_per_region + F.col("file_no"))
 
 

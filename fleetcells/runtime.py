@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, Self
 
 import pyarrow as pa
@@ -99,6 +100,20 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """`rows` in a copy of their session that also has `settings`, so that jobs running beside them don't get those."""
+    spark, view = rows.sparkSession, f"fleetcells_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetcells.operators.cells import stamp
-from fleetcells.runtime import UNMARKED, local_frame
+from fleetcells.runtime import UNMARKED, local_frame, under_settings
 from fleetcells.sources.manifest import HighMark, Manifest, Mark, Write, unwritten_part
 
 PART_PREFIX = "part="
 ONLY_PART = "all"
+# Tasks can share a file only by whole row groups, and one of Parquet's default size holds a whole region.
+ROW_GROUP_ROWS = 500_000
+# Spark sorts all of a task's rows by folder unless the task may keep more files open than it writes.
+_NO_FOLDER_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def folder_label(value: Column) -> Column:
@@ -81,17 +85,30 @@ class Dataset:
         those that it names, even if no row is left for them. Rows that differ in `file_by` never
         share a file.
         """
+        return self._save(self._parquet_writer(rows, file_by, order), replace)
+
+    def add_sorted_files(self, rows: DataFrame, file_by: Column) -> Write:
+        """Add `rows` of which each task has one file's, in order already. They pass through without being held."""
+        with under_settings(rows, _NO_FOLDER_SORT) as passing:
+            return self._save(self._parquet_writer(passing, file_by, order=None), replace=None)
+
+    def clear(self, parts: Collection[str]) -> Write:
+        """Leave `parts` without rows."""
+        return Write(self.name, {}, self._as_seen(parts))
+
+    def _parquet_writer(
+        self, rows: DataFrame, file_by: Column | None, order: Sequence[Column | str] | None
+    ) -> DataFrameWriter:
         found = dict(rows.dtypes)
         for field in self._fields:
             if found.get(field.name) != field.dataType.simpleString():
                 raise TypeError(f"{self.name} needs {field.simpleString()}, not {found.get(field.name)}")
         folders = {"part": folder_label(self.part)} | ({} if file_by is None else {"file": file_by})
-        writer = rows.withColumns(folders).sortWithinPartitions(*folders, *order).write
-        return self._save(writer.partitionBy(*folders).format("parquet"), replace)
-
-    def clear(self, parts: Collection[str]) -> Write:
-        """Leave `parts` without rows."""
-        return Write(self.name, {}, self._as_seen(parts))
+        filed = rows.withColumns(folders)
+        if order is not None:
+            filed = filed.sortWithinPartitions(*folders, *order)
+        writer = filed.write.partitionBy(*folders).format("parquet")
+        return writer.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
 
     def _save(self, writer: DataFrameWriter, replace: Collection[str] | None) -> Write:
         path = self.manifest.files.new_folder(f"{self.name}/{self.manifest.write_no:08d}-")

@@ -17,6 +17,7 @@ from fleetcells.sources.manifest import Edit, Manifest, Write
 from fleetcells.sources.tables import SCHEMAS
 
 _COORDINATES = "table_name string, row_key string, family string, qualifier string, cell_version bigint"
+_FILED_CELL = (*CELL, "stamp", "region", "file_no")
 
 SNAPSHOT_NAME = "{table}_{time}"
 
@@ -44,6 +45,10 @@ def require_families(tables: Tables, *families: str) -> None:
             raise MissingFamilyError(f"table {name} lacks the families {', '.join(missing)}")
 
 
+def _file_label() -> Column:
+    return F.concat_ws("-", folder_label(F.col("family")), "region", "file_no")
+
+
 class Store:
     """A set of tables whose values are all text or all bytes.
 
@@ -142,10 +147,14 @@ class Store:
     ) -> Write:
         """Bulk load rows with distinct keys, whose `values` by qualifier go into one family.
 
-        The rows are shuffled whole and only then become cells, so each key travels once.
+        The rows are shuffled whole and only then become cells, so each key travels once. A task that
+        writes a whole file also sorts them first, so that it never holds that file's cells.
         """
-        arranged = arrange_in_files(rows.withColumn("family", F.lit(family)), tables, layout)
-        return self._write_files(self._stamped(from_columns(arranged.drop("family"), family, values), version))
+        arranged = arrange_in_files(rows.withColumn("family", F.lit(family)), tables, layout).drop("family")
+        if layout.in_pieces:
+            return self._write_files(self._stamped(from_columns(arranged, family, values), version))
+        cells = self._stamped(from_columns(arranged.sortWithinPartitions("row_key"), family, values), version)
+        return self.stored.add_sorted_files(cells.select(*_FILED_CELL), _file_label())
 
     def delete(self, markers: DataFrame) -> Write:
         """Record delete markers, as made by the functions in `operators.deletes`."""
@@ -254,7 +263,5 @@ class Store:
 
     def _write_files(self, arranged: DataFrame) -> Write:
         return self.stored.write(
-            arranged.select(*CELL, "stamp", "region", "file_no"),
-            order=["row_key", "qualifier", F.desc("cell_version")],
-            file_by=F.concat_ws("-", folder_label(F.col("family")), "region", "file_no"),
+            arranged.select(*_FILED_CELL), order=["row_key", "qualifier", F.desc("cell_version")], file_by=_file_label()
         )

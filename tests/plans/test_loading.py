@@ -1,5 +1,6 @@
 """Creating and bulk loading tables. The malformed lines are made up for the tests."""
 
+import re
 from bisect import bisect_right
 from collections import Counter
 
@@ -11,8 +12,10 @@ from fleetcells.operators.parse import MalformedLineError
 from fleetcells.operators.regions import BYTES_PER_READING, Table
 from fleetcells.plans import loading, maintenance
 from fleetcells.plans.tables import create_tables, drop_tables, truncate_tables
+from fleetcells.sources import dataset
 from fleetcells.sources.store import MissingFamilyError
 from tests.support.compare import assert_about_even, assert_same_rows
+from tests.support.events import logged_work, named_work
 from tests.support.frames import DAY, NEXT_DAY, day_lines, frame, put
 from tests.support.warehouses import add_cells, failing_publish, files_of, longitudes, quarantined, reopened
 
@@ -50,6 +53,36 @@ def test_each_region_is_one_sorted_file(warehouse):
     assert cells_by_file(warehouse, "row_key", "qualifier") == [cells_of(keys) for keys in regions]
 
 
+def test_each_region_has_its_own_task_which_sorts_rows_and_not_cells(spark, warehouse, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    with named_work(spark, "five regions"):
+        loading.create_and_load_days(warehouse, day_lines({DAY: LINES}), region_bytes=60 * BYTES_PER_READING)
+    assert cells_by_file(warehouse, "row_key", "qualifier") == [cells_of(KEYS[n : n + 60]) for n in range(0, 300, 60)]
+    tasks = {file.name.split("-")[1] for file in files_of(warehouse.store.stored, DAY)}
+    [plan] = [plan for plan in logged_work(spark)["five regions"].plans if "stack(" in plan]
+    last_to_first = re.findall(r"- (?:\* )?(Sort|Generate|Exchange) \(", plan)
+    assert (len(tasks), last_to_first[:3]) == (5, ["Generate", "Sort", "Exchange"])
+
+
+def test_several_tasks_can_read_one_region(warehouse, configure, monkeypatch):
+    monkeypatch.setattr(dataset, "ROW_GROUP_ROWS", 100)
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    loaded = loading.create_and_load_days(warehouse, day_lines({DAY: LINES})).rows
+    n_cells = Counter(loaded.selectExpr("spark_partition_id()").collect())
+    assert max(n_cells.values()) <= 300
+    numbered = layout.with_file_position(loaded).select("pos", "row_key", "qualifier")
+    assert_same_rows(numbered, [(pos, *cell) for pos, cell in enumerate(cells_of(KEYS), 1)])
+
+
+def test_a_load_follows_the_settings_of_its_session_and_leaves_them_alone(spark, warehouse, configure):
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    before = spark.conf.getAll, spark.catalog.listTables("global_temp")
+    loading.create_and_load_days(warehouse, day_lines({DAY: LINES}))
+    [file] = files_of(warehouse.store.stored, DAY)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "GZIP"
+    assert (spark.conf.getAll, spark.catalog.listTables("global_temp")) == before
+
+
 def test_a_large_region_stays_one_file_and_is_reported(warehouse, like_a_cluster, monkeypatch):
     monkeypatch.setattr(layout, "LARGE_FILE_READINGS", 100)
     create_tables(warehouse, [DAY, NEXT_DAY], split_keys=["k090"])
