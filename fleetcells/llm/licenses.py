Split each text into words once in license_notices

Symptom: license_notices used 342 CPU seconds a GB, half of it to count words and half to search.
Evidence: On 0.51 GB both passes split every text (87 and 85 s of JVM CPU, 512,820 rows read). Timed apart, the negated word class and the letter-by-letter translate took nearly all of that.
Fix: Split once, with a positive word class and a locale-independent lower, and keep only each text's template words for the counts and the index. Templates with words beyond ASCII still use translate.
Effect: at 0.6 GB of input CPU 678 -> 260 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5661 -> 842 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.04 GB, longest task 66 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 274 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,9 @@ indexed under the two words of its key phrases with the highest inverse document
 text's occurrence of such a word tells where the template would have to start. Where both words tell
 the same start, the key phrases are verified, and the rest of the template gives the score.
 
-The index is as small as the templates and is part of the plan, so only the word counts are shuffled.
+The texts are read and split into words once. The counts and the search both work on the template words
+that this leaves in the shared folder. The index is as small as the templates and is part of the plan, so
+only the word counts are shuffled.
 """
 
 import math
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from fleetcells.functions.literals import constant
 from fleetcells.llm.corpus import document_id, whole_text
 from fleetcells.llm.expressions import let
+from fleetcells.runtime import materialize
 
-# Runs of digits, lower-case letters and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of lower-case letters, digits and anything beyond ASCII. Java is far slower at the same class if it is negated.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _ENTRY = "struct<name: string, label: string, words: array<struct<word: string, is_key: boolean, share: double>>>"
 
@@ -82,18 +85,55 @@ TEMPLATES = (
 )
 
 
-def _words() -> Column:
-    lower_cased = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower_cased, F.lit(_WORD), 0)
+def _lower_cased(vocabulary: Sequence[str]) -> Column:
+    """The text, in which a word equals one of `vocabulary` if it differed from it only by the case of A-Z."""
+    if not all(word.isascii() for word in vocabulary):
+        return F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    # `lower` is much cheaper, and of the other letters that it changes only the Kelvin sign would end up in ASCII.
+    # The collation makes it independent of the machine's locale.
+    text = F.replace(whole_text(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def _words(vocabulary: Sequence[str]) -> Column:
+    return F.regexp_extract_all(_lower_cased(vocabulary), F.lit(_WORD), 0)
+
+
+def _present(words: Column, vocabulary: Sequence[str]) -> Column:
+    return F.array_distinct(F.filter(words, lambda word: word.isin(*vocabulary)))
 
 
 def inverse_frequencies(docs: DataFrame, words: Sequence[str]) -> dict[str, float]:
     """The smoothed IDF of each of `words` over all of `docs`."""
-    present = F.array_distinct(F.filter(_words(), lambda word: word.isin(*words)))
+    present = _present(_words(words), words)
     counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in words}
 
 
+def _template_words(docs: DataFrame, templates: Sequence[Template], vocabulary: Sequence[str]) -> DataFrame:
+    """Each row's `doc_id` and `n_words`, as `text` the words of `vocabulary` that it has, and its `outline`.
+
+    The outline has those words in their places, and an empty word for every other. A text that lacks a key word
+    of every template can't match, so its outline stays empty.
+    """
+    key_words = [[word for word, is_key in template.words() if is_key] for template in templates]
+    may_match = F.exists(
+        constant(key_words, "array<array<string>>"),
+        lambda keys: F.forall(keys, lambda key: F.array_contains("present", key)),
+    )
+    in_place = F.transform("words", lambda word: F.when(word.isin(*vocabulary), word).otherwise(""))
+    return (
+        docs.select(document_id(), _words(vocabulary).alias("words"))
+        .withColumn("present", _present(F.col("words"), vocabulary))
+        .select(
+            "doc_id",
+            F.size("words").cast("bigint").alias("n_words"),
+            F.array_join("present", " ").alias("text"),
+            F.when(may_match, F.array_join(in_place, " ")).otherwise("").alias("outline"),
+        )
+    )
+
+
 class _Index:
     """The templates as constants. A template's place in a text is that of its first key word."""
 
@@ -153,9 +193,6 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     if not templates or not all(any(is_key for _, is_key in template.words()) for template in templates):
         raise ValueError("there must be templates, each with a key phrase in braces")
     vocabulary = sorted({word for template in templates for word, _ in template.words()})
-    index = _Index(templates, inverse_frequencies(docs, vocabulary))
-
-    def scanned(words: Column) -> Column:
-        return F.struct(F.size(words).cast("bigint").alias("n_words"), index.matches(words).alias("matches"))
-
-    return docs.select(document_id(), F.inline_outer(F.transform(F.array(_words()), scanned)))
+    reduced = materialize(_template_words(docs, templates, vocabulary))
+    index = _Index(templates, inverse_frequencies(reduced, vocabulary))
+    return reduced.select("doc_id", "n_words", let(F.split("outline", " "), index.matches).alias("matches"))

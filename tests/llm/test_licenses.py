@@ -8,6 +8,7 @@ from fleetcells.llm import queries
 from fleetcells.llm.licenses import TEMPLATES, Template, inverse_frequencies, scan_licenses
 from tests.llm.support import ascii_lower, documents, odd_documents, plan_of, rows_of
 from tests.support.compare import assert_same_rows
+from tests.support.events import logged_work, named_work
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -50,6 +51,46 @@ def test_odd_rows_have_no_matches(spark, rows):
     assert_all_places_found(spark, rows)
 
 
+@pytest.mark.parametrize("language", ["en", "tr"])
+def test_only_the_case_of_a_to_z_is_ignored_in_any_locale(spark, language):
+    templates = [Template("ascii", "own", "{KIT terms}"), Template("accented", "own", "{École libre}")]
+    texts = ["é KIT TERMS", "\N{KELVIN SIGN}IT terms", "KİT terms", "ÉCOLE LIBRE", "école libre"]
+    docs, locale = documents(spark, list(enumerate(texts))), spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag(language))
+    try:
+        for n_templates, matching in ((1, {0}), (2, {0, 3})):
+            found = scan_licenses(docs, templates[:n_templates]).selectExpr("doc_id", "n_words", "size(matches) > 0")
+            assert_same_rows(found, [(n, len(text.split()), n in matching) for n, text in enumerate(texts)])
+    finally:
+        locale.setDefault(usual)
+
+
+def test_words_end_at_ascii_punctuation_only(spark):
+    between = [*map(chr, range(0x180)), "\N{KELVIN SIGN}", "\uffff", "\U0001f600", "\U0010ffff"]
+    assert_all_places_found(spark, [(n, f"MIT{sign}License {sign}") for n, sign in enumerate(between)])
+
+
+def test_broken_bytes_are_part_of_a_word(spark):
+    # These texts are made up for the test, and no valid UTF-8 on purpose.
+    broken = [b"\xff", b"\x80", b"\xc3", b"\xe2\x84", b"\xf0", b"\xed\xa0\x80", b"\xf0\xe2\x84\xaa"]
+    rows = [(n, part + b" MIT License " + part + b"CC BY " + part) for n, part in enumerate(broken)]
+    found = scan_licenses(documents(spark, rows, "doc_id bigint, text binary"))
+    assert_same_rows(found.select("doc_id", "n_words", "matches.first_word"), [(n, 6, [1]) for n, _ in rows])
+
+
+def test_notices_under_null_and_repeated_ids_keep_their_rows(spark):
+    rows = [(None, "x MIT license"), (None, None), (1, "cc by"), (1, "cc by"), (1, "by x cc"), (1, "cc x by")]
+    assert_all_places_found(spark, rows)
+
+
+def test_the_texts_are_read_once_and_not_translated_letter_by_letter(spark, corpus_dir):
+    with named_work(spark, "license notices"):
+        queries.license_notices(spark, corpus_dir).collect()
+    [reading] = [plan for plan in logged_work(spark)["license notices"].plans if "Scan parquet" in plan]
+    assert "translate(" not in reading and reading.count("regexp_extract_all(") == 1
+
+
 def test_the_score_is_the_weighted_share_of_the_template_that_is_there(spark):
     docs = documents(spark, [(1, "rare own terms common"), (2, "own terms common"), (3, "terms own common"), (4, None)])
     idf = inverse_frequencies(docs, ["rare", "own", "terms", "common", "absent"])
