Shuffle each cell once in compact_store

Symptom: compact_store wrote 74 MB and read 100 MB of shuffle for 0.02 GB of input.
Evidence: Puts were merged in a shuffle of their own (26 MB, read again for range sampling) before the 45 MB that sort the cells. Once the delete markers are too many to broadcast, their join shuffles all cells once more.
Fix: Let the sorting shuffle merge the puts and carry large sets of markers. Rows are weighed by hash bucket first, which sizes the tasks and finds the hot rows; only those are still merged and joined beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 711 -> 594 s, shuffle 1.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.64 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2402 -> 1731 s, shuffle 9.71 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 3.83 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 686 -> 555 s, shuffle 1.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -16,6 +16,7 @@ ROW = ("table_name", "row_key")
 COLUMN = (*ROW, "family", "qualifier")
 COORDINATES = (*COLUMN, "cell_version")
 CELL = (*COORDINATES, "cell_value")
+IN_ROW = COORDINATES[len(ROW) :]
 
 # Where a day table keeps a reading: the family, and the column of each field.
 GPS_FAMILY = "GPSDATA"
@@ -172,7 +173,11 @@ def puts_as_maps(mutations: DataFrame) -> DataFrame:
 
 
 def last_writes(cells: DataFrame) -> DataFrame:
-    """Of stamped cells with equal coordinates, the one written last. Within one write, any `entry_no` decides."""
+    """Of stamped cells with equal coordinates, the one written last. Within one write, any `entry_no` decides.
+
+    Cells that `deletes.flag_hidden` has partitioned by row and `row_part` aren't shuffled again.
+    """
+    keys = (*ROW, "row_part", *IN_ROW) if "row_part" in cells.columns else COORDINATES
     order = [name for name in ("stamp", "entry_no", "cell_value") if name in cells.columns]
-    written = cells.groupBy(*COORDINATES).agg(F.max(F.struct(*order)).alias("last"))
+    written = cells.groupBy(*keys).agg(F.max(F.struct(*order)).alias("last"))
     return written.select(*COORDINATES, "last.cell_value", "last.stamp")

@@ -8,12 +8,13 @@ of scope version hides exactly that version, so that the one before it shows aga
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetcells.functions.literals import constant
-from fleetcells.operators.cells import COLUMN, COORDINATES, ROW
+from fleetcells.operators.cells import COLUMN, COORDINATES, IN_ROW, ROW
+from fleetcells.operators.hot_keys import Spread
 from fleetcells.operators.joins import Measured, measured, skew_join
 
 # The coordinates that a marker of each scope shares with the cells that it hides.
@@ -99,21 +100,52 @@ def strongest(markers: DataFrame) -> DataFrame:
     return targets.agg(F.max("cell_version").alias("cell_version")).drop("exact")
 
 
-def flag_hidden(cells: DataFrame, markers: DataFrame) -> DataFrame:
+def flag_hidden(cells: DataFrame, markers: DataFrame, spread: Spread | None = None) -> DataFrame:
     """Add `hidden` to each cell, without ever pairing all of a busy row's cells with all of its markers.
 
     Markers are joined scope by scope. If they are too many to broadcast, that would shuffle the cells
     once per scope, so one join first settles all rows that have only a few.
+
+    Given the `spread` of cells and markers by row, the result is partitioned into ranges of keys. Markers that
+    are too many to broadcast then travel in that same shuffle.
     """
     flagged = cells.withColumn("hidden", F.lit(False))
     pending = measured(strongest(markers), scopes=F.collect_set("scope"))
+    if spread and not pending.is_small:
+        return _flag_in_ranges(flagged, pending.rows, spread)
     if not pending.is_small and len(pending.figures["scopes"]) > 1:
         crowded = pending.rows.groupBy(*ROW).count().where(F.col("count") > MAX_LISTED_MARKERS)
         flagged = _flag_by_list(cells, skew_join(pending.rows, crowded, ROW, "left_anti"))
         pending = measured(skew_join(pending.rows, crowded, ROW, "left_semi"), scopes=F.collect_set("scope"))
     for scope in sorted(pending.figures["scopes"]):
         flagged = _flag_by_scope(flagged, pending, scope)
-    return flagged
+    return flagged.repartitionByRange(spread.n_tasks, *COORDINATES) if spread else flagged
+
+
+def _flag_in_ranges(flagged: DataFrame, markers: DataFrame, spread: Spread) -> DataFrame:
+    """Sort each row's markers in among its cells, each ahead of those that it hides.
+
+    A hot row doesn't fit a task. Its markers are joined beforehand, and its cells are told apart by `row_part`.
+    """
+    placed = markers.dropna(subset=[*ROW, "cell_version"]).withColumns(
+        {"_up_to": F.col("cell_version"), "cell_version": F.expr("if(scope = 'version', cell_version, NULL)")}
+    )
+    records, keys = flagged.unionByName(placed, allowMissingColumns=True), ROW
+    if spread.hot_buckets:
+        hot = flag_hidden(flagged.where(spread.is_hot).drop("hidden"), markers.where(spread.is_hot))
+        parts = hot.withColumn("row_part", F.struct(*IN_ROW))
+        records, keys = records.where(~spread.is_hot).unionByName(parts, allowMissingColumns=True), (*ROW, "row_part")
+
+    markers_first = Window.partitionBy(*keys).orderBy(*IN_ROW, F.desc_nulls_last("_up_to"))
+    so_far, hidden = markers_first.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col("hidden")
+    for scope, shared in SCOPES.items():
+        # A marker for an earlier family, column or version is less than the cell, whatever its limit.
+        target = shared[len(ROW) :]
+        marker = F.max(F.when(F.col("scope") == scope, F.struct(*target, "_up_to"))).over(so_far)
+        cell = F.struct(*target, F.col("cell_version").alias("_up_to"))
+        hidden |= F.isnotnull("cell_version") & (cell <= marker).eqNullSafe(True)
+    ranges = records.repartitionByRange(spread.n_tasks, *keys)
+    return ranges.withColumn("hidden", hidden).where("scope IS NULL").drop("scope", "_up_to")
 
 
 def _flag_by_list(cells: DataFrame, markers: DataFrame) -> DataFrame:
@@ -128,6 +160,6 @@ def _flag_by_scope(flagged: DataFrame, markers: Measured, scope: str) -> DataFra
     return joined.withColumn("hidden", F.expr("hidden OR (cell_version <= _up_to) IS TRUE")).select(flagged.columns)
 
 
-def visible(cells: DataFrame, markers: DataFrame) -> DataFrame:
-    """The cells that no marker hides."""
-    return flag_hidden(cells, markers).where("NOT hidden").drop("hidden")
+def visible(cells: DataFrame, markers: DataFrame, spread: Spread | None = None) -> DataFrame:
+    """The cells that no marker hides, partitioned as by `flag_hidden`."""
+    return flag_hidden(cells, markers, spread).where("NOT hidden").drop("hidden")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetcells.functions.literals import value_for
 from fleetcells.operators import deletes, reads
-from fleetcells.operators.cells import CELL, COORDINATES, STAMP_TYPE, from_columns, from_puts, last_writes
+from fleetcells.operators.cells import CELL, COORDINATES, ROW, STAMP_TYPE, from_columns, from_puts, last_writes
+from fleetcells.operators.hot_keys import merge_where, spread_of
 from fleetcells.operators.layout import Layout, arrange_in_files
 from fleetcells.operators.regions import Table, Tables, tables_in
 from fleetcells.runtime import local_frame, materialize_with, side_by_side
@@ -189,9 +190,8 @@ class Store:
         if mutations is not None:
             mutations, figures = materialize_with(mutations, last_seq=F.max("seq"))
             last_seq = figures["last_seq"]
-        cells = self._visible_layers(names, mutations, merge_puts=True)
-        # Each layer has a cell once, so the shuffle that sorts the cells can also serve to merge them.
-        edits = self._rewrite(names, last_writes(cells.repartitionByRange(*COORDINATES)))
+        # The shuffle that sorts the cells also serves to merge them.
+        edits = self._rewrite(names, last_writes(self._visible_layers(names, mutations, in_ranges=True)))
         return [*edits, self.stored.reached(last_seq)]
 
     def trim(self, n_versions: int, names: Names = None) -> list[Edit]:
@@ -236,19 +236,27 @@ class Store:
         )
         return [*self.truncate(names), *written]
 
-    def _visible_layers(self, names: Names, mutations: DataFrame | None = None, merge_puts: bool = False) -> DataFrame:
-        """The visible cells of all layers and of any `mutations`, with their stamps."""
+    def _visible_layers(self, names: Names, mutations: DataFrame | None = None, in_ranges: bool = False) -> DataFrame:
+        """The visible cells of all layers and of any `mutations`, with their stamps.
+
+        With `in_ranges`, each task has one range of keys, and with it all writes to the cells in that range.
+        """
         cells = self.stored.layers(names)
         if mutations is None and not self.markers.folders(names):
-            return cells
+            return cells.repartitionByRange(*COORDINATES) if in_ranges else cells
         markers = self.markers.layers(names)
         if mutations is not None:
             if names is not None:
                 mutations = mutations.where(F.col("table_name").isin(*names))
-            puts = from_puts(mutations)
-            cells = cells.unionByName(last_writes(puts) if merge_puts else puts, allowMissingColumns=True)
+            cells = cells.unionByName(from_puts(mutations), allowMissingColumns=True)
             markers = markers.unionByName(deletes.from_deletes(mutations))
-        return deletes.visible(cells, markers)
+        if not in_ranges:
+            return deletes.visible(cells, markers)
+        spread = spread_of(cells.unionByName(markers, allowMissingColumns=True), ROW)
+        if mutations is not None:
+            # Each layer has a cell once, but the puts to one cell of a hot row could be too many for a task.
+            cells = merge_where(cells, spread.is_hot & F.isnotnull("entry_no"), last_writes)
+        return deletes.visible(cells, markers, spread)
 
     def _rewrite(self, names: Names, cells: DataFrame) -> list[Edit]:
         replaced = self.stored.parts() | self.markers.parts() if names is None else names
