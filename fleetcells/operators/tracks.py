Shuffle the readings once in track_steps

Symptom: track_steps wrote 226 MB and read 318 MB of shuffle for 0.06 GB of input.
Evidence: The readings were shuffled by instant to pick the fixes (92 MB, read twice), again by hour for the steps (95 MB), and a third time as barely combined totals of the hours (32 MB).
Fix: Partition once by terminal and hour, in as many tasks as the data needs, and take fixes, steps and totals from those partitions. Only the readings of hot hours are reduced beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 580 -> 504 s, shuffle 2.41 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 1.37 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 436 -> 135 MB; at 6 GB of input CPU 2348 -> 1810 s, shuffle 16.68 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 8.22 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 237 MB; with hot keys, at 1 GB of input CPU 535 -> 511 s, shuffle 2.09 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 1.36 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 118 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetcells.functions.geo import distance_m, is_position
 from fleetcells.functions.times import DAY, HOUR, SECOND, floor_micros, from_micros, to_micros
 from fleetcells.operators.directory import UNKNOWN_LINE, with_line
+from fleetcells.operators.hot_keys import merge_where, spread_of
 from fleetcells.operators.ordered import with_preceding
 
 # A longer step is a gap in the signal, and a faster one a jump of the GPS.
@@ -24,19 +25,36 @@ def located(readings: DataFrame) -> DataFrame:
     return readings.where(F.isnotnull("zdbh") & is_position(F.col("jd"), F.col("wd")))
 
 
-def fixes(readings: DataFrame) -> DataFrame:
-    """One position per `zdbh` and time `at_us`; of several, the one that arrived last."""
-    last = (
-        located(readings)
-        .where("gps_time IS NOT NULL")
-        .groupBy("zdbh", "gps_time")
-        .agg(
-            F.expr("max(reading_id) AS reading_id"),
-            F.expr("max_by(jd, reading_id) AS jd"),
-            F.expr("max_by(wd, reading_id) AS wd"),
-        )
+def fixes(readings: DataFrame, *, in_hours: bool = False) -> DataFrame:
+    """One position per `zdbh` and time `at_us`; of several, the one that arrived last.
+
+    With `in_hours` they come partitioned by `zdbh` and an added `hour_us`, so a window over those needs no shuffle.
+    """
+    timed = located(readings).where("gps_time IS NOT NULL")
+    fix = ["zdbh", to_micros(F.col("gps_time")).alias("at_us"), "reading_id", "jd", "wd"]
+    return _last_arrivals_in_hours(timed.select(fix)) if in_hours else _last_arrivals(timed, "gps_time").select(fix)
+
+
+def _last_arrivals(readings: DataFrame, time: str = "at_us") -> DataFrame:
+    return readings.groupBy("zdbh", time).agg(
+        F.expr("max(reading_id) AS reading_id"),
+        F.expr("max_by(jd, reading_id) AS jd"),
+        F.expr("max_by(wd, reading_id) AS wd"),
+    )
+
+
+def _last_arrivals_in_hours(readings: DataFrame) -> DataFrame:
+    # Spark must know that the hour is never null to see that the slices of `with_preceding` are these partitions.
+    hour = F.zeroifnull(floor_micros(F.col("at_us"), HOUR))
+    spread = spread_of(readings, ["zdbh", hour])
+    dealt = merge_where(readings, spread.is_hot, _last_arrivals).repartition(spread.n_tasks, "zdbh", hour)
+    # A struct is aggregated by sorting, which a window needs anyway, and not in a hash table beside that sort.
+    return (
+        dealt.withColumn("hour_us", hour)
+        .groupBy("zdbh", "hour_us", "at_us")
+        .agg(F.expr("max(reading_id) AS reading_id"), F.expr("max_by(struct(jd, wd), reading_id) AS position"))
+        .select("zdbh", "hour_us", "at_us", "reading_id", "position.*")
     )
-    return last.select("zdbh", to_micros(F.col("gps_time")).alias("at_us"), "reading_id", "jd", "wd")
 
 
 def _measure(fixes_with_previous: DataFrame) -> DataFrame:
@@ -48,12 +66,12 @@ def _measure(fixes_with_previous: DataFrame) -> DataFrame:
 def all_steps(readings: DataFrame) -> DataFrame:
     """Every fix, numbered within its terminal, with the time, distance and speed since the one before."""
     chained = with_preceding(
-        fixes(readings),
+        fixes(readings, in_hours=True),
         ["zdbh"],
         ["at_us"],
         sums={"n_before": F.lit(1)},
         maxima={"previous": F.struct("at_us", "reading_id", "jd", "wd")},
-        slice_by=floor_micros(F.col("at_us"), HOUR),
+        slice_by=F.col("hour_us"),
     )
     return (
         _measure(chained)
