Spread hot rows before their join in compact_store

Symptom: If even the markers of hot rows were too many to broadcast, a few tasks of compact_store got most of those rows' cells.
Evidence: The skew test failed. Spark splits a hot join key only between the tasks that wrote it, and a row may lie in few files.
Fix: In that case, deal the hot rows' cells out by their coordinates before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 711 -> 594 s, shuffle 1.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.64 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2402 -> 1731 s, shuffle 9.71 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 3.83 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 686 -> 555 s, shuffle 1.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -132,8 +132,11 @@ def _flag_in_ranges(flagged: DataFrame, markers: DataFrame, spread: Spread) -> D
     )
     records, keys = flagged.unionByName(placed, allowMissingColumns=True), ROW
     if spread.hot_buckets:
-        hot = flag_hidden(flagged.where(spread.is_hot).drop("hidden"), markers.where(spread.is_hot))
-        parts = hot.withColumn("row_part", F.struct(*IN_ROW))
+        hot, hot_markers = flagged.where(spread.is_hot).drop("hidden"), measured(markers.where(spread.is_hot))
+        if not hot_markers.is_small:
+            # Spark splits a hot join key only between the tasks that wrote it, and a row may lie in few files.
+            hot = hot.repartition(spread.n_tasks, *COORDINATES)
+        parts = flag_hidden(hot, hot_markers.rows).withColumn("row_part", F.struct(*IN_ROW))
         records, keys = records.where(~spread.is_hot).unionByName(parts, allowMissingColumns=True), (*ROW, "row_part")
 
     markers_first = Window.partitionBy(*keys).orderBy(*IN_ROW, F.desc_nulls_last("_up_to"))
